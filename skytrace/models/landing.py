@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.times import seconds_between
 from skytrace.models.features import SEED, clamp, feature_vector, is_held_out
-from skytrace.operators.stored import SESSION, session_rows
-from skytrace.operators.timeline import Carry, Timeline, following, latest, previous
+from skytrace.operators.stored import SESSION, instant_timeline, session_rows
+from skytrace.operators.timeline import following, greatest_so_far, latest, previous
 from skytrace.scratch import cut_lineage
 
 HORIZON_S = 600.0
@@ -23,25 +23,25 @@ def approach_observations(flat: DataFrame, horizon_s: float = HORIZON_S) -> Data
 
     ``actual_s`` is the time to that landing. All other columns look only backwards.
     """
-    instants = session_rows(flat).groupBy(*SESSION, "event_time").agg(
+    instants = instant_timeline(
+        session_rows(flat),
         F.bool_or(F.col("gnd") != 0).alias("grounded"),
         F.min(F.when(F.col("gnd") == 0, F.col("alt"))).cast("double").alias("alt"),
         F.max("gs").alias("gs"),
     )
     height = F.when(F.isnotnull("alt"), F.struct("alt", "event_time"))
-    known = Timeline(SESSION, ["event_time"]).annotate(
-        instants,
+    known = instants.annotate(
         touchdown=following(F.when(F.col("grounded"), F.col("event_time"))),
         gs=latest(F.col("gs")),
         before=previous(height),
-        peak=Carry(height, F.max),
+        peak=greatest_so_far(height),
     )
 
     def sink_since(reading: str) -> Column:
         elapsed = seconds_between(f"{reading}.event_time", "event_time")
         return F.try_divide(F.col(f"{reading}.alt") - F.col("alt"), elapsed)
 
-    observations = known.where(F.isnotnull("alt") & ~F.col("grounded")).select(
+    observations = known.rows.where(F.isnotnull("alt") & ~F.col("grounded")).select(
         *SESSION,
         "event_time",
         seconds_between("event_time", "touchdown").alias("actual_s"),

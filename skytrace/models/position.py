@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skytrace.functions.geo import KM_PER_DEGREE, KM_PER_S_PER_KNOT, is_fix, wrap_degrees
 from skytrace.functions.times import seconds_between
 from skytrace.models.features import clamp, is_held_out
-from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
-from skytrace.operators.timeline import Timeline, previous
+from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
+from skytrace.operators.timeline import previous
 from skytrace.operators.tracks import TOP_SPEED_KM_S
 from skytrace.scratch import cut_lineage
 
@@ -38,15 +38,16 @@ def forecast_cases(flat: DataFrame, lead_s: float = LEAD_S) -> DataFrame:
     is_report = F.col("gs").between(0, 2000) & F.col("trk").between(0, 360)
     rows = session_rows(flat).where(is_fix() | is_report)
     fix = F.max(F.when(is_fix(), F.struct(*FIX_ORDER)))
-    instants = rows.groupBy(*SESSION, "event_time").agg(
+    instants = instant_timeline(
+        rows,
         fix.alias("fix"),
         F.max(F.when(is_report, F.struct("event_time", "gs", "trk"))).alias("report"),
     )
-    paired = Timeline(SESSION, ["event_time"]).annotate(
-        instants, fix_before=previous(F.col("fix")), report_before=previous(F.col("report"))
+    paired = instants.annotate(
+        fix_before=previous(F.col("fix")), report_before=previous(F.col("report"))
     )
     targets = rows.groupBy(*SESSION).agg(fix.alias("target"))
-    past = paired.join(targets, [*SESSION]).where(
+    past = paired.rows.join(targets, [*SESSION]).where(
         seconds_between("event_time", "target.event_time") >= lead_s
     )
     known = past.groupBy(*SESSION, "target").agg(

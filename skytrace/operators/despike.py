@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 from skytrace.functions.geo import EARTH_RADIUS_KM
 from skytrace.functions.times import MICROS, quotient
-from skytrace.operators.rows import repeat_rows
-from skytrace.operators.stored import FIX_ORDER, SESSION, distinct_fixes, session_rows
-from skytrace.operators.timeline import Timeline, previous, running_sum
+from skytrace.operators.stored import SESSION, fix_timeline, session_rows
+from skytrace.operators.timeline import previous, running_sum
 from skytrace.operators.tracks import reach_km
 from skytrace.scratch import cut_lineage
 
@@ -62,45 +61,51 @@ def _judge(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(flat: DataFrame, chunk_fixes: int) -> DataFrame:
-    """Distinct fixes in chunks, anchored on the fix before them or else on their own first."""
-    fix = F.struct(F.unix_micros("event_time").alias("micros"), "lng", "lat")
-    numbered = Timeline(SESSION, FIX_ORDER).annotate(
-        distinct_fixes(session_rows(flat)),
-        number=running_sum(F.lit(1)),
-        last_seq=running_sum(F.col("copies")),
-        before=previous(fix),
-    )
-    chunk = quotient(F.col("number") - 1, chunk_fixes).alias("chunk")
-    return numbered.groupBy(*SESSION, chunk).agg(
-        F.min(F.coalesce("before", fix)).alias("anchor"),
-        F.sort_array(F.collect_list(F.struct("last_seq", "copies", fix.alias("fix")))).alias("fixes"),
-    )
-
-
 def _wrong_guesses(judged: DataFrame) -> DataFrame:
     true_anchor = F.lag("last_good").over(Window.partitionBy(*SESSION).orderBy("chunk"))
     edges = judged.select(*SESSION, "chunk", "anchor", true_anchor.alias("true_anchor"))
-    return edges.where("anchor != true_anchor").drop("anchor")
+    return cut_lineage(edges.where("anchor != true_anchor").drop("anchor"))
+
+
+def _settle(judged: DataFrame) -> DataFrame:
+    """Judges chunks again until every anchor is right, touching only sessions with a wrong one."""
+    judged = cut_lineage(judged)
+    wrong = _wrong_guesses(judged)
+    if wrong.isEmpty():
+        return judged
+    key = [*SESSION, "chunk"]
+    settled = judged.join(wrong, [*SESSION], "left_anti")
+    unsettled = judged.join(wrong, [*SESSION], "left_semi")
+    while not wrong.isEmpty():
+        again = unsettled.join(wrong, key).withColumn("anchor", F.col("true_anchor"))
+        unsettled = cut_lineage(unsettled.join(wrong, key, "left_anti").union(_judge(again)))
+        wrong = _wrong_guesses(unsettled)
+    return settled.unionByName(unsettled)
 
 
 def despike(flat: DataFrame, chunk_fixes: int = CHUNK_FIXES) -> DataFrame:
     """Every fix, numbered per session by ``seq``, with whether it is ``kept``."""
-    key = [*SESSION, "chunk"]
-    judged = first_pass = cut_lineage(_judge(_chunks(flat, chunk_fixes)))
-    wrong = cut_lineage(_wrong_guesses(first_pass))
-    if not wrong.isEmpty():
-        settled = first_pass.join(wrong, [*SESSION], "left_anti")
-        unsettled = first_pass.join(wrong, [*SESSION], "left_semi")
-        while not wrong.isEmpty():
-            again = unsettled.join(wrong, key).withColumn("anchor", F.col("true_anchor"))
-            unsettled = cut_lineage(unsettled.join(wrong, key, "left_anti").union(_judge(again)))
-            wrong = cut_lineage(_wrong_guesses(unsettled))
-        judged = settled.unionByName(unsettled)
-
-    verdicts = judged.select(*SESSION, F.inline(F.arrays_zip("fixes", "kept")))
+    fix = F.struct(F.unix_micros("event_time").alias("micros"), "lng", "lat")
+
+    def gather(fixes: DataFrame) -> DataFrame:
+        """Chunks, each anchored on the fix before it or else on its own first."""
+        chunk = quotient(F.col("number") - 1, chunk_fixes).alias("chunk")
+        entries = fixes.withColumn("entry", F.struct("last_seq", "copies", fix.alias("fix")))
+        return entries.groupBy(*SESSION, chunk).agg(
+            F.min(F.coalesce("before", "entry.fix")).alias("anchor"),
+            F.sort_array(F.collect_list("entry")).alias("fixes"),
+        )
+
+    def scatter(chunks: DataFrame) -> DataFrame:
+        verdicts = chunks.select(*SESSION, F.inline(F.arrays_zip("fixes", "kept")))
+        return verdicts.select(*SESSION, "fixes.*", "kept")
+
+    numbered = fix_timeline(session_rows(flat)).annotate(
+        number=running_sum(F.lit(1)), last_seq=running_sum(F.col("copies")), before=previous(fix)
+    )
+    judged = numbered.transform(gather).transform(_judge).transform_long(_settle, over=chunk_fixes)
     # Copies of a fix are no distance apart, so they share its verdict.
-    return repeat_rows(verdicts.select(*SESSION, "fixes.*", "kept"), "copies").select(
+    return judged.transform(scatter).repeated().rows.select(
         *SESSION,
         (F.col("last_seq") - F.col("copy_no")).alias("seq"),
         F.timestamp_micros("fix.micros").alias("event_time"),

@@ -10,8 +10,8 @@ from skytrace.functions.geo import distance_km
 from skytrace.functions.times import MINUTE_S, floor_time, seconds_between
 from skytrace.operators.chains import chained_buckets
 from skytrace.operators.sessions import GAP_S
-from skytrace.operators.stored import FIX_ORDER, SESSION, distinct_fixes, session_rows, timed_rows
-from skytrace.operators.timeline import SLICE, Timeline, previous, running_sum
+from skytrace.operators.stored import SESSION, fix_timeline, session_rows, timed_rows
+from skytrace.operators.timeline import Timeline, previous, running_sum
 
 LEVEL_BAND_FT = 300
 FULL_CIRCLE = 360
@@ -65,44 +65,42 @@ def flight_phases(flat: DataFrame, level_band_ft: float = LEVEL_BAND_FT) -> Data
 
 def circling_sessions(flat: DataFrame, min_sweep: int = FULL_CIRCLE) -> DataFrame:
     """Sessions whose airborne track swept at least ``min_sweep`` degrees, with their net turn."""
-    order = ("event_time", "trk")
     headings = session_rows(flat).where(F.col("trk").between(0, 359) & ~is_set("gnd"))
-    turns = Timeline(SESSION, order).annotate(
-        headings.select(*SESSION, *order).distinct(), before=previous(F.col("trk"))
-    )
     turn = F.zeroifnull(F.pmod(F.col("trk") - F.col("before") + 180, FULL_CIRCLE) - 180)
-    so_far = F.sum("turn").over(Window.partitionBy(*SESSION, SLICE).orderBy(*order))
-    slices = (
-        turns.withColumn("turn", turn)
-        .withColumn("so_far", so_far)
-        .groupBy(*SESSION, SLICE)
-        .agg(F.sum("turn").alias("turn"), F.min("so_far").alias("low"), F.max("so_far").alias("high"))
+    turns = (
+        Timeline.of(headings, SESSION, ["event_time", "trk"])
+        .merged()
+        .annotate(before=previous(F.col("trk")))
+        .annotate(turned=running_sum(turn))
     )
-    entry = F.sum("turn").over(Window.partitionBy(*SESSION).orderBy(SLICE)) - F.col("turn")
-    sessions = slices.withColumn("entry", entry).groupBy(*SESSION).agg(
-        F.expr("max(entry + high) - min(entry + low)").alias("sweep"),
-        F.sum("turn").alias("net_turn"),
+    sessions = turns.rows.groupBy(*SESSION).agg(
+        (F.max("turned") - F.min("turned")).alias("sweep"), F.sum(turn).alias("net_turn")
     )
     return sessions.where(F.col("sweep") >= min_sweep)
 
 
 def geofence_visits(flat: DataFrame, fence: Circle) -> DataFrame:
     """Each run of a session's consecutive fixes inside ``fence``, numbered by ``visit``."""
-    fixes = distinct_fixes(session_rows(flat), F.min("alt").alias("alt"))
-    outside = F.col("km") > fence.radius_km
-    # The number of outside fixes so far stays the same throughout one visit.
-    counted = Timeline(SESSION, FIX_ORDER).annotate(
-        fixes.withColumn("km", fence.distance()), run=running_sum(outside.cast("int"))
-    )
-    visits = counted.where(~outside).groupBy(*SESSION, "run").agg(
-        F.min("event_time").alias("entered"),
-        F.max("event_time").alias("last_inside"),
-        F.sum("copies").alias("fixes"),
-        F.min("alt").alias("lowest"),
-        F.min("km").alias("closest_km"),
+    outside = fence.distance() > fence.radius_km
+
+    def visits(fixes: DataFrame) -> DataFrame:
+        # The number of outside fixes so far stays the same throughout one visit.
+        return fixes.where(~outside).groupBy(*SESSION, "fixes_outside").agg(
+            F.min("event_time").alias("entered"),
+            F.max("event_time").alias("last_inside"),
+            F.sum("copies").alias("fixes"),
+            F.min("alt").alias("lowest"),
+            F.min(fence.distance()).alias("closest_km"),
+        )
+
+    numbered = (
+        fix_timeline(session_rows(flat), F.min("alt").alias("alt"))
+        .annotate(fixes_outside=running_sum(outside.cast("int")))
+        .transform(visits)
+        .ordered_by("entered", "fixes_outside")
+        .annotate(visit=running_sum(F.lit(1)))
     )
-    numbered = Timeline(SESSION, ["entered", "run"]).annotate(visits, visit=running_sum(F.lit(1)))
-    return numbered.select(
+    return numbered.rows.select(
         *SESSION, "visit", "entered", "last_inside", "fixes", "lowest", "closest_km"
     )
 

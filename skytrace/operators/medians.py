@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.operators.timeline import Carry, Timeline, running_sum
+from skytrace.operators.timeline import Timeline, remaining_sum, running_sum
 
 SLICES_PER_E_FOLD = 16
 
@@ -21,15 +21,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own ``median`` gathers a group's distinct values in one task's memory. Here they are
     counted, and the middle ones are found from running totals over slices of the value range.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .count()
+    values = rows.select(*keys, F.col(value).cast("double").alias("value")).dropna(subset="value")
+    ranked = (
+        Timeline.of(values, keys, ["value"], magnitude_slice("value"))
+        .merged()
+        .annotate(up_to=running_sum(F.col("copies")), from_here=remaining_sum(F.col("copies")))
     )
-    ranked = Timeline(keys, ["value"], magnitude_slice("value")).annotate(
-        counts,
-        up_to=running_sum(F.col("count")),
-        from_here=Carry(F.col("count"), F.sum, backward=True),
-    )
-    middle = ranked.where("up_to - count <= from_here AND from_here - count <= up_to")
+    middle = ranked.rows.where("up_to - copies <= from_here AND from_here - copies <= up_to")
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))

@@ -52,6 +52,7 @@ TOLERANCE_S = 60
 
 _INSTANT_FIELDS = {"mg": ("dmg", "tmg"), "ml": ("dml", "tml")}
 _NUMBERS = [f.name for f in schemas.MESSAGE if f.dataType in (schemas.LONG, schemas.DOUBLE)]
+_TEXTS = [f.name for f in schemas.MESSAGE if f.dataType == schemas.STRING]
 
 
 def payload_text() -> Column:
@@ -69,9 +70,13 @@ def split_payloads(payloads: DataFrame, allow_signed: bool = False) -> DataFrame
     return with_columns_once(payloads, fields=F.split(wire_line(allow_signed), ","))
 
 
+def _raw_field_sql(name: str) -> str:
+    return f"get(fields, {list(WIRE_FIELDS).index(name)})"
+
+
 def field_sql(name: str) -> str:
     """SQL for one of the split ``fields`` by name; an empty field is null."""
-    return f"nullif(get(fields, {list(WIRE_FIELDS).index(name)}), '')"
+    return f"nullif({_raw_field_sql(name)}, '')"
 
 
 def iso_date_sql(name: str) -> str:
@@ -93,29 +98,33 @@ def typed_field(name: str) -> Column:
     return F.expr(value)
 
 
-def inspect_payloads(payloads: DataFrame, allow_signed: bool = False) -> DataFrame:
-    """Adds the message columns and ``reason``, which is null for an accepted payload.
-
-    The reasons, of which the first that applies is given: ``encoding`` (not UTF-8), ``signed``
-    (well-formed but for a minus sign), ``shape``, ``time`` (an impossible date or time) and
-    ``number`` (no digits, or too large).
-    """
-    typed = with_columns_once(
-        split_payloads(payloads, allow_signed),
-        **{name: typed_field(name) for name in schemas.MESSAGE.names},
-    )
+def _reason() -> Column:
     malformed = (
         F.when(payload_text().isNull(), "encoding")
         .when(payload_text().rlike(SIGNED_LINE), "signed")
         .otherwise("shape")
     )
-    bad_number = " OR ".join(f"{n} IS NULL AND {field_sql(n)} IS NOT NULL" for n in _NUMBERS)
-    reason = (
+    bad_number = " OR ".join(f"{n} IS NULL AND {_raw_field_sql(n)} != ''" for n in _NUMBERS)
+    return (
         F.when(F.isnull("hex"), malformed)
         .when(F.isnull("mg") | F.isnull("ml"), "time")
         .when(F.expr(bad_number), "number")
     )
-    return typed.withColumn("reason", reason).drop("fields")
+
+
+def inspect_payloads(payloads: DataFrame, allow_signed: bool = False) -> DataFrame:
+    """Adds the message columns and ``reason``, which is null for an accepted payload.
+
+    The reasons, of which the first that applies is given: ``encoding`` (not UTF-8), ``signed``
+    (well-formed but for a minus sign), ``shape``, ``time`` (an impossible date or time) and
+    ``number`` (no digits, or too large).
+    """
+    typed = split_payloads(payloads, allow_signed)
+    # As one step, this would generate a method too long for the JVM to compile: 4 times slower.
+    for names in ([*_TEXTS, *_INSTANT_FIELDS], _NUMBERS):
+        typed = with_columns_once(typed, **{name: typed_field(name) for name in names})
+    judged = with_columns_once(typed, reason=_reason())
+    return judged.select(*payloads.columns, *schemas.MESSAGE.names, "reason")
 
 
 def parse_messages(payloads: DataFrame, allow_signed: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.geo import distance_km, grid_cell, is_fix
 from skytrace.functions.times import seconds_between
 from skytrace.operators.medians import exact_medians
-from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
+from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import Timeline, following, latest, previous, upcoming
 from skytrace.scratch import cut_lineage
 
@@ -16,12 +16,12 @@ FLOW_CELLS_PER_DEGREE = 10
 def movements(flat: DataFrame) -> DataFrame:
     """Each change of a session's on-ground state, placed at its fix nearest in time."""
     rows = session_rows(flat).where(F.isnotnull("gnd") | is_fix())
-    instants = rows.groupBy(*SESSION, "event_time").agg(
+    instants = instant_timeline(
+        rows,
         F.bool_or(F.col("gnd") != 0).alias("grounded"),
         F.min(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
     )
-    states = Timeline(SESSION, ["event_time"]).annotate(
-        instants,
+    states = instants.annotate(
         was_grounded=previous(F.col("grounded")),
         earlier=latest(F.col("fix")),
         later=upcoming(F.col("fix")),
@@ -29,7 +29,7 @@ def movements(flat: DataFrame) -> DataFrame:
     since = seconds_between("earlier.event_time", "event_time")
     until = seconds_between("event_time", "later.event_time")
     nearest = F.when(until < since, F.col("later")).otherwise(F.coalesce("earlier", "later"))
-    return states.where(F.col("grounded") != F.col("was_grounded")).select(
+    return states.rows.where(F.col("grounded") != F.col("was_grounded")).select(
         *SESSION,
         "event_time",
         F.when(F.col("grounded"), "landing").otherwise("takeoff").alias("movement"),
@@ -41,9 +41,8 @@ def movements(flat: DataFrame) -> DataFrame:
 def _directly_followed(moves: DataFrame, first: str, second: str) -> DataFrame:
     """Movements of one kind whose aircraft's ``next`` movement, in any session, is of another."""
     details = F.struct("sessionid", "event_time", "movement", "lat", "lng")
-    paired = Timeline(["hex"], ["event_time", "sessionid"]).annotate(
-        cut_lineage(moves), next=following(details)
-    )
+    by_aircraft = Timeline.of(cut_lineage(moves), ["hex"], ["event_time", "sessionid"])
+    paired = by_aircraft.annotate(next=following(details)).rows
     return paired.where((F.col("movement") == first) & (F.col("next.movement") == second))
 
 

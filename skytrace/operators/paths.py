@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from skytrace.functions import wkt
 from skytrace.functions.fields import icao24, is_filled, session_id
 from skytrace.functions.geo import has_position, is_drawable, wrap_degrees
-from skytrace.operators.rows import repeat_rows
 from skytrace.operators.timeline import Timeline, previous
 from skytrace.scratch import materialize
 
@@ -162,17 +161,15 @@ def point_pairs(points: DataFrame, time: str, slicing: Column | None = None) ->
 
     Only distinct points are sorted; each further copy of a point follows its own twin.
     """
-    order = (time, "lng", "lat", "alt")
     position = F.struct("lng", "lat")
-    distinct = points.groupBy("sessionid", *order).agg((F.count("*") - 1).alias("twins"))
-    leading = Timeline(["sessionid"], order, slicing).annotate(distinct, before=previous(position))
-    twins = repeat_rows(distinct, "twins").withColumn("before", position)
-    return leading.unionByName(twins, allowMissingColumns=True).select(
+    distinct = Timeline.of(points, ["sessionid"], [time, "lng", "lat", "alt"], slicing).merged()
+    before = F.when(F.col("copy_no") > 0, position).otherwise(F.col("before"))
+    return distinct.annotate(before=previous(position)).repeated().rows.select(
         "sessionid",
         time,
         "alt",
         wkt.vertex_text(position).alias("vertex"),
-        wkt.vertex_text(F.col("before")).alias("previous"),
+        wkt.vertex_text(before).alias("previous"),
     )
 
 

@@ -13,6 +13,7 @@ from skytrace.operators.chains import chained_buckets, link_buckets, time_bucket
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.stored import SESSION, session_rows, timed_rows
 from skytrace.operators.timeline import Timeline, greatest_before
+from skytrace.scratch import cut_lineage
 
 TRIAL_GAPS_S = (15, 30, 60, 120, 300, 900)
 NUMERIC_READINGS = [name for name in schemas.READINGS.names if name != "cs"]
@@ -80,9 +81,8 @@ def audit_sessions(flat: DataFrame, gap_s: float = GAP_S) -> DataFrame:
             (F.max("started") > F.min("first")).alias("inner_gap"),
         )
     )
-    ordered = Timeline(["hex"], ["started", "sessionid"]).annotate(
-        sessions, heard_before=greatest_before(F.col("ended"))
-    )
+    by_aircraft = Timeline.of(cut_lineage(sessions), ["hex"], ["started", "sessionid"])
+    ordered = by_aircraft.annotate(heard_before=greatest_before(F.col("ended"))).rows
     continues = F.coalesce(seconds_between("heard_before", "started") < gap_s, F.lit(False))
     return ordered.select(
         *SESSION,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_PIECE = 50_000
@@ -18,19 +18,22 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Repeats each row ``count`` times and numbers the repeats from 0 as ``copy_no``.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    A large count is cut into pieces, which are spread over the cluster before they grow.
+
+def repeat_rows(rows: DataFrame, count: str, spread: bool) -> DataFrame:
+    """Repeats each row ``count`` times, at least once, and numbers the repeats from 0 as ``copy_no``.
+
+    A large count is cut into pieces, which ``spread`` shuffles over the cluster before they grow.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_copy = F.col(count) - 1
-    pieces = rows.where(last_copy >= 0).withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_PIECE)))
-    )
+    starts = F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_PIECE))
+    pieces = rows.withColumn("piece", F.explode(starts))
+    if spread:
+        pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), *pieces.columns)
     in_piece = F.sequence("piece", F.least(F.col("piece") + (COPIES_PER_PIECE - 1), last_copy))
-    spread = pieces.repartition(tasks, *pieces.columns)
-    return spread.withColumn("copy_no", F.explode(in_piece)).drop("piece")
+    return pieces.withColumn("copy_no", F.explode(in_piece)).drop("piece")
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

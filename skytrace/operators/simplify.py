@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
+from skytrace.operators.stored import SESSION, session_rows
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.operators.tracks import steps
 from skytrace.scratch import cut_lineage
@@ -77,12 +77,15 @@ def _distance_to_chord() -> Column:
     return F.hypot(px - along * dx, py - along * dy)
 
 
-def _vertices(flat: DataFrame) -> DataFrame:
+def _vertices(flat: DataFrame) -> Timeline:
     """Each session as one span of numbered vertices, without those where it did not move."""
-    moved = steps(session_rows(flat)).where("NOT (before.lat <=> lat AND before.lng <=> lng)")
-    numbered = Timeline(SESSION, FIX_ORDER).annotate(moved, seq=running_sum(F.lit(1)))
-    vertex = F.struct("seq", "lat", "lng").alias("vertex")
-    return numbered.select(*SESSION, F.lit(1).cast("long").alias("span"), vertex)
+    columns = F.lit(1).cast("long").alias("span"), F.struct("seq", "lat", "lng").alias("vertex")
+    return (
+        steps(session_rows(flat))
+        .transform(lambda fixes: fixes.where("NOT (before.lat <=> lat AND before.lng <=> lng)"))
+        .annotate(seq=running_sum(F.lit(1)))
+        .transform(lambda numbered: numbered.select(*SESSION, *columns))
+    )
 
 
 def _long_spans(vertices: DataFrame, span_vertices: int) -> DataFrame:
@@ -118,15 +121,17 @@ def simplify_paths(
     flat: DataFrame, tolerance: float = TOLERANCE_DEGREES, span_vertices: int = SPAN_VERTICES
 ) -> DataFrame:
     """The vertices that keep each session's path within ``tolerance`` degrees of the original."""
-    pending = cut_lineage(_vertices(flat))
-    short = pending.limit(0)
-    while not (spans := cut_lineage(_long_spans(pending, span_vertices))).isEmpty():
-        short = short.union(pending.join(spans, _SPAN, "left_anti"))
-        pending = cut_lineage(_split(pending, spans, tolerance))
-
-    gathered = short.union(pending).groupBy(*_SPAN).agg(
-        F.sort_array(F.collect_list("vertex")).alias("vertex")
-    )
-    flagged = gathered.withColumn("keep", _keep_flags("vertex", tolerance))
+
+    def shorten(vertices: DataFrame) -> DataFrame:
+        pending = cut_lineage(vertices)
+        short = pending.limit(0)
+        while not (spans := cut_lineage(_long_spans(pending, span_vertices))).isEmpty():
+            short = short.union(pending.join(spans, _SPAN, "left_anti"))
+            pending = cut_lineage(_split(pending, spans, tolerance))
+        return short.union(pending)
+
+    paths = _vertices(flat).transform_long(shorten, over=span_vertices)
+    spans = paths.rows.groupBy(*_SPAN).agg(F.sort_array(F.collect_list("vertex")).alias("vertex"))
+    flagged = spans.withColumn("keep", _keep_flags("vertex", tolerance))
     kept = flagged.select(*SESSION, F.inline(F.arrays_zip("vertex", "keep"))).where("keep")
     return kept.select(*SESSION, "vertex.*").distinct()

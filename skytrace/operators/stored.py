@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.geo import is_fix
 from skytrace.functions.times import is_valid_time, valid_instant
+from skytrace.operators.timeline import Timeline
 
 SESSION = ("hex", "sessionid")
 FIX_ORDER = ("event_time", "lng", "lat")
@@ -27,10 +28,14 @@ def session_rows(flat: DataFrame) -> DataFrame:
     return timed_rows(flat.where(F.isnotnull("sessionid")))
 
 
-def distinct_fixes(rows: DataFrame, *measures: Column, keys: Sequence[str] = SESSION) -> DataFrame:
-    """One row per key, time and in-range position, with its ``copies`` and the ``measures``."""
-    fixes = rows.where(is_fix())
-    return fixes.groupBy(*keys, *FIX_ORDER).agg(F.count("*").alias("copies"), *measures)
+def fix_timeline(rows: DataFrame, *measures: Column, keys: Sequence[str] = SESSION) -> Timeline:
+    """Each key's distinct in-range positions in order, with their ``copies`` and ``measures``."""
+    return Timeline.of(rows.where(is_fix()), keys, FIX_ORDER).merged(*measures)
+
+
+def instant_timeline(rows: DataFrame, *measures: Column) -> Timeline:
+    """Each session's distinct event times in order, with their ``copies`` and ``measures``."""
+    return Timeline.of(rows, SESSION, ["event_time"]).merged(*measures)
 
 
 def session_spans(flat: DataFrame) -> DataFrame:

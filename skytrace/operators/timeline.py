@@ -1,23 +1,35 @@
-"""Window calculations over ordered series, without ever putting a whole series in one task.
-
-``Window.partitionBy(aircraft)`` sorts all rows of an aircraft in a single task, and one parked
-transponder or one placeholder session ID can own a large share of a table. A :class:`Timeline`
-partitions by key and time slice instead. Each slice is first reduced to one summary row; a
-window over those summaries, whose number depends on the calendar and not on the traffic, gives
-every slice a seed row holding what the other slices contribute. With its seed sorted first, each
-slice can be evaluated alone and gives exactly the result of the undivided window.
+"""Window calculations over ordered series, however unevenly the rows are spread among them.
+
+``Window.partitionBy(aircraft)`` sorts all rows of an aircraft in one task. That is the cheapest
+plan for nearly every series, but one parked transponder or placeholder session ID can own a third
+of a table. A :class:`Timeline` therefore counts the series first and sends them two ways:
+
+* *Ordinary* series, which are small beside a task's share of the rows, are shuffled once by key.
+  All later aggregations and windows reuse that partitioning.
+* *Hot* series are aggregated before any shuffle, which removes floods of copies, and are then cut
+  into time slices. Each slice is reduced to one summary row. A window over those summaries, whose
+  number depends on the calendar and not on the traffic, gives every slice a seed row holding what
+  the other slices contribute. With its seed sorted first, each slice can be evaluated alone.
+
+Both ways give exactly the result of the undivided window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytrace.functions.times import floor_time
+from skytrace.operators.rows import repeat_rows, shuffle_partitions
 
 SLICE_S = 600
-SLICE = "time_slice"
+# A series is hot if it has over this part of an average task's rows, and at least the minimum.
+HOT_SHARE = 0.25
+MIN_HOT_ROWS_SETTING = "spark.skytrace.timeline.minHotRows"
+MIN_HOT_ROWS = 20_000
+
+_SLICE = "time_slice"
 _SEED = "is_seed"
 
 
@@ -27,13 +39,21 @@ def _last_filled(value: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Carry:
-    """A value folded along a series, from its start or, if ``backward``, from its end."""
+    """A value folded along a series, from its start or, if ``backward``, from its end.
+
+    The fold takes in the row itself if ``inclusive``, and with ``peers`` all that tie with it.
+    """
 
     value: Column
     fold: Callable[[Column | str], Column] = _last_filled
     inclusive: bool = True
+    peers: bool = False
     backward: bool = False
 
+    def over(self, name: str, window: WindowSpec) -> Column:
+        between = window.rangeBetween if self.peers else window.rowsBetween
+        return self.fold(name).over(between(Window.unboundedPreceding, 0 if self.inclusive else -1))
+
     def summary(self, name: str, position: Column) -> Column:
         """The fold of a whole slice, as an aggregate that needs no sorted input."""
         if self.fold is not _last_filled:
@@ -70,6 +90,16 @@ def running_sum(value: Column) -> Carry:
     return Carry(value, F.sum)
 
 
+def remaining_sum(value: Column) -> Carry:
+    """The sum from each row on."""
+    return Carry(value, F.sum, backward=True)
+
+
+def greatest_so_far(value: Column) -> Carry:
+    """The greatest value up to each row, including all rows that tie with it."""
+    return Carry(value, F.max, peers=True)
+
+
 def greatest_before(value: Column) -> Carry:
     """The greatest value before each row."""
     return Carry(value, F.max, inclusive=False)
@@ -79,39 +109,120 @@ def greatest_before(value: Column) -> Carry:
 class Timeline:
     """Series named by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    ``order`` should tell a series' rows apart, so aggregate repeated rows first; that also keeps
-    a flood of copies out of one slice. ``slicing`` must never decrease along the order. It
-    defaults to ten-minute slices of the first order column, which then has to be a timestamp.
+    ``order`` should tell a series' rows apart; :meth:`merged` sees to that. ``slicing`` must never
+    decrease along the order. It defaults to ten-minute slices of the first order column, which
+    then has to be a timestamp.
     """
 
+    ordinary: DataFrame
+    hot: DataFrame | None
+    longest_ordinary: int
+    longest_hot: int
     keys: Sequence[str]
     order: Sequence[str]
     slicing: Column | None = None
 
-    def annotate(self, rows: DataFrame, **carries: Carry) -> DataFrame:
-        """Sets one column per carry. The result also has, and is partitioned by, ``SLICE``."""
-        slicing = floor_time(self.order[0], SLICE_S) if self.slicing is None else self.slicing
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slicing: Column | None = None,
+    ) -> "Timeline":
+        """Runs one job to find the hot series, of which there are at most four per task."""
+        spark = rows.sparkSession
+        most_hot = round(shuffle_partitions(spark) / HOT_SHARE)
+        series = F.xxhash64(F.struct(*keys))
+        sizes = rows.rollup(series.alias("series")).agg(F.count("*").alias("size"))
+        largest = sizes.orderBy(F.desc("size"), "series").head(1 + most_hot)
+        sizes_by_series = dict(largest)
+        total = sizes_by_series.pop(None, 0)
+        limit = max(total / most_hot, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
+        hot_series = [key for key, size in sizes_by_series.items() if size > limit]
+
+        hot = rows.where(series.isin(hot_series)) if hot_series else None
+        ordinary = rows.where(~series.isin(hot_series)) if hot_series else rows
+        return cls(
+            ordinary.repartition(*keys or [1]),
+            hot,
+            max((size for size in sizes_by_series.values() if size <= limit), default=0),
+            max(sizes_by_series.values(), default=0),
+            keys,
+            order,
+            slicing,
+        )
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Applies a step that keeps the keys and does not combine different series."""
+        return self._apply(step, step)
+
+    def transform_long(self, step: Callable[[DataFrame], DataFrame], over: int) -> "Timeline":
+        """Like :meth:`transform`, but skipped where no series began with more than ``over`` rows."""
+        return self._apply(
+            lambda rows: step(rows) if self.longest_ordinary > over else rows,
+            lambda rows: step(rows) if self.longest_hot > over else rows,
+        )
+
+    def ordered_by(self, *order: str) -> "Timeline":
+        return replace(self, order=order, slicing=None)
+
+    def merged(self, *measures: Column, by: Sequence[Column | str] = ()) -> "Timeline":
+        """One row per key, order and further ``by`` values, with its ``copies`` and ``measures``."""
+        copies = F.count("*").alias("copies")
+        return self.transform(
+            lambda rows: rows.groupBy(*self.keys, *self.order, *by).agg(copies, *measures)
+        )
+
+    def repeated(self) -> "Timeline":
+        """Undoes :meth:`merged`: each row as often as it has ``copies``, numbered by ``copy_no``."""
+        return self._apply(
+            lambda rows: repeat_rows(rows, "copies", spread=False),
+            lambda rows: repeat_rows(rows, "copies", spread=True),
+        )
+
+    def annotate(self, **carries: Carry) -> "Timeline":
+        """Sets one column per carry."""
         values = {name: carry.value for name, carry in carries.items()}
-        sliced = rows.withColumns({SLICE: slicing, _SEED: F.lit(False), **values})
-        seeded = sliced.unionByName(self._seeds(sliced, carries), allowMissingColumns=True)
-        in_slice = Window.partitionBy(*self.keys, SLICE)
+        return self._apply(
+            lambda rows: self._fold(rows.withColumns(values), carries, self.keys),
+            lambda rows: self._fold_in_slices(rows.withColumns(values), carries),
+        )
 
-        def folded(name: str, carry: Carry) -> Column:
-            ordered = in_slice.orderBy(F.desc(_SEED), *map(carry.direction, self.order))
-            frame = ordered.rowsBetween(Window.unboundedPreceding, 0 if carry.inclusive else -1)
-            return carry.fold(name).over(frame)
+    def _apply(self, to_ordinary: Callable, to_hot: Callable) -> "Timeline":
+        hot = None if self.hot is None else to_hot(self.hot)
+        return replace(self, ordinary=to_ordinary(self.ordinary), hot=hot)
+
+    def _fold(
+        self, rows: DataFrame, carries: dict[str, Carry], partition: Sequence[str], *lead: Column
+    ) -> DataFrame:
+        window = Window.partitionBy(*partition)
+        return rows.withColumns(
+            {
+                name: carry.over(name, window.orderBy(*lead, *map(carry.direction, self.order)))
+                for name, carry in carries.items()
+            }
+        )
 
-        results = {name: folded(name, carry) for name, carry in carries.items()}
-        return seeded.withColumns(results).where(~F.col(_SEED)).drop(_SEED)
+    def _fold_in_slices(self, rows: DataFrame, carries: dict[str, Carry]) -> DataFrame:
+        slicing = floor_time(self.order[0], SLICE_S) if self.slicing is None else self.slicing
+        sliced = rows.withColumns({_SLICE: slicing, _SEED: F.lit(False)})
+        seeded = sliced.unionByName(self._seeds(sliced, carries), allowMissingColumns=True)
+        folded = self._fold(seeded, carries, [*self.keys, _SLICE], F.desc(_SEED))
+        return folded.where(~F.col(_SEED)).drop(_SEED, _SLICE)
 
     def _seeds(self, sliced: DataFrame, carries: dict[str, Carry]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(
+        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
             *(carry.summary(name, position).alias(name) for name, carry in carries.items())
         )
         in_series = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
         carried_in = {
-            name: carry.fold(name).over(in_series.orderBy(carry.direction(SLICE)))
+            name: carry.fold(name).over(in_series.orderBy(carry.direction(_SLICE)))
             for name, carry in carries.items()
         }
         seeds = summaries.withColumns({**carried_in, _SEED: F.lit(True)})

@@ -10,8 +10,15 @@ from skytrace.functions.geo import distance_km, has_position, is_fix, wrap_degre
 from skytrace.functions.times import MICROS, floor_time, seconds_between
 from skytrace.operators.rows import most_frequent
 from skytrace.operators.sessions import GAP_S
-from skytrace.operators.stored import FIX_ORDER, SESSION, distinct_fixes, session_rows, timed_rows
-from skytrace.operators.timeline import SLICE, Timeline, latest, previous
+from skytrace.operators.stored import (
+    FIX_ORDER,
+    SESSION,
+    fix_timeline,
+    instant_timeline,
+    session_rows,
+    timed_rows,
+)
+from skytrace.operators.timeline import Timeline, greatest_so_far, previous
 
 STATE_FIELDS = ("cs", "alt", "gs", "trk", "vr", "sq")
 TICK_S = 10
@@ -37,10 +44,9 @@ def summarize_sessions(flat: DataFrame) -> DataFrame:
     return totals.join(most_frequent(rows, SESSION, callsign(), "callsign"), [*SESSION], "left")
 
 
-def steps(rows: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
+def steps(rows: DataFrame, keys: Sequence[str] = SESSION) -> Timeline:
     """The distinct fixes of each key, each with the one ``before`` it (null for the first)."""
-    fixes = distinct_fixes(rows, keys=keys)
-    return Timeline(keys, FIX_ORDER).annotate(fixes, before=previous(F.struct(*FIX_ORDER)))
+    return fix_timeline(rows, keys=keys).annotate(before=previous(F.struct(*FIX_ORDER)))
 
 
 def step_km() -> Column:
@@ -59,7 +65,7 @@ def reach_km(elapsed_s):
 def session_distances(flat: DataFrame) -> DataFrame:
     """How far each session flew, jumps included, and how far its ends are apart."""
     fix = F.struct(*FIX_ORDER)
-    sessions = steps(session_rows(flat)).groupBy(*SESSION).agg(
+    sessions = steps(session_rows(flat)).rows.groupBy(*SESSION).agg(
         F.sum("copies").alias("fixes"),
         F.coalesce(F.sum(step_km()), F.lit(0.0)).alias("flown_km"),
         F.min(fix).alias("first"),
@@ -71,7 +77,7 @@ def session_distances(flat: DataFrame) -> DataFrame:
 
 def position_jumps(flat: DataFrame) -> DataFrame:
     """Fixes out of reach of the same address's previous one, across sessions and days."""
-    moves = steps(timed_rows(flat), keys=["hex"]).select(
+    moves = steps(timed_rows(flat), keys=["hex"]).rows.select(
         "hex", "event_time", "lat", "lng", step_s().alias("elapsed_s"), step_km().alias("distance_km")
     )
     return moves.where(F.col("distance_km") > reach_km(F.col("elapsed_s")))
@@ -82,13 +88,18 @@ def state_vectors(flat: DataFrame) -> DataFrame:
 
     Of several values sent at one time, the greatest counts.
     """
-    rows = session_rows(flat)
-    instant = [*SESSION, "event_time"]
-    sent = rows.groupBy(*instant).agg(*(F.max(name).alias(name) for name in STATE_FIELDS))
-    known = Timeline(SESSION, ["event_time"]).annotate(
-        sent, **{name: latest(F.col(name)) for name in STATE_FIELDS}
+    fix = F.when(is_fix(), F.struct("lat", "lng")).alias("fix")
+    sent = Timeline.of(session_rows(flat), SESSION, ["event_time"]).merged(
+        *(F.max(name).alias(name) for name in STATE_FIELDS), by=[fix]
+    )
+    known = sent.annotate(
+        **{
+            name: greatest_so_far(F.when(F.isnotnull(name), F.struct("event_time", name)))
+            for name in STATE_FIELDS
+        }
     )
-    return rows.where(is_fix()).select(*instant, "lat", "lng").join(known.drop(SLICE), instant)
+    fixes = known.transform(lambda rows: rows.where(F.isnotnull("fix"))).repeated().rows
+    return fixes.select(*SESSION, "event_time", "fix.*", *(f"{n}.{n}" for n in STATE_FIELDS))
 
 
 def resample(flat: DataFrame, tick_s: float = TICK_S, max_gap_s: float = GAP_S) -> DataFrame:
@@ -96,28 +107,27 @@ def resample(flat: DataFrame, tick_s: float = TICK_S, max_gap_s: float = GAP_S)
 
     Longitude goes the short way around. Of several fixes at one time, the least counts.
     """
-    least = F.min(F.struct("lng", "lat", *nulls_last("alt"))).alias("fix")
-    fixes = session_rows(flat).where(is_fix()).groupBy(*SESSION, "event_time").agg(least)
-    legs = Timeline(SESSION, ["event_time"]).annotate(
-        fixes.select(*SESSION, "event_time", "fix.lat", "fix.lng", F.expr("double(fix.alt) alt")),
-        before=previous(F.struct("event_time", "lat", "lng", "alt")),
+    least = F.min(F.struct("lng", "lat", *nulls_last("alt")))
+    values = (least[name].cast("double").alias(name) for name in ("lat", "lng", "alt"))
+    legs = instant_timeline(session_rows(flat).where(is_fix()), *values).annotate(
+        before=previous(F.struct("event_time", "lat", "lng", "alt"))
     )
 
     tick = round(tick_s * MICROS)
     now, then = F.unix_micros("event_time"), F.unix_micros("before.event_time")
     after = F.timestamp_micros(F.when(step_s() < max_gap_s, then).otherwise(now - 1))
-    first_tick = F.unix_micros(floor_time(after, tick_s)) + tick
-    ticks = F.when(first_tick <= now, F.sequence(first_tick, now, F.lit(tick)))
-    on_fix, share = F.col("tick") == now, (F.col("tick") - then) / (now - then)
-
-    def interpolated(name: str, wrap=lambda value: value) -> Column:
-        start, end = F.col(f"before.{name}"), F.col(name)
-        return F.when(on_fix, end).otherwise(wrap(start + wrap(end - start) * share)).alias(name)
-
-    return legs.withColumn("tick", F.explode(ticks)).select(
+    ticks = (
+        legs.rows.withColumn("first_tick", F.unix_micros(floor_time(after, tick_s)) + tick)
+        .where(F.col("first_tick") <= now)
+        .withColumn("eastward", wrap_degrees(F.col("lng") - F.col("before.lng")))
+        .withColumn("tick", F.explode(F.sequence("first_tick", now, F.lit(tick))))
+        .withColumn("share", F.when(F.col("tick") < now, (F.col("tick") - then) / (now - then)))
+        .withColumn("unwrapped", F.expr("before.lng + share * eastward"))
+    )
+    return ticks.select(
         *SESSION,
         F.timestamp_micros("tick").alias("tick"),
-        interpolated("lat"),
-        interpolated("lng", wrap_degrees),
-        interpolated("alt"),
+        F.expr("if(share IS NULL, lat, before.lat + share * (lat - before.lat)) AS lat"),
+        F.coalesce(wrap_degrees("unwrapped"), "lng").alias("lng"),
+        F.expr("if(share IS NULL, alt, before.alt + share * (alt - before.alt)) AS alt"),
     )

@@ -7,7 +7,8 @@ from skytrace.functions.geo import has_position
 from skytrace.functions.times import HOUR_S, floor_time, shift_time
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.stored import session_spans, timed_rows
-from skytrace.operators.timeline import SLICE, Timeline, running_sum
+from skytrace.operators.timeline import Timeline, running_sum
+from skytrace.scratch import cut_lineage
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB a day.
 SKETCH_BITS = 14
@@ -41,16 +42,14 @@ def peak_concurrency(flat: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """
     opening = F.struct(F.col("started").alias("time"), F.lit(1).alias("change"))
     closing = F.struct(shift_time("ended", gap_s).alias("time"), F.lit(-1).alias("change"))
-    instants = (
-        session_spans(flat)
-        .select(F.inline(F.array(opening, closing)))
-        .groupBy("time")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    changes = cut_lineage(session_spans(flat).select(F.inline(F.array(opening, closing))))
+    load = (
+        Timeline.of(changes, [], ["time"])
+        .merged(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+        .annotate(open=running_sum(F.col("change")))
     )
-    load = Timeline([], ["time"], floor_time("time", HOUR_S)).annotate(
-        instants, open=running_sum(F.col("change"))
-    )
-    return load.where("starts > 0").groupBy(F.col(SLICE).alias("hour_start")).agg(
+    hour = floor_time("time", HOUR_S).alias("hour_start")
+    return load.rows.where("starts > 0").groupBy(hour).agg(
         F.sum("starts").alias("starts"),
         F.max("open").alias("peak"),
         F.min_by("time", F.struct(-F.col("open"), "time")).alias("peak_at"),

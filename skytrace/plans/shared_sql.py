@@ -67,8 +67,8 @@ def line_pattern(integer: str = r"\d*") -> str:
 
 _SIGNED_LINE = line_pattern(r"(-\d+|\d*)")
 _NUMBER_FIELDS = {
-    name: (index, field.dataType.simpleString())
-    for index, (name, field) in enumerate(zip(schemas.FLAT_MESSAGE.names, schemas.FLAT_MESSAGE), 1)
+    field.name: (index, field.dataType.simpleString())
+    for index, field in enumerate(schemas.FLAT_MESSAGE, 1)
     if field.dataType in (schemas.LONG, schemas.DOUBLE)
 }
 
@@ -80,10 +80,11 @@ def inspected(source: str, signed: bool = False) -> str:
         return f"""CASE WHEN f[{index}] >= '0001' AND f[{index + 1}] < '24'
             THEN try_strptime(f[{index}] || ' ' || f[{index + 1}], '%Y/%m/%d %H:%M:%S.%g') END"""
 
-    numbers = ", ".join(f"TRY_CAST(f[{i}] AS {t}) AS {n}" for n, (i, t) in _NUMBER_FIELDS.items())
-    unfit = " OR ".join(
-        f"(f[{i}] <> '' AND NOT coalesce(isfinite({n}), false))" for n, (i, _) in _NUMBER_FIELDS.items()
+    numbers = ", ".join(
+        f"if(isfinite(TRY_CAST(f[{i}] AS DOUBLE)), TRY_CAST(f[{i}] AS {kind}), NULL) AS {name}"
+        for name, (i, kind) in _NUMBER_FIELDS.items()
     )
+    unfit = " OR ".join(f"f[{i}] <> '' AND {n} IS NULL" for n, (i, _) in _NUMBER_FIELDS.items())
     return f"""
         SELECT *, CASE
             WHEN text IS NULL THEN 'encoding'

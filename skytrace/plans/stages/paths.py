@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skytrace.functions import fields, geo, times, wkt
 from skytrace.operators import paths
-from skytrace.operators.rows import repeat_rows
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.plans import shared_sql as sql
 from skytrace.plans.maps import LOW_POINT_PAIRS, PATHS_DAY, SEGMENTS_DAY
@@ -163,9 +162,8 @@ TOP_PATHS_SQL = f"{SORT_PATHS_SQL} LIMIT 100"
 def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's points of a day, repeats included, numbered in the order they are drawn."""
     track, order = ("dmg", "icao24", "sessionid"), ("tmg", "lng", "lat")
-    distinct = project_columns(spark, data_dir).groupBy(*track, *order).count()
-    timeline = Timeline(track, order, paths.clock_slice())
-    numbered = repeat_rows(timeline.annotate(distinct, last=running_sum(F.col("count"))), "count")
+    distinct = Timeline.of(project_columns(spark, data_dir), track, order, paths.clock_slice()).merged()
+    numbered = distinct.annotate(last=running_sum(F.col("copies"))).repeated().rows
     return numbered.select(*track, *order, (F.col("last") - F.col("copy_no")).alias("seq"))
 
 

@@ -23,16 +23,16 @@ def read_csv_records(spark: SparkSession, pattern: str) -> DataFrame:
             F.regexp_count("value", F.lit('"')).alias("quotes"),
         )
     )
-    in_file = Timeline(["file_name"], ["split", "line_id"], F.col("split"))
-    counted = in_file.annotate(lines, quotes_so_far=running_sum(F.col("quotes")))
     opens = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
     closes = F.col("quotes_so_far") % 2 == 0
-    numbered = in_file.annotate(
-        counted, record_no=running_sum(opens.cast("long")), ends=upcoming(F.when(closes, True))
+    numbered = (
+        Timeline.of(lines, ["file_name"], ["split", "line_id"], F.col("split"))
+        .annotate(quotes_so_far=running_sum(F.col("quotes")))
+        .annotate(record_no=running_sum(opens.cast("long")), ends=upcoming(F.when(closes, True)))
     )
     # A quote that never closes would gather the rest of its file into one record. That record's
     # first line is malformed by itself, and enough to have the file refused.
-    parts = numbered.where(opens | F.col("ends"))
+    parts = numbered.rows.where(opens | F.col("ends"))
     ordered = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     text = F.regexp_replace(F.array_join(ordered, "\n"), r"\r\z", "")
     return parts.groupBy("file_name", "record_no").agg(text.alias("csv_text"))

@@ -8,7 +8,7 @@ from skytrace.functions.geo import has_position
 from skytrace.functions.times import seconds_between
 from skytrace.operators.paths import CEILING_FT, session_segments
 from skytrace.operators.registry import lookup
-from skytrace.operators.timeline import Timeline, latest, previous
+from skytrace.operators.timeline import Timeline, greatest_so_far, previous
 from skytrace.sources.tables import Table
 from skytrace.streaming.holdback import UntilPastIsKnown, UntilSessionCloses, start_holdback
 from skytrace.streaming.ingest import on_time_messages
@@ -34,11 +34,11 @@ def alert_emergencies(
     operators = lookup(registry, "operator")
 
     def alerts(squawks: DataFrame) -> DataFrame:
-        distinct = squawks.groupBy("hex", "mg", "message_id", "sq").agg(
-            F.bool_and("due").alias("due")
-        )
-        ordered = Timeline(["hex"], ["mg", "message_id"]).annotate(
-            distinct, before=previous(F.struct("mg", "sq"))
+        ordered = (
+            Timeline.of(squawks, ["hex"], ["mg", "message_id", "sq"])
+            .merged(F.bool_and("due").alias("due"))
+            .annotate(before=previous(F.struct("mg", "sq")))
+            .rows
         )
         ongoing = F.col("before.sq").eqNullSafe(F.col("sq")) & (
             seconds_between("before.mg", "mg") < silence_s
@@ -55,20 +55,25 @@ def pair_velocities(
 ) -> StreamJob:
     """Appends each position with its aircraft's latest velocity report of the last ``max_age_s``.
 
-    The report is carried forward along the aircraft's instants, so no pairs are formed.
+    The report is carried forward along the aircraft's messages, so no pairs are formed.
     """
     is_report = F.isnotnull("gs")
 
     def positions(rows: DataFrame) -> DataFrame:
         report = F.when(is_report, F.struct("mg", "message_id", "gs", "trk", "vr"))
-        instants = rows.groupBy("hex", "mg").agg(F.max(report).alias("report"))
-        known = Timeline(["hex"], ["mg"]).annotate(instants, report=latest(F.col("report")))
-        recent = known.where(seconds_between("report.mg", "mg") <= max_age_s).select(
-            "hex", "mg", "report.gs", "report.trk", "report.vr",
-            F.col("report.mg").alias("velocity_time"),
+        wanted = F.when(F.col("due") & has_position(), F.struct("message_id", "lat", "lng"))
+        paired = (
+            Timeline.of(rows, ["hex"], ["mg"])
+            .merged(by=[wanted.alias("position"), report.alias("report")])
+            .annotate(report=greatest_so_far(F.col("report")))
+            .transform(lambda known: known.where(F.isnotnull("position")))
+            .repeated()
+        )
+        recent = F.when(seconds_between("report.mg", "mg") <= max_age_s, F.col("report"))
+        velocity = (recent[name].alias(name) for name in ("gs", "trk", "vr"))
+        return paired.rows.select(
+            "hex", "mg", "position.*", *velocity, recent["mg"].alias("velocity_time")
         )
-        due = rows.where(F.col("due") & has_position()).drop("gs", "trk", "vr")
-        return due.join(recent, ["hex", "mg"], "left")
 
     relevant = on_time_messages(feed).where(has_position() | is_report)
     reports = relevant.select(*_DELIVERED, "lat", "lng", "gs", "trk", "vr")
