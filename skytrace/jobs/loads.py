@@ -18,7 +18,7 @@ from skytrace.sources.tables import Table
 
 def _refuse(records: DataFrame, bad_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stores and reports ``bad_files``; returns the other files' records and the stored list."""
-    refused = materialize(bad_files, "refused-files")
+    refused = materialize(bad_files)
     report(refused, "files refused")
     return records.join(refused, "file_name", "left_anti"), refused
 

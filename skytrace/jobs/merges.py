@@ -27,10 +27,10 @@ def merge_messages(messages: DataFrame, table: Table, gap_s: float = GAP_S) -> D
     Only the days that those sessions reach are read, and only loads holding a row whose ID
     changes are rewritten. Returns one row per touched session.
     """
-    incoming = materialize(flat_messages(messages), "incoming")
+    incoming = materialize(flat_messages(messages))
     days = days_in(incoming, "dmg")
     absent = missing_from(incoming, table.scan_days(days), schemas.FLAT_MESSAGE.names)
-    added = materialize(absent.withColumn("mg", instant("dmg", "tmg")), "added")
+    added = materialize(absent.withColumn("mg", instant("dmg", "tmg")))
     stored, buckets = _touched_sessions(added, table, days, gap_s)
 
     def labelled(rows: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def merge_messages(messages: DataFrame, table: Table, gap_s: float = GAP_S) -> D
     stale = ~F.col("sessionid").eqNullSafe(F.col("new_id"))
     partitions = table.layout.partitions
     changes = materialize(
-        labelled(stored).where(F.isnotnull("new_id") & stale).groupBy("new_id", *partitions).count(),
-        "relabelled",
+        labelled(stored).where(F.isnotnull("new_id") & stale).groupBy("new_id", *partitions).count()
     )
     # Relabelling goes first: after a failure in between, a rerun still finds the rows to add.
     rewritten = labelled(stored.join(changes, partitions, "left_semi"))
@@ -69,7 +68,7 @@ def _touched_sessions(
         chains = chained_buckets(events, ["hex"], "mg", gap_s, F.count_if("is_added").alias("added"))
         touched = F.max("added").over(Window.partitionBy("hex", "started")) > 0
         marked = chains.withColumns({"touched": touched, "new_id": session_id("started")})
-        buckets = materialize(marked.where("touched"), "touched")
+        buckets = materialize(marked.where("touched"))
         reach = utc_day(shift_time("first", -gap_s)), utc_day(shift_time("last", gap_s))
         if days_in(buckets, *reach) <= days:
             return stored, buckets
@@ -96,11 +95,10 @@ def merge_history(records: DataFrame, table: Table, quarantine: Table) -> DataFr
 
     Records are judged one by one, and those that do not convert go to ``quarantine``.
     """
-    converted, faulty = history.split_records(records)
-    quarantine.append(faulty.exceptAll(quarantine.read()))
-    archived = materialize(converted, "archived")
+    quarantine.append(history.faulty_records(records).exceptAll(quarantine.read()))
+    archived = materialize(history.sound_records(records))
     stored = table.scan_days(days_in(archived, "dmg"))
-    added = materialize(missing_from(archived, stored, schemas.FLAT.names), "added")
+    added = materialize(missing_from(archived, stored, schemas.FLAT.names))
     table.append(added)
     return added
 
@@ -122,6 +120,6 @@ def migrate_to_nested(flat: DataFrame, table: Table, load_id: str | None = None)
 def upsert_registry(records: DataFrame, table: Table) -> DataFrame:
     """Applies CSV exports to the registry table; returns its rows, each with an ``outcome``."""
     exports, _ = screen_csv(records, REGISTRY_CSV)
-    registry = materialize(apply_exports(table.read(), exports), "registry")
+    registry = materialize(apply_exports(table.read(), exports))
     table.overwrite(registry)
     return registry

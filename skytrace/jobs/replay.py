@@ -10,7 +10,7 @@ from skytrace.sources.tables import Table
 
 def _sessionize(parsed: DataFrame, gap_s: float) -> DataFrame:
     """Stores the messages first, so that each payload is parsed once."""
-    return sessions.sessionize(materialize(parsed, "messages"), gap_s)
+    return sessions.sessionize(materialize(parsed), gap_s)
 
 
 def sessionize_payloads(
@@ -54,5 +54,5 @@ def replay_daily_paths(
     positions = flat.dropna(subset=["lat", "lng"]).select(
         "sessionid", "hex", "dmg", "tmg", "alt", "lat", "lng"
     )
-    paths = daily_flight_paths(materialize(positions, "positions"), registry, limit)
+    paths = daily_flight_paths(materialize(positions), registry, limit)
     table.replace_partitions(paths)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.operators import quality, sessions
-from skytrace.scratch import materialize
 from skytrace.sources.tables import Table
 
 
@@ -14,16 +13,13 @@ def compact(flat: DataFrame, target: Table) -> DataFrame:
     return quality.aircraft_day_summary(target.read())
 
 
-def deduplicate(flat: DataFrame, target: Table) -> DataFrame:
-    """Writes one row per transmission; returns them with their ``copies`` and ``receivers``."""
-    transmissions = materialize(quality.deduplicate(flat), "transmissions")
-    target.overwrite(transmissions)
-    return transmissions
+def deduplicate(flat: DataFrame, target: Table) -> None:
+    """Writes one row per transmission. The ``TRANSMISSIONS`` layout also keeps its counts."""
+    target.overwrite(quality.deduplicate(flat))
 
 
 def resessionize(flat: DataFrame, target: Table, gap_s: float) -> DataFrame:
-    """Writes all rows under IDs cut with another gap; returns the map from old IDs to new."""
-    rows = sessions.resessionize(flat, gap_s)
-    target.overwrite(rows)
-    pairs = rows.groupBy("old_sessionid", F.col("sessionid").alias("new_sessionid"))
+    """Writes all rows, cut with another gap, to a ``RECUT`` table; maps old IDs to new ones."""
+    target.overwrite(sessions.resessionize(flat, gap_s))
+    pairs = target.read().groupBy("old_sessionid", F.col("sessionid").alias("new_sessionid"))
     return pairs.agg(F.count("*").alias("messages"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytrace.models.features import waypoints
 from skytrace.operators.airspace import cell_of
 from skytrace.operators.stored import SESSION
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 CELLS_PER_DEGREE = 10
 AREAS_PER_DEGREE = 0.5
@@ -57,7 +57,7 @@ def unusual_sessions(flat: DataFrame) -> DataFrame:
     where others fly differently. ``score`` combines the three; ordinary traffic is under 3. An
     aspect that nothing can be compared with scores 0.
     """
-    visits = cut_lineage(
+    visits = materialize(
         waypoints(flat)
         .groupBy(
             *SESSION, cell_of(AREAS_PER_DEGREE).alias("area"), cell_of(CELLS_PER_DEGREE).alias("cell")

@@ -18,7 +18,7 @@ from skytrace.operators.components import connected_components
 from skytrace.operators.manoeuvres import LEVEL_BAND_FT
 from skytrace.operators.stored import SESSION
 from skytrace.operators.tracks import reach_km, step_km, step_s
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 CELLS_PER_DEGREE = 8
 SECTORS = 12
@@ -95,9 +95,9 @@ def learn_corridors(flat: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFr
     ``centre_line`` runs in the direction of flight, and ``minutes`` is the session's time in the
     corridor. A whole flight can be a member of a departure, a transit and an arrival corridor.
     """
-    legs = cut_lineage(flight_legs(flat))
+    legs = materialize(flight_legs(flat))
     lanes = connected_components(_main_links(legs)).withColumnRenamed("node", "lane")
-    legs = cut_lineage(legs.drop("lane_before").join(lanes, "lane"))
+    legs = materialize(legs.drop("lane_before").join(lanes, "lane"))
     least = F.min("lane")
     name = least["kind"], least["cell"]["cell_lat"], least["cell"]["cell_lng"], least["sector"]
     corridors = legs.groupBy("component").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.times import utc_hour
 from skytrace.operators.stored import timed_rows
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 # With this many aircraft expected in an hour's history, its own count and the model weigh alike.
 PRIOR_AIRCRAFT = 30
@@ -29,7 +29,7 @@ def _volume_ratio(history: DataFrame, day: datetime.date) -> tuple[float, float]
 
 def forecast_traffic(flat: DataFrame, day: datetime.date) -> DataFrame:
     """``forecast`` and ``actual`` aircraft per hour of ``day``, for receivers heard before it."""
-    hours = cut_lineage(
+    hours = materialize(
         timed_rows(flat.where(F.isnotnull("sid") & (F.col("dmg") <= day)))
         .groupBy("sid", "dmg", utc_hour("event_time").alias("hour_of_day"))
         .agg(F.count_distinct("hex").alias("aircraft"))

@@ -10,7 +10,7 @@ from skytrace.functions.times import seconds_between
 from skytrace.models.features import SEED, clamp, feature_vector, is_held_out
 from skytrace.operators.stored import SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import following, greatest_so_far, latest, previous
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 HORIZON_S = 600.0
 
@@ -88,7 +88,7 @@ class LandingModel:
 
 def predict_held_out(flat: DataFrame, horizon_s: float = HORIZON_S) -> DataFrame:
     """Actual and predicted time to touchdown of the held-out aircraft, learned from all others."""
-    observations = cut_lineage(approach_observations(flat, horizon_s))
+    observations = materialize(approach_observations(flat, horizon_s))
     model = LandingModel.fit(observations.where(~is_held_out()), horizon_s)
     predicted = model.predict(observations.where(is_held_out()))
     return predicted.select(*SESSION, "event_time", "actual_s", "predicted_s")

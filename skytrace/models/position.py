@@ -17,7 +17,7 @@ from skytrace.models.features import clamp, is_held_out
 from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import previous
 from skytrace.operators.tracks import TOP_SPEED_KM_S
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 LEAD_S = 30
 # Fixes this far apart give a velocity as good as a fresh report; a report this old is half as good.
@@ -157,7 +157,7 @@ class PositionModel:
 
 def predict_held_out(flat: DataFrame, lead_s: float = LEAD_S) -> DataFrame:
     """The true and the predicted last fix of the held-out sessions, learned from all others."""
-    cases = cut_lineage(forecast_cases(flat, lead_s))
+    cases = materialize(forecast_cases(flat, lead_s))
     predicted = PositionModel.fit(cases.where(~is_held_out())).predict(cases.where(is_held_out()))
     return predicted.select(
         *SESSION, "target_time", "target.lat", "target.lng", "predicted_lat", "predicted_lng"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skytrace.models.features import SEED, feature_vector
 from skytrace.operators.stored import SESSION, session_rows
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 KINDS = 6
 PROFILE = ("median_alt", "median_gs", "climb_ft")
@@ -29,7 +29,7 @@ def session_profiles(flat: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, kinds: int = KINDS) -> DataFrame:
     """Adds ``cluster_id``, from 0. Features are scaled to unit variance first."""
-    profiles = cut_lineage(profiles)
+    profiles = materialize(profiles)
     count, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, PROFILE)).first()
     if not count:
         return profiles.withColumn("cluster_id", F.lit(0))

@@ -10,7 +10,7 @@ from skytrace.functions.fields import icao24, is_filled, is_set
 from skytrace.functions.times import seconds_between
 from skytrace.models.features import SEED, feature_vector, is_held_out
 from skytrace.operators.stored import SESSION, session_rows
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 CATEGORIES = ("L", "M", "H")
 DEFAULT_CATEGORY = "M"
@@ -87,7 +87,7 @@ class WakeClassifier:
 def classify_held_out(flat: DataFrame, registry: DataFrame, types: DataFrame) -> DataFrame:
     """Known and predicted category of the held-out sessions, learned from all others."""
     behaviour = flight_behaviour(flat).select("*", icao24())
-    labelled = cut_lineage(behaviour.join(known_categories(registry, types), "icao24", "left"))
+    labelled = materialize(behaviour.join(known_categories(registry, types), "icao24", "left"))
     classifier = WakeClassifier.fit(labelled.where(~is_held_out()))
     predicted = classifier.predict(labelled.where(is_held_out()))
     return predicted.select(*SESSION, "known_wtc", "predicted_wtc")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.geo import grid_cell, is_fix
@@ -10,19 +10,20 @@ from skytrace.operators.components import connected_components
 from skytrace.operators.paths import CEILING_FT, below
 from skytrace.operators.stored import session_rows
 from skytrace.operators.tracks import steps
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 ZOOM_LEVELS = (1, 10, 100)
 AIRFIELD_CELLS_PER_DEGREE = 100
 AIRSPACE_CELLS_PER_DEGREE = 10
 DAMPING = 0.85
 RANK_ITERATIONS = 20
+ITERATIONS_PER_CHECKPOINT = 5
 
 # A cell and the half of its eight neighbours that come after it; the others link to it in turn.
 _LATER_NEIGHBOURS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def cell_of(cells_per_degree, lat: str = "lat", lng: str = "lng"):
+def cell_of(cells_per_degree: Column | float, lat: str = "lat", lng: str = "lng") -> Column:
     return F.struct(
         grid_cell(lat, cells_per_degree).alias("cell_lat"),
         grid_cell(lng, cells_per_degree).alias("cell_lng"),
@@ -69,7 +70,7 @@ def discover_airfields(
     flat: DataFrame, cells_per_degree: int = AIRFIELD_CELLS_PER_DEGREE
 ) -> DataFrame:
     """Connected patches of grid cells in which aircraft reported being on the ground."""
-    visits = cut_lineage(
+    visits = materialize(
         flat.where(is_fix() & (F.col("gnd") != 0))
         .groupBy(cell_of(cells_per_degree).alias("cell"), F.upper("hex").alias("hex"))
         .agg(F.count("*").alias("fixes"), F.sum("lat").alias("lats"), F.sum("lng").alias("lngs"))
@@ -87,7 +88,7 @@ def discover_airfields(
 
 def cell_moves(flat: DataFrame, cells_per_degree: int = AIRSPACE_CELLS_PER_DEGREE) -> DataFrame:
     """How often, as ``weight``, sessions went from a ``source`` cell to another, the ``target``."""
-    hops = steps(session_rows(flat)).where(F.isnotnull("before")).select(
+    hops = steps(session_rows(flat)).rows.where(F.isnotnull("before")).select(
         cell_of(cells_per_degree, "before.lat", "before.lng").alias("source"),
         cell_of(cells_per_degree).alias("target"),
     )
@@ -95,30 +96,39 @@ def cell_moves(flat: DataFrame, cells_per_degree: int = AIRSPACE_CELLS_PER_DEGRE
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def rank_cells(
-    moves: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """The PageRank ``score`` of every cell of the :func:`cell_moves`; scores sum to 1.
+def _transitions(moves: DataFrame, pool: Column, damping: float) -> DataFrame:
+    """The ``share`` of each ``source``'s score that goes to each ``target`` in one iteration.
 
-    Whatever does not travel along a move, be it damped or held by a cell that nothing leaves, is
-    shared evenly. That amount is observed while an iteration is written, at no extra pass.
+    What a cell does not pass along its moves is spread evenly. The extra node ``pool`` holds that
+    amount, filled one iteration ahead, so that no iteration has to wait for a global sum.
     """
-    moves = cut_lineage(moves)
-    leaving = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = moves.join(leaving, "source").select(
-        F.col("source").alias("cell"), "target", F.expr(f"{damping} * weight / total").alias("share")
+    ends = moves.select(F.stack(F.lit(2), "source", "weight", "target", F.lit(None))).toDF("cell", "out")
+    cells = materialize(ends.groupBy("cell").agg(F.sum("out").alias("leaving")))
+    along_moves = moves.join(cells.toDF("source", "leaving"), "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
-    cells = moves.select(F.explode(F.array("source", "target")).alias("cell")).distinct()
-    # An empty move from each cell to itself keeps the cells that nothing enters in every iteration.
-    shares = cut_lineage(shares.union(cells.select("cell", "cell", F.lit(0.0))))
-    count = max(cells.count(), 1)
-
-    scores = cells.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        passed = Observation()
-        inflows = shares.join(scores, "cell").groupBy(F.col("target").alias("cell"))
-        received = inflows.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        received = cut_lineage(received.observe(passed, F.sum("score").alias("total")))
-        rest = 1 - (passed.get.get("total") or 0)
-        scores = received.withColumn("score", F.col("score") + rest / count)
-    return scores.select("cell.*", "score")
+    to_cells = along_moves.union(cells.select(pool, "cell", F.lit(1 / max(cells.count(), 1))))
+    withheld = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
+    to_pool = (
+        to_cells.join(cells.toDF("target", "leaving"), "target")
+        .groupBy("source")
+        .agg(pool, F.sum(F.col("share") * withheld))
+    )
+    return to_cells.union(to_pool)
+
+
+def rank_cells(
+    moves: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """The PageRank ``score`` of every cell of the :func:`cell_moves`; scores sum to 1."""
+    pool = F.expr("named_struct('cell_lat', bigint(NULL), 'cell_lng', bigint(NULL))")
+    transitions = materialize(_transitions(materialize(moves), pool, damping))
+    # Spreading a full pool gives every cell the same starting score.
+    scores = transitions.where(F.col("source") == pool).select("target", "share")
+    for done in range(iterations):
+        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+        # A sort-merge join keeps both sides partitioned by cell: one shuffle per iteration.
+        flows = transitions.join(scores.toDF("source", "score").hint("merge"), "source")
+        scores = flows.groupBy("target").agg(F.sum(F.col("score") * F.col("share")))
+    return scores.toDF("cell", "score").where(F.col("cell") != pool).select("cell.*", "score")

@@ -14,26 +14,13 @@ from pyspark.sql import functions as F
 from skytrace.functions.times import floor_time, seconds_between
 
 
-def time_buckets(
-    rows: DataFrame, keys: Sequence[str], time: str, width_s: float, *measures: Column
-) -> DataFrame:
-    """Per key and occupied ``bucket``: ``first``, ``last``, ``events`` and the ``measures``."""
-    if width_s <= 0:
-        raise ValueError(f"the gap must be positive, not {width_s}")
-    return rows.groupBy(*keys, floor_time(time, width_s).alias("bucket")).agg(
-        F.min(time).alias("first"),
-        F.max(time).alias("last"),
-        F.count("*").alias("events"),
-        *measures,
-    )
-
-
 def link_buckets(buckets: DataFrame, keys: Sequence[str], gap_s: Column | float) -> DataFrame:
-    """Adds ``heard_before``, the key's last earlier event, and ``started``, the chain's first.
+    """Chains stretches of time, ``first`` to ``last``, that neither overlap nor hold a break.
 
-    A silence of exactly ``gap_s`` breaks a chain. Buckets must be no wider than the gap.
+    Adds ``heard_before``, the key's last earlier event, and ``started``, the chain's first. A
+    silence of exactly ``gap_s`` breaks a chain.
     """
-    by_time = Window.partitionBy(*keys).orderBy("bucket")
+    by_time = Window.partitionBy(*keys).orderBy("first")
     continues = seconds_between("heard_before", "first") < gap_s
     opening = F.when(continues, None).otherwise(F.col("first"))
     return buckets.withColumn("heard_before", F.lag("last").over(by_time)).withColumn(
@@ -44,13 +31,32 @@ def link_buckets(buckets: DataFrame, keys: Sequence[str], gap_s: Column | float)
 def chained_buckets(
     rows: DataFrame, keys: Sequence[str], time: str, gap_s: float, *measures: Column
 ) -> DataFrame:
-    """The :func:`time_buckets` of ``rows``, linked. Group by ``started`` to get whole chains."""
-    return link_buckets(time_buckets(rows, keys, time, gap_s, *measures), keys, gap_s)
+    """Per key and occupied ``bucket``: ``first``, ``last``, ``events`` and the ``measures``.
+
+    The buckets come linked; group them by ``started`` to get whole chains.
+    """
+    if gap_s <= 0:
+        raise ValueError(f"the gap must be positive, not {gap_s}")
+    buckets = rows.groupBy(*keys, floor_time(time, gap_s).alias("bucket")).agg(
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+        F.count("*").alias("events"),
+        *measures,
+    )
+    return link_buckets(buckets, keys, gap_s)
 
 
 def join_buckets(
-    rows: DataFrame, buckets: DataFrame, keys: Sequence[str], time: str, gap_s: float
+    rows: DataFrame,
+    buckets: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap_s: float,
+    how: str = "left",
 ) -> DataFrame:
-    """Gives each row the columns of its bucket, or nulls if it has none."""
+    """Gives each row the columns of its bucket.
+
+    A busy key is spread by its buckets, and adaptive execution splits a single flooded bucket.
+    """
     bucketed = rows.withColumn("bucket", floor_time(time, gap_s))
-    return bucketed.join(buckets, [*keys, "bucket"], "left").drop("bucket")
+    return bucketed.join(buckets, [*keys, "bucket"], how).drop("bucket")

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     node to itself only makes the node known. Nodes may be of any orderable type.
     """
     merges = []
-    links = cut_lineage(links.select("a", "b"))
+    links = materialize(links.select("a", "b"))
     for seed in itertools.count():
-        merged = cut_lineage(_lowest_neighbours(links, seed))
+        merged = materialize(_lowest_neighbours(links, seed))
         merges.append(merged)
-        links = cut_lineage(_contract(links, merged))
+        links = materialize(_contract(links, merged))
         if links.isEmpty():
             break
 

@@ -19,7 +19,7 @@ from skytrace.functions.times import MICROS, quotient
 from skytrace.operators.stored import SESSION, fix_timeline, session_rows
 from skytrace.operators.timeline import previous, running_sum
 from skytrace.operators.tracks import reach_km
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 CHUNK_FIXES = 200_000
 
@@ -64,12 +64,12 @@ def _judge(chunks: DataFrame) -> DataFrame:
 def _wrong_guesses(judged: DataFrame) -> DataFrame:
     true_anchor = F.lag("last_good").over(Window.partitionBy(*SESSION).orderBy("chunk"))
     edges = judged.select(*SESSION, "chunk", "anchor", true_anchor.alias("true_anchor"))
-    return cut_lineage(edges.where("anchor != true_anchor").drop("anchor"))
+    return materialize(edges.where("anchor != true_anchor").drop("anchor"))
 
 
 def _settle(judged: DataFrame) -> DataFrame:
     """Judges chunks again until every anchor is right, touching only sessions with a wrong one."""
-    judged = cut_lineage(judged)
+    judged = materialize(judged)
     wrong = _wrong_guesses(judged)
     if wrong.isEmpty():
         return judged
@@ -78,7 +78,7 @@ def _settle(judged: DataFrame) -> DataFrame:
     unsettled = judged.join(wrong, [*SESSION], "left_semi")
     while not wrong.isEmpty():
         again = unsettled.join(wrong, key).withColumn("anchor", F.col("true_anchor"))
-        unsettled = cut_lineage(unsettled.join(wrong, key, "left_anti").union(_judge(again)))
+        unsettled = materialize(unsettled.join(wrong, key, "left_anti").union(_judge(again)))
         wrong = _wrong_guesses(unsettled)
     return settled.unionByName(unsettled)
 

@@ -10,12 +10,13 @@ from skytrace.functions.geo import EARTH_RADIUS_KM, distance_km, is_fix, unit_ve
 from skytrace.functions.times import epoch_seconds, seconds_between
 from skytrace.operators.components import connected_components
 from skytrace.operators.stored import SESSION, session_rows
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
-# Grid cells are this many separations wide. Wider cells mean fewer copies of a fix near an edge,
-# but more aircraft in a cell that are not close.
-CELL_WIDTH = 4
-_PAIR = ("hex_a", "sessionid_a", "hex_b", "sessionid_b")
+# The width of grid cells along each axis, in separations. Wider cells mean fewer copies of the
+# fixes near an edge, but more fixes in a cell that are not close.
+CELL_WIDTHS = {"x": 8, "y": 8, "z": 8, "t": 4}
+# Slightly over one separation, so that floating-point error cannot lose a cell.
+_REACH = 1.001
 
 
 @dataclass(frozen=True)
@@ -26,50 +27,49 @@ class Separation:
     km: float = 2
     feet: int = 1000
 
-    def cell(self, offset: float = 0) -> list[Column]:
-        """A fix's grid cell in time and earth-centred space, moved by ``offset`` separations."""
-        axes = [axis * (EARTH_RADIUS_KM / self.km) for axis in unit_vector()]
-        axes.append(epoch_seconds("event_time") / self.seconds)
-        return [F.floor((axis + offset) / CELL_WIDTH) for axis in axes]
+    def coordinates(self) -> dict[str, Column]:
+        """A fix in earth-centred space and in time, measured in separations."""
+        x, y, z = (axis * (EARTH_RADIUS_KM / self.km) for axis in unit_vector())
+        return {"x": x, "y": y, "z": z, "t": epoch_seconds("event_time") / self.seconds}
 
 
-def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
-    return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
+def _in_cells(fixes: DataFrame, reach: float) -> DataFrame:
+    """Each fix in every ``cell`` within ``reach``. Cells that hash alike only add candidates."""
+    for axis, width in CELL_WIDTHS.items():
+        low, high = (F.floor((F.col(axis) + offset) / width) for offset in (-reach, reach))
+        fixes = fixes.withColumn(axis, F.explode(F.sequence(low, high)) if reach else low)
+    return fixes.withColumn("cell", F.xxhash64(*CELL_WIDTHS))
+
+
+def _bundled(fixes: DataFrame, side: str) -> DataFrame:
+    bundles = fixes.groupBy("cell", *SESSION).agg(F.collect_set("fix"))
+    return bundles.toDF("cell", f"hex_{side}", f"sessionid_{side}", f"fixes_{side}")
 
 
 def close_approaches(flat: DataFrame, separation: Separation = Separation()) -> DataFrame:
     """Pairs of sessions of different aircraft with close airborne fixes.
 
     Each fix lives in one cell of a space-time grid and visits the cells within reach of it. A
-    session's distinct fixes in a cell, a few seconds' worth, travel as one row, so the join pairs
+    session's distinct fixes in a cell, under a minute's worth, travel as one row, so the join pairs
     only different aircraft that were in the same few kilometres at the same time, and an aircraft
     that floods a cell is never compared with itself.
     """
-    fixes = session_rows(flat).where(is_fix() & F.isnotnull("alt") & ~is_set("gnd"))
-    axes = ["x", "y", "z", "t"]
-    # Slightly over one separation, so that floating-point error cannot lose a cell.
-    reach = 1.001
-    visiting = fixes.withColumns(
-        dict(zip(axes, map(F.sequence, separation.cell(-reach), separation.cell(reach))))
+    airborne = session_rows(flat).where(is_fix() & F.isnotnull("alt") & ~is_set("gnd"))
+    fixes = airborne.withColumns(
+        {"fix": F.struct("event_time", "lat", "lng", "alt"), **separation.coordinates()}
     )
-    for axis in axes:
-        visiting = visiting.withColumn(axis, F.explode(axis))
-    living = fixes.withColumns(dict(zip(axes, separation.cell())))
-
-    def bundled(rows: DataFrame, suffix: str) -> DataFrame:
-        bundle = F.collect_set(F.struct("event_time", "lat", "lng", "alt")).alias("fixes")
-        return _side(rows.groupBy(*axes, *SESSION).agg(bundle), suffix, *axes)
-
-    neighbours = bundled(living, "a").join(bundled(visiting, "b"), axes).where("hex_a < hex_b")
+    living, visiting = _bundled(_in_cells(fixes, 0), "a"), _bundled(_in_cells(fixes, _REACH), "b")
     pairs = (
-        neighbours.withColumn("a", F.explode("fixes_a"))
+        living.join(visiting, "cell")
+        .where("hex_a < hex_b")
+        .withColumn("a", F.explode("fixes_a"))
         .withColumn("b", F.explode("fixes_b"))
         .where(F.abs(seconds_between("a.event_time", "b.event_time")) <= separation.seconds)
         .where(F.try_subtract("a.alt", "b.alt").between(1 - separation.feet, separation.feet - 1))
         .withColumn("km", distance_km("a.lat", "a.lng", "b.lat", "b.lng"))
         .where(F.col("km") < separation.km)
     )
-    return pairs.groupBy(*_PAIR).agg(
+    return pairs.groupBy("hex_a", "sessionid_a", "hex_b", "sessionid_b").agg(
         F.min(F.least("a.event_time", "b.event_time")).alias("started"),
         F.max(F.greatest("a.event_time", "b.event_time")).alias("ended"),
         F.min("km").alias("closest_km"),
@@ -79,7 +79,7 @@ def close_approaches(flat: DataFrame, separation: Separation = Separation()) ->
 def encounter_groups(approaches: DataFrame) -> DataFrame:
     """Each session of the :func:`close_approaches` with the group that they link it into."""
     a, b = (F.struct(*(F.col(f"{n}_{side}").alias(n) for n in SESSION)) for side in "ab")
-    members = cut_lineage(connected_components(approaches.select(a.alias("a"), b.alias("b"))))
+    members = materialize(connected_components(approaches.select(a.alias("a"), b.alias("b"))))
     groups = members.groupBy("component").agg(
         F.min("node")["hex"].alias("group_hex"),
         F.min("node")["sessionid"].alias("group_sessionid"),
@@ -105,7 +105,7 @@ def callsign_conflicts(flat: DataFrame) -> DataFrame:
             F.unix_micros(F.max("event_time")).alias("end"),
         )
     )
-    uses = cut_lineage(uses.withColumn("bits", F.expr("length(bin(end - start)) - 1")))
+    uses = materialize(uses.withColumn("bits", F.expr("length(bin(end - start)) - 1")))
     shared = (
         uses.groupBy("callsign")
         .agg(F.collect_set("bits").alias("widths"), (F.min("hex") < F.max("hex")).alias("shared"))

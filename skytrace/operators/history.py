@@ -22,6 +22,7 @@ _CASTABLE_TEXT = {
     schemas.DATE: r"\A(?!0000)\d{4}-\d{2}-\d{2}\z",
 }
 _LONG_LIMIT = 2.0**63
+_FALLIBLE = [f.name for f in schemas.FLAT if f.name in _CLOCKS or f.dataType != schemas.STRING]
 
 
 def _as_clock(value: Column, source: T.DataType) -> Column:
@@ -58,42 +59,45 @@ def convert_records(records: DataFrame) -> DataFrame:
     return records.select(*(value.alias(name) for name, value in _conversions(records).items()))
 
 
-def with_faults(records: DataFrame) -> DataFrame:
-    """Adds ``faults``: the ``column_name`` and ``value``, as text, of all that does not fit."""
-    faults = [
-        F.when(
-            F.isnotnull(name) & converted.isNull(),
-            F.expr(f"named_struct('column_name', '{name}', 'value', string({name}))"),
-        )
-        for name, converted in _conversions(records).items()
-        if name in _CLOCKS or schemas.FLAT[name].dataType != schemas.STRING
-    ]
-    return with_columns_once(records, faults=F.array_compact(F.array(*faults)))
-
-
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound records, converted, and the faulty ones as text with their ``bad_columns``."""
-    judged, is_sound = with_faults(records), F.size("faults") == 0
-    as_text = (F.col(name).cast("string") for name in schemas.FLAT.names)
-    faulty = judged.where(~is_sound).select(
-        "file_name", *as_text, F.array_join("faults.column_name", ",").alias("bad_columns")
-    )
-    return convert_records(judged.where(is_sound)), faulty
+def _inspect(records: DataFrame) -> DataFrame:
+    """Adds ``<name>_converted`` for each column that can fail, and the list of ``bad_columns``."""
+    conversions = _conversions(records)
+    # In two steps, so that each generated method stays short enough for the JVM to compile.
+    for names in (_FALLIBLE[::2], _FALLIBLE[1::2]):
+        records = with_columns_once(records, **{f"{n}_converted": conversions[n] for n in names})
+    names = ", ".join(f"if({n} IS NOT NULL AND {n}_converted IS NULL, '{n}', NULL)" for n in _FALLIBLE)
+    return with_columns_once(records, bad_columns=F.expr(f"concat_ws(',', {names})"))
+
+
+def sound_records(records: DataFrame) -> DataFrame:
+    """The records in which every value fits, converted."""
+    columns = (f"{n}_converted AS {n}" if n in _FALLIBLE else f"string({n})" for n in schemas.FLAT.names)
+    return _inspect(records).where("bad_columns = ''").selectExpr(*columns)
+
+
+def faulty_records(records: DataFrame) -> DataFrame:
+    """The other records as text, with their ``file_name`` and comma-separated ``bad_columns``."""
+    as_text = (f"string({name})" for name in schemas.FLAT.names)
+    return _inspect(records).where("bad_columns != ''").selectExpr("file_name", *as_text, "bad_columns")
+
+
+def _faults(records: DataFrame) -> DataFrame:
+    values = ", ".join(f"'{name}', {name}" for name in _FALLIBLE)
+    faults = faulty_records(records).withColumn("column_name", F.explode(F.split("bad_columns", ",")))
+    return faults.selectExpr("file_name", "column_name", f"map({values})[column_name] AS value")
 
 
 def faulty_files(records: DataFrame) -> DataFrame:
     """One row per file with values that do not fit: how many, and one of them."""
-    faults = with_faults(records).select("file_name", F.explode("faults").alias("fault"))
-    files = faults.groupBy("file_name").agg(
-        F.count("*").alias("bad_values"), F.min("fault").alias("fault")
+    files = _faults(records).groupBy("file_name").agg(
+        F.count("*").alias("bad_values"), F.min(F.struct("column_name", "value")).alias("fault")
     )
     return files.select("file_name", "bad_values", "fault.*")
 
 
 def cast_errors(records: DataFrame) -> DataFrame:
     """Per file and column: the number of unfit values, the least of them, and the file's size."""
-    faults = with_faults(records).select("file_name", F.inline("faults"))
-    errors = faults.groupBy("file_name", "column_name").agg(
+    errors = _faults(records).groupBy("file_name", "column_name").agg(
         F.count("*").alias("bad_values"), F.min("value").alias("example")
     )
     sizes = records.groupBy("file_name").agg(F.count("*").alias("file_rows"))

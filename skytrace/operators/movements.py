@@ -8,7 +8,7 @@ from skytrace.functions.times import seconds_between
 from skytrace.operators.medians import exact_medians
 from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import Timeline, following, latest, previous, upcoming
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 FLOW_CELLS_PER_DEGREE = 10
 
@@ -41,7 +41,7 @@ def movements(flat: DataFrame) -> DataFrame:
 def _directly_followed(moves: DataFrame, first: str, second: str) -> DataFrame:
     """Movements of one kind whose aircraft's ``next`` movement, in any session, is of another."""
     details = F.struct("sessionid", "event_time", "movement", "lat", "lng")
-    by_aircraft = Timeline.of(cut_lineage(moves), ["hex"], ["event_time", "sessionid"])
+    by_aircraft = Timeline.of(materialize(moves), ["hex"], ["event_time", "sessionid"])
     paired = by_aircraft.annotate(next=following(details)).rows
     return paired.where((F.col("movement") == first) & (F.col("next.movement") == second))
 
@@ -64,7 +64,7 @@ def flows(moves: DataFrame, cells_per_degree: int = FLOW_CELLS_PER_DEGREE) -> Da
     ends = {"from_lat": "lat", "from_lng": "lng", "to_lat": "next.lat", "to_lng": "next.lng"}
     route = F.struct(*(grid_cell(c, cells_per_degree).alias(name) for name, c in ends.items()))
     flights = _directly_followed(moves, "takeoff", "landing")
-    legs = cut_lineage(
+    legs = materialize(
         flights.where(F.isnotnull("lat") & F.isnotnull("next.lat")).select(
             "hex", route.alias("route"), seconds_between("event_time", "next.event_time").alias("s")
         )

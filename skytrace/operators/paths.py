@@ -123,7 +123,7 @@ def flight_paths(
     """
     points = map_points(on_day(flat, day))
     paths = measure_paths(points, contending_aircraft(registry, limit))
-    winners = materialize(paths.orderBy(*path_ranking()).limit(limit), "top-paths")
+    winners = materialize(paths.orderBy(*path_ranking()).limit(limit))
     return _with_flightpaths(winners, points).select(*PATH_COLUMNS).orderBy(*path_ranking())
 
 
@@ -132,7 +132,7 @@ def daily_flight_paths(flat: DataFrame, registry: DataFrame, limit: int = TOP_PA
     points = map_points(flat)
     place = F.row_number().over(Window.partitionBy("dmg").orderBy(*path_ranking()))
     paths = measure_paths(points, contending_aircraft(registry, limit)).withColumn("place", place)
-    winners = materialize(paths.where(F.col("place") <= limit), "top-paths")
+    winners = materialize(paths.where(F.col("place") <= limit))
     drawn = _with_flightpaths(winners, points)
     return drawn.select("dmg", F.col("place").cast("long"), *PATH_COLUMNS)
 

@@ -9,11 +9,11 @@ from skytrace import schemas
 from skytrace.functions.fields import nulls_last, session_id
 from skytrace.functions.geo import is_finite
 from skytrace.functions.times import instant, seconds_between
-from skytrace.operators.chains import chained_buckets, link_buckets, time_buckets
+from skytrace.operators.chains import chained_buckets, link_buckets
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.stored import SESSION, session_rows, timed_rows
 from skytrace.operators.timeline import Timeline, greatest_before
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 TRIAL_GAPS_S = (15, 30, 60, 120, 300, 900)
 NUMERIC_READINGS = [name for name in schemas.READINGS.names if name != "cs"]
@@ -81,7 +81,7 @@ def audit_sessions(flat: DataFrame, gap_s: float = GAP_S) -> DataFrame:
             (F.max("started") > F.min("first")).alias("inner_gap"),
         )
     )
-    by_aircraft = Timeline.of(cut_lineage(sessions), ["hex"], ["started", "sessionid"])
+    by_aircraft = Timeline.of(materialize(sessions), ["hex"], ["started", "sessionid"])
     ordered = by_aircraft.annotate(heard_before=greatest_before(F.col("ended"))).rows
     continues = F.coalesce(seconds_between("heard_before", "started") < gap_s, F.lit(False))
     return ordered.select(
@@ -96,9 +96,16 @@ def audit_sessions(flat: DataFrame, gap_s: float = GAP_S) -> DataFrame:
 
 
 def gap_sensitivity(flat: DataFrame, gaps_s: Sequence[int] = TRIAL_GAPS_S) -> DataFrame:
-    """Number and size of the sessions that each gap would give, from one pass over the rows."""
-    buckets = time_buckets(timed_rows(flat), ["hex"], "event_time", min(gaps_s))
-    trials = buckets.repartition("hex").withColumn(
+    """Number and size of the sessions that each gap would give, from one pass over the rows.
+
+    The sessions of the shortest gap are the pieces that the longer gaps join.
+    """
+    pieces = (
+        chained_buckets(timed_rows(flat), ["hex"], "event_time", min(gaps_s))
+        .groupBy("hex", "started")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+    )
+    trials = pieces.withColumn(
         "gap_s", F.explode(F.lit(sorted(set(gaps_s))).cast("array<long>"))
     )
     sessions = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.geo import grid_cell, is_fix
 from skytrace.operators.stored import SESSION, session_rows
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 CELLS_PER_DEGREE = 10
 MIN_CELLS = 5
@@ -111,9 +111,9 @@ def similar_routes(
     flat: DataFrame, threshold: float = MIN_SIMILARITY, slack: float = SLACK
 ) -> DataFrame:
     """For every session with a match of at least ``threshold``, one within ``slack`` of its best."""
-    routes = cut_lineage(session_routes(flat))
-    shapes = cut_lineage(_shapes(routes))
-    hashed = cut_lineage(_best_partners(_bucket_mates(shapes), shapes, threshold))
+    routes = materialize(session_routes(flat))
+    shapes = materialize(_shapes(routes))
+    hashed = materialize(_best_partners(_bucket_mates(shapes), shapes, threshold))
 
     needed = F.coalesce(F.col("best.similarity") + slack, F.lit(threshold))
     wanting = shapes.dropna(subset="owner").join(hashed, "shape", "left").withColumn("needed", needed)

@@ -14,15 +14,24 @@ _RECORD_NUMBERS = ("sid", "aid", "fid")
 _HEADER = ("mt", *_RECORD_NUMBERS)
 
 
+def session_buckets(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
+    """Each ``hex`` and occupied time ``bucket`` with when its session ``started`` and ``ended``."""
+    buckets = chained_buckets(messages, ["hex"], "mg", gap_s)
+    ended = F.max("last").over(Window.partitionBy("hex", "started"))
+    return buckets.select("hex", "bucket", "started", ended.alias("ended"))
+
+
+def in_sessions(messages: DataFrame, buckets: DataFrame, gap_s: float = GAP_S) -> DataFrame:
+    """The messages that lie in the given :func:`session_buckets`, with their session's bounds."""
+    return join_buckets(messages, buckets, ["hex"], "mg", gap_s, how="inner")
+
+
 def sessionize(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """Adds ``started`` and ``ended``, the first and last ``mg`` of each message's session.
 
     The input is read twice, so cache or store it if it is costly to compute.
     """
-    buckets = chained_buckets(messages, ["hex"], "mg", gap_s)
-    ended = F.max("last").over(Window.partitionBy("hex", "started"))
-    bounds = buckets.select("hex", "bucket", "started", ended.alias("ended"))
-    return join_buckets(messages, bounds, ["hex"], "mg", gap_s)
+    return in_sessions(messages, session_buckets(messages, gap_s), gap_s)
 
 
 def session_bounds(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
@@ -70,9 +79,10 @@ def to_nested(sessionized: DataFrame, session: str = "started") -> DataFrame:
     """
     numbered = sessionized.withColumns({n: F.col(n).try_cast("long") for n in _RECORD_NUMBERS})
     others = [name for name in schemas.MESSAGE.names if name not in ("mg", "ml", "hex")]
-    sessions = numbered.groupBy("hex", session).agg(
-        F.min("mg").alias("window_start"),
-        F.sort_array(F.collect_list(F.struct("mg", "ml", *others))).alias("messages"),
+    # Packed beforehand: Spark interprets, and does not compile, the arguments of collect_list.
+    packed = numbered.withColumn("message", F.struct("mg", "ml", *others))
+    sessions = packed.groupBy("hex", session).agg(
+        F.min("mg").alias("window_start"), F.sort_array(F.collect_list("message")).alias("messages")
     )
     last = F.element_at("messages", -1)
     elements = F.transform(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.operators.tracks import steps
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 TOLERANCE_DEGREES = 0.001
 SPAN_VERTICES = 500_000
@@ -123,11 +123,11 @@ def simplify_paths(
     """The vertices that keep each session's path within ``tolerance`` degrees of the original."""
 
     def shorten(vertices: DataFrame) -> DataFrame:
-        pending = cut_lineage(vertices)
+        pending = materialize(vertices)
         short = pending.limit(0)
-        while not (spans := cut_lineage(_long_spans(pending, span_vertices))).isEmpty():
+        while not (spans := materialize(_long_spans(pending, span_vertices))).isEmpty():
             short = short.union(pending.join(spans, _SPAN, "left_anti"))
-            pending = cut_lineage(_split(pending, spans, tolerance))
+            pending = materialize(_split(pending, spans, tolerance))
         return short.union(pending)
 
     paths = _vertices(flat).transform_long(shorten, over=span_vertices)

@@ -8,7 +8,7 @@ from skytrace.functions.times import HOUR_S, floor_time, shift_time
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.stored import session_spans, timed_rows
 from skytrace.operators.timeline import Timeline, running_sum
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB a day.
 SKETCH_BITS = 14
@@ -42,7 +42,7 @@ def peak_concurrency(flat: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """
     opening = F.struct(F.col("started").alias("time"), F.lit(1).alias("change"))
     closing = F.struct(shift_time("ended", gap_s).alias("time"), F.lit(-1).alias("change"))
-    changes = cut_lineage(session_spans(flat).select(F.inline(F.array(opening, closing))))
+    changes = materialize(session_spans(flat).select(F.inline(F.array(opening, closing))))
     load = (
         Timeline.of(changes, [], ["time"])
         .merged(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))

@@ -118,8 +118,7 @@ EVENT_TIME_SQL = f"WITH {sql.FEED} SELECT message_id, hex, mg, delay_s FROM mess
 
 def cast_historic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records that convert to the flat schema, whatever else their file holds."""
-    converted, _ = history.split_records(read_table(spark, data_dir, "historic"))
-    return converted
+    return history.sound_records(read_table(spark, data_dir, "historic"))
 
 
 CAST_HISTORIC_SQL = f"WITH {ARCHIVED} SELECT * FROM sound_records"

@@ -192,8 +192,9 @@ MIGRATE_FLAT_TO_NESTED_SQL = f"""
 
 def deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transmission, without redeliveries and second receivers' copies."""
-    flat = read_table(spark, data_dir, "transponder")
-    return rewrites.deduplicate(flat, Table.scratch(spark, layouts.FLAT))
+    table = Table.scratch(spark, layouts.TRANSMISSIONS)
+    rewrites.deduplicate(read_table(spark, data_dir, "transponder"), table)
+    return table.read()
 
 
 DEDUPLICATE_MESSAGES_SQL = f"""
@@ -206,7 +207,7 @@ DEDUPLICATE_MESSAGES_SQL = f"""
 def resessionize_stored(spark: SparkSession, data_dir: str, gap_s: float = RECUT_GAP_S) -> DataFrame:
     """Recuts the flat table with another gap; returns the map from old session IDs to new."""
     flat = read_table(spark, data_dir, "transponder")
-    return rewrites.resessionize(flat, Table.scratch(spark, layouts.FLAT), gap_s)
+    return rewrites.resessionize(flat, Table.scratch(spark, layouts.RECUT), gap_s)
 
 
 RESESSIONIZE_STORED_SQL = f"""

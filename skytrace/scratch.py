@@ -1,24 +1,30 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytrace.sources.files import make_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="skytrace-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="skytrace-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master == "local" or context.master.startswith("local["):
+        return _local_folder()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -26,18 +32,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/skytrace/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Computes ``rows`` once into a reliable checkpoint, for loops and repeated use."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Computes ``rows`` once into Parquet.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Computes ``rows`` once, into Parquet files that last until the application ends.
 
-    Unlike a checkpoint, the result can be read column by column and has a known size, so Spark
-    broadcasts it in a join when it is small and shuffles it when it is not.
+    This cuts the lineage, for loops and repeated use. Unlike a checkpoint, the result has its true
+    size as statistics: Spark broadcasts it only if it is small, and size estimates do not multiply
+    from one pass of a loop to the next until planning takes longer than running.
     """
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    make_temporary_folder(spark, path)
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators.timeline import Timeline, running_sum, upcoming
-from skytrace.scratch import cut_lineage
+from skytrace.scratch import materialize
 
 
 def read_csv_records(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name`` (the path), ``record_no`` from 1, and ``csv_text`` without its line ending."""
-    lines = cut_lineage(
+    lines = materialize(
         spark.read.text(pattern, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),

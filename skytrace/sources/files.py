@@ -15,6 +15,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder that is removed when the application ends. It must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def write_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Puts a one-line file into ``folder``, so that readers see all of it or nothing."""
     file_system, hidden = _resolve(spark, f"{folder}/_{name}")

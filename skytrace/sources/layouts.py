@@ -1,5 +1,7 @@
 """Every table that the jobs write."""
 
+from dataclasses import replace
+
 from skytrace import schemas
 from skytrace.schemas import BINARY, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record, text_record
 from skytrace.sources.tables import Layout
@@ -10,6 +12,16 @@ FLAT = Layout(
     day="dmg",
     cluster_by=("hex", "tmg"),
 )
+TRANSMISSIONS = replace(
+    FLAT,
+    description="A flat table with each transmission once, and how often it was received",
+    schema=record(schemas.FLAT, copies=LONG, receivers=LONG),
+)
+RECUT = replace(
+    FLAT,
+    description="A flat table cut with another gap, each row remembering its former session",
+    schema=record(schemas.FLAT, old_sessionid=STRING),
+)
 NESTED = Layout(
     "Aircraft sessions, each holding its messages",
     schemas.NESTED,

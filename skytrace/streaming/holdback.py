@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.times import shift_time
 from skytrace.operators.messages import TOLERANCE_S
-from skytrace.operators.sessions import GAP_S, sessionize
+from skytrace.operators.sessions import GAP_S, in_sessions, session_buckets
 from skytrace.sources.files import make_folder
 from skytrace.sources.tables import Table
 from skytrace.streaming.runner import Batch, EndOfInput, StreamJob, StreamOptions, start_query
@@ -35,12 +35,12 @@ class UntilSessionCloses:
     shape: Transform
     gap_s: float = GAP_S
 
-    def mark(self, messages: DataFrame, horizon: Column, ended: bool) -> DataFrame:
+    def split(self, messages: DataFrame, horizon: Column, ended: bool) -> tuple[DataFrame, DataFrame]:
+        """The output that is due, and the messages to keep."""
+        buckets = session_buckets(messages, self.gap_s)
         closed = F.lit(ended) | (shift_time("ended", self.gap_s) <= horizon)
-        return sessionize(messages, self.gap_s).withColumns({"due": closed, "held": ~closed})
-
-    def output(self, marked: DataFrame) -> DataFrame:
-        return self.shape(marked.where("due"))
+        due, kept = (in_sessions(messages, buckets.where(c), self.gap_s) for c in (closed, ~closed))
+        return self.shape(due), kept
 
 
 @dataclass(frozen=True)
@@ -53,17 +53,12 @@ class UntilPastIsKnown:
     shape: Transform
     lookback_s: float
 
-    def mark(self, messages: DataFrame, horizon: Column, ended: bool) -> DataFrame:
-        decided = F.lit(ended) | (F.col("mg") <= horizon)
-        return messages.withColumns(
-            {
-                "due": decided & ~F.col("released"),
-                "held": F.col("mg") >= shift_time(horizon, -self.lookback_s),
-            }
-        )
-
-    def output(self, marked: DataFrame) -> DataFrame:
-        return self.shape(marked)
+    def split(self, messages: DataFrame, horizon: Column, ended: bool) -> tuple[DataFrame, DataFrame]:
+        """The output that is due, and the messages to keep."""
+        decided, released = F.lit(ended) | (F.col("mg") <= horizon), F.col("released")
+        kept = messages.where(F.col("mg") >= shift_time(horizon, -self.lookback_s))
+        output = self.shape(messages.withColumn("due", decided & ~released))
+        return output, kept.withColumn("released", decided | released)
 
 
 @contextmanager
@@ -98,13 +93,11 @@ def start_holdback(
             ).first()
             clock = F.timestamp_micros(F.lit(newest).cast("long"))
             horizon = shift_time(clock, -options.disorder_s - TOLERANCE_S)
-            at_hand = rows.where(F.isnull("end_of_input"))
-            with cached(policy.mark(at_hand, horizon, ended=notices > 0)) as marked:
-                batch.append_to(table, policy.output(marked))
-                waiting = marked.where("held").withColumn("released", F.expr("released OR due"))
-                waiting.select(*arrivals.columns).hint("rebalance").write.parquet(
-                    folders[batch.number % 2], mode="overwrite"
-                )
+            output, kept = policy.split(rows.where(F.isnull("end_of_input")), horizon, notices > 0)
+            batch.append_to(table, output)
+            kept.select(*arrivals.columns).hint("rebalance").write.parquet(
+                folders[batch.number % 2], mode="overwrite"
+            )
 
     stream = arrivals.unionByName(end_of_input.notices(), allowMissingColumns=True)
     return StreamJob(start_query(stream, write, options), end_of_input)

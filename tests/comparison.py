@@ -59,3 +59,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         assert_same_rows(actual, connection.sql(statement).to_arrow_table())
+
+
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skytrace.operators.timeline import MIN_HOT_ROWS_SETTING
 from skytrace.session import build_session
 from tests import awkward
 from tests.builders import write_dataset
@@ -50,3 +51,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small_series_are_hot(spark):
+    """Lets series of any size count as hot, so that small inputs take the sliced route too."""
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "0")
+    yield
+    spark.conf.unset(MIN_HOT_ROWS_SETTING)
