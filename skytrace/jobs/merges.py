@@ -65,7 +65,8 @@ def _touched_sessions(
             .dropna()
             .union(added.select("hex", "mg", F.lit(True)))
         )
-        chains = chained_buckets(events, ["hex"], "mg", gap_s, F.count_if("is_added").alias("added"))
+        additions = F.count_if("is_added").alias("added")
+        chains = chained_buckets(events, ["hex"], "mg", gap_s, additions)
         touched = F.max("added").over(Window.partitionBy("hex", "started")) > 0
         marked = chains.withColumns({"touched": touched, "new_id": session_id("started")})
         buckets = materialize(marked.where("touched"))

@@ -16,7 +16,7 @@ def _sessionize(parsed: DataFrame, gap_s: float) -> DataFrame:
 def sessionize_payloads(
     payloads: DataFrame, gap_s: float = sessions.GAP_S, allow_signed: bool = False
 ) -> DataFrame:
-    """The accepted messages with the bounds of their sessions."""
+    """The accepted messages with the start of their sessions."""
     return _sessionize(messages.parse_messages(payloads.select("payload"), allow_signed), gap_s)
 
 

@@ -59,9 +59,8 @@ def unusual_sessions(flat: DataFrame) -> DataFrame:
     """
     visits = materialize(
         waypoints(flat)
-        .groupBy(
-            *SESSION, cell_of(AREAS_PER_DEGREE).alias("area"), cell_of(CELLS_PER_DEGREE).alias("cell")
-        )
+        .withColumns({"area": cell_of(AREAS_PER_DEGREE), "cell": cell_of(CELLS_PER_DEGREE)})
+        .groupBy(*SESSION, "area", "cell")
         .agg(F.count("*").alias("minutes"), *(F.avg(name).alias(name) for name in _READINGS))
     )
     cells = visits.groupBy("area", "cell").agg(

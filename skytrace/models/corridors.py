@@ -45,7 +45,8 @@ def flight_legs(flat: DataFrame) -> DataFrame:
         .otherwise("transit")
     )
     sector = F.floor(F.col("heading") * SECTORS / 360 + 0.5) % SECTORS
-    lane = F.struct(kind.alias("kind"), cell_of(CELLS_PER_DEGREE).alias("cell"), sector.alias("sector"))
+    cell = cell_of(CELLS_PER_DEGREE)
+    lane = F.struct(kind.alias("kind"), cell.alias("cell"), sector.alias("sector"))
     ends, starts = unit_vector(), unit_vector("before.lat", "before.lng")
     legs = moves.withColumn("heading", bearing("before.lat", "before.lng", "lat", "lng")).select(
         *SESSION,
@@ -60,12 +61,14 @@ def flight_legs(flat: DataFrame) -> DataFrame:
 
 
 def _main_links(legs: DataFrame) -> DataFrame:
+    """Each lane's busiest way in and out, among moves that turn by at most one sector."""
     turn = F.pmod(F.col("lane.sector") - F.col("lane_before.sector") + 1, SECTORS) - 1
-    onward = legs.where(F.expr("lane != lane_before AND lane.kind = lane_before.kind") & (turn <= 1))
+    onward = legs.where("lane != lane_before AND lane.kind = lane_before.kind").where(turn <= 1)
     links = onward.groupBy(F.col("lane_before").alias("a"), F.col("lane").alias("b")).agg(
         F.count_distinct("hex").alias("aircraft")
     )
-    ends = links.where("aircraft > 1").select("*", F.posexplode(F.array("a", "b")).alias("end", "lane"))
+    shared = links.where("aircraft > 1")
+    ends = shared.select("*", F.posexplode(F.array("a", "b")).alias("end", "lane"))
     busiest = ends.groupBy("lane", "end").agg(F.max(F.struct("aircraft", "a", "b")).alias("link"))
     return busiest.select("link.a", "link.b")
 

@@ -12,13 +12,19 @@ from skytrace.functions.times import MINUTE_S, floor_time
 from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
 
 SEED = 7
+TOP_SPEED_KT = 2000
 
 
 def is_held_out() -> Column:
-    """A fixed quarter of all aircraft, by the last digit of the address, that no model trains on."""
+    """A fixed quarter of all aircraft, by their address's last digit, that no model trains on."""
     return F.substring("hex", -1, 1).isin("0", "1", "2", "3")
 
 
+def is_velocity_report() -> Column:
+    """Whether a row has a believable ground speed and track."""
+    return F.col("gs").between(0, TOP_SPEED_KT) & F.col("trk").between(0, 360)
+
+
 def feature_vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
@@ -34,8 +40,8 @@ def waypoints(flat: DataFrame) -> DataFrame:
     Chatty transponders thus weigh no more than quiet ones. Decoding faults make altitudes far too
     high, so the least of the minute is taken.
     """
-    minutes = session_rows(flat).groupBy(*SESSION, floor_time("event_time", MINUTE_S).alias("minute"))
-    summarized = minutes.agg(
+    minute = floor_time("event_time", MINUTE_S).alias("minute")
+    summarized = session_rows(flat).groupBy(*SESSION, minute).agg(
         F.min(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
         F.min("alt").cast("double").alias("alt"),
         F.avg("gs").alias("gs"),

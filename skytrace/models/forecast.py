@@ -23,7 +23,8 @@ def _volume_ratio(history: DataFrame, day: datetime.date) -> tuple[float, float]
     """The history's total, and the day's expected volume as a share of that."""
     days = history.groupBy("dmg").agg(F.sum("aircraft").alias("volume"))
     weight = F.when(F.weekday("dmg") == day.weekday(), SAME_WEEKDAY_WEIGHT).otherwise(1)
-    total, expected = days.agg(F.sum("volume"), F.sum(weight * F.col("volume")) / F.sum(weight)).first()
+    weighted_mean = F.sum(weight * F.col("volume")) / F.sum(weight)
+    total, expected = days.agg(F.sum("volume"), weighted_mean).first()
     return (total, expected / total) if total else (1, 0.0)
 
 

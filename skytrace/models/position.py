@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.geo import KM_PER_DEGREE, KM_PER_S_PER_KNOT, is_fix, wrap_degrees
 from skytrace.functions.times import seconds_between
-from skytrace.models.features import clamp, is_held_out
+from skytrace.models.features import clamp, is_held_out, is_velocity_report
 from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import previous
 from skytrace.operators.tracks import TOP_SPEED_KM_S
@@ -35,7 +35,7 @@ def forecast_cases(flat: DataFrame, lead_s: float = LEAD_S) -> DataFrame:
     That is ``fix`` and ``report``, the latest of each, with ``fix_before`` and ``report_before``.
     Sessions without fixes at two earlier times are left out.
     """
-    is_report = F.col("gs").between(0, 2000) & F.col("trk").between(0, 360)
+    is_report = is_velocity_report()
     rows = session_rows(flat).where(is_fix() | is_report)
     fix = F.max(F.when(is_fix(), F.struct(*FIX_ORDER)))
     instants = instant_timeline(
@@ -56,8 +56,9 @@ def forecast_cases(flat: DataFrame, lead_s: float = LEAD_S) -> DataFrame:
             for kind in ("fix", "report")
         )
     )
-    cases = known.select(*SESSION, "target", "last_fix.*", "last_report.*")
-    return cases.where(F.isnotnull("fix_before")).withColumn("target_time", F.col("target.event_time"))
+    target_time = F.col("target.event_time").alias("target_time")
+    cases = known.select(*SESSION, "target", target_time, "last_fix.*", "last_report.*")
+    return cases.where(F.isnotnull("fix_before"))
 
 
 def _km_per_degree_east() -> Column:

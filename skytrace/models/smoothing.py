@@ -23,6 +23,7 @@ from skytrace.functions.geo import (
     vector_position,
 )
 from skytrace.functions.times import epoch_seconds, floor_time, shift_time
+from skytrace.models.features import is_velocity_report
 from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
 
 PIECE_S = 600
@@ -38,7 +39,7 @@ _OUTLIER_SIGMAS = 4
 
 @dataclass(frozen=True)
 class Noise:
-    """Standard deviations per axis: of a fix, of a velocity report, and of a second's manoeuvring."""
+    """Standard deviations per axis of a fix, a velocity report, and one second's manoeuvring."""
 
     position_km: float = 0.03
     velocity_km_s: float = 0.003
@@ -69,7 +70,8 @@ def smooth_series(
     for step, at in enumerate(fronts):
         state, spread = predicted(at) if step else (mean[at], cov[at])
         for kind in (0, 1):
-            gain = (spread[:, :, kind] / (spread[:, kind, kind] + variance[at, kind])[:, None])[..., None]
+            doubt = spread[:, kind, kind] + variance[at, kind]
+            gain = spread[:, :, kind, None] / doubt[:, None, None]
             state = state + gain * (measured[at, kind] - state[:, kind])[:, None]
             spread = spread - gain * spread[:, None, kind]
         mean[at], cov[at] = state, spread
@@ -86,9 +88,8 @@ def _estimates(steps: Column, noise: Noise) -> Column:
     @F.arrow_udf(T.ArrayType(schemas.record(**dict.fromkeys(_ESTIMATE, schemas.DOUBLE))))
     def estimate(pieces: pa.Array) -> pa.Array:
         sizes, flat = pieces.value_lengths().to_numpy(), pieces.flatten()
-        times, *values = (
-            flat.field(name).to_numpy(zero_copy_only=False) for name in ("t", *_POSITION, *_VELOCITY)
-        )
+        fields = map(flat.field, ("t", *_POSITION, *_VELOCITY))
+        times, *values = (field.to_numpy(zero_copy_only=False) for field in fields)
         measured = np.stack(values, axis=1).reshape(-1, 2, 3)
         nominal = np.square([noise.position_km, noise.velocity_km_s])
         variance = nominal = np.where(np.isnan(measured[..., 0]), np.inf, nominal)
@@ -113,7 +114,7 @@ def _compass(lat: Column, lng: Column) -> tuple[list[Column], list[Column]]:
 
 def _steps(flat: DataFrame) -> DataFrame:
     """Each second's first fix and report as a ``step``, in every ``piece`` that it belongs to."""
-    is_report = F.col("gs").between(0, 2000) & F.col("trk").between(0, 360)
+    is_report = is_velocity_report()
     seconds = (
         session_rows(flat)
         .where(is_fix() | is_report)
@@ -124,7 +125,7 @@ def _steps(flat: DataFrame) -> DataFrame:
         )
     )
     near = (floor_time(shift_time("second", shift), PIECE_S) for shift in (-OVERLAP_S, OVERLAP_S))
-    # A track is a direction only at a place, which the nearest fix of the piece supplies.
+    # A track is a direction only at a place, which the latest or else the first fix supplies.
     in_piece = Window.partitionBy(*SESSION, "piece").orderBy("second")
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = (

@@ -73,7 +73,8 @@ class WakeClassifier:
         forest = RandomForestClassifier(
             numTrees=30, maxDepth=7, minInstancesPerNode=5, weightCol="weight", seed=SEED
         )
-        return cls(forest.fit(_with_features(examples).withColumns({"label": label, "weight": weight})))
+        training = _with_features(examples).withColumns({"label": label, "weight": weight})
+        return cls(forest.fit(training))
 
     def predict(self, behaviour: DataFrame) -> DataFrame:
         """Adds ``predicted_wtc``."""

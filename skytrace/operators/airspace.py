@@ -102,7 +102,7 @@ def _transitions(moves: DataFrame, pool: Column, damping: float) -> DataFrame:
     What a cell does not pass along its moves is spread evenly. The extra node ``pool`` holds that
     amount, filled one iteration ahead, so that no iteration has to wait for a global sum.
     """
-    ends = moves.select(F.stack(F.lit(2), "source", "weight", "target", F.lit(None))).toDF("cell", "out")
+    ends = moves.selectExpr("stack(2, source, weight, target, NULL) AS (cell, out)")
     cells = materialize(ends.groupBy("cell").agg(F.sum("out").alias("leaving")))
     along_moves = moves.join(cells.toDF("source", "leaving"), "source").select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")

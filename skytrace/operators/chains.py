@@ -14,36 +14,44 @@ from pyspark.sql import functions as F
 from skytrace.functions.times import floor_time, seconds_between
 
 
+def time_buckets(
+    rows: DataFrame, keys: Sequence[str], time: str, gap_s: float, *measures: Column
+) -> DataFrame:
+    """Per key and occupied ``bucket``: ``first``, ``last``, ``events`` and the ``measures``."""
+    if gap_s <= 0:
+        raise ValueError(f"the gap must be positive, not {gap_s}")
+    return rows.groupBy(*keys, floor_time(time, gap_s).alias("bucket")).agg(
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+        F.count("*").alias("events"),
+        *measures,
+    )
+
+
 def link_buckets(buckets: DataFrame, keys: Sequence[str], gap_s: Column | float) -> DataFrame:
-    """Chains stretches of time, ``first`` to ``last``, that neither overlap nor hold a break.
+    """Chains stretches of time, ``first`` to ``last``, that hold no break.
 
-    Adds ``heard_before``, the key's last earlier event, and ``started``, the chain's first. A
-    silence of exactly ``gap_s`` breaks a chain.
+    Adds ``heard_before``, the last event of the key's earlier stretches, and ``started``, the
+    chain's first. A silence of exactly ``gap_s`` breaks a chain.
     """
     by_time = Window.partitionBy(*keys).orderBy("first")
+    heard_before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between("heard_before", "first") < gap_s
     opening = F.when(continues, None).otherwise(F.col("first"))
-    return buckets.withColumn("heard_before", F.lag("last").over(by_time)).withColumn(
-        "started", F.max(opening).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    started = F.max(opening).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    return buckets.withColumn("heard_before", heard_before).withColumn("started", started)
+
+
+def chain_end(keys: Sequence[str]) -> Column:
+    """For linked buckets, the last event of the chain."""
+    return F.max("last").over(Window.partitionBy(*keys, "started"))
 
 
 def chained_buckets(
     rows: DataFrame, keys: Sequence[str], time: str, gap_s: float, *measures: Column
 ) -> DataFrame:
-    """Per key and occupied ``bucket``: ``first``, ``last``, ``events`` and the ``measures``.
-
-    The buckets come linked; group them by ``started`` to get whole chains.
-    """
-    if gap_s <= 0:
-        raise ValueError(f"the gap must be positive, not {gap_s}")
-    buckets = rows.groupBy(*keys, floor_time(time, gap_s).alias("bucket")).agg(
-        F.min(time).alias("first"),
-        F.max(time).alias("last"),
-        F.count("*").alias("events"),
-        *measures,
-    )
-    return link_buckets(buckets, keys, gap_s)
+    """The :func:`time_buckets` of ``rows``, linked. Group by ``started`` to get whole chains."""
+    return link_buckets(time_buckets(rows, keys, time, gap_s, *measures), keys, gap_s)
 
 
 def join_buckets(

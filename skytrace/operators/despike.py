@@ -5,10 +5,13 @@ into chunks of a bounded number of fixes, and all chunks are judged at once from
 the last good fix before the chunk. A chunk whose guess differs from what its predecessor really
 ended on is judged again, until none does. Only a spike on a chunk's edge makes a guess wrong, and
 most sessions are a single chunk, so one pass is the rule.
+
+A chunk in which every fix is within reach of the one before keeps them all and needs no walk.
 """
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,54 +19,61 @@ from pyspark.sql import types as T
 
 from skytrace.functions.geo import EARTH_RADIUS_KM
 from skytrace.functions.times import MICROS, quotient
-from skytrace.operators.stored import SESSION, fix_timeline, session_rows
+from skytrace.operators.stored import FIX_ORDER, SESSION, fix_timeline, session_rows
 from skytrace.operators.timeline import previous, running_sum
-from skytrace.operators.tracks import reach_km
+from skytrace.operators.tracks import reach_km, step_km, step_s
 from skytrace.scratch import materialize
 
 CHUNK_FIXES = 200_000
 
+_CHUNK = [*SESSION, "chunk"]
+
+
+def _distance_km(lat_a: float, lng_a: float, lat_b: float, lng_b: float) -> float:
+    north = math.sin(math.radians(lat_b - lat_a) / 2) ** 2
+    east = math.sin(math.radians(lng_b - lng_a) / 2) ** 2
+    scale = math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b))
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(north + scale * east)))
+
 
-def _reachable(micros, lats, lngs) -> list[bool]:
+def _walk(micros: np.ndarray, lats: np.ndarray, lngs: np.ndarray) -> list[bool]:
     """Whether each fix is within reach of the last one that was; the first always is."""
-    verdicts, good = [], None
-    for time, lat, lng in zip(micros.tolist(), lats.tolist(), lngs.tolist()):
-        kept = True
-        if good:
-            north = math.sin(math.radians(lat - good[1]) / 2) ** 2
-            east = math.sin(math.radians(lng - good[2]) / 2) ** 2
-            scale = math.cos(math.radians(good[1])) * math.cos(math.radians(lat))
-            km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(north + scale * east)))
-            kept = km <= reach_km((time - good[0]) / MICROS)
+    verdicts, good_time, good_place = [], None, None
+    for time, *place in zip(micros.tolist(), lats.tolist(), lngs.tolist()):
+        kept = good_place is None or (
+            _distance_km(*good_place, *place) <= reach_km((time - good_time) / MICROS)
+        )
         if kept:
-            good = time, lat, lng
+            good_time, good_place = time, place
         verdicts.append(kept)
     return verdicts
 
 
 @F.pandas_udf(T.ArrayType(T.BooleanType()))
-def _verdicts(micros: pd.Series, lats: pd.Series, lngs: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_reachable, micros, lats, lngs)), dtype=object)
+def _walk_chunks(micros: pd.Series, lats: pd.Series, lngs: pd.Series) -> pd.Series:
+    return pd.Series(list(map(_walk, micros, lats, lngs)), dtype=object)
 
 
 def _judge(chunks: DataFrame) -> DataFrame:
     """Sets ``kept`` for the ``fixes`` of each chunk, and ``last_good`` for the next chunk."""
     path = F.concat(F.array("anchor"), F.col("fixes.fix"))
-    judged = chunks.withColumn("kept", _verdicts(path["micros"], path["lat"], path["lng"]))
-    from_end = F.array_position(F.reverse("kept"), True).cast("int")
-    return judged.select(
-        *SESSION,
-        "chunk",
+    doubtful = F.when(F.col("has_jump"), path).otherwise(F.array())
+    micros = F.transform(doubtful["event_time"], F.unix_micros)
+    walked = chunks.withColumn("walk", _walk_chunks(micros, doubtful["lat"], doubtful["lng"]))
+    verdicts = F.expr("if(has_jump, walk, array_repeat(true, size(fixes) + 1))")
+    from_end = F.array_position(F.reverse(verdicts), True).cast("int")
+    return walked.select(
+        *_CHUNK,
         "anchor",
         "fixes",
-        F.slice("kept", 2, F.size("fixes")).alias("kept"),
+        F.slice(verdicts, 2, F.size("fixes")).alias("kept"),
         F.element_at(path, -from_end).alias("last_good"),
     )
 
 
 def _wrong_guesses(judged: DataFrame) -> DataFrame:
     true_anchor = F.lag("last_good").over(Window.partitionBy(*SESSION).orderBy("chunk"))
-    edges = judged.select(*SESSION, "chunk", "anchor", true_anchor.alias("true_anchor"))
+    edges = judged.select(*_CHUNK, "anchor", true_anchor.alias("true_anchor"))
     return materialize(edges.where("anchor != true_anchor").drop("anchor"))
 
 
@@ -71,29 +81,33 @@ def _settle(judged: DataFrame) -> DataFrame:
     """Judges chunks again until every anchor is right, touching only sessions with a wrong one."""
     judged = materialize(judged)
     wrong = _wrong_guesses(judged)
-    if wrong.isEmpty():
-        return judged
-    key = [*SESSION, "chunk"]
     settled = judged.join(wrong, [*SESSION], "left_anti")
     unsettled = judged.join(wrong, [*SESSION], "left_semi")
     while not wrong.isEmpty():
-        again = unsettled.join(wrong, key).withColumn("anchor", F.col("true_anchor"))
-        unsettled = materialize(unsettled.join(wrong, key, "left_anti").union(_judge(again)))
+        corrected = {"anchor": F.col("true_anchor"), "has_jump": F.lit(True)}
+        again = _judge(unsettled.join(wrong, _CHUNK).withColumns(corrected))
+        unsettled = materialize(unsettled.join(wrong, _CHUNK, "left_anti").unionByName(again))
         wrong = _wrong_guesses(unsettled)
     return settled.unionByName(unsettled)
 
 
 def despike(flat: DataFrame, chunk_fixes: int = CHUNK_FIXES) -> DataFrame:
     """Every fix, numbered per session by ``seq``, with whether it is ``kept``."""
-    fix = F.struct(F.unix_micros("event_time").alias("micros"), "lng", "lat")
+    fix = F.struct(*FIX_ORDER)
 
     def gather(fixes: DataFrame) -> DataFrame:
         """Chunks, each anchored on the fix before it or else on its own first."""
-        chunk = quotient(F.col("number") - 1, chunk_fixes).alias("chunk")
-        entries = fixes.withColumn("entry", F.struct("last_seq", "copies", fix.alias("fix")))
-        return entries.groupBy(*SESSION, chunk).agg(
+        entries = fixes.withColumns(
+            {
+                "chunk": quotient(F.col("number") - 1, chunk_fixes),
+                "entry": F.struct("last_seq", "copies", fix.alias("fix")),
+                "is_jump": F.isnotnull("before") & (step_km() > reach_km(step_s())),
+            }
+        )
+        return entries.groupBy(*_CHUNK).agg(
             F.min(F.coalesce("before", "entry.fix")).alias("anchor"),
             F.sort_array(F.collect_list("entry")).alias("fixes"),
+            F.bool_or("is_jump").alias("has_jump"),
         )
 
     def scatter(chunks: DataFrame) -> DataFrame:
@@ -105,11 +119,6 @@ def despike(flat: DataFrame, chunk_fixes: int = CHUNK_FIXES) -> DataFrame:
     )
     judged = numbered.transform(gather).transform(_judge).transform_long(_settle, over=chunk_fixes)
     # Copies of a fix are no distance apart, so they share its verdict.
-    return judged.transform(scatter).repeated().rows.select(
-        *SESSION,
-        (F.col("last_seq") - F.col("copy_no")).alias("seq"),
-        F.timestamp_micros("fix.micros").alias("event_time"),
-        "fix.lat",
-        "fix.lng",
-        "kept",
-    )
+    fixes = judged.transform(scatter).repeated().rows
+    seq = (F.col("last_seq") - F.col("copy_no")).alias("seq")
+    return fixes.select(*SESSION, seq, "fix.event_time", "fix.lat", "fix.lng", "kept")

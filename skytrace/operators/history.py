@@ -65,26 +65,33 @@ def _inspect(records: DataFrame) -> DataFrame:
     # In two steps, so that each generated method stays short enough for the JVM to compile.
     for names in (_FALLIBLE[::2], _FALLIBLE[1::2]):
         records = with_columns_once(records, **{f"{n}_converted": conversions[n] for n in names})
-    names = ", ".join(f"if({n} IS NOT NULL AND {n}_converted IS NULL, '{n}', NULL)" for n in _FALLIBLE)
-    return with_columns_once(records, bad_columns=F.expr(f"concat_ws(',', {names})"))
+    flags = (f"if({n} IS NOT NULL AND {n}_converted IS NULL, '{n}', NULL)" for n in _FALLIBLE)
+    return with_columns_once(records, bad_columns=F.concat_ws(",", *map(F.expr, flags)))
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The records in which every value fits, converted."""
-    columns = (f"{n}_converted AS {n}" if n in _FALLIBLE else f"string({n})" for n in schemas.FLAT.names)
+    columns = (
+        f"{name}_converted AS {name}" if name in _FALLIBLE else f"string({name})"
+        for name in schemas.FLAT.names
+    )
     return _inspect(records).where("bad_columns = ''").selectExpr(*columns)
 
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The other records as text, with their ``file_name`` and comma-separated ``bad_columns``."""
     as_text = (f"string({name})" for name in schemas.FLAT.names)
-    return _inspect(records).where("bad_columns != ''").selectExpr("file_name", *as_text, "bad_columns")
+    faulty = _inspect(records).where("bad_columns != ''")
+    return faulty.selectExpr("file_name", *as_text, "bad_columns")
 
 
 def _faults(records: DataFrame) -> DataFrame:
     values = ", ".join(f"'{name}', {name}" for name in _FALLIBLE)
-    faults = faulty_records(records).withColumn("column_name", F.explode(F.split("bad_columns", ",")))
-    return faults.selectExpr("file_name", "column_name", f"map({values})[column_name] AS value")
+    return (
+        faulty_records(records)
+        .withColumn("column_name", F.explode(F.split("bad_columns", ",")))
+        .selectExpr("file_name", "column_name", f"map({values})[column_name] AS value")
+    )
 
 
 def faulty_files(records: DataFrame) -> DataFrame:

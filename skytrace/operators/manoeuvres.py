@@ -50,8 +50,9 @@ def flight_phases(flat: DataFrame, level_band_ft: float = LEVEL_BAND_FT) -> Data
         .when(change.isNotNull(), "level")
     )
     opens_run = ~F.col("phase").eqNullSafe(F.lag("phase").over(by_minute))
+    rise = F.col("height") - F.lag("height").over(by_minute)
     minutes = (
-        heights.withColumn("change", F.when(adjacent, F.col("height") - F.lag("height").over(by_minute)))
+        heights.withColumn("change", F.when(adjacent, rise))
         .withColumn("phase", phase)
         .withColumn("opening", F.when(opens_run, F.col("minute")))
         .withColumn("first_minute", F.max("opening").over(by_minute))

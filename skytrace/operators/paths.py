@@ -90,10 +90,10 @@ def draw_tracks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Sorting, printing and thinning happen per ten minutes; only finished stretches are gathered.
     """
-    stretch = wkt.path_vertices(F.collect_set(F.struct("tmg", "lng", "lat")))
     stretches = (
-        points.groupBy(*keys, clock_slice().alias("slice"))
-        .agg(stretch.alias("vertices"))
+        points.withColumn("point", F.struct("tmg", "lng", "lat"))
+        .groupBy(*keys, clock_slice().alias("slice"))
+        .agg(wkt.path_vertices(F.collect_set("point")).alias("vertices"))
         .withColumn("vertices", wkt.without_repeats(F.col("vertices")))
     )
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("slice", "vertices")))["vertices"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace import schemas
@@ -100,10 +100,9 @@ def gap_sensitivity(flat: DataFrame, gaps_s: Sequence[int] = TRIAL_GAPS_S) -> Da
 
     The sessions of the shortest gap are the pieces that the longer gaps join.
     """
-    pieces = (
-        chained_buckets(timed_rows(flat), ["hex"], "event_time", min(gaps_s))
-        .groupBy("hex", "started")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+    buckets = chained_buckets(timed_rows(flat), ["hex"], "event_time", min(gaps_s))
+    pieces = buckets.groupBy("hex", F.col("started").alias("first")).agg(
+        F.max("last").alias("last"), F.sum("events").alias("events")
     )
     trials = pieces.withColumn(
         "gap_s", F.explode(F.lit(sorted(set(gaps_s))).cast("array<long>"))
@@ -124,7 +123,7 @@ def gap_sensitivity(flat: DataFrame, gaps_s: Sequence[int] = TRIAL_GAPS_S) -> Da
 def field_profile(flat: DataFrame) -> DataFrame:
     """Per day, transmission type and numeric field: how often it is filled and its finite range."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = F.col(name).cast("double")
         finite = F.when(is_finite(value), value)
         return F.struct(

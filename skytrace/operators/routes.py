@@ -33,11 +33,12 @@ def session_routes(flat: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
     routes = (
         session_rows(flat)
         .where(is_fix())
-        .groupBy(F.struct(*SESSION).alias("session"))
-        .agg(F.collect_set(cell).alias("cells"))
+        .withColumn("cell", cell)
+        .groupBy(*SESSION)
+        .agg(F.collect_set("cell").alias("cells"))
     )
     visits = routes.where(F.size("cells") >= min_cells).select(
-        "session", F.explode("cells").alias("cell")
+        F.struct(*SESSION).alias("session"), F.explode("cells").alias("cell")
     )
     ranked = visits.join(visits.groupBy("cell").count(), "cell")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
@@ -45,8 +46,10 @@ def session_routes(flat: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
 
 
 def _shapes(routes: DataFrame) -> DataFrame:
-    """Distinct routes with two of their sessions; ``owner`` is the aircraft if there is only one."""
-    shapes = routes.groupBy("cells").agg(F.min("session").alias("shape"), F.max("session").alias("twin"))
+    """Distinct routes with two of their sessions, and their ``owner`` if one aircraft flew all."""
+    shapes = routes.groupBy("cells").agg(
+        F.min("session").alias("shape"), F.max("session").alias("twin")
+    )
     return shapes.withColumn("owner", F.expr("if(shape.hex = twin.hex, shape.hex, NULL)"))
 
 
@@ -110,14 +113,15 @@ def _possible_improvements(wanting: DataFrame, shapes: DataFrame, threshold: flo
 def similar_routes(
     flat: DataFrame, threshold: float = MIN_SIMILARITY, slack: float = SLACK
 ) -> DataFrame:
-    """For every session with a match of at least ``threshold``, one within ``slack`` of its best."""
+    """For each session with a match of ``threshold`` or more, one within ``slack`` of its best."""
     routes = materialize(session_routes(flat))
     shapes = materialize(_shapes(routes))
     hashed = materialize(_best_partners(_bucket_mates(shapes), shapes, threshold))
 
     needed = F.coalesce(F.col("best.similarity") + slack, F.lit(threshold))
-    wanting = shapes.dropna(subset="owner").join(hashed, "shape", "left").withColumn("needed", needed)
-    candidates = _possible_improvements(wanting.where("needed < 1"), shapes, threshold)
+    unshared = shapes.dropna(subset="owner").join(hashed, "shape", "left")
+    wanting = unshared.withColumn("needed", needed).where("needed < 1")
+    candidates = _possible_improvements(wanting, shapes, threshold)
     found = hashed.union(_best_partners(candidates, shapes, threshold))
     best = found.groupBy("shape").agg(F.max("best").alias("best"))
 

@@ -23,7 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def repeat_rows(rows: DataFrame, count: str, spread: bool) -> DataFrame:
-    """Repeats each row ``count`` times, at least once, and numbers the repeats from 0 as ``copy_no``.
+    """Gives each row ``count`` times, which must be positive, numbered from 0 as ``copy_no``.
 
     A large count is cut into pieces, which ``spread`` shuffles over the cluster before they grow.
     """

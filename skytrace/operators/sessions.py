@@ -1,6 +1,6 @@
 """Sessions, an aircraft's messages up to a silence, in their flat and nested forms."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace import schemas
@@ -14,30 +14,19 @@ _RECORD_NUMBERS = ("sid", "aid", "fid")
 _HEADER = ("mt", *_RECORD_NUMBERS)
 
 
-def session_buckets(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
-    """Each ``hex`` and occupied time ``bucket`` with when its session ``started`` and ``ended``."""
-    buckets = chained_buckets(messages, ["hex"], "mg", gap_s)
-    ended = F.max("last").over(Window.partitionBy("hex", "started"))
-    return buckets.select("hex", "bucket", "started", ended.alias("ended"))
-
-
-def in_sessions(messages: DataFrame, buckets: DataFrame, gap_s: float = GAP_S) -> DataFrame:
-    """The messages that lie in the given :func:`session_buckets`, with their session's bounds."""
-    return join_buckets(messages, buckets, ["hex"], "mg", gap_s, how="inner")
-
-
 def sessionize(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
-    """Adds ``started`` and ``ended``, the first and last ``mg`` of each message's session.
+    """Adds ``started``, the earliest ``mg`` of each message's session.
 
     The input is read twice, so cache or store it if it is costly to compute.
     """
-    return in_sessions(messages, session_buckets(messages, gap_s), gap_s)
+    starts = chained_buckets(messages, ["hex"], "mg", gap_s).select("hex", "bucket", "started")
+    return join_buckets(messages, starts, ["hex"], "mg", gap_s)
 
 
 def session_bounds(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """ID, start, end and size of each session in a table or a watermarked stream of messages."""
     if messages.isStreaming:
-        # Spark joins windows that touch; a microsecond less lets a silence of exactly the gap split.
+        # Spark joins windows that touch. With a microsecond less, exactly the gap splits them.
         window = F.session_window("mg", f"{round(gap_s * MICROS) - 1} microseconds")
         windows = messages.groupBy("hex", window).agg(
             F.max("mg").alias("ended"), F.count("*").alias("messages")

@@ -89,7 +89,9 @@ def _vertices(flat: DataFrame) -> Timeline:
 
 
 def _long_spans(vertices: DataFrame, span_vertices: int) -> DataFrame:
-    spans = vertices.groupBy(*_SPAN).agg(F.min("vertex").alias("first"), F.max("vertex").alias("last"))
+    spans = vertices.groupBy(*_SPAN).agg(
+        F.min("vertex").alias("first"), F.max("vertex").alias("last")
+    )
     return spans.where(F.col("last.seq") - F.col("first.seq") >= max(span_vertices, 2))
 
 

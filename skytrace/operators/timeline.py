@@ -132,25 +132,23 @@ class Timeline:
     ) -> "Timeline":
         """Runs one job to find the hot series, of which there are at most four per task."""
         spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         most_hot = round(shuffle_partitions(spark) / HOT_SHARE)
         series = F.xxhash64(F.struct(*keys))
-        sizes = rows.rollup(series.alias("series")).agg(F.count("*").alias("size"))
-        largest = sizes.orderBy(F.desc("size"), "series").head(1 + most_hot)
-        sizes_by_series = dict(largest)
-        total = sizes_by_series.pop(None, 0)
-        limit = max(total / most_hot, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
-        hot_series = [key for key, size in sizes_by_series.items() if size > limit]
-
-        hot = rows.where(series.isin(hot_series)) if hot_series else None
+        large = rows.rollup(series.alias("series")).count().where(F.col("count") > min_rows)
+        sizes = dict(large.orderBy(F.desc("count"), "series").head(1 + most_hot))
+        limit = sizes.pop(None, 0) / most_hot
+        hot_series = [key for key, size in sizes.items() if size > limit]
+
         ordinary = rows.where(~series.isin(hot_series)) if hot_series else rows
         return cls(
-            ordinary.repartition(*keys or [1]),
-            hot,
-            max((size for size in sizes_by_series.values() if size <= limit), default=0),
-            max(sizes_by_series.values(), default=0),
-            keys,
-            order,
-            slicing,
+            ordinary=ordinary.repartition(*keys) if keys else ordinary,
+            hot=rows.where(series.isin(hot_series)) if hot_series else None,
+            longest_ordinary=max((n for n in sizes.values() if n <= limit), default=min_rows),
+            longest_hot=max(sizes.values(), default=min_rows),
+            keys=keys,
+            order=order,
+            slicing=slicing,
         )
 
     @property
@@ -162,7 +160,7 @@ class Timeline:
         return self._apply(step, step)
 
     def transform_long(self, step: Callable[[DataFrame], DataFrame], over: int) -> "Timeline":
-        """Like :meth:`transform`, but skipped where no series began with more than ``over`` rows."""
+        """Like :meth:`transform`, but skipped where no series began with over that many rows."""
         return self._apply(
             lambda rows: step(rows) if self.longest_ordinary > over else rows,
             lambda rows: step(rows) if self.longest_hot > over else rows,
@@ -172,14 +170,14 @@ class Timeline:
         return replace(self, order=order, slicing=None)
 
     def merged(self, *measures: Column, by: Sequence[Column | str] = ()) -> "Timeline":
-        """One row per key, order and further ``by`` values, with its ``copies`` and ``measures``."""
+        """One row per key, order and ``by`` value, with its ``copies`` and the ``measures``."""
         copies = F.count("*").alias("copies")
         return self.transform(
             lambda rows: rows.groupBy(*self.keys, *self.order, *by).agg(copies, *measures)
         )
 
     def repeated(self) -> "Timeline":
-        """Undoes :meth:`merged`: each row as often as it has ``copies``, numbered by ``copy_no``."""
+        """Undoes :meth:`merged`: each row once per ``copies``, numbered by ``copy_no``."""
         return self._apply(
             lambda rows: repeat_rows(rows, "copies", spread=False),
             lambda rows: repeat_rows(rows, "copies", spread=True),

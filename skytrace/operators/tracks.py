@@ -57,8 +57,8 @@ def step_s() -> Column:
     return seconds_between("before.event_time", "event_time")
 
 
-def reach_km(elapsed_s):
-    """The farthest believable move in ``elapsed_s``, which may be a column or a number."""
+def reach_km(elapsed_s: Column | float) -> Column | float:
+    """The farthest believable move in ``elapsed_s``."""
     return POSITION_SLACK_KM + TOP_SPEED_KM_S * elapsed_s
 
 
@@ -78,7 +78,12 @@ def session_distances(flat: DataFrame) -> DataFrame:
 def position_jumps(flat: DataFrame) -> DataFrame:
     """Fixes out of reach of the same address's previous one, across sessions and days."""
     moves = steps(timed_rows(flat), keys=["hex"]).rows.select(
-        "hex", "event_time", "lat", "lng", step_s().alias("elapsed_s"), step_km().alias("distance_km")
+        "hex",
+        "event_time",
+        "lat",
+        "lng",
+        step_s().alias("elapsed_s"),
+        step_km().alias("distance_km"),
     )
     return moves.where(F.col("distance_km") > reach_km(F.col("elapsed_s")))
 

@@ -23,7 +23,8 @@ class Query:
 
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def find_queries() -> dict[str, Query]:
@@ -32,6 +33,6 @@ def find_queries() -> dict[str, Query]:
     for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == info.name and not name.startswith("_") and _is_query(function):
+            if function.__module__ == info.name and _is_query(function):
                 found[name] = Query(function, getattr(module, f"{name.upper()}_SQL", None))
     return found

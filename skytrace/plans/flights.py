@@ -35,7 +35,8 @@ def session_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_DISTANCE_SQL = f"""
     WITH {sql.STORED}
-    SELECT hex, sessionid, count(*) AS fixes, coalesce(sum({sql.km("lat0", "lng0")}), 0) AS flown_km,
+    SELECT hex, sessionid, count(*) AS fixes,
+        coalesce(sum({sql.km("lat0", "lng0")}), 0) AS flown_km,
         {sql.km("arg_min(lat, seq)", "arg_min(lng, seq)", "arg_max(lat, seq)", "arg_max(lng, seq)")}
             AS direct_km
     FROM fixes GROUP BY hex, sessionid"""
@@ -70,8 +71,8 @@ RESAMPLE_TRACKS_SQL = f"""
         SELECT *, lead(singles) OVER (PARTITION BY hex, sessionid ORDER BY t) AS b FROM singles),
     inside AS (
         SELECT *, (k - t) / (b.t - t) AS share,
-            lng + share * (b.lng - lng - if(abs(b.lng - lng) > 180, 360 * sign(b.lng - lng)::INT, 0))
-                AS east
+            b.lng - lng AS step,
+            lng + share * (step - if(abs(step) > 180, 360 * sign(step)::INT, 0)) AS east
         FROM (SELECT *, unnest(range(t - t % 10000000, b.t, 10000000)) AS k FROM legs
             WHERE b.t - t < 60000000)
         WHERE k > t)
@@ -112,7 +113,8 @@ DESPIKE_TRACKS_SQL = f"""
         SELECT f.hex, f.sessionid, f.seq,
             if({sql.km("good.lat", "good.lng")} <= 1 + 0.5 * {sql.seconds("good.t", "event_time")},
                 {{'seq': f.seq, 't': event_time, 'lat': lat, 'lng': lng}}, good)
-        FROM walk w JOIN fixes f ON f.hex = w.hex AND f.sessionid = w.sessionid AND f.seq = w.seq + 1)
+        FROM walk w JOIN fixes f
+            ON f.hex = w.hex AND f.sessionid = w.sessionid AND f.seq = w.seq + 1)
     SELECT hex, sessionid, seq, event_time, lat, lng, good.seq = seq AS kept
     FROM fixes JOIN walk USING (hex, sessionid, seq)"""
 
@@ -135,8 +137,9 @@ FLIGHT_PHASES_SQL = f"""
             ON a.hex = b.hex AND a.sessionid = b.sessionid AND a.m + INTERVAL 1 MINUTE = b.m)
     SELECT hex, sessionid, min(m) AS first_minute, phase, count(*) AS minutes,
         sum(change) AS change_ft
-    FROM (SELECT *, m - to_minutes(row_number() OVER (PARTITION BY hex, sessionid, phase ORDER BY m))
-        AS run FROM phases)
+    FROM (
+        SELECT *, m - to_minutes(row_number() OVER w) AS run FROM phases
+        WINDOW w AS (PARTITION BY hex, sessionid, phase ORDER BY m))
     GROUP BY hex, sessionid, phase, run"""
 
 
@@ -198,7 +201,8 @@ MOVEMENTS = f"""{sql.STORED},
         FROM session_rows WHERE gnd IS NOT NULL GROUP BY 1, 2, 3
         QUALIFY grounded <> lag(grounded) OVER (PARTITION BY hex, sessionid ORDER BY event_time)),
     movements AS (
-        SELECT hex, sessionid, c.event_time, if(grounded, 'landing', 'takeoff') AS movement, lat, lng
+        SELECT hex, sessionid, c.event_time, if(grounded, 'landing', 'takeoff') AS movement,
+            lat, lng
         FROM changes c LEFT JOIN fixes f USING (hex, sessionid)
         QUALIFY row_number() OVER (PARTITION BY hex, sessionid, c.event_time
             ORDER BY abs({sql.seconds("c.event_time", "f.event_time")}), seq) = 1),

@@ -1,13 +1,28 @@
-"""The models, fitted to the stored flat table. Predictors are scored on held-out aircraft."""
+"""The models, fitted to the stored flat table. Predictors are scored on held-out aircraft.
+
+SQL cannot state an estimate; the statements here give the rows and true values that go with it.
+"""
 
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.models import anomalies, corridors, forecast, landing, position, profiles, smoothing, wake
+from skytrace.models import (
+    anomalies,
+    corridors,
+    forecast,
+    landing,
+    position,
+    profiles,
+    smoothing,
+    wake,
+)
+from skytrace.plans import shared_sql as sql
+from skytrace.plans.flights import MOVEMENTS
 from skytrace.sources.dataset import read_table
 
 FORECAST_DAY = datetime.date(2020, 12, 9)
+HELD_OUT = "right(hex, 1) IN ('0', '1', '2', '3')"
 
 
 def cluster_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,22 +31,58 @@ def cluster_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster_profiles(profiles.session_profiles(flat))
 
 
+PROFILES_SQL = f"""
+    WITH {sql.STORED}
+    SELECT hex, sessionid, median(alt::DOUBLE) AS median_alt, median(gs::DOUBLE) AS median_gs,
+        last(alt ORDER BY event_time, alt) FILTER (alt IS NOT NULL)
+            - first(alt ORDER BY event_time, alt) FILTER (alt IS NOT NULL) AS climb_ft
+    FROM session_rows GROUP BY ALL HAVING count(alt) > 0 AND count(gs) > 0"""
+
+
 def classify_wake_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wake category of held-out sessions, predicted from how they flew."""
     tables = ("transponder", "aircraft_database", "aircraft_types")
     return wake.classify_held_out(*(read_table(spark, data_dir, name) for name in tables))
 
 
+WAKE_LABELS_SQL = f"""
+    SELECT hex, sessionid, (
+        SELECT if(count(DISTINCT wtc) = 1, min(wtc), NULL)
+        FROM aircraft_database JOIN aircraft_types ON typecode = designator
+        WHERE icao24 = lower(hex) AND typecode <> '' AND wtc IN ('L', 'M', 'H')) AS known_wtc
+    FROM ({PROFILES_SQL}) WHERE {HELD_OUT}"""
+
+
 def predict_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fix of held-out sessions, predicted from half a minute or more before."""
     return position.predict_held_out(read_table(spark, data_dir, "transponder"))
 
 
+POSITION_TARGETS_SQL = f"""
+    WITH {sql.STORED},
+    targets AS (FROM fixes QUALIFY seq = max(seq) OVER (PARTITION BY hex, sessionid))
+    SELECT hex, sessionid, t.event_time AS target_time, t.lat, t.lng,
+        arg_max({sql.km("p.lat", "p.lng", "t.lat", "t.lng")}, p.seq) AS standstill_km
+    FROM targets t JOIN fixes p USING (hex, sessionid)
+    WHERE p.event_time <= t.event_time - INTERVAL 30 SECOND AND {HELD_OUT}
+    GROUP BY ALL HAVING count(DISTINCT p.event_time) > 1"""
+
+
 def predict_landing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time to touchdown of held-out arrivals, predicted at each altitude report."""
     return landing.predict_held_out(read_table(spark, data_dir, "transponder"))
 
 
+APPROACHES_SQL = f"""
+    WITH {MOVEMENTS}
+    SELECT hex, sessionid, o.event_time, {sql.seconds("o.event_time", "m.event_time")} AS actual_s
+    FROM (SELECT DISTINCT hex, sessionid, event_time FROM session_rows
+        WHERE gnd = 0 AND alt IS NOT NULL) o
+    JOIN movements m USING (hex, sessionid) WHERE m.event_time > o.event_time
+    QUALIFY row_number() OVER (PARTITION BY hex, sessionid, o.event_time ORDER BY m.event_time) = 1
+        AND movement = 'landing' AND actual_s <= 600"""
+
+
 def forecast_hourly_traffic(
     spark: SparkSession, data_dir: str, day: datetime.date = FORECAST_DAY
 ) -> DataFrame:
@@ -39,6 +90,14 @@ def forecast_hourly_traffic(
     return forecast.forecast_traffic(read_table(spark, data_dir, "transponder"), day)
 
 
+FORECAST_DAY_SQL = f"""
+    WITH {sql.STORED}
+    SELECT *, (SELECT count(DISTINCT hex) FROM timed t WHERE t.sid = s.sid
+        AND dmg = '{FORECAST_DAY}' AND hour(event_time) = hour_of_day) AS actual
+    FROM (SELECT sid, unnest(range(24)) AS hour_of_day FROM timed
+        WHERE sid IS NOT NULL AND dmg < '{FORECAST_DAY}' GROUP BY sid) s"""
+
+
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's most likely position and velocity over time, with their uncertainty."""
     return smoothing.smooth_tracks(read_table(spark, data_dir, "transponder"))

@@ -59,7 +59,8 @@ STREAM_LATE_MESSAGES_SQL = f"""
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed landed with one row per ``message_id``."""
     landed = run_over_feed(spark, data_dir, ingest.land_once, layouts.RAW_FEED)
-    return landed.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    size = F.octet_length("payload").cast("long")
+    return landed.withColumn("payload_bytes", size).drop("payload")
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -116,7 +117,8 @@ STREAM_LIVE_AIRCRAFT_SQL = f"""
 
 def stream_emergency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, naming the operator, for each start of an emergency squawk."""
-    job = partial(tracks.alert_emergencies, registry=read_table(spark, data_dir, "aircraft_database"))
+    registry = read_table(spark, data_dir, "aircraft_database")
+    job = partial(tracks.alert_emergencies, registry=registry)
     return run_over_feed(spark, data_dir, job, layouts.EMERGENCY_ALERTS)
 
 

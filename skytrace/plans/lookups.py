@@ -29,7 +29,8 @@ def _loaded_csv_sql(source: str, schema: StructType, record_rule: str) -> str:
 
 
 _TYPE_RULE = r"len(f) = 8 AND NOT regexp_matches(csv_text, '[\r\n]')"
-LOADED_TYPES = f"loaded_types AS ({_loaded_csv_sql('types_csv', schemas.AIRCRAFT_TYPES, _TYPE_RULE)})"
+LOADED_TYPES = f"""
+    loaded_types AS ({_loaded_csv_sql("types_csv", schemas.AIRCRAFT_TYPES, _TYPE_RULE)})"""
 EXPORTS = f"exports AS ({_loaded_csv_sql('registry_csv', schemas.REGISTRY, 'len(f) <= 27')})"
 
 
@@ -64,7 +65,8 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table.scratch(spark, layouts.REGISTRY)
     stored = read_table(spark, data_dir, "aircraft_database")
     table.append(stored.withColumn("file_name", F.lit(None).cast("string")))
-    return merges.upsert_registry(read_table(spark, data_dir, "registry_csv"), table).drop("file_name")
+    exports = read_table(spark, data_dir, "registry_csv")
+    return merges.upsert_registry(exports, table).drop("file_name")
 
 
 UPSERT_REGISTRY_SQL = f"""
@@ -118,8 +120,8 @@ ENRICH_POSITIONS_SQL = f"""
         QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY registered DESC NULLS LAST,
             registration DESC NULLS LAST, operator DESC NULLS LAST,
             manufacturername DESC NULLS LAST, model DESC NULLS LAST, typecode DESC NULLS LAST) = 1)
-    SELECT lower(hex) AS icao24, sessionid, {sql.instant("dmg", "tmg")} AS event_time, alt, lat, lng,
-        registration, operator, manufacturername, model, typecode
+    SELECT lower(hex) AS icao24, sessionid, {sql.instant("dmg", "tmg")} AS event_time,
+        alt, lat, lng, registration, operator, manufacturername, model, typecode
     FROM transponder LEFT JOIN newest ON newest.icao24 = lower(hex) WHERE {sql.IS_FIX}"""
 
 
@@ -134,7 +136,8 @@ OPERATOR_UTILISATION_SQL = f"""
             ELSE 'total' END AS grain,
         operator, start_day, count(*) AS sessions, count(DISTINCT hex) AS aircraft,
         sum({sql.seconds("started", "ended")}) / 3600 AS hours_heard
-    FROM (SELECT *, started::DATE AS start_day FROM spans) LEFT JOIN operators ON icao24 = lower(hex)
+    FROM (SELECT *, started::DATE AS start_day FROM spans)
+    LEFT JOIN operators ON icao24 = lower(hex)
     GROUP BY ROLLUP (operator, start_day) HAVING count(*) > 0"""
 
 

@@ -104,7 +104,8 @@ LOW_POINT_PAIRS = f"""
             WHERE dmg = '{SEGMENTS_DAY}' AND alt < 6500 AND {sql.IS_DRAWABLE}))"""
 
 LOW_ALTITUDE_SEGMENTS_SQL = f"""
-    WITH {LOW_POINT_PAIRS} SELECT alt, {sql.SEGMENT} AS line FROM pairs WHERE previous IS NOT NULL"""
+    WITH {LOW_POINT_PAIRS}
+    SELECT alt, {sql.SEGMENT} AS line FROM pairs WHERE previous IS NOT NULL"""
 
 
 def simplify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,11 @@ def simplify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify.simplify_paths(read_table(spark, data_dir, "transponder"))
 
 
+UNSIMPLIFIED_PATHS_SQL = f"""
+    WITH {sql.STORED}
+    SELECT hex, sessionid, list((lng, lat) ORDER BY seq) FROM fixes GROUP BY ALL"""
+
+
 def low_altitude_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where aircraft fly under 6500 feet, at three zoom levels."""
     return airspace.low_altitude_heatmap(read_table(spark, data_dir, "transponder"))
@@ -156,7 +162,9 @@ AIRSPACE_CELL_RANK_SQL = f"""
     WITH RECURSIVE {sql.STORED},
     moves AS (
         SELECT a, b, count(*) / sum(count(*)) OVER (PARTITION BY a) AS share
-        FROM (SELECT [floor(lat0 * 10), floor(lng0 * 10)] AS a, [floor(lat * 10), floor(lng * 10)] AS b
+        FROM (
+            SELECT [floor(lat0 * 10), floor(lng0 * 10)] AS a,
+                [floor(lat * 10), floor(lng * 10)] AS b
             FROM fixes WHERE seq > 1)
         WHERE a <> b GROUP BY a, b),
     cells AS (

@@ -62,7 +62,8 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_GAP_SENSITIVITY_SQL = f"""
     WITH {sql.STORED},
-    trials AS (SELECT hex, event_time, unnest([15, 30, 60, 120, 300, 900])::BIGINT AS gap_s FROM timed)
+    trials AS (
+        SELECT hex, event_time, unnest([15, 30, 60, 120, 300, 900])::BIGINT AS gap_s FROM timed)
     SELECT gap_s, count(*) AS sessions, count(*) FILTER (n = 1) AS single_message,
         max(n) AS largest, avg({sql.seconds("started", "ended")}) AS mean_duration_s
     FROM (SELECT gap_s, hex, started, count(*) AS n, max(event_time) AS ended
@@ -99,7 +100,9 @@ RECEIVER_OUTAGES_SQL = f"""
     WHERE silent_s >= 1800"""
 
 
-def receiver_range(spark: SparkSession, data_dir: str, coverage: Circle = HOME_COVERAGE) -> DataFrame:
+def receiver_range(
+    spark: SparkSession, data_dir: str, coverage: Circle = HOME_COVERAGE
+) -> DataFrame:
     """How far from the home receiver aircraft are heard, by direction and altitude."""
     return receivers.reception_range(read_table(spark, data_dir, "transponder"), coverage)
 
@@ -109,7 +112,8 @@ RECEIVER_RANGE_SQL = f"""
         (floor(alt / 5000) * 5000)::BIGINT AS band, count(*) AS fixes, max(km) AS farthest_km,
         avg(km) AS mean_km
     FROM (
-        SELECT alt, {sql.km("33", "-117")} AS km, sin(radians(lng + 117)) * cos(radians(lat)) AS east,
+        SELECT alt, {sql.km("33", "-117")} AS km,
+            sin(radians(lng + 117)) * cos(radians(lat)) AS east,
             cos(radians(33)) * sin(radians(lat))
                 - sin(radians(33)) * cos(radians(lat)) * cos(radians(lng + 117)) AS north
         FROM transponder WHERE {sql.IS_FIX} AND alt IS NOT NULL)
@@ -121,6 +125,20 @@ def approx_logging_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivers.logging_delay(read_table(spark, data_dir, "transponder"))
 
 
+SORTED_DELAYS_SQL = f"""
+    SELECT (sid, dmg), list(delay_ms ORDER BY delay_ms)
+    FROM (
+        SELECT *, (epoch_us({sql.instant("dml", "tml")}) - epoch_us({sql.instant("dmg", "tmg")}))
+            / 1000 AS delay_ms
+        FROM transponder)
+    WHERE delay_ms IS NOT NULL GROUP BY sid, dmg"""
+
+
 def approx_heavy_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft that send 2% or more of a receiver's messages."""
     return receivers.heavy_talkers(read_table(spark, data_dir, "transponder"))
+
+
+TALKER_COUNTS_SQL = """
+    SELECT (sid, upper(hex)), count(*), sum(count(*)) OVER (PARTITION BY sid)
+    FROM transponder WHERE sid IS NOT NULL AND hex IS NOT NULL GROUP BY sid, upper(hex)"""

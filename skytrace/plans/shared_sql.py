@@ -80,6 +80,7 @@ def inspected(source: str, signed: bool = False) -> str:
         return f"""CASE WHEN f[{index}] >= '0001' AND f[{index + 1}] < '24'
             THEN try_strptime(f[{index}] || ' ' || f[{index + 1}], '%Y/%m/%d %H:%M:%S.%g') END"""
 
+    pattern = _SIGNED_LINE if signed else line_pattern()
     numbers = ", ".join(
         f"if(isfinite(TRY_CAST(f[{i}] AS DOUBLE)), TRY_CAST(f[{i}] AS {kind}), NULL) AS {name}"
         for name, (i, kind) in _NUMBER_FIELDS.items()
@@ -95,7 +96,7 @@ def inspected(source: str, signed: bool = False) -> str:
             SELECT *, f[1] AS mt, f[3] AS sid, f[4] AS aid, f[5] AS hex, f[6] AS fid,
                 {stamp(7)} AS mg, {stamp(9)} AS ml, nullif(f[11], '') AS cs, {numbers}
             FROM (
-                SELECT *, regexp_extract(text, '{_SIGNED_LINE if signed else line_pattern()}') AS line,
+                SELECT *, regexp_extract(text, '{pattern}') AS line,
                     string_split(line, ',') AS f
                 FROM {source}))"""
 
@@ -132,7 +133,8 @@ FEED = f"""
         FROM feed_messages),
     inspected AS ({inspected("decoded")}),
     messages AS (
-        SELECT message_id, publish_time, {MESSAGE_COLUMNS}, {seconds("mg", "publish_time")} AS delay_s
+        SELECT message_id, publish_time, {MESSAGE_COLUMNS},
+            {seconds("mg", "publish_time")} AS delay_s
         FROM inspected WHERE reason IS NULL),
     on_time AS (SELECT * FROM messages WHERE abs(delay_s) < 60),
     replayed AS (

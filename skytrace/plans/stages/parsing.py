@@ -32,7 +32,8 @@ DECODE_PAYLOADS_SQL = f"WITH {sql.FEED} SELECT message_id, text FROM decoded"
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed line that a payload starts with, without whatever follows it."""
-    return _well_formed(spark, data_dir).select("message_id", F.array_join("fields", ",").alias("line"))
+    line = F.array_join("fields", ",").alias("line")
+    return _well_formed(spark, data_dir).select("message_id", line)
 
 
 VALIDATE_MESSAGES_SQL = _well_formed_sql("line")
@@ -66,7 +67,9 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _well_formed(spark, data_dir).selectExpr("message_id", *dates)
 
 
-NORMALIZE_DATES_SQL = _well_formed_sql("replace(f[7], '/', '-') AS dmg, replace(f[9], '/', '-') AS dml")
+NORMALIZE_DATES_SQL = _well_formed_sql(
+    "replace(f[7], '/', '-') AS dmg, replace(f[9], '/', '-') AS dml"
+)
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

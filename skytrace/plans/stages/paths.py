@@ -13,11 +13,13 @@ from skytrace.sources.dataset import read_table
 _POINTS = f"""
     points AS (
         SELECT *, {sql.VERTEX} AS vertex
-        FROM (SELECT * REPLACE ({sql.WRAPPED_LNG} AS lng) FROM transponder WHERE {sql.IS_DRAWABLE})),
+        FROM (SELECT * REPLACE ({sql.WRAPPED_LNG} AS lng) FROM transponder
+            WHERE {sql.IS_DRAWABLE})),
     paths AS (
         SELECT dmg, icao24, sessionid, operator, manufacturername, model, min(alt) AS lowest,
             count(*) AS path_length
-        FROM points JOIN aircraft_database ON icao24 = lower(hex) AND operator <> '' GROUP BY ALL)"""
+        FROM points JOIN aircraft_database ON icao24 = lower(hex) AND operator <> ''
+        GROUP BY ALL)"""
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def combine_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transponder").select("dmg", "tmg", instant)
 
 
-COMBINE_DATETIME_SQL = f"SELECT dmg, tmg, {sql.instant('dmg', 'tmg')} AS event_time FROM transponder"
+COMBINE_DATETIME_SQL = f"""
+    SELECT dmg, tmg, {sql.instant("dmg", "tmg")} AS event_time FROM transponder"""
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +165,8 @@ TOP_PATHS_SQL = f"{SORT_PATHS_SQL} LIMIT 100"
 def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's points of a day, repeats included, numbered in the order they are drawn."""
     track, order = ("dmg", "icao24", "sessionid"), ("tmg", "lng", "lat")
-    distinct = Timeline.of(project_columns(spark, data_dir), track, order, paths.clock_slice()).merged()
+    points = project_columns(spark, data_dir)
+    distinct = Timeline.of(points, track, order, paths.clock_slice()).merged()
     numbered = distinct.annotate(last=running_sum(F.col("copies"))).repeated().rows
     return numbered.select(*track, *order, (F.col("last") - F.col("copy_no")).alias("seq"))
 

@@ -57,8 +57,8 @@ FORMAT_TIMESTAMP_SQL = f"""
 
 def session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ID under which the flat table knows each row of the nested table."""
-    nested = read_table(spark, data_dir, "transponder_v2")
-    return nested.select("hex", "window_start", fields.session_id("window_start").alias("sessionid"))
+    nested = read_table(spark, data_dir, "transponder_v2").select("hex", "window_start")
+    return nested.withColumn("sessionid", fields.session_id("window_start"))
 
 
 SESSION_ID_SQL = f"""
@@ -81,7 +81,8 @@ def group_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROUP_SESSIONS_SQL = f"""
-    SELECT hex, window_start, [m.mg FOR m IN transponder] AS event_times FROM ({NEST_MESSAGES_SQL})"""
+    SELECT hex, window_start, [m.mg FOR m IN transponder] AS event_times
+    FROM ({NEST_MESSAGES_SQL})"""
 
 
 def session_header(spark: SparkSession, data_dir: str) -> DataFrame:

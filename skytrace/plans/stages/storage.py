@@ -55,7 +55,8 @@ SINK_NESTED_SQL = "SELECT * FROM transponder_v2"
 def sink_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same, printing the first rows of each micro-batch; returns the sessions written."""
     written = _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED, echo_rows=5)
-    return written.select("hex", "window_start", F.size("transponder").cast("long").alias("messages"))
+    messages = F.size("transponder").cast("long").alias("messages")
+    return written.select("hex", "window_start", messages)
 
 
 SINK_CONSOLE_SQL = f"""
@@ -66,7 +67,8 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declares a warehouse and fills it from the stored tables; returns what it holds."""
     warehouse = new_warehouse(spark)
     warehouse.transponder.append(read_table(spark, data_dir, "transponder"))
-    for table, name in ((warehouse.registry, "aircraft_database"), (warehouse.types, "aircraft_types")):
+    lookups = {"aircraft_database": warehouse.registry, "aircraft_types": warehouse.types}
+    for name, table in lookups.items():
         table.append(read_table(spark, data_dir, name).withColumn("file_name", F.lit(name)))
     return warehouse.contents()
 

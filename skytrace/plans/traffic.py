@@ -48,6 +48,10 @@ def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.distinct_aircraft(table.read())
 
 
+AIRCRAFT_DAYS_SQL = """
+    SELECT DISTINCT dmg, upper(hex) FROM transponder WHERE dmg IS NOT NULL AND hex IS NOT NULL"""
+
+
 def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of airborne aircraft that were close in time, place and altitude."""
     return encounters.close_approaches(read_table(spark, data_dir, "transponder"))
@@ -56,7 +60,8 @@ def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 _APPROACHES = f"""{sql.STORED},
     airborne AS (SELECT * FROM fixes WHERE alt IS NOT NULL AND coalesce(gnd, 0) = 0),
     approaches AS (
-        SELECT a.hex AS hex_a, a.sessionid AS sessionid_a, b.hex AS hex_b, b.sessionid AS sessionid_b,
+        SELECT a.hex AS hex_a, a.sessionid AS sessionid_a,
+            b.hex AS hex_b, b.sessionid AS sessionid_b,
             min(least(a.event_time, b.event_time)) AS started,
             max(greatest(a.event_time, b.event_time)) AS ended,
             min({sql.km("a.lat", "a.lng", "b.lat", "b.lng")}) AS closest_km
@@ -105,3 +110,9 @@ CALLSIGN_CONFLICTS_SQL = f"""
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each session, another aircraft's session that flew nearly the same route."""
     return routes.similar_routes(read_table(spark, data_dir, "transponder"))
+
+
+ROUTE_CELLS_SQL = f"""
+    WITH {sql.STORED}
+    SELECT (hex, sessionid), list(DISTINCT (floor(lat * 10), floor(lng * 10))) AS cells
+    FROM fixes GROUP BY hex, sessionid HAVING len(cells) >= 5"""

@@ -39,7 +39,8 @@ def _from_text_sql(name: str) -> str:
         shape = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
         cast = f"strftime(DATE '2000-01-01' + TRY_CAST({text} AS TIME), '%H:%M:%S.%f')"
     elif kind == "double":
-        shape, cast = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", f"if(isfinite({cast}), {cast}, NULL)"
+        shape = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+        cast = f"if(isfinite({cast}), {cast}, NULL)"
     elif kind == "date":
         shape, cast = r"\d{4}-\d\d-\d\d", f"if({text} >= '0001', {cast}, NULL)"
     elif kind == "bigint":
@@ -123,7 +124,8 @@ UNNEST_SESSIONS_SQL = f"""
 def merge_feed_into_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the feed into a copy of the flat table; returns the sessions that it touched."""
     table = copy_of(read_table(spark, data_dir, "transponder"), layouts.FLAT)
-    return merges.merge_messages(parse_messages(read_table(spark, data_dir, "feed_messages")), table)
+    feed = read_table(spark, data_dir, "feed_messages")
+    return merges.merge_messages(parse_messages(feed), table)
 
 
 MERGE_FEED_INTO_SESSIONS_SQL = f"""
@@ -145,8 +147,8 @@ MERGE_FEED_INTO_SESSIONS_SQL = f"""
 
 def merge_missing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completes the backfill of a copy of the flat table; returns its rows per day and aircraft."""
-    stored = read_table(spark, data_dir, "transponder")
-    table, quarantine = copy_of(stored, layouts.FLAT), Table.scratch(spark, layouts.QUARANTINED_RECORDS)
+    table = copy_of(read_table(spark, data_dir, "transponder"), layouts.FLAT)
+    quarantine = Table.scratch(spark, layouts.QUARANTINED_RECORDS)
     added = merges.merge_history(read_table(spark, data_dir, "historic"), table, quarantine)
     rows = table.read().select("dmg", "hex", F.lit(1).alias("total"), F.lit(0).alias("added"))
     rows = rows.union(added.select("dmg", "hex", F.lit(0), F.lit(1)))
@@ -204,7 +206,9 @@ DEDUPLICATE_MESSAGES_SQL = f"""
     QUALIFY row_number() OVER (w ORDER BY dml, tml, sid, aid, fid, mt, sessionid, hex) = 1"""
 
 
-def resessionize_stored(spark: SparkSession, data_dir: str, gap_s: float = RECUT_GAP_S) -> DataFrame:
+def resessionize_stored(
+    spark: SparkSession, data_dir: str, gap_s: float = RECUT_GAP_S
+) -> DataFrame:
     """Recuts the flat table with another gap; returns the map from old session IDs to new."""
     flat = read_table(spark, data_dir, "transponder")
     return rewrites.resessionize(flat, Table.scratch(spark, layouts.RECUT), gap_s)

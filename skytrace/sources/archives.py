@@ -9,11 +9,13 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def read_archives(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
-    """The records of the files that match ``pattern``, each with its file's path as ``file_name``.
+    """The records of the files that match ``pattern``, each with its ``file_name``.
 
+    That is the file's path, unless the archives were repacked and the records name their origin.
     The files must share their field types, which are read from one of them unless ``schema``
     declares them. Large files are split among tasks.
     """
     records = spark.read.load(pattern, format=AVRO_FORMAT, schema=schema)
-    fields = (F.col(name).alias(name.lower()) for name in records.columns)
-    return records.select(F.col("_metadata.file_path").alias("file_name"), *fields)
+    columns = {"file_name": F.col("_metadata.file_path")}
+    columns |= {name.lower(): F.col(name) for name in records.columns}
+    return records.select(*(column.alias(name) for name, column in columns.items()))

@@ -8,11 +8,6 @@ from skytrace import schemas
 _OFFSET_BITS = 48
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Retained deliveries: ``message_id``, ``publish_time`` and ``payload``, in Parquet."""
-    return spark.read.schema(schemas.FEED).parquet(path).select(*schemas.FEED.names)
-
-
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Deliveries from the Parquet files that arrive in ``folder``, oldest file first."""
     reader = spark.readStream.schema(schemas.FEED)

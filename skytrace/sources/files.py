@@ -24,6 +24,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without those that Spark ignores."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def write_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Puts a one-line file into ``folder``, so that readers see all of it or nothing."""
     file_system, hidden = _resolve(spark, f"{folder}/_{name}")

@@ -43,6 +43,7 @@ RAW_FEED = Layout(
     schemas.FEED,
     day="publish_date",
     day_of="publish_time",
+    cluster_by=("message_id",),
 )
 QUARANTINED_PAYLOADS = Layout(
     "Payloads that ingestion rejected, with the reason",
@@ -70,6 +71,7 @@ ENRICHED_POSITIONS = Layout(
     ),
     day="event_date",
     day_of="event_time",
+    cluster_by=("icao24", "event_time"),
     appendable=False,
 )
 DAILY_PATHS = Layout(
@@ -111,6 +113,7 @@ LOW_SEGMENTS = Layout(
     record(sessionid=STRING, event_time=TIMESTAMP, alt=LONG, line=STRING),
     day="event_date",
     day_of="event_time",
+    cluster_by=("sessionid", "event_time"),
 )
 EMERGENCY_ALERTS = Layout(
     "The first message of each emergency squawk",
@@ -126,6 +129,7 @@ POSITION_VELOCITY = Layout(
     ),
     day="event_date",
     day_of="mg",
+    cluster_by=("hex", "mg"),
 )
 FEED_HEALTH = Layout(
     "Volume, rejects and delay of the feed per minute",

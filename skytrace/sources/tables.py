@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from skytrace import schemas
 from skytrace.functions.times import utc_day
 from skytrace.scratch import scratch_path
-from skytrace.sources.files import make_folder
+from skytrace.sources.files import make_folder, visible_entries
 
 LOAD_ID = "load_id"
 VERSION = "row_version"
@@ -111,11 +111,21 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table with ``rows``, which must not be read from it."""
+        self._check_replaceable_by(rows)
         first_load = {LOAD_ID: F.lit(_new_load_id()), VERSION: F.lit(-1).cast("long")}
         self._write_files(rows.withColumns(first_load), "static")
         if self.name:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
+    def _check_replaceable_by(self, rows: DataFrame) -> None:
+        """Makes sure that a wrong path loses nothing."""
+        entries = visible_entries(self.spark, self.path)
+        own = f"{self.layout.partitions[0]}=" if self.layout.partitions else "part-"
+        if any(not name.startswith(own) for name in entries):
+            raise ValueError(f"{self.path} holds files that are not this table's")
+        if entries and not set(rows.inputFiles()).isdisjoint(self.scan().inputFiles()):
+            raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
+
     def _write_files(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._clustered(rows).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partitions)

@@ -2,8 +2,8 @@
 
 Keeping whole messages in Spark's state store would put all of a session in one state value and
 all of an aircraft in one task, and a parked transponder never ends its session. Undecided
-messages wait in Parquet beside the checkpoint instead. Each micro-batch adds its messages to
-them and runs the batch operators, which spread a busy aircraft over the cluster.
+messages wait in Parquet beside the checkpoint instead, and each micro-batch runs the batch
+operators, which spread a busy aircraft over the cluster.
 
 What is decided follows the broker's clock: deliveries trail the newest one by at most
 ``disorder_s``, and an on-time message was sent within ``TOLERANCE_S`` of its publication, so
@@ -11,93 +11,167 @@ nothing more will come with an event time up to the *horizon*. A delivery that t
 still written, but without the neighbours that have already gone.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import itertools
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytrace.functions.times import shift_time
+from skytrace.operators.chains import chain_end, join_buckets, link_buckets, time_buckets
 from skytrace.operators.messages import TOLERANCE_S
-from skytrace.operators.sessions import GAP_S, in_sessions, session_buckets
+from skytrace.schemas import BOOLEAN, INT, STRING, TIMESTAMP, record
 from skytrace.sources.files import make_folder
 from skytrace.sources.tables import Table
-from skytrace.streaming.runner import Batch, EndOfInput, StreamJob, StreamOptions, start_query
+from skytrace.streaming.runner import (
+    Batch,
+    EndOfInput,
+    StreamJob,
+    StreamOptions,
+    cached,
+    start_query,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Where the messages of an aircraft's time bucket are shelved, and which session they are in.
+_INDEX = record(
+    hex=STRING, shelf=INT, bucket=TIMESTAMP, first=TIMESTAMP, last=TIMESTAMP,
+    publish_time=TIMESTAMP, started=TIMESTAMP, closed=BOOLEAN,
+)
+
 
 @dataclass(frozen=True)
-class UntilSessionCloses:
-    """Releases whole sessions. ``shape`` turns sessionized messages into output rows."""
+class _Slots:
+    """Numbered Parquet folders that a job writes again once it no longer needs their rows.
 
-    shape: Transform
-    gap_s: float = GAP_S
+    State passes from batch to batch through two of them: a batch reads one and writes the other,
+    so a retry finds its input untouched.
+    """
 
-    def split(self, messages: DataFrame, horizon: Column, ended: bool) -> tuple[DataFrame, DataFrame]:
-        """The output that is due, and the messages to keep."""
-        buckets = session_buckets(messages, self.gap_s)
-        closed = F.lit(ended) | (shift_time("ended", self.gap_s) <= horizon)
-        due, kept = (in_sessions(messages, buckets.where(c), self.gap_s) for c in (closed, ~closed))
-        return self.shape(due), kept
+    spark: SparkSession
+    folder: str
+    schema: StructType
 
+    def read(self, slots: Iterable[int]) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, slot=INT))
+        paths = [f"{self.folder}/slot={slot}" for slot in slots]
+        return reader.option("basePath", self.folder).parquet(*paths)
 
-@dataclass(frozen=True)
-class UntilPastIsKnown:
-    """Releases each message once all earlier ones are in, and keeps it ``lookback_s`` longer.
+    def write(self, rows: DataFrame, slot: int) -> None:
+        sized = rows.select(*self.schema.names).hint("rebalance")
+        sized.write.parquet(f"{self.folder}/slot={slot}", mode="overwrite")
 
-    ``shape`` sees all messages at hand and gives output for those marked ``due``.
-    """
+    def left_before(self, batch: Batch) -> DataFrame:
+        slot = (batch.number - 1) % 2
+        if batch.number == 0:
+            make_folder(self.spark, f"{self.folder}/slot={slot}")
+        return self.read([slot]).drop("slot")
+
+    def leave_after(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        self.write(rows, batch.number % 2)
+        return self.read([batch.number % 2]).drop("slot")
 
-    shape: Transform
-    lookback_s: float
 
-    def split(self, messages: DataFrame, horizon: Column, ended: bool) -> tuple[DataFrame, DataFrame]:
-        """The output that is due, and the messages to keep."""
-        decided, released = F.lit(ended) | (F.col("mg") <= horizon), F.col("released")
-        kept = messages.where(F.col("mg") >= shift_time(horizon, -self.lookback_s))
-        output = self.shape(messages.withColumn("due", decided & ~released))
-        return output, kept.withColumn("released", decided | released)
+@dataclass(frozen=True)
+class _Horizon:
+    time: Column
+    input_ended: bool
 
+    @classmethod
+    def after(cls, batch: Batch, state: DataFrame, options: StreamOptions) -> "_Horizon":
+        """The newest message is always still in the ``state``, so the horizon never goes back."""
+        seen = state.select("publish_time").unionByName(batch.rows, allowMissingColumns=True)
+        progress = seen.agg(F.max(F.unix_micros("publish_time")), F.count("end_of_input"))
+        newest, notices = progress.first()
+        clock = F.timestamp_micros(F.lit(newest).cast("long"))
+        return cls(shift_time(clock, -options.disorder_s - TOLERANCE_S), notices > 0)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    def has_passed(self, time: Column) -> Column:
+        return F.lit(self.input_ended) | (time <= self.time)
 
 
-def start_holdback(
-    messages: DataFrame,
-    policy: UntilSessionCloses | UntilPastIsKnown,
-    table: Table,
-    options: StreamOptions,
+def _start(
+    messages: DataFrame, settle: Callable[[Batch], None], options: StreamOptions
 ) -> StreamJob:
-    """Appends to ``table`` what ``policy`` releases from a stream of on-time ``messages``."""
-    spark = messages.sparkSession
-    arrivals = messages.withColumn("released", F.lit(False))
-    end_of_input = EndOfInput(spark, f"{options.checkpoint}/end-of-input")
-    # A batch reads one folder and writes the other, so a retry finds its input untouched.
-    folders = [f"{options.checkpoint}/held-{parity}" for parity in ("even", "odd")]
-    for folder in folders:
-        make_folder(spark, folder)
+    end_of_input = EndOfInput(messages.sparkSession, f"{options.checkpoint}/end-of-input")
 
     def write(batch: Batch) -> None:
-        held = spark.read.schema(arrivals.schema).parquet(folders[(batch.number - 1) % 2])
-        with cached(held.unionByName(batch.rows, allowMissingColumns=True)) as rows:
-            newest, notices = rows.agg(
-                F.max(F.unix_micros("publish_time")), F.count("end_of_input")
-            ).first()
-            clock = F.timestamp_micros(F.lit(newest).cast("long"))
-            horizon = shift_time(clock, -options.disorder_s - TOLERANCE_S)
-            output, kept = policy.split(rows.where(F.isnull("end_of_input")), horizon, notices > 0)
-            batch.append_to(table, output)
-            kept.select(*arrivals.columns).hint("rebalance").write.parquet(
-                folders[batch.number % 2], mode="overwrite"
-            )
-
-    stream = arrivals.unionByName(end_of_input.notices(), allowMissingColumns=True)
+        with cached(batch.rows):
+            settle(batch)
+
+    stream = messages.unionByName(end_of_input.notices(), allowMissingColumns=True)
     return StreamJob(start_query(stream, write, options), end_of_input)
+
+
+def _arrivals(batch: Batch) -> DataFrame:
+    return batch.rows.where(F.isnull("end_of_input")).drop("end_of_input")
+
+
+def release_closed_sessions(
+    messages: DataFrame, shape: Transform, table: Table, options: StreamOptions, gap_s: float
+) -> StreamJob:
+    """Appends each session of on-time ``messages`` to ``table`` once, when it has closed.
+
+    ``shape`` turns whole sessions, whose messages know when they ``started``, into output rows.
+    A batch puts its undecided messages on a free *shelf*, where they stay until their session
+    closes. Only a small index of time buckets is rewritten, however long a session goes on.
+    """
+    spark = messages.sparkSession
+    indexes = _Slots(spark, f"{options.checkpoint}/index", _INDEX)
+    shelves = _Slots(spark, f"{options.checkpoint}/shelves", messages.schema)
+    place = ["hex", "shelf"]
+
+    def settle(batch: Batch) -> None:
+        waiting = indexes.left_before(batch).where("NOT closed")
+        in_use = _shelves_in(waiting) if batch.number else set()
+        free = next(shelf for shelf in itertools.count() if shelf not in in_use)
+        arrivals = _arrivals(batch).withColumn("shelf", F.lit(free))
+
+        horizon = _Horizon.after(batch, waiting, options)
+        published = F.max("publish_time").alias("publish_time")
+        fresh = time_buckets(arrivals, place, "mg", gap_s, published)
+        linked = link_buckets(waiting.unionByName(fresh, allowMissingColumns=True), ["hex"], gap_s)
+        closed = horizon.has_passed(shift_time(chain_end(["hex"]), gap_s))
+        index = indexes.leave_after(batch, linked.withColumn("closed", closed))
+        labels = index.select(*place, "bucket", "started", "closed")
+
+        at_hand = arrivals
+        if in_use and (closing := _shelves_in(labels.where("closed")) - {free}):
+            at_hand = shelves.read(closing).withColumnRenamed("slot", "shelf").unionByName(arrivals)
+        due = join_buckets(at_hand, labels.where("closed"), place, "mg", gap_s, "inner")
+        kept = join_buckets(arrivals, labels.where("NOT closed"), place, "mg", gap_s, "left_semi")
+        batch.append_to(table, shape(due))
+        shelves.write(kept, free)
+
+    return _start(messages, settle, options)
+
+
+def _shelves_in(index: DataFrame) -> set[int]:
+    """At most one per micro-batch since the oldest open session began."""
+    return set(index.agg(F.collect_set("shelf")).first()[0])
+
+
+def release_in_order(
+    messages: DataFrame, shape: Transform, table: Table, options: StreamOptions, lookback_s: float
+) -> StreamJob:
+    """Appends output for each of the on-time ``messages`` once all earlier ones have arrived.
+
+    ``shape`` sees the messages that are ``due`` together with those of the ``lookback_s`` before
+    them, and gives output rows for the former. Only these few minutes are carried along.
+    """
+    schema = record(messages.schema, released=BOOLEAN)
+    recent = _Slots(messages.sparkSession, f"{options.checkpoint}/recent", schema)
+
+    def settle(batch: Batch) -> None:
+        earlier = recent.left_before(batch)
+        rows = earlier.unionByName(_arrivals(batch).withColumn("released", F.lit(False)))
+        horizon = _Horizon.after(batch, earlier, options)
+        decided, released = horizon.has_passed(F.col("mg")), F.col("released")
+        batch.append_to(table, shape(rows.withColumn("due", decided & ~released)))
+        needed = rows.where(shift_time("mg", lookback_s) >= horizon.time)
+        recent.leave_after(batch, needed.withColumn("released", decided | released))
+
+    return _start(messages, settle, options)

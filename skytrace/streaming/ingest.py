@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skytrace.functions.times import utc_day
 from skytrace.operators import messages, sessions
 from skytrace.sources.tables import LOAD_ID, Table
-from skytrace.streaming.holdback import UntilSessionCloses, cached, start_holdback
-from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, start_query
+from skytrace.streaming.holdback import release_closed_sessions
+from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, cached, start_query
 
 
 def on_time_messages(feed: DataFrame, allow_signed: bool = False) -> DataFrame:
@@ -30,8 +30,8 @@ def ingest_flat(
     allow_signed: bool = False,
 ) -> StreamJob:
     """Appends each session's messages, tagged with its ID, to a flat table when it closes."""
-    policy = UntilSessionCloses(sessions.to_flat, gap_s)
-    return start_holdback(on_time_messages(feed, allow_signed), policy, table, options)
+    on_time = on_time_messages(feed, allow_signed)
+    return release_closed_sessions(on_time, sessions.to_flat, table, options, gap_s)
 
 
 def ingest_nested(
@@ -42,8 +42,8 @@ def ingest_nested(
     allow_signed: bool = False,
 ) -> StreamJob:
     """Appends each session, as one row, to a nested table when it closes."""
-    policy = UntilSessionCloses(sessions.to_nested, gap_s)
-    return start_holdback(on_time_messages(feed, allow_signed), policy, table, options)
+    on_time = on_time_messages(feed, allow_signed)
+    return release_closed_sessions(on_time, sessions.to_nested, table, options, gap_s)
 
 
 def append_stream(rows: DataFrame, table: Table, options: StreamOptions) -> StreamJob:

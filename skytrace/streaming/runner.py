@@ -1,8 +1,9 @@
 """Starting, stopping and finishing streaming jobs whose sinks are idempotent."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,16 @@ class StreamJob:
             self.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps a micro-batch's rows at hand while several jobs read them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def start_query(
     stream: DataFrame, write: Callable[[Batch], None], options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Live results that depend on the order of an aircraft's messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from skytrace.functions.geo import has_position
 from skytrace.functions.times import seconds_between
 from skytrace.operators.paths import CEILING_FT, session_segments
 from skytrace.operators.registry import lookup
+from skytrace.operators.sessions import GAP_S
 from skytrace.operators.timeline import Timeline, greatest_so_far, previous
 from skytrace.sources.tables import Table
-from skytrace.streaming.holdback import UntilPastIsKnown, UntilSessionCloses, start_holdback
+from skytrace.streaming.holdback import release_closed_sessions, release_in_order
 from skytrace.streaming.ingest import on_time_messages
 from skytrace.streaming.runner import StreamJob, StreamOptions
 
@@ -47,7 +50,7 @@ def alert_emergencies(
         return onsets.select("*", icao24()).join(operators, "icao24", "left")
 
     squawks = on_time_messages(feed).where(F.isnotnull("sq")).select(*_DELIVERED, "sq")
-    return start_holdback(squawks, UntilPastIsKnown(alerts, silence_s), table, options)
+    return release_in_order(squawks, alerts, table, options, lookback_s=silence_s)
 
 
 def pair_velocities(
@@ -77,13 +80,13 @@ def pair_velocities(
 
     relevant = on_time_messages(feed).where(has_position() | is_report)
     reports = relevant.select(*_DELIVERED, "lat", "lng", "gs", "trk", "vr")
-    return start_holdback(reports, UntilPastIsKnown(positions, max_age_s), table, options)
+    return release_in_order(reports, positions, table, options, lookback_s=max_age_s)
 
 
 def draw_low_flying(
     feed: DataFrame, table: Table, options: StreamOptions, ceiling_ft: int = CEILING_FT
 ) -> StreamJob:
     """Appends the low-altitude segments of each session when it closes."""
-    policy = UntilSessionCloses(lambda sessionized: session_segments(sessionized, ceiling_ft))
     messages = on_time_messages(feed).select(*_DELIVERED, "alt", "lat", "lng")
-    return start_holdback(messages, policy, table, options)
+    segments = partial(session_segments, ceiling_ft=ceiling_ft)
+    return release_closed_sessions(messages, segments, table, options, GAP_S)

@@ -4,7 +4,6 @@ import datetime
 import math
 from random import Random
 
-from skytrace import schemas
 from tests.builders import at, delivery, flat_row, wire_line
 
 WEEK_S = 7 * 86_400
@@ -44,7 +43,8 @@ def _readings(random: Random, seconds: float) -> dict:
 
 
 def _spoil(random: Random, row: dict, faults: dict, rate: float) -> dict:
-    return row | {name: random.choice(bad) for name, bad in faults.items() if random.random() < rate}
+    spoiled = [name for name in faults if random.random() < rate]
+    return row | {name: random.choice(faults[name]) for name in spoiled}
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
@@ -107,14 +107,16 @@ def _feed(random: Random, stored: list[dict]) -> list[dict]:
     delays = [0, 0.5, 1, 2] * 6 + [59.999, 60, -59.999, -60, 4000]
     rows = []
     for seconds in _times(random, 200):
-        fields = _spoil(random, _readings(random, seconds), faults, 0.015)
-        row = delivery(len(rows), seconds, random.choice(delays), **{"hex": random.choice(ADDRESSES)} | fields)
+        fields = _readings(random, seconds) | {"hex": random.choice(ADDRESSES)}
+        fields = _spoil(random, fields, faults, 0.015)
+        row = delivery(len(rows), seconds, random.choice(delays), **fields)
         rows.append(row | {"payload": row["payload"] + random.choice(endings)})
     for junk in (b"", b"STA,,1", b" " + rows[0]["payload"], b"\xef\xbb\xbf" + rows[0]["payload"]):
         rows.append(delivery(len(rows), 0) | {"payload": junk})
     for row in stored[:30]:
         fields = {name: value for name, value in row.items() if value is not None}
-        fields |= {n: str(fields.get(n)).replace("-", "/")[:12] for n in ("dmg", "tmg", "dml", "tml")}
+        fields |= {name: str(row[name]).replace("-", "/") for name in ("dmg", "dml")}
+        fields |= {name: str(row[name]).removesuffix("000") for name in ("tmg", "tml")}
         rows.append(delivery(len(rows), 0, **fields))
     return _with_copies(random, rows)
 
@@ -227,7 +229,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "b.csv": [operated("e00001", "Two"), operated("c0000a", '""'), "," * 26],
                 "c.csv": [operated("e00001", "Two"), "c0000a", f'f00001,"{'""' * 20_000}"'],
                 "d.csv": [operated("a00002", "Lost"), "," * 27],
-                "e.csv": [operated("e00001", "Three"), operated("e00001", ""), operated("c0000a", "Z")],
+                "e.csv": [operated("e00001", "X"), operated("e00001", ""), operated("c0000a", "Z")],
                 "f.csv": [operated("a00002", "Lost"), 'x,"open'],
             }
         ),

@@ -5,10 +5,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.operators import receivers, traffic
-from skytrace.plans import quality
-from skytrace.plans import shared_sql as sql
-from skytrace.plans.traffic import approx_distinct_aircraft, approx_similar_routes
+from skytrace.operators.receivers import heavy_talkers
+from skytrace.operators.traffic import daily_sketches, distinct_aircraft
+from skytrace.plans import quality, traffic
 from tests.comparison import fetch
 
 
@@ -18,9 +17,8 @@ def data_dir(request) -> str:
 
 
 def test_distinct_aircraft(spark, data_dir):
-    heard = fetch(data_dir, "SELECT DISTINCT dmg, upper(hex) FROM transponder")
-    heard = [(day, address) for day, address in heard if day and address is not None]
-    estimates = approx_distinct_aircraft(spark, data_dir).collect()
+    heard = fetch(data_dir, traffic.AIRCRAFT_DAYS_SQL)
+    estimates = traffic.approx_distinct_aircraft(spark, data_dir).collect()
     assert sorted(row.dmg for row in estimates) == sorted({day for day, _ in heard})
     for last_day, *counts in estimates:
         for days, estimate in zip((1, 7, 10_000), counts):
@@ -29,21 +27,16 @@ def test_distinct_aircraft(spark, data_dir):
 
 
 def test_sketches_stay_small_and_accurate_for_a_million_aircraft(spark):
-    flat = spark.range(1_000_000).selectExpr("hex(id) AS hex", "date_from_unix_date(int(id % 2)) dmg")
-    sketches = traffic.daily_sketches(flat)
+    day = "date_from_unix_date(int(id % 2)) AS dmg"
+    flat = spark.range(1_000_000).selectExpr("hex(id) AS hex", day)
+    sketches = daily_sketches(flat)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    total = traffic.distinct_aircraft(sketches).agg(F.max("total_aircraft")).first()[0]
+    total = distinct_aircraft(sketches).agg(F.max("total_aircraft")).first()[0]
     assert total == pytest.approx(1_000_000, rel=0.03)
 
 
 def test_logging_delay(spark, data_dir):
-    delay = f"epoch_us({sql.instant('dml', 'tml')}) - epoch_us({sql.instant('dmg', 'tmg')})"
-    groups = fetch(
-        data_dir,
-        f"""SELECT (sid, dmg), list(delay ORDER BY delay)
-        FROM (SELECT *, ({delay}) / 1000 AS delay FROM transponder)
-        WHERE delay IS NOT NULL GROUP BY sid, dmg""",
-    )
+    groups = fetch(data_dir, quality.SORTED_DELAYS_SQL)
     reported = {row[:2]: row[2:] for row in quality.approx_logging_delay(spark, data_dir).collect()}
     assert len(reported) == len(groups)
     for key, delays in groups:
@@ -56,11 +49,7 @@ def test_logging_delay(spark, data_dir):
 
 
 def test_heavy_talkers(spark, data_dir):
-    pairs = fetch(
-        data_dir,
-        """SELECT (sid, upper(hex)), count(*), sum(count(*)) OVER (PARTITION BY sid)
-        FROM transponder WHERE sid IS NOT NULL AND hex IS NOT NULL GROUP BY sid, upper(hex)""",
-    )
+    pairs = fetch(data_dir, quality.TALKER_COUNTS_SQL)
     reported = {row[:2]: row[2:] for row in quality.approx_heavy_talkers(spark, data_dir).collect()}
     for key, count, total in pairs:
         if key in reported:
@@ -71,21 +60,16 @@ def test_heavy_talkers(spark, data_dir):
 
 
 def test_heavy_talkers_among_more_aircraft_than_the_sketch_holds(spark):
-    address = "CASE WHEN id % 1000 < 20 THEN 'LOUD' WHEN id % 1000 < 34 THEN 'QUIET' ELSE hex(id) END"
+    address = "if(id % 1000 < 20, 'LOUD', if(id % 1000 < 34, 'QUIET', hex(id)))"
     flat = spark.range(500_000).selectExpr("'1' AS sid", f"{address} AS hex")
-    (talker,) = receivers.heavy_talkers(flat).collect()
+    (talker,) = heavy_talkers(flat).collect()
     assert (talker.hex, talker.messages) == ("LOUD", pytest.approx(10_000, abs=1250))
 
 
 def test_every_session_with_a_similar_route_gets_one_near_its_best(spark, data_dir):
-    cells = fetch(
-        data_dir,
-        f"""WITH {sql.STORED}
-        SELECT (hex, sessionid), list(DISTINCT (floor(lat * 10), floor(lng * 10))) AS cells
-        FROM fixes GROUP BY hex, sessionid HAVING len(cells) >= 5""",
-    )
+    cells = fetch(data_dir, traffic.ROUTE_CELLS_SQL)
     routes = {session: set(route) for session, route in cells}
-    rows = approx_similar_routes(spark, data_dir).collect()
+    rows = traffic.approx_similar_routes(spark, data_dir).collect()
     found = {row[:2]: (row[2:4], row.similarity) for row in rows}
     assert rows and len(found) == len(rows) and found.keys() <= routes.keys()
     for session, route in routes.items():

@@ -8,11 +8,11 @@ import pytest
 
 from skytrace.operators.despike import despike
 from skytrace.operators.simplify import simplify_paths
-from skytrace.plans import shared_sql as sql
 from skytrace.plans.flights import DESPIKE_TRACKS_SQL
+from skytrace.plans.maps import UNSIMPLIFIED_PATHS_SQL
 from skytrace.sources.dataset import read_table
 from tests.builders import flat_frame, flat_row, write_dataset
-from tests.comparison import assert_matches_sql, connect, sorted_rows
+from tests.comparison import assert_matches_sql, fetch, sorted_rows
 
 
 def test_a_spike_is_dropped_and_never_compared_against(spark):
@@ -47,12 +47,8 @@ def douglas_peucker(points: list[complex], first: int, last: int) -> set[int]:
 
 
 def simplified_by_recursion(data_dir: str) -> list[tuple]:
-    with connect(data_dir) as connection:
-        paths = connection.sql(
-            f"WITH {sql.STORED} SELECT hex, sessionid, list((lng, lat) ORDER BY seq) FROM fixes GROUP BY ALL"
-        ).fetchall()
     kept = []
-    for address, session, positions in paths:
+    for address, session, positions in fetch(data_dir, UNSIMPLIFIED_PATHS_SQL):
         points = [complex(*position) for position, _ in groupby(positions)]
         indices = douglas_peucker(points, 0, len(points) - 1)
         kept += [(address, session, i + 1, points[i].imag, points[i].real) for i in indices]

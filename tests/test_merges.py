@@ -74,7 +74,8 @@ def test_completing_a_backfill_twice_adds_and_quarantines_once(spark, awkward_di
 
 
 def test_migration_keeps_every_field_and_reports_unusable_rows(spark, caplog):
-    usable = flat_sessions(parse_messages(feed_frame(spark, [delivery(n, n * 40, alt=n) for n in (0, 1, 5)])))
+    feed = feed_frame(spark, [delivery(n, n * 40, alt=n) for n in (0, 1, 5)])
+    usable = flat_sessions(parse_messages(feed))
     unusable = flat_frame(spark, [flat_row(sessionid=None), flat_row(hex=None), flat_row(tmg=None)])
     table = Table.scratch(spark, layouts.NESTED)
     for _ in range(2):

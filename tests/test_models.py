@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out aircraft or on simulated flights, and no leaks."""
 
 import math
+import re
 from random import Random
 
 import numpy as np
@@ -10,65 +11,28 @@ from pyspark.sql import functions as F
 from skytrace.functions.geo import KM_PER_DEGREE, KM_PER_S_PER_KNOT, distance_km
 from skytrace.models import anomalies, corridors, forecast, landing, position, profiles, smoothing
 from skytrace.plans import learning
-from skytrace.plans import shared_sql as sql
-from skytrace.plans.flights import MOVEMENTS
 from skytrace.sources.dataset import read_table
 from tests.builders import flat_frame, flat_row
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch
 
-HELD_OUT = "right(hex, 1) IN ('0', '1', '2', '3')"
-
-PROFILES_SQL = f"""
-    WITH {sql.STORED}
-    SELECT hex, sessionid, median(alt::DOUBLE) AS median_alt, median(gs::DOUBLE) AS median_gs,
-        last(alt ORDER BY event_time, alt) FILTER (alt IS NOT NULL)
-            - first(alt ORDER BY event_time, alt) FILTER (alt IS NOT NULL) AS climb_ft
-    FROM session_rows GROUP BY ALL HAVING count(alt) > 0 AND count(gs) > 0"""
-
-WAKE_LABELS_SQL = f"""
-    SELECT hex, sessionid, (
-        SELECT if(count(DISTINCT wtc) = 1, min(wtc), NULL)
-        FROM aircraft_database JOIN aircraft_types ON typecode = designator
-        WHERE icao24 = lower(hex) AND typecode <> '' AND wtc IN ('L', 'M', 'H')) AS known_wtc
-    FROM ({PROFILES_SQL}) WHERE {HELD_OUT}"""
-
-POSITION_TARGETS_SQL = f"""
-    WITH {sql.STORED},
-    targets AS (FROM fixes QUALIFY seq = max(seq) OVER (PARTITION BY hex, sessionid))
-    SELECT hex, sessionid, t.event_time AS target_time, t.lat, t.lng,
-        arg_max({sql.km("p.lat", "p.lng", "t.lat", "t.lng")}, p.seq) AS standstill_km
-    FROM targets t JOIN fixes p USING (hex, sessionid)
-    WHERE p.event_time <= t.event_time - INTERVAL 30 SECOND AND {HELD_OUT}
-    GROUP BY ALL HAVING count(DISTINCT p.event_time) > 1"""
-
-APPROACHES_SQL = f"""
-    WITH {MOVEMENTS}
-    SELECT hex, sessionid, o.event_time, {sql.seconds("o.event_time", "m.event_time")} AS actual_s
-    FROM (SELECT DISTINCT hex, sessionid, event_time FROM session_rows
-        WHERE gnd = 0 AND alt IS NOT NULL) o
-    JOIN movements m USING (hex, sessionid) WHERE m.event_time > o.event_time
-    QUALIFY row_number() OVER (PARTITION BY hex, sessionid, o.event_time ORDER BY m.event_time) = 1
-        AND movement = 'landing' AND actual_s <= 600"""
-
-FORECAST_DAY_SQL = f"""
-    WITH {sql.STORED}
-    SELECT *, (SELECT count(DISTINCT hex) FROM timed t WHERE t.sid = s.sid
-        AND dmg = '{learning.FORECAST_DAY}' AND hour(event_time) = hour_of_day) AS actual
-    FROM (SELECT sid, unnest(range(24)) AS hour_of_day FROM timed
-        WHERE sid IS NOT NULL AND dmg < '{learning.FORECAST_DAY}' GROUP BY sid) s"""
-
 FACTS = {
-    learning.cluster_session_profiles: (PROFILES_SQL, {"cluster_id": "BETWEEN 0 AND 5"}),
-    learning.classify_wake_category: (WAKE_LABELS_SQL, {"predicted_wtc": "IN ('L', 'M', 'H')"}),
+    learning.cluster_session_profiles: (learning.PROFILES_SQL, {"cluster_id": "BETWEEN 0 AND 5"}),
+    learning.classify_wake_category: (
+        learning.WAKE_LABELS_SQL,
+        {"predicted_wtc": "IN ('L', 'M', 'H')"},
+    ),
     learning.predict_position: (
-        f"SELECT * EXCLUDE (standstill_km) FROM ({POSITION_TARGETS_SQL})",
+        f"SELECT * EXCLUDE (standstill_km) FROM ({learning.POSITION_TARGETS_SQL})",
         {"predicted_lat": "BETWEEN -90 AND 90", "predicted_lng": "BETWEEN -180 AND 180"},
     ),
     learning.predict_landing_time: (
-        f"FROM ({APPROACHES_SQL}) WHERE {HELD_OUT}",
+        f"FROM ({learning.APPROACHES_SQL}) WHERE {learning.HELD_OUT}",
         {"predicted_s": "BETWEEN 0 AND 600"},
     ),
-    learning.forecast_hourly_traffic: (FORECAST_DAY_SQL, {"forecast": "BETWEEN 0 AND 1e9"}),
+    learning.forecast_hourly_traffic: (
+        learning.FORECAST_DAY_SQL,
+        {"forecast": "BETWEEN 0 AND 1e9"},
+    ),
 }
 
 
@@ -113,15 +77,16 @@ def test_wake_categories_beat_chance_in_every_class(spark, data_dir):
 def test_predicted_positions_beat_standing_still(spark, data_dir):
     error = distance_km("lat", "lng", "predicted_lat", "predicted_lng")
     median_error = learning.predict_position(spark, data_dir).agg(F.median(error)).first()[0]
-    [(standstill,)] = fetch(data_dir, f"SELECT median(standstill_km) FROM ({POSITION_TARGETS_SQL})")
+    standstill = np.median([km for *_, km in fetch(data_dir, learning.POSITION_TARGETS_SQL)])
     assert median_error <= 0.2 * standstill
 
 
 def test_predicted_landing_times_beat_the_median(spark, data_dir):
     result = learning.predict_landing_time(spark, data_dir).toPandas()
-    [(usual,)] = fetch(data_dir, f"SELECT median(actual_s) FROM ({APPROACHES_SQL}) WHERE NOT {HELD_OUT}")
-    error, baseline = ((result.actual_s - guess).abs().mean() for guess in (result.predicted_s, usual))
-    assert error <= 0.85 * baseline
+    approaches = fetch(data_dir, learning.APPROACHES_SQL)
+    usual = np.median([seconds for address, *_, seconds in approaches if address[-1] not in "0123"])
+    error = (result.actual_s - result.predicted_s).abs().mean()
+    assert error <= 0.85 * (result.actual_s - usual).abs().mean()
 
 
 def test_the_forecast_follows_the_actual_traffic(spark, data_dir):
@@ -136,15 +101,14 @@ def test_the_forecast_does_not_see_its_day(spark, medium_dir):
     assert_same_rows(forecast.forecast_traffic(flat, day).drop("actual"), blind.drop("actual"))
 
 
-def flight(name: str, lat: float, lng: float, track: int, minutes: int = 12, **options) -> list[dict]:
+def flight(name, lat, lng, track, minutes=12, knots=240, alt=20_000, climb=0) -> list[dict]:
     """A simulated straight flight that reports everything every ten seconds."""
-    knots, alt, climb = (options.get(k, v) for k, v in dict(knots=240, alt=20_000, climb=0).items())
     step = knots * KM_PER_S_PER_KNOT / KM_PER_DEGREE
     north = step * math.cos(math.radians(track))
     east = step * math.sin(math.radians(track)) / math.cos(math.radians(lat))
     return [
-        flat_row(s, hex=name, sessionid=name, gs=knots, trk=track, gnd=0)
-        | dict(lat=lat + north * s, lng=(lng + east * s + 180) % 360 - 180, alt=alt + climb * s // 60)
+        flat_row(s, hex=name, sessionid=name, gs=knots, trk=track, gnd=0, alt=alt + climb * s // 60)
+        | dict(lat=lat + north * s, lng=(lng + east * s + 180) % 360 - 180)
         for s in range(0, minutes * 60, 10)
     ]
 
@@ -152,7 +116,8 @@ def flight(name: str, lat: float, lng: float, track: int, minutes: int = 12, **o
 def test_a_position_is_predicted_across_longitude_180_from_the_past_alone(spark):
     rows = flight("A00000", 50.0, 179.82, track=90, minutes=2)
     diverted = [*rows[:-3], *(row | dict(lat=10.0, trk=0) for row in rows[-3:])]
-    straight, turned = (position.predict_held_out(flat_frame(spark, r)).first() for r in (rows, diverted))
+    straight = position.predict_held_out(flat_frame(spark, rows)).first()
+    turned = position.predict_held_out(flat_frame(spark, diverted)).first()
     assert rows[-4]["lng"] > 0 > straight.lng
     assert straight[-2:] == turned[-2:] == pytest.approx((straight.lat, straight.lng), abs=1e-4)
 
@@ -177,7 +142,8 @@ def test_smoothing_beats_the_raw_fixes_and_knows_its_error(spark):
     for gap in range(120, 130):
         heard[gap] |= dict(lat=None, lng=None)
 
-    smoothed = smoothing.smooth_tracks(flat_frame(spark, heard * 2)).orderBy("event_time").toPandas()
+    heard_twice = flat_frame(spark, heard * 2)
+    smoothed = smoothing.smooth_tracks(heard_twice).orderBy("event_time").toPandas()
     assert len(smoothed) == len(truth)
     error_km = smoothed.lat.abs() * KM_PER_DEGREE
     assert np.sqrt(np.square(error_km).mean()) < 0.8 * smoothing.Noise().position_km
@@ -189,11 +155,8 @@ def test_smoothing_beats_the_raw_fixes_and_knows_its_error(spark):
 
 def airway(prefix: str, count: int, lat: float, lng: float, track: int, **options) -> list[dict]:
     random = Random(prefix)
-    return [
-        row
-        for n in range(count)
-        for row in flight(f"{prefix}{n}", random.gauss(lat, 0.004), lng + n * 0.002, track, **options)
-    ]
+    starts = {f"{prefix}{n}": (random.gauss(lat, 0.004), lng + n * 0.002) for n in range(count)}
+    return [row for name, start in starts.items() for row in flight(name, *start, track, **options)]
 
 
 def test_each_kind_of_departure_from_normal_is_named(spark):
@@ -229,6 +192,6 @@ def test_corridors_that_overlap_or_cross_stay_apart(spark):
         ("transit", 0, "T", 12),
     ]
     line = members[members.kind == "departure"].centre_line.iloc[0]
-    vertices = np.array([v.split() for v in line.removeprefix("LINESTRING(")[:-1].split(", ")], float)
+    vertices = np.array(re.findall(r"(-?[\d.]+) (-?[\d.]+)", line), dtype=float)
     assert (np.diff(vertices[:, 0] % 360) > 0).all()
     assert vertices[:, 1] == pytest.approx(10.06, abs=0.01)

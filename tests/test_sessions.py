@@ -50,7 +50,8 @@ def test_midnight_changes_the_day_but_not_the_session(spark):
 
 
 def test_nested_rows_keep_repeats_and_take_the_header_from_the_last_message(spark):
-    deliveries = [delivery(1, 10, fid=10, alt=2), delivery(2, 10, fid=9), *[delivery(3, 0, alt=1)] * 2]
+    repeated = delivery(3, 0, alt=1)
+    deliveries = [delivery(1, 10, fid=10, alt=2), delivery(2, 10, fid=9), repeated, repeated]
     (row,) = sessions.to_nested(sessionized(spark, deliveries)).collect()
     assert row.fid == 10
     assert [message.alt for message in row.transponder] == [1, 1, None, 2]

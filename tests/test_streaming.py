@@ -70,7 +70,11 @@ class Rig:
 def delivery_order(data_dir: str) -> list[dict]:
     """The feed by publish time, each delivery held up by up to the allowed disorder."""
     random, deliveries = Random(5), pq.read_table(f"{data_dir}/feed_messages.parquet").to_pylist()
-    return sorted(deliveries, key=lambda d: d["publish_time"].timestamp() + random.uniform(0, DISORDER_S))
+
+    def arrival(row: dict) -> float:
+        return row["publish_time"].timestamp() + random.uniform(0, DISORDER_S)
+
+    return sorted(deliveries, key=arrival)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -59,6 +59,15 @@ def test_overwriting_leaves_nothing_of_the_old_rows(table, rows):
     assert_same_rows(table.read(), one_day)
 
 
+def test_overwriting_refuses_a_folder_with_other_files_and_its_own_input(table, rows):
+    table.append(rows)
+    with pytest.raises(ValueError, match="read from"):
+        table.overwrite(table.read())
+    Path(table.path, "notes.txt").write_text("not part of the table")
+    with pytest.raises(ValueError, match="not this table's"):
+        table.overwrite(rows)
+
+
 def test_scanning_days_reads_no_other_partition(table, rows):
     table.append(rows)
     wanted = rows.where(~F.col("dmg").eqNullSafe(DAY))
@@ -73,7 +82,8 @@ def test_a_keyed_table_shows_the_highest_version_of_each_key(spark):
     for version, changed in upserts.items():
         changes = frame(spark, table.layout.schema, changed)
         table.append(changes.withColumn(VERSION, F.lit(version).cast("long")))
-    assert sorted_rows(table.read().select("hex", "cs", "alt")) == [("A", "new", None), ("B", None, 2)]
+    current = table.read().select("hex", "cs", "alt")
+    assert sorted_rows(current) == [("A", "new", None), ("B", None, 2)]
 
 
 def test_warehouse_tables_are_described_labelled_and_adopt_existing_rows(spark, tmp_path, rows):

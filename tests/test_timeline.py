@@ -86,7 +86,8 @@ def test_one_series_or_one_flood_of_copies_is_spread_over_tasks(spark, time):
 @pytest.mark.usefixtures("small_series_are_hot")
 def test_exact_medians(spark):
     random = Random(4)
-    groups = {key: [random.randint(-40, 40) * 0.5 for _ in range(key)] for key in (1, 2, 3, 200, 201)}
+    sizes = (1, 2, 3, 200, 201)
+    groups = {size: [random.randint(-40, 40) * 0.5 for _ in range(size)] for size in sizes}
     data = [(key, value) for key, values in groups.items() for value in (*values, None)]
     medians = exact_medians(spark.createDataFrame(data, "key int, x double"), ["key"], "x")
     assert dict(medians.collect()) == {key: statistics.median(v) for key, v in groups.items()}
