@@ -107,6 +107,14 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     _follow(start(stream_feed(spark, args.feed), table, _stream_options(args)), args)
 
 
+def run_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume the stream of emergency alerts."""
+    registry = Table(spark, args.registry, layouts.REGISTRY).read()
+    table = Table.open(spark, args.table, layouts.EMERGENCY_ALERTS)
+    feed = stream_feed(spark, args.feed)
+    _follow(tracks.alert_emergencies(feed, table, _stream_options(args), registry), args)
+
+
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Cut captured text files into sessions and append them to a table."""
     job, layout = REPLAYS[args.form]
@@ -176,7 +184,8 @@ def build_parser() -> argparse.ArgumentParser:
     setup.add_argument("--namespace", default="flights")
     stream = command("stream", run_stream, "feed", "table", "checkpoint")
     stream.add_argument("job", choices=STREAMS)
-    for live in (setup, stream):
+    alerts = command("alerts", run_alerts, "feed", "registry", "table", "checkpoint")
+    for live in (setup, stream, alerts):
         live.add_argument("--interval", type=float, default=60, help="seconds between batches")
         live.add_argument("--disorder", type=float, default=DISORDER_S, help="seconds to wait")
         live.add_argument("--echo", type=int, default=0, help="rows to print per batch")

@@ -1,6 +1,7 @@
 """Positions on a spherical earth. Coordinates are degrees, north and east positive."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,3 +75,24 @@ def vector_position(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
 
 def grid_cell(degrees: Degrees, cells_per_degree: Column | float) -> Column:
     return F.floor(_column(degrees) * cells_per_degree)
+
+
+def cell_of(cells_per_degree: Column | float, lat: str = "lat", lng: str = "lng") -> Column:
+    """A position's grid cell, as a struct of ``cell_lat`` and ``cell_lng``."""
+    return F.struct(
+        grid_cell(lat, cells_per_degree).alias("cell_lat"),
+        grid_cell(lng, cells_per_degree).alias("cell_lng"),
+    )
+
+
+@dataclass(frozen=True)
+class Circle:
+    """A geofence or the coverage of a receiver."""
+
+    lat: float
+    lng: float
+    radius_km: float
+
+    def distance(self) -> Column:
+        """From the centre to the row's position, in km."""
+        return distance_km(self.lat, self.lng, "lat", "lng")

@@ -2,7 +2,7 @@
 
 Each minute of flight is a *leg*, which lies in a *lane*: a grid cell, a compass sector and a kind
 (climbing, descending or level). Lanes are linked where several aircraft flew from one straight
-into the next. Only a lane's busiest way in and out count, so corridors that cross or share an
+into the next. Only a lane's main ways in and out count, so corridors that cross or share an
 airfield stay apart. A corridor is a connected set of lanes.
 """
 
@@ -23,6 +23,8 @@ from skytrace.scratch import materialize
 CELLS_PER_DEGREE = 8
 SECTORS = 12
 MIN_AIRCRAFT = 3
+# A link counts if it carries over this share of the busiest link at either of its ends.
+MAIN_SHARE = 0.5
 STATION_KM = 5
 LEG_KM = 0.5
 LEG_S = 150
@@ -61,30 +63,33 @@ def flight_legs(flat: DataFrame) -> DataFrame:
 
 
 def _main_links(legs: DataFrame) -> DataFrame:
-    """Each lane's busiest way in and out, among moves that turn by at most one sector."""
+    """The lanes' main ways in and out, among moves that turn by at most one sector."""
     turn = F.pmod(F.col("lane.sector") - F.col("lane_before.sector") + 1, SECTORS) - 1
     onward = legs.where("lane != lane_before AND lane.kind = lane_before.kind").where(turn <= 1)
     links = onward.groupBy(F.col("lane_before").alias("a"), F.col("lane").alias("b")).agg(
         F.count_distinct("hex").alias("aircraft")
     )
     shared = links.where("aircraft > 1")
-    ends = shared.select("*", F.posexplode(F.array("a", "b")).alias("end", "lane"))
-    busiest = ends.groupBy("lane", "end").agg(F.max(F.struct("aircraft", "a", "b")).alias("link"))
-    return busiest.select("link.a", "link.b")
+    exits = shared.groupBy("a").agg(F.max("aircraft").alias("busiest_exit"))
+    entries = shared.groupBy("b").agg(F.max("aircraft").alias("busiest_entry"))
+    rated = shared.join(exits, "a").join(entries, "b")
+    return rated.where(F.col("aircraft") > MAIN_SHARE * F.greatest("busiest_exit", "busiest_entry"))
 
 
 def _centre_lines(legs: DataFrame, corridors: DataFrame) -> DataFrame:
-    """The legs' mean position at every station along the corridor's mean direction."""
-    along_km = F.expr("(x * ux + y * uy + z * uz) / (sqrt(ux * ux + uy * uy + uz * uz) + 1e-12)")
-    station = F.floor(along_km * (EARTH_RADIUS_KM / STATION_KM)).alias("station")
+    """The mean position of the legs around each station along the corridor's mean direction."""
+    along = F.expr("(x * ux + y * uy + z * uz) / (sqrt(ux * ux + uy * uy + uz * uz) + 1e-12)")
+    nearest = F.floor(along * (EARTH_RADIUS_KM / STATION_KM))
     lat, lng = vector_position(*map(F.avg, _AXES))
     stations = (
         legs.join(corridors.select("component", "ux", "uy", "uz"), "component")
-        .groupBy("component", station)
+        .withColumn("station", F.explode(F.sequence(nearest - 1, nearest + 1)))
+        .groupBy("component", "station")
         .agg(lng.alias("lng"), lat.alias("lat"))
     )
     vertices = wkt.path_vertices(F.collect_list(F.struct("station", "lng", "lat")))
-    return stations.groupBy("component").agg(wkt.path_wkt(vertices).alias("centre_line"))
+    line = wkt.path_wkt(wkt.without_repeats(vertices))
+    return stations.groupBy("component").agg(line.alias("centre_line"))
 
 
 def _mean_heading() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.fields import is_set
 from skytrace.functions.geo import is_fix
 from skytrace.functions.times import MINUTE_S, floor_time
+from skytrace.operators.rows import shuffle_partitions
 from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
 
 SEED = 7
@@ -29,6 +30,12 @@ def feature_vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
+def reproducible(examples: DataFrame, *key: str) -> DataFrame:
+    """Lays examples out by ``key`` alone. Seeded sampling then sees the same rows in every run."""
+    tasks = shuffle_partitions(examples.sparkSession)
+    return examples.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """``value`` within bounds; null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

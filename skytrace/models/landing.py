@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.times import seconds_between
-from skytrace.models.features import SEED, clamp, feature_vector, is_held_out
+from skytrace.models.features import SEED, clamp, feature_vector, is_held_out, reproducible
 from skytrace.operators.stored import SESSION, instant_timeline, session_rows
 from skytrace.operators.timeline import following, greatest_so_far, latest, previous
 from skytrace.scratch import materialize
@@ -75,7 +75,8 @@ class LandingModel:
         forest = RandomForestRegressor(
             labelCol="actual_s", numTrees=20, maxDepth=6, minInstancesPerNode=5, seed=SEED
         )
-        return cls(forest.fit(_with_features(observations)), horizon_s)
+        training = reproducible(_with_features(observations), *SESSION, "event_time")
+        return cls(forest.fit(training), horizon_s)
 
     def predict(self, observations: DataFrame) -> DataFrame:
         """Adds ``predicted_s``."""

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.models.features import SEED, feature_vector
+from skytrace.models.features import SEED, feature_vector, reproducible
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.scratch import materialize
 
@@ -36,4 +36,4 @@ def cluster_profiles(profiles: DataFrame, kinds: int = KINDS) -> DataFrame:
     scaled = [F.zeroifnull(name) / (spread or 1) for name, spread in zip(PROFILE, spreads)]
     points = profiles.withColumn("features", feature_vector(scaled))
     kmeans = KMeans(k=kinds, maxIter=100, tol=1e-3, seed=SEED, predictionCol="cluster_id")
-    return kmeans.fit(points).transform(points).drop("features")
+    return kmeans.fit(reproducible(points, *SESSION)).transform(points).drop("features")

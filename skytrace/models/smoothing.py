@@ -9,6 +9,7 @@ makes the cuts invisible. Measurements far from the track are progressively disc
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from skytrace.functions.geo import (
 from skytrace.functions.times import epoch_seconds, floor_time, shift_time
 from skytrace.models.features import is_velocity_report
 from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
+from skytrace.operators.tracks import reach_km
 
 PIECE_S = 600
 OVERLAP_S = 120
@@ -33,7 +35,7 @@ _POSITION, _VELOCITY = ("x", "y", "z"), ("vx", "vy", "vz")
 _ESTIMATE = (*_POSITION, *_VELOCITY, "position_var", "velocity_var")
 # What is assumed before any measurement: anywhere on earth, at up to about the speed of sound.
 _PRIOR_VARIANCE = (1e7, 0.1)
-_REWEIGHTINGS = 6
+_MAX_PASSES = 12
 _OUTLIER_SIGMAS = 4
 
 
@@ -45,6 +47,11 @@ class Noise:
     velocity_km_s: float = 0.003
     manoeuvre_km_s: float = 0.003
 
+    @property
+    def drift(self) -> float:
+        """The variance that velocity gains per second."""
+        return self.manoeuvre_km_s**2
+
 
 def smooth_series(
     times: np.ndarray, measured: np.ndarray, variance: np.ndarray, sizes: np.ndarray, drift: float
@@ -84,20 +91,51 @@ def smooth_series(
     return mean, cov
 
 
+def _out_of_reach(times: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Fixes that no aircraft could link with the most central fix of their series."""
+    series = np.repeat(np.arange(len(sizes)), sizes)
+    centres = pd.DataFrame(positions).groupby(series).transform("median").to_numpy()
+    off_centre = pd.Series(np.linalg.norm(positions - centres, axis=1))
+    central = off_centre.groupby(series).idxmin().to_numpy()[series]
+    apart_km = np.linalg.norm(positions - positions[central], axis=1)
+    return apart_km > reach_km(np.abs(times - times[central]))
+
+
+def smooth_robustly(
+    times: np.ndarray, measured: np.ndarray, sizes: np.ndarray, noise: Noise
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`smooth_series` for measurements that are NaN where missing, some of them wrong.
+
+    Series are smoothed again, with less trust in the measurements far from the result, for as
+    long as that trust still changes.
+    """
+    nominal = np.square([noise.position_km, noise.velocity_km_s])
+    nominal = np.where(np.isnan(measured[..., 0]), np.inf, nominal)
+    nominal[_out_of_reach(times, measured[:, 0], sizes), 0] = np.inf
+    measured = np.nan_to_num(measured)
+    mean, cov = np.empty_like(measured), np.empty((len(times), 2, 2))
+    distrust, unsettled = np.ones_like(nominal), np.ones(len(sizes), dtype=bool)
+    for _ in range(_MAX_PASSES):
+        at = np.repeat(unsettled, sizes)
+        mean[at], cov[at] = smooth_series(
+            times[at], measured[at], (nominal * distrust)[at], sizes[unsettled], noise.drift
+        )
+        excess = np.square(measured - mean).sum(axis=2) / (nominal * _OUTLIER_SIGMAS**2)
+        before, distrust = distrust, np.maximum(excess, 1)
+        changed = np.abs(np.log2(distrust / before)).max(axis=1) > 0.5
+        unsettled = np.logical_or.reduceat(changed, np.cumsum(sizes) - sizes)
+        if not unsettled.any():
+            break
+    return mean, cov
+
+
 def _estimates(steps: Column, noise: Noise) -> Column:
     @F.arrow_udf(T.ArrayType(schemas.record(**dict.fromkeys(_ESTIMATE, schemas.DOUBLE))))
     def estimate(pieces: pa.Array) -> pa.Array:
-        sizes, flat = pieces.value_lengths().to_numpy(), pieces.flatten()
-        fields = map(flat.field, ("t", *_POSITION, *_VELOCITY))
+        sizes = pieces.value_lengths().to_numpy()
+        fields = map(pieces.flatten().field, ("t", *_POSITION, *_VELOCITY))
         times, *values = (field.to_numpy(zero_copy_only=False) for field in fields)
-        measured = np.stack(values, axis=1).reshape(-1, 2, 3)
-        nominal = np.square([noise.position_km, noise.velocity_km_s])
-        variance = nominal = np.where(np.isnan(measured[..., 0]), np.inf, nominal)
-        measured = np.nan_to_num(measured)
-        for _ in range(_REWEIGHTINGS):
-            mean, cov = smooth_series(times, measured, variance, sizes, noise.manoeuvre_km_s**2)
-            excess = np.square(measured - mean).sum(axis=2) / (nominal * _OUTLIER_SIGMAS**2)
-            variance = nominal * np.maximum(excess, 1) ** 1.5
+        mean, cov = smooth_robustly(times, np.stack(values, axis=1).reshape(-1, 2, 3), sizes, noise)
         columns = [*mean.reshape(-1, 6).T, cov[:, 0, 0], cov[:, 1, 1]]
         offsets = np.insert(np.cumsum(sizes), 0, 0)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, _ESTIMATE))

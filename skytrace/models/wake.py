@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.fields import icao24, is_filled, is_set
 from skytrace.functions.times import seconds_between
-from skytrace.models.features import SEED, feature_vector, is_held_out
+from skytrace.models.features import SEED, feature_vector, is_held_out, reproducible
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.scratch import materialize
 
@@ -74,7 +74,7 @@ class WakeClassifier:
             numTrees=30, maxDepth=7, minInstancesPerNode=5, weightCol="weight", seed=SEED
         )
         training = _with_features(examples).withColumns({"label": label, "weight": weight})
-        return cls(forest.fit(training))
+        return cls(forest.fit(reproducible(training, *SESSION)))
 
     def predict(self, behaviour: DataFrame) -> DataFrame:
         """Adds ``predicted_wtc``."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.functions.geo import grid_cell, is_fix
+from skytrace.functions.geo import cell_of, is_fix
 from skytrace.operators.components import connected_components
 from skytrace.operators.paths import CEILING_FT, below
 from skytrace.operators.stored import session_rows
@@ -23,13 +23,6 @@ ITERATIONS_PER_CHECKPOINT = 5
 _LATER_NEIGHBOURS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def cell_of(cells_per_degree: Column | float, lat: str = "lat", lng: str = "lng") -> Column:
-    return F.struct(
-        grid_cell(lat, cells_per_degree).alias("cell_lat"),
-        grid_cell(lng, cells_per_degree).alias("cell_lng"),
-    )
-
-
 def low_altitude_heatmap(
     flat: DataFrame, ceiling_ft: int = CEILING_FT, levels: Sequence[int] = ZOOM_LEVELS
 ) -> DataFrame:

@@ -1,12 +1,10 @@
 """Stretches of a flight that stand out: climbs and descents, circles, visits, emergencies."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.fields import EMERGENCY_SQUAWKS, is_set
-from skytrace.functions.geo import distance_km
+from skytrace.functions.geo import Circle
 from skytrace.functions.times import MINUTE_S, floor_time, seconds_between
 from skytrace.operators.chains import chained_buckets
 from skytrace.operators.sessions import GAP_S
@@ -17,19 +15,6 @@ LEVEL_BAND_FT = 300
 FULL_CIRCLE = 360
 
 
-@dataclass(frozen=True)
-class Circle:
-    """A geofence or the coverage of a receiver."""
-
-    lat: float
-    lng: float
-    radius_km: float
-
-    def distance(self) -> Column:
-        """From the centre to the row's position, in km."""
-        return distance_km(self.lat, self.lng, "lat", "lng")
-
-
 def flight_phases(flat: DataFrame, level_band_ft: float = LEVEL_BAND_FT) -> DataFrame:
     """Runs of adjacent minutes of ``climb``, ``level`` or ``descent``, by median altitude.
 

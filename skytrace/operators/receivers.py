@@ -1,16 +1,21 @@
-"""The health of the receiver network: outages, range, delay and flooding aircraft."""
+"""The health of the receiver network: outages, blind spots, range, delay and flooding aircraft."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.functions.geo import bearing, is_fix
+from skytrace.functions.fields import is_set
+from skytrace.functions.geo import Circle, bearing, cell_of, is_fix
 from skytrace.functions.times import is_valid_time, seconds_between, valid_instant
 from skytrace.operators.chains import chained_buckets
-from skytrace.operators.manoeuvres import Circle
+from skytrace.operators.sessions import GAP_S
+from skytrace.operators.stored import timed_rows
+from skytrace.operators.tracks import reach_km, step_km, step_s, steps
 
 OUTAGE_S = 1800
+# After a longer silence, the aircraft may have landed or left the area.
+LONGEST_DROPOUT_S = 900
 SECTOR_DEGREES = 10
 BAND_FT = 5000
 DELAY_PERCENTILES = (50, 95, 99)
@@ -32,6 +37,27 @@ def outages(flat: DataFrame, min_silence_s: float = OUTAGE_S) -> DataFrame:
     return silences.where(F.col("silent_s") >= min_silence_s)
 
 
+def coverage_gaps(
+    flat: DataFrame, longest_s: float = LONGEST_DROPOUT_S, cells_per_degree: int = 10
+) -> DataFrame:
+    """Where aircraft in flight fell silent for long enough to end a session, and for how long.
+
+    A *dropout* lies between two consecutive airborne fixes of an aircraft, the second within reach
+    of the first, and is placed in the grid cell of the first.
+    """
+    airborne = steps(timed_rows(flat.where(~is_set("gnd"))), keys=["hex"]).rows
+    dropouts = airborne.where(step_s().between(GAP_S, longest_s)).where(
+        step_km() <= reach_km(step_s())
+    )
+    cell = cell_of(cells_per_degree, "before.lat", "before.lng").alias("cell")
+    cells = dropouts.groupBy(cell).agg(
+        F.count("*").alias("dropouts"),
+        F.count_distinct("hex").alias("aircraft"),
+        F.avg(step_s()).alias("mean_silent_s"),
+    )
+    return cells.select("cell.*", "dropouts", "aircraft", "mean_silent_s")
+
+
 def reception_range(flat: DataFrame, coverage: Circle) -> DataFrame:
     """How far from a receiver aircraft are heard, per compass sector and altitude band."""
     fixes = flat.where(is_fix() & F.isnotnull("alt")).withColumn("km", coverage.distance())

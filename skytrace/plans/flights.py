@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytrace.functions.geo import Circle
 from skytrace.operators import manoeuvres, movements, tracks
 from skytrace.operators.despike import despike
-from skytrace.operators.manoeuvres import Circle
 from skytrace.plans import shared_sql as sql
 from skytrace.sources.dataset import read_table
 

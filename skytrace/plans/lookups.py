@@ -7,23 +7,26 @@ from pyspark.sql.types import StructType
 from skytrace import schemas
 from skytrace.jobs import loads, merges
 from skytrace.operators import registry
-from skytrace.operators.csv_records import REGISTRY_CSV, TYPES_CSV
+from skytrace.operators.csv_records import REGISTRY_CSV, TYPES_CSV, malformed_files
 from skytrace.plans import shared_sql as sql
 from skytrace.sources import layouts
 from skytrace.sources.dataset import read_table
 from skytrace.sources.tables import Table
 
 
+def _csv_fields_sql(source: str) -> str:
+    return rf"""
+        SELECT *, regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1) AS f
+        FROM {source} WHERE record_no <> 1 AND csv_text <> ''"""
+
+
 def _loaded_csv_sql(source: str, schema: StructType, record_rule: str) -> str:
     columns = ", ".join(
         f"""if(f[{i}] LIKE '"%', replace(f[{i}][2:-2], '""', '"'), nullif(f[{i}], '')) AS {name}"""
         for i, name in enumerate(schema.names, 1)
     )
-    return rf"""
-        SELECT * EXCLUDE (csv_text, f), {columns}
-        FROM (
-            SELECT *, regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1) AS f
-            FROM {source} WHERE record_no <> 1 AND csv_text <> '')
+    return f"""
+        SELECT * EXCLUDE (csv_text, f), {columns} FROM ({_csv_fields_sql(source)})
         QUALIFY bool_and(array_to_string(f, ',') = csv_text AND {record_rule})
             OVER (PARTITION BY file_name)"""
 
@@ -60,6 +63,21 @@ LOAD_AIRCRAFT_REGISTRY_SQL = f"""
     WITH {EXPORTS} SELECT * EXCLUDE (record_no, exported_on) FROM exports"""
 
 
+def refused_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that a registry load would refuse, each with its first malformed record."""
+    return malformed_files(read_table(spark, data_dir, "registry_csv"), REGISTRY_CSV)
+
+
+REFUSED_REGISTRY_FILES_SQL = f"""
+    SELECT file_name, count(*) AS bad_records, min(record_no) AS record_no,
+        arg_min(fault, record_no) AS fault
+    FROM (
+        SELECT *, CASE WHEN array_to_string(f, ',') <> csv_text THEN 'quoting'
+            WHEN len(f) > 27 THEN 'field count' END AS fault
+        FROM ({_csv_fields_sql("registry_csv")}))
+    WHERE fault IS NOT NULL GROUP BY file_name"""
+
+
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored registry after the weekly exports, each row with its outcome."""
     table = Table.scratch(spark, layouts.REGISTRY)

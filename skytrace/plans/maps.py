@@ -108,6 +108,17 @@ LOW_ALTITUDE_SEGMENTS_SQL = f"""
     SELECT alt, {sql.SEGMENT} AS line FROM pairs WHERE previous IS NOT NULL"""
 
 
+def impossible_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row whose coordinates keep it off the maps."""
+    return paths.impossible_positions(read_table(spark, data_dir, "transponder"))
+
+
+IMPOSSIBLE_POSITIONS_SQL = """
+    SELECT * FROM transponder
+    WHERE lat IS NOT NULL AND lng IS NOT NULL
+        AND (isnan(lat) OR abs(lat) > 90 OR NOT isfinite(lng))"""
+
+
 def simplify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's path, thinned to the vertices that a map needs."""
     return simplify.simplify_paths(read_table(spark, data_dir, "transponder"))

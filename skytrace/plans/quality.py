@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytrace.functions.geo import Circle
 from skytrace.operators import quality, receivers
-from skytrace.operators.manoeuvres import Circle
 from skytrace.plans import shared_sql as sql
 from skytrace.sources.dataset import read_table
 
@@ -100,6 +100,24 @@ RECEIVER_OUTAGES_SQL = f"""
     WHERE silent_s >= 1800"""
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where aircraft in flight drop out of reception, which splits flights into sessions."""
+    return receivers.coverage_gaps(read_table(spark, data_dir, "transponder"))
+
+
+COVERAGE_GAPS_SQL = f"""
+    WITH {sql.STORED}
+    SELECT floor(lat0 * 10)::BIGINT AS cell_lat, floor(lng0 * 10)::BIGINT AS cell_lng,
+        count(*) AS dropouts, count(DISTINCT hex) AS aircraft, avg(silent_s) AS mean_silent_s
+    FROM (
+        SELECT *, lag(lat) OVER w AS lat0, lag(lng) OVER w AS lng0,
+            {sql.seconds("lag(event_time) OVER w", "event_time")} AS silent_s
+        FROM timed WHERE {sql.IS_FIX} AND coalesce(gnd, 0) = 0
+        WINDOW w AS (PARTITION BY hex ORDER BY event_time, lng, lat))
+    WHERE silent_s BETWEEN 60 AND 900 AND {sql.km("lat0", "lng0")} <= 1 + 0.5 * silent_s
+    GROUP BY ALL"""
+
+
 def receiver_range(
     spark: SparkSession, data_dir: str, coverage: Circle = HOME_COVERAGE
 ) -> DataFrame:

@@ -51,7 +51,7 @@ SPLIT_FIELDS_SQL = _well_formed_sql(
 
 
 def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same fields with null for the empty ones; spaces survive."""
+    """The fields of each well-formed line, with null for the empty ones; spaces survive."""
     fields = (f"{messages.field_sql(name)} AS {name}" for name in messages.WIRE_FIELDS)
     return _well_formed(spark, data_dir).selectExpr("message_id", *fields)
 
@@ -62,7 +62,7 @@ BLANKS_TO_NULL_SQL = _well_formed_sql(
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both dates with dashes in place of slashes, real or not."""
+    """Each line's two dates with dashes in place of slashes, real or not."""
     dates = (f"{messages.iso_date_sql(name)} AS {name}" for name in ("dmg", "dml"))
     return _well_formed(spark, data_dir).selectExpr("message_id", *dates)
 
@@ -91,7 +91,7 @@ COLLAPSE_TIMESTAMPS_SQL = f"WITH {sql.FEED} SELECT message_id, mg, ml FROM messa
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those instants as fractional seconds since the epoch."""
+    """Each message's event and logged time as fractional seconds since the epoch."""
     seconds = {name: times.epoch_seconds(name) for name in ("mg", "ml")}
     return collapse_timestamps(spark, data_dir).withColumns(seconds)
 

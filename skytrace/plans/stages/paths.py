@@ -109,7 +109,7 @@ FILTER_OPERATOR_SQL = """
 
 
 def join_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point with each of those labels of its aircraft."""
+    """Each point with each operator, manufacturer and model that the registry lists for it."""
     return project_columns(spark, data_dir).join(filter_operator(spark, data_dir), "icao24")
 
 
@@ -201,7 +201,7 @@ PREVIOUS_POINT_SQL = f"WITH {LOW_POINT_PAIRS} SELECT * FROM pairs"
 
 
 def geo_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that have both ends, with the line between them."""
+    """Each of the day's pairs of consecutive low points, with the line between them."""
     return paths.segments(previous_point(spark, data_dir))
 
 
@@ -210,7 +210,7 @@ GEO_SEGMENT_SQL = f"""
 
 
 def filter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that have both ends: all but the first of each session."""
+    """The day's low points that have a previous one: all but the first of each session."""
     return geo_segment(spark, data_dir).drop("line")
 
 

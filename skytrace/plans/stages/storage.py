@@ -53,7 +53,7 @@ SINK_NESTED_SQL = "SELECT * FROM transponder_v2"
 
 
 def sink_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, printing the first rows of each micro-batch; returns the sessions written."""
+    """The sessions streamed into a nested table by a job that also prints some of each batch."""
     written = _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED, echo_rows=5)
     messages = F.size("transponder").cast("long").alias("messages")
     return written.select("hex", "window_start", messages)

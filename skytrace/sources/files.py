@@ -8,6 +8,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)

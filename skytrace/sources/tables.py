@@ -6,8 +6,9 @@ sub-partition, ``<day>/load_id=<id>/``, and writing a load again replaces only t
 micro-batch that is retried therefore doubles nothing.
 """
 
+import datetime
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,14 @@ from pyspark.sql.types import StructType
 from skytrace import schemas
 from skytrace.functions.times import utc_day
 from skytrace.scratch import scratch_path
-from skytrace.sources.files import make_folder, visible_entries
+from skytrace.sources.files import exists, make_folder, visible_entries
 
 LOAD_ID = "load_id"
 VERSION = "row_version"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EPOCH = datetime.date(1970, 1, 1).toordinal()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -82,10 +86,13 @@ class Table:
         return self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
 
     def scan_days(self, days: Collection[int | None]) -> DataFrame:
-        """The stored rows of some days, numbered as by :func:`days_in`; no others are read."""
-        day = F.unix_date(self.layout.day)
-        dated = day.isin([number for number in days if number is not None])
-        return self.scan().where(dated | day.isNull() if None in days else dated)
+        """The stored rows of some days, numbered as by :func:`days_in`.
+
+        No other day is read or even listed, so the cost does not grow with the table's history.
+        """
+        folders = (f"{self.path}/{self.layout.day}={name}" for name in _folder_names(days))
+        reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", self.path)
+        return reader.parquet(*(folder for folder in folders if exists(self.spark, folder)))
 
     def read(self) -> DataFrame:
         """The current rows, in the declared schema."""
@@ -153,5 +160,13 @@ def days_in(rows: DataFrame, *dates: Column | str) -> set[int | None]:
     return {row.day for row in days.collect()}
 
 
+def _folder_names(days: Collection[int | None]) -> Iterator[str]:
+    for day in days:
+        if day is None:
+            yield _NULL_PARTITION
+        elif 1 <= _EPOCH + day <= datetime.date.max.toordinal():
+            yield datetime.date.fromordinal(_EPOCH + day).isoformat()
+
+
 def _new_load_id() -> str:
     return f"batch-{uuid.uuid4().hex}"

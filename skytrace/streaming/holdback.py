@@ -142,9 +142,10 @@ def release_closed_sessions(
         if in_use and (closing := _shelves_in(labels.where("closed")) - {free}):
             at_hand = shelves.read(closing).withColumnRenamed("slot", "shelf").unionByName(arrivals)
         due = join_buckets(at_hand, labels.where("closed"), place, "mg", gap_s, "inner")
-        kept = join_buckets(arrivals, labels.where("NOT closed"), place, "mg", gap_s, "left_semi")
         batch.append_to(table, shape(due))
-        shelves.write(kept, free)
+        if not horizon.input_ended:
+            still_open = labels.where("NOT closed")
+            shelves.write(join_buckets(arrivals, still_open, place, "mg", gap_s, "semi"), free)
 
     return _start(messages, settle, options)
 

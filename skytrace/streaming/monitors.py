@@ -1,7 +1,11 @@
-"""Live totals. Their state is small and mergeable, so Spark's state store keeps it, and each
-micro-batch upserts the rows that changed. Open minutes and windows are visible as they grow.
+"""Live totals of the feed, the receivers and the aircraft.
+
+Their state is small and mergeable, so Spark's state store keeps it, and each micro-batch upserts
+the rows that changed. Open minutes and windows are visible as they grow.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +13,44 @@ from skytrace.functions.geo import has_position
 from skytrace.operators import messages
 from skytrace.sources.tables import VERSION, Table
 from skytrace.streaming.ingest import on_time_messages, with_event_watermark
-from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, start_query
+from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, cached, start_query
 
 # A minute's totals cost one small state row, so they stay open as long as a broker keeps messages.
 BROKER_RETENTION = "7 days"
 LIVE_FIELDS = ("cs", "alt", "gs", "trk", "sq")
+SNAPSHOT_EVERY = 30
+
+
+def _upsert(batch: Batch, table: Table, rows: DataFrame) -> None:
+    batch.append_to(table, rows.withColumn(VERSION, F.lit(batch.number).cast("long")))
 
 
 def upsert_stream(totals: DataFrame, table: Table, options: StreamOptions) -> StreamJob:
-    """Keeps a keyed table equal to a streaming aggregate."""
+    """Keeps a keyed table equal to a streaming aggregate whose keys each change a few times."""
+
+    def write(batch: Batch) -> None:
+        _upsert(batch, table, batch.rows)
+
+    return StreamJob(start_query(totals, write, options, mode="update"))
+
+
+def upsert_with_snapshots(
+    totals: DataFrame, table: Table, options: StreamOptions, snapshot_every: int
+) -> StreamJob:
+    """The same for keys that change without end, whose versions would pile up.
+
+    Every so many batches write all rows and not only the changed ones. That supersedes the loads
+    before, so their IDs can be used again, and the table never has more than a few.
+    """
 
     def write(batch: Batch) -> None:
-        batch.append_to(table, batch.rows.withColumn(VERSION, F.lit(batch.number).cast("long")))
+        batch = replace(batch, load_id=f"slot-{batch.number % (snapshot_every + 1)}")
+        if batch.number == 0 or batch.number % snapshot_every:
+            _upsert(batch, table, batch.rows)
+            return
+        with cached(batch.rows) as changed:
+            unchanged = table.read().join(changed, list(table.layout.key), "left_anti")
+            _upsert(batch, table, unchanged.unionByName(changed))
 
     return StreamJob(start_query(totals, write, options, mode="update"))
 
@@ -77,7 +107,9 @@ def _latest(filled: Column, *fields: str) -> Column:
     return F.max(F.when(filled, F.struct("mg", "message_id", *fields)))
 
 
-def track_aircraft(feed: DataFrame, table: Table, options: StreamOptions) -> StreamJob:
+def track_aircraft(
+    feed: DataFrame, table: Table, options: StreamOptions, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamJob:
     """The last known values of every aircraft; a late message never replaces a newer value.
 
     Rows never expire, which is safe because there are only 2**24 addresses. Messages from clocks
@@ -96,4 +128,4 @@ def track_aircraft(feed: DataFrame, table: Table, options: StreamOptions) -> Str
             position["mg"].alias("position_time"),
         )
     )
-    return upsert_stream(states, table, options)
+    return upsert_with_snapshots(states, table, options, snapshot_every)

@@ -12,6 +12,7 @@ from skytrace.operators.paths import CEILING_FT, session_segments
 from skytrace.operators.registry import lookup
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.timeline import Timeline, greatest_so_far, previous
+from skytrace.scratch import materialize
 from skytrace.sources.tables import Table
 from skytrace.streaming.holdback import release_closed_sessions, release_in_order
 from skytrace.streaming.ingest import on_time_messages
@@ -33,8 +34,9 @@ def alert_emergencies(
     """Appends one alert, with the operator, when an aircraft begins to squawk an emergency.
 
     The same code raises a new alert only after another code or ``silence_s`` without any.
+    Operators are copied at the start, so the registry may be rewritten while the job runs.
     """
-    operators = lookup(registry, "operator")
+    operators = materialize(lookup(registry, "operator"))
 
     def alerts(squawks: DataFrame) -> DataFrame:
         ordered = (

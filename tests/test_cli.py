@@ -27,7 +27,10 @@ def test_from_raw_files_to_a_flight_path(spark, tmp_path):
     archive = frame(spark, schemas.TEXT_ARCHIVE, [archived])
     archive.write.format(AVRO_FORMAT).save(str(tmp_path / "archives"))
     (tmp_path / "feed").mkdir()
-    feed = [delivery(n, n * 50, delay, lat=0, lng=n) for n, delay in enumerate([1, 900, 1])]
+    feed = [
+        delivery(n, n * 50, delay, sq=7700, alt=0, lat=0, lng=n)
+        for n, delay in enumerate([1, 900, 1])
+    ]
     pq.write_table(arrow_table(schemas.FEED, feed), tmp_path / "feed" / "0.parquet")
 
     run(
@@ -35,12 +38,17 @@ def test_from_raw_files_to_a_flight_path(spark, tmp_path):
         "--registry-files @registry.csv --archives @archives --feed @feed --checkpoint @c1 --finish"
     )
     run("stream late --feed @feed --table @late --checkpoint @c2 --finish")
+    run("alerts --feed @feed --registry @house/registry --table @alerts --checkpoint @c3 --finish")
     run("merge-late --late @late --table @house/transponder")
     run("replay flat --capture @capture.txt --table @house/transponder")
     run("update-registry --files @export-*.csv --table @house/registry")
     run("compact --table @house/transponder --target @compacted")
     run("paths --table @compacted --registry @house/registry --day 2020-12-02 --output @paths")
+    run("segments --table @compacted --day 2020-12-02 --output @segments")
 
+    assert spark.read.parquet(str(tmp_path / "segments")).count() == 2
+    (alert,) = spark.read.parquet(str(tmp_path / "alerts")).collect()
+    assert alert.operator == "Old Air"
     drawn = spark.read.parquet(str(tmp_path / "paths")).orderBy("sessionid").collect()
     assert [(path.sessionid, path.operator, path.path_length) for path in drawn] == [
         ("A00001 2020-12-02 12:00:00.000000", "New Air", 3),

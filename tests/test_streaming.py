@@ -169,3 +169,32 @@ def test_an_emergency_alerts_again_only_after_a_change_or_ten_minutes(spark, awk
     rig.publish(delivery(4, 1199.999, sq=7700), delivery(5, 1200, sq=7600))
     rig.start().finish()
     assert rig.rows("message_id", "operator") == [(1, "Ålpha"), (4, "Ålpha"), (5, "Ålpha")]
+
+
+def test_an_endless_session_is_shelved_once_and_freed_shelves_are_used_again(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT, disorder_s=0)
+    shelves = tmp_path / "checkpoint" / "shelves"
+    for number in range(3):
+        rig.publish(delivery(number, number * 50))
+    rig.run_and_pause()
+    assert [pq.ParquetFile(f).metadata.num_rows for f in shelves.rglob("*.parquet")] == [1, 1, 1]
+
+    for number in (3, 4, 5):
+        rig.publish(delivery(number, number * 1000))
+    rig.start().finish()
+    assert len(list(shelves.iterdir())) == 4
+    sizes = rig.table.read().groupBy("sessionid").count()
+    assert [size for _, size in sorted_rows(sizes)] == [3, 1, 1, 1]
+
+
+def test_the_live_table_keeps_old_aircraft_in_a_bounded_number_of_loads(spark, tmp_path):
+    job = partial(monitors.track_aircraft, snapshot_every=2)
+    rig = Rig(spark, tmp_path, job, layouts.LIVE_AIRCRAFT)
+    rig.publish(delivery(0, 0, hex="B00002", alt=100))
+    rig.publish(delivery(1, 0, hex="C00003", alt=200))
+    for number in range(2, 7):
+        rig.publish(delivery(number, number, alt=number))
+    rig.publish(delivery(7, 0, delay_s=9000, alt=999))
+    rig.start().finish()
+    assert rig.rows("hex", "alt") == [("A00001", 6), ("B00002", 100), ("C00003", 200)]
+    assert len(list(Path(rig.table.path).glob("load_id=*"))) == 3
