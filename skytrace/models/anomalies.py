@@ -7,8 +7,8 @@ A session is never part of its own norm, and a quiet cell borrows from the area
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.functions.geo import cell_of
 from skytrace.models.features import waypoints
-from skytrace.operators.airspace import cell_of
 from skytrace.operators.stored import SESSION
 from skytrace.scratch import materialize
 
@@ -24,6 +24,7 @@ _ASPECTS = {"route": "company", "altitude": "alt", "speed": "gs"}
 
 
 def _moments(name: str, scope: str) -> list[Column]:
+    """Count, sum and sum of squares, from which one visit can later be taken out again."""
     value = F.col(name)
     return [
         F.count(value).alias(f"{scope}_{name}_0"),
@@ -63,11 +64,11 @@ def unusual_sessions(flat: DataFrame) -> DataFrame:
         .groupBy(*SESSION, "area", "cell")
         .agg(F.count("*").alias("minutes"), *(F.avg(name).alias(name) for name in _READINGS))
     )
-    cells = visits.groupBy("area", "cell").agg(
-        F.log(F.count("*")).alias("company"), *(m for n in _READINGS for m in _moments(n, "cell"))
-    )
-    placed = visits.join(cells, ["area", "cell"])
-    areas = placed.groupBy("area").agg(*(m for n in _ASPECTS.values() for m in _moments(n, "area")))
+    cell_norms = [moment for name in _READINGS for moment in _moments(name, "cell")]
+    area_norms = [moment for name in _ASPECTS.values() for moment in _moments(name, "area")]
+    cells = visits.groupBy("area", "cell").agg(F.log(F.count("*")).alias("company"), *cell_norms)
+    placed = visits.join(materialize(cells), ["area", "cell"])
+    areas = materialize(placed.groupBy("area").agg(*area_norms))
     deviations = placed.join(areas, "area").select(
         *SESSION,
         "minutes",

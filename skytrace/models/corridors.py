@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions import wkt
-from skytrace.functions.geo import EARTH_RADIUS_KM, bearing, unit_vector, vector_position
+from skytrace.functions.geo import EARTH_RADIUS_KM, bearing, cell_of, unit_vector, vector_position
 from skytrace.functions.times import MINUTE_S
 from skytrace.models.features import waypoints
-from skytrace.operators.airspace import cell_of
 from skytrace.operators.components import connected_components
 from skytrace.operators.manoeuvres import LEVEL_BAND_FT
 from skytrace.operators.stored import SESSION
@@ -97,18 +96,11 @@ def _mean_heading() -> Column:
     return (F.degrees(F.atan2(east, north)) + 360) % 360
 
 
-def learn_corridors(flat: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFrame:
-    """One row per corridor and member session, for corridors that ``min_aircraft`` have flown.
-
-    ``centre_line`` runs in the direction of flight, and ``minutes`` is the session's time in the
-    corridor. A whole flight can be a member of a departure, a transit and an arrival corridor.
-    """
-    legs = materialize(flight_legs(flat))
-    lanes = connected_components(_main_links(legs)).withColumnRenamed("node", "lane")
-    legs = materialize(legs.drop("lane_before").join(lanes, "lane"))
+def _describe(legs: DataFrame) -> DataFrame:
+    """One row per ``component``, named after its least lane, with its summed direction."""
     least = F.min("lane")
     name = least["kind"], least["cell"]["cell_lat"], least["cell"]["cell_lng"], least["sector"]
-    corridors = legs.groupBy("component").agg(
+    return legs.groupBy("component").agg(
         F.concat_ws(":", *name).alias("corridor_id"),
         least["kind"].alias("kind"),
         _mean_heading().alias("heading"),
@@ -116,7 +108,19 @@ def learn_corridors(flat: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFr
         F.count_distinct(*SESSION).alias("sessions"),
         F.count_distinct("hex").alias("aircraft"),
         *(F.sum(f"d{axis}").alias(f"u{axis}") for axis in _AXES),
-    ).where(F.col("aircraft") >= min_aircraft)
+    )
+
+
+def learn_corridors(flat: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFrame:
+    """One row per corridor and member session, for corridors that ``min_aircraft`` have flown.
+
+    ``centre_line`` runs in the direction of flight, and ``minutes`` is the session's time in the
+    corridor. A whole flight can be a member of a departure, a transit and an arrival corridor.
+    """
+    legs = materialize(flight_legs(flat))
+    lanes = connected_components(_main_links(legs)).withColumnRenamed("node", "lane")
+    legs = materialize(legs.drop("lane_before").join(lanes, "lane"))
+    corridors = materialize(_describe(legs).where(F.col("aircraft") >= min_aircraft))
     members = legs.groupBy("component", *SESSION).agg(F.count("*").alias("minutes"))
     drawn = corridors.join(_centre_lines(legs, corridors), "component")
     return drawn.join(members, "component").drop("component", "ux", "uy", "uz")

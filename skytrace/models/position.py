@@ -15,7 +15,7 @@ from skytrace.functions.geo import KM_PER_DEGREE, KM_PER_S_PER_KNOT, is_fix, wra
 from skytrace.functions.times import seconds_between
 from skytrace.models.features import clamp, is_held_out, is_velocity_report
 from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
-from skytrace.operators.timeline import previous
+from skytrace.operators.timeline import greatest_from_here, previous
 from skytrace.operators.tracks import TOP_SPEED_KM_S
 from skytrace.scratch import materialize
 
@@ -36,20 +36,16 @@ def forecast_cases(flat: DataFrame, lead_s: float = LEAD_S) -> DataFrame:
     Sessions without fixes at two earlier times are left out.
     """
     is_report = is_velocity_report()
-    rows = session_rows(flat).where(is_fix() | is_report)
-    fix = F.max(F.when(is_fix(), F.struct(*FIX_ORDER)))
     instants = instant_timeline(
-        rows,
-        fix.alias("fix"),
+        session_rows(flat).where(is_fix() | is_report),
+        F.max(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
         F.max(F.when(is_report, F.struct("event_time", "gs", "trk"))).alias("report"),
+    ).annotate(
+        fix_before=previous(F.col("fix")),
+        report_before=previous(F.col("report")),
+        target=greatest_from_here(F.col("fix")),
     )
-    paired = instants.annotate(
-        fix_before=previous(F.col("fix")), report_before=previous(F.col("report"))
-    )
-    targets = rows.groupBy(*SESSION).agg(fix.alias("target"))
-    past = paired.rows.join(targets, [*SESSION]).where(
-        seconds_between("event_time", "target.event_time") >= lead_s
-    )
+    past = instants.rows.where(seconds_between("event_time", "target.event_time") >= lead_s)
     known = past.groupBy(*SESSION, "target").agg(
         *(
             F.max(F.when(F.isnotnull(kind), F.struct(kind, f"{kind}_before"))).alias(f"last_{kind}")

@@ -99,10 +99,11 @@ def _split(vertices: DataFrame, spans: DataFrame, tolerance: float) -> DataFrame
     """The vertices of ``spans``, in the two halves around each span's farthest vertex.
 
     That vertex is in both halves. A span that is straight enough leaves only its ends, each alone.
+    The few rows per span are stored, so that Spark sees their size and the vertices stay in place.
     """
     measured = vertices.join(spans, _SPAN).withColumn("distance", _distance_to_chord())
-    farthest = measured.groupBy(*_SPAN).agg(F.max("distance").alias("farthest"))
-    pivots = (
+    farthest = materialize(measured.groupBy(*_SPAN).agg(F.max("distance").alias("farthest")))
+    pivots = materialize(
         measured.join(farthest.where(F.col("farthest") > tolerance + TIE), _SPAN)
         .where(F.col("distance") >= F.col("farthest") - TIE)
         .groupBy(*_SPAN)

@@ -105,6 +105,11 @@ def greatest_before(value: Column) -> Carry:
     return Carry(value, F.max, inclusive=False)
 
 
+def greatest_from_here(value: Column) -> Carry:
+    """The greatest value from each row on."""
+    return Carry(value, F.max, backward=True)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Series named by ``keys`` and sorted by ``order``, ascending with nulls first.

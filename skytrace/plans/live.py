@@ -21,7 +21,10 @@ def run_over_feed(
     start: Callable[[DataFrame, Table, StreamOptions], StreamJob],
     layout: Layout,
 ) -> DataFrame:
-    """Streams the dataset's feed through a job into a new table; returns that table's rows."""
+    """Streams the dataset's feed through a job into a new table; returns that table's rows.
+
+    The source has no rate limit, so the stored order of the deliveries does not matter.
+    """
     table = Table.scratch(spark, layout)
     options = StreamOptions(scratch_path(spark, "checkpoint"))
     start(stream_table(spark, data_dir, "feed_messages"), table, options).finish()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytrace.sources.files import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @functools.cache
@@ -42,5 +43,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     make_temporary_folder(spark, path)
-    rows.write.parquet(path, mode="append")
+    rows.write.option(_SUCCESS_MARKER, False).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

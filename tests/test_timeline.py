@@ -23,6 +23,7 @@ PLAIN_WINDOWS = {
     timeline.remaining_sum: ("sum(value)", FROM_HERE),
     timeline.greatest_so_far: ("max(value)", ""),
     timeline.greatest_before: ("max(value)", BEFORE),
+    timeline.greatest_from_here: ("max(value)", FROM_HERE),
 }
 
 
