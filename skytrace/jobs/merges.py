@@ -13,9 +13,10 @@ from skytrace.jobs.reports import report
 from skytrace.operators import history
 from skytrace.operators.chains import chained_buckets, join_buckets
 from skytrace.operators.csv_records import REGISTRY_CSV
+from skytrace.operators.nesting import to_nested
 from skytrace.operators.registry import apply_exports
 from skytrace.operators.rows import missing_from
-from skytrace.operators.sessions import GAP_S, flat_messages, to_nested
+from skytrace.operators.sessions import GAP_S, flat_messages
 from skytrace.operators.stored import session_rows
 from skytrace.scratch import materialize
 from skytrace.sources.tables import Table, days_in

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skytrace.operators import messages, sessions
+from skytrace.operators import messages, nesting, sessions
 from skytrace.operators.paths import TOP_PATHS, daily_flight_paths
 from skytrace.scratch import materialize
 from skytrace.sources.tables import Table
@@ -31,7 +31,7 @@ def replay_nested(
     payloads: DataFrame, table: Table, gap_s: float = sessions.GAP_S, allow_signed: bool = False
 ) -> None:
     """Appends one row per session to a nested table."""
-    table.append(sessions.to_nested(sessionize_payloads(payloads, gap_s, allow_signed)))
+    table.append(nesting.to_nested(sessionize_payloads(payloads, gap_s, allow_signed)))
 
 
 def recover_signed(payloads: DataFrame, table: Table, gap_s: float = sessions.GAP_S) -> DataFrame:

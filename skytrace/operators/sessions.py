@@ -1,4 +1,4 @@
-"""Sessions, an aircraft's messages up to a silence, in their flat and nested forms."""
+"""Sessions, an aircraft's messages up to a silence, and their flat form."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from skytrace.operators.chains import chained_buckets, join_buckets
 
 GAP_S = 60
 
-_RECORD_NUMBERS = ("sid", "aid", "fid")
-_HEADER = ("mt", *_RECORD_NUMBERS)
-
 
 def sessionize(messages: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """Adds ``started``, the earliest ``mg`` of each message's session.
@@ -59,41 +56,6 @@ def to_flat(sessionized: DataFrame) -> DataFrame:
     return sessionized.withColumns(columns).select(*schemas.FLAT.names)
 
 
-def to_nested(sessionized: DataFrame, session: str = "started") -> DataFrame:
-    """One nested row per ``hex`` and value of the ``session`` column.
-
-    Messages are ordered by event time, logged time and then their fields in wire order, and the
-    header is that of the last one. The nested schema holds a session in one value; sessions too
-    long for that belong in the flat form, which has no limit.
-    """
-    numbered = sessionized.withColumns({n: F.col(n).try_cast("long") for n in _RECORD_NUMBERS})
-    others = [name for name in schemas.MESSAGE.names if name not in ("mg", "ml", "hex")]
-    # Packed beforehand: Spark interprets, and does not compile, the arguments of collect_list.
-    packed = numbered.withColumn("message", F.struct("mg", "ml", *others))
-    sessions = packed.groupBy("hex", session).agg(
-        F.min("mg").alias("window_start"), F.sort_array(F.collect_list("message")).alias("messages")
-    )
-    last = F.element_at("messages", -1)
-    elements = F.transform(
-        "messages", lambda m: F.struct(*(m[n].alias(n) for n in schemas.NESTED_ELEMENT.names))
-    )
-    header = (last[name].alias(name) for name in _HEADER)
-    return sessions.select("window_start", "hex", *header, elements.alias("transponder"))
-
-
-def unfold(nested: DataFrame) -> DataFrame:
-    """One row per array element, with the header and the element's place as ``seq``, from 1."""
-    header = ("window_start", "hex", *_HEADER)
-    elements = nested.select(*header, F.posexplode("transponder").alias("index", "message"))
-    return elements.select(*header, (F.col("index").cast("long") + 1).alias("seq"), "message.*")
-
-
-def unnest(nested: DataFrame) -> DataFrame:
-    """Nested rows in the flat schema. Nothing is validated or cut into sessions again."""
-    as_text = {name: F.col(name).cast("string") for name in _RECORD_NUMBERS}
-    return to_flat(unfold(nested).withColumns({"started": F.col("window_start"), **as_text}))
-
-
 def resessionize(flat: DataFrame, gap_s: float) -> DataFrame:
     """All stored rows under new IDs for another gap, with the stored ID as ``old_sessionid``.
 

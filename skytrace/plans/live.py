@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.operators.nesting import whole_sessions
 from skytrace.plans import shared_sql as sql
 from skytrace.scratch import scratch_path
 from skytrace.sources import layouts
@@ -41,7 +42,7 @@ STREAM_FLAT_SESSIONS_SQL = f"WITH {sql.FEED} SELECT {sql.FLAT_COLUMNS} FROM stre
 
 def stream_nested_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested table that live ingestion writes: one row per session."""
-    return run_over_feed(spark, data_dir, ingest.ingest_nested, layouts.NESTED)
+    return whole_sessions(run_over_feed(spark, data_dir, ingest.ingest_nested, layouts.NESTED))
 
 
 STREAM_NESTED_SESSIONS_SQL = f"WITH {sql.FEED} {sql.nested('streamed')}"

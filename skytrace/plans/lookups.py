@@ -1,7 +1,6 @@
 """Loading and updating the lookups, and reports that read traffic through them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytrace import schemas
@@ -81,8 +80,7 @@ REFUSED_REGISTRY_FILES_SQL = f"""
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored registry after the weekly exports, each row with its outcome."""
     table = Table.scratch(spark, layouts.REGISTRY)
-    stored = read_table(spark, data_dir, "aircraft_database")
-    table.append(stored.withColumn("file_name", F.lit(None).cast("string")))
+    table.append(read_table(spark, data_dir, "aircraft_database"))
     exports = read_table(spark, data_dir, "registry_csv")
     return merges.upsert_registry(exports, table).drop("file_name")
 

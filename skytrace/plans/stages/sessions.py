@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions import fields, times
 from skytrace.jobs.replay import sessionize_payloads
-from skytrace.operators import sessions
+from skytrace.operators import nesting, sessions
 from skytrace.plans import shared_sql as sql
 from skytrace.plans.ingest import parse_messages
 from skytrace.plans.live import run_over_feed
@@ -68,7 +68,7 @@ SESSION_ID_SQL = f"""
 
 def nest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sessions as nested rows, before they are stored."""
-    return sessions.to_nested(_sessionized(spark, data_dir))
+    return nesting.whole_sessions(nesting.to_nested(_sessionized(spark, data_dir)))
 
 
 NEST_MESSAGES_SQL = f"WITH {sql.FEED} {sql.nested('replayed')}"
@@ -87,7 +87,8 @@ GROUP_SESSIONS_SQL = f"""
 
 def session_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header that each session takes from its last message."""
-    return nest_messages(spark, data_dir).drop("transponder")
+    extents = nesting.session_extents(nesting.to_nested(_sessionized(spark, data_dir)))
+    return extents.select("window_start", "hex", "mt", "sid", "aid", "fid")
 
 
 SESSION_HEADER_SQL = f"SELECT * EXCLUDE (transponder) FROM ({NEST_MESSAGES_SQL})"
@@ -113,7 +114,7 @@ LABEL_SESSIONS_SQL = f"""
 
 def explode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gathered sessions broken up again into one row per message, with the session's ID."""
-    flat = sessions.unnest(nest_messages(spark, data_dir))
+    flat = nesting.unnest(nesting.to_nested(_sessionized(spark, data_dir)))
     return flat.drop("mt", "sid", "aid", "fid")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators.sessions import unnest
+from skytrace.operators.nesting import unnest
 from skytrace.plans import shared_sql as sql
 from skytrace.plans.warehouse import UNNEST_SESSIONS_SQL, copy_of, new_namespace
 from skytrace.scratch import scratch_path
@@ -46,7 +46,7 @@ SINK_FLAT_SQL = "SELECT * FROM transponder"
 
 def sink_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored nested rows, streamed into a new nested table and read back."""
-    return _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED)
+    return _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED).drop("part")
 
 
 SINK_NESTED_SQL = "SELECT * FROM transponder_v2"
@@ -67,9 +67,8 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declares a warehouse and fills it from the stored tables; returns what it holds."""
     warehouse = new_warehouse(spark)
     warehouse.transponder.append(read_table(spark, data_dir, "transponder"))
-    lookups = {"aircraft_database": warehouse.registry, "aircraft_types": warehouse.types}
-    for name, table in lookups.items():
-        table.append(read_table(spark, data_dir, name).withColumn("file_name", F.lit(name)))
+    warehouse.registry.append(read_table(spark, data_dir, "aircraft_database"))
+    warehouse.types.append(read_table(spark, data_dir, "aircraft_types"))
     return warehouse.contents()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytrace import schemas
 from skytrace.jobs import merges, rewrites
 from skytrace.jobs.bootstrap import bootstrap
-from skytrace.operators import history, sessions
+from skytrace.operators import history, nesting
 from skytrace.operators.messages import parse_messages
 from skytrace.plans import shared_sql as sql
 from skytrace.plans.lookups import EXPORTS, LOADED_TYPES
@@ -111,7 +111,7 @@ COMPACT_FLAT_TABLE_SQL = """
 
 def unnest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested table in the flat schema, so that flat queries run on it."""
-    return sessions.unnest(read_table(spark, data_dir, "transponder_v2"))
+    return nesting.unnest(read_table(spark, data_dir, "transponder_v2"))
 
 
 UNNEST_SESSIONS_SQL = f"""
@@ -169,17 +169,13 @@ MERGE_MISSING_HISTORY_SQL = f"""
 
 
 def migrate_flat_to_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves the flat sessions into a copy of the nested table; returns a line per merged row."""
+    """Moves the flat sessions into a copy of the nested table; returns a line per session."""
     table = copy_of(read_table(spark, data_dir, "transponder_v2"), layouts.NESTED)
     load_id = f"migration-{uuid.uuid4().hex}"
     merges.migrate_to_nested(read_table(spark, data_dir, "transponder"), table, load_id)
-    return table.scan().select(
-        "window_start",
-        "hex",
-        F.when(F.col(LOAD_ID) == load_id, "migrated").otherwise("kept").alias("origin"),
-        F.size("transponder.mg").cast("long").alias("messages"),
-        F.array_max("transponder.mg").alias("last_mg"),
-    )
+    origin = F.when(F.col(LOAD_ID) == load_id, "migrated").otherwise("kept").alias("origin")
+    extents = nesting.session_extents(table.scan())
+    return extents.select("window_start", "hex", origin, "messages", "last_mg")
 
 
 MIGRATE_FLAT_TO_NESTED_SQL = f"""

@@ -24,18 +24,21 @@ RECUT = replace(
 )
 NESTED = Layout(
     "Aircraft sessions, each holding its messages",
-    schemas.NESTED,
+    record(schemas.NESTED, part=schemas.SESSION_PART),
     day="window_date",
     day_of="window_start",
     cluster_by=("hex", "window_start"),
+    optional=("part",),
 )
 REGISTRY = Layout(
     "Who built, owns and operates each aircraft",
     record(schemas.SOURCE_FILE, schemas.REGISTRY),
+    optional=("file_name",),
 )
 AIRCRAFT_TYPES = Layout(
     "Airframe, engines and wake category of each aircraft type",
     record(schemas.SOURCE_FILE, schemas.AIRCRAFT_TYPES),
+    optional=("file_name",),
 )
 
 RAW_FEED = Layout(

@@ -34,6 +34,7 @@ class Layout:
     ``day`` names the date partition column; with ``day_of`` it is the UTC date of that timestamp
     column and not part of ``schema``. Only ``appendable`` tables have loads. A table with a
     ``key`` takes upserts: rows are appended with a ``VERSION``, and readers get each key's highest.
+    Rows that lack an ``optional`` column are written with null in it.
     """
 
     description: str
@@ -42,6 +43,7 @@ class Layout:
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     appendable: bool = True
 
     @property
@@ -143,6 +145,8 @@ class Table:
         The input partition breaks ties: even copies of a single row are spread over tasks.
         """
         layout = self.layout
+        for name in set(layout.optional).difference(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(layout.schema[name].dataType))
         if layout.day_of:
             rows = rows.withColumn(layout.day, utc_day(layout.day_of))
         rows = rows.select(*layout.stored_schema.names)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.times import utc_day
-from skytrace.operators import messages, sessions
+from skytrace.operators import messages, nesting, sessions
 from skytrace.sources.tables import LOAD_ID, Table
 from skytrace.streaming.holdback import release_closed_sessions
 from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, cached, start_query
@@ -43,7 +43,7 @@ def ingest_nested(
 ) -> StreamJob:
     """Appends each session, as one row, to a nested table when it closes."""
     on_time = on_time_messages(feed, allow_signed)
-    return release_closed_sessions(on_time, sessions.to_nested, table, options, gap_s)
+    return release_closed_sessions(on_time, nesting.to_nested, table, options, gap_s)
 
 
 def append_stream(rows: DataFrame, table: Table, options: StreamOptions) -> StreamJob:

@@ -2,10 +2,8 @@
 
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from skytrace.jobs import merges
-from skytrace.operators import sessions
+from skytrace.operators import nesting, sessions
 from skytrace.operators.messages import parse_messages
 from skytrace.plans.warehouse import copy_of
 from skytrace.sources import layouts
@@ -80,14 +78,14 @@ def test_migration_keeps_every_field_and_reports_unusable_rows(spark, caplog):
     table = Table.scratch(spark, layouts.NESTED)
     for _ in range(2):
         ignored = merges.migrate_to_nested(usable.union(unusable), table)
-    assert_same_rows(sessions.unnest(table.read()), usable)
+    assert_same_rows(nesting.unnest(table.read()), usable)
     assert_same_rows(ignored, unusable)
     assert "flat rows that fit no session: 3" in caplog.text
 
 
 def test_applying_the_same_exports_again_leaves_the_registry_unchanged(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "aircraft_database")
-    table = copy_of(stored.withColumn("file_name", F.lit("first.csv")), layouts.REGISTRY)
+    table = copy_of(stored, layouts.REGISTRY)
     exports = read_table(spark, awkward_dir, "registry_csv")
 
     outcomes = merges.upsert_registry(exports, table)

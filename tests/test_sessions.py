@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytrace.operators import sessions
+from skytrace.operators import nesting, sessions
 from skytrace.operators.messages import parse_messages
 from tests.builders import at, delivery, feed_frame
 from tests.comparison import assert_same_rows, sorted_rows
@@ -52,14 +52,29 @@ def test_midnight_changes_the_day_but_not_the_session(spark):
 def test_nested_rows_keep_repeats_and_take_the_header_from_the_last_message(spark):
     repeated = delivery(3, 0, alt=1)
     deliveries = [delivery(1, 10, fid=10, alt=2), delivery(2, 10, fid=9), repeated, repeated]
-    (row,) = sessions.to_nested(sessionized(spark, deliveries)).collect()
+    (row,) = nesting.to_nested(sessionized(spark, deliveries)).collect()
     assert row.fid == 10
     assert [message.alt for message in row.transponder] == [1, 1, None, 2]
 
 
 def test_unnesting_gives_back_the_flat_rows(spark):
     rows = sessionized(spark, [delivery(i, i * 45 % 400, alt=i) for i in range(20)])
-    assert_same_rows(sessions.unnest(sessions.to_nested(rows)), sessions.to_flat(rows))
+    assert_same_rows(nesting.unnest(nesting.to_nested(rows)), sessions.to_flat(rows))
+
+
+@pytest.mark.usefixtures("small_series_are_hot")
+def test_an_overlong_session_is_stored_in_parts_that_read_as_one(spark):
+    long_session = [delivery(n, n * 50, fid=n, alt=n) for n in range(25)]
+    flood, short_session = [long_session[7]] * 20, [delivery(99, 9000)]
+    rows = sessionized(spark, long_session + flood + short_session)
+    whole, parts = nesting.to_nested(rows), nesting.to_nested(rows, row_messages=10)
+
+    sizes = sorted(len(row.transponder) for row in parts.collect())
+    assert sizes == [1, 5, 10, 10, 10, 10]
+    assert_same_rows(nesting.whole_sessions(parts), whole.drop("part"))
+    assert_same_rows(nesting.unfold(parts), nesting.unfold(whole))
+    extents = nesting.session_extents(parts).select("fid", "messages", "last_mg")
+    assert sorted_rows(extents) == [(24, 45, at(1200)), (3, 1, at(9000))]
 
 
 def test_the_gap_must_be_positive(spark):
