@@ -18,7 +18,7 @@ from skytrace.session import build_session
 from skytrace.sources import layouts
 from skytrace.sources.archives import read_archives
 from skytrace.sources.csv_files import read_csv_records, with_export_date
-from skytrace.sources.feed import read_capture, stream_feed
+from skytrace.sources.feed import read_capture, stream_capture, stream_feed
 from skytrace.sources.tables import Table
 from skytrace.streaming import ingest, monitors, tracks
 from skytrace.streaming.runner import DISORDER_S, StreamJob, StreamOptions
@@ -69,6 +69,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_capture(spark, args.feed) if args.text else stream_feed(spark, args.feed)
+
+
 def _stream_options(args: Namespace) -> StreamOptions:
     interval_s = 0 if args.finish else args.interval
     return StreamOptions(args.checkpoint, interval_s, args.disorder, args.echo)
@@ -94,7 +98,7 @@ def run_bootstrap(spark: SparkSession, args: Namespace) -> None:
         type_records=read_csv_records(spark, args.type_files),
         registry_records=read_csv_records(spark, args.registry_files),
         archives=read_archives(spark, args.archives),
-        feed=stream_feed(spark, args.feed),
+        feed=_feed(spark, args),
         options=_stream_options(args),
     )
     _follow(job, args)
@@ -104,14 +108,14 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     start, layout = STREAMS[args.job]
     table = Table.open(spark, args.table, layout)
-    _follow(start(stream_feed(spark, args.feed), table, _stream_options(args)), args)
+    _follow(start(_feed(spark, args), table, _stream_options(args)), args)
 
 
 def run_alerts(spark: SparkSession, args: Namespace) -> None:
     """Start or resume the stream of emergency alerts."""
     registry = Table(spark, args.registry, layouts.REGISTRY).read()
     table = Table.open(spark, args.table, layouts.EMERGENCY_ALERTS)
-    feed = stream_feed(spark, args.feed)
+    feed = _feed(spark, args)
     _follow(tracks.alert_emergencies(feed, table, _stream_options(args), registry), args)
 
 
@@ -186,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     alerts = command("alerts", run_alerts, "feed", "registry", "table", "checkpoint")
     for live in (setup, stream, alerts):
+        live.add_argument("--text", action="store_true", help="the feed's files are text lines")
         live.add_argument("--interval", type=float, default=60, help="seconds between batches")
         live.add_argument("--disorder", type=float, default=DISORDER_S, help="seconds to wait")
         live.add_argument("--echo", type=int, default=0, help="rows to print per batch")

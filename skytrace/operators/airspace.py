@@ -93,7 +93,8 @@ def _transitions(moves: DataFrame, pool: Column, damping: float) -> DataFrame:
     """The ``share`` of each ``source``'s score that goes to each ``target`` in one iteration.
 
     What a cell does not pass along its moves is spread evenly. The extra node ``pool`` holds that
-    amount, filled one iteration ahead, so that no iteration has to wait for a global sum.
+    amount, filled one iteration ahead, so that no iteration has to wait for a global sum. It links
+    to every cell once, so the grid and not the traffic bounds its share of a join.
     """
     ends = moves.selectExpr("stack(2, source, weight, target, NULL) AS (cell, out)")
     cells = materialize(ends.groupBy("cell").agg(F.sum("out").alias("leaving")))

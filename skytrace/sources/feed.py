@@ -29,3 +29,16 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def read_capture(spark: SparkSession, path: str) -> DataFrame:
     """One ``payload`` per line of captured text files; CR, LF and CRLF all end a line."""
     return spark.read.text(path).select(F.col("value").cast("binary").alias("payload"))
+
+
+def stream_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries from the text files that receivers drop into ``folder`` every few seconds.
+
+    A file's modification time stands in for the broker's clock, and equal lines in one file share
+    a ``message_id``, as redeliveries would.
+    """
+    return spark.readStream.text(folder).select(
+        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.col("value").cast("binary").alias("payload"),
+    )

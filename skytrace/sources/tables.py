@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from skytrace import schemas
 from skytrace.functions.times import utc_day
 from skytrace.scratch import scratch_path
+from skytrace.sources import catalog
 from skytrace.sources.files import exists, make_folder, visible_entries
 
 LOAD_ID = "load_id"
 VERSION = "row_version"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EPOCH = datetime.date(1970, 1, 1).toordinal()
 
 
@@ -109,14 +109,14 @@ class Table:
         """Adds ``rows`` as one load. Repeating a ``load_id`` replaces the earlier attempt."""
         if not self.layout.appendable:
             raise ValueError(f"the table at {self.path} is rewritten, not appended to")
-        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id or _new_load_id())))
+        load_id = load_id or _new_load_id()
+        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        if self.name:
+            self._register(load_id)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that ``rows`` fall into and leaves the others alone."""
-        if self.name:
-            self._clustered(rows).write.insertInto(self.name, overwrite=True)
-        else:
-            self._write_files(rows, "dynamic")
+        self._write_files(rows, "dynamic")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table with ``rows``, which must not be read from it."""
@@ -124,7 +124,15 @@ class Table:
         first_load = {LOAD_ID: F.lit(_new_load_id()), VERSION: F.lit(-1).cast("long")}
         self._write_files(rows.withColumns(first_load), "static")
         if self.name:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            catalog.sync_partitions(self.spark, self.name)
+
+    def _register(self, load_id: str) -> None:
+        """Adds one load's folders to the catalog, without listing those of other loads."""
+        partitions = [{LOAD_ID: load_id}]
+        if day := self.layout.day:
+            days = (name.removeprefix(f"{day}=") for name in visible_entries(self.spark, self.path))
+            partitions = [{day: name, LOAD_ID: load_id} for name in days]
+        catalog.add_partitions(self.spark, self.name, self.path, partitions)
 
     def _check_replaceable_by(self, rows: DataFrame) -> None:
         """Makes sure that a wrong path loses nothing."""
@@ -167,7 +175,7 @@ def days_in(rows: DataFrame, *dates: Column | str) -> set[int | None]:
 def _folder_names(days: Collection[int | None]) -> Iterator[str]:
     for day in days:
         if day is None:
-            yield _NULL_PARTITION
+            yield catalog.NULL_PARTITION
         elif 1 <= _EPOCH + day <= datetime.date.max.toordinal():
             yield datetime.date.fromordinal(_EPOCH + day).isoformat()
 

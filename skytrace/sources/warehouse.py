@@ -5,10 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from skytrace.schemas import COLUMN_DESCRIPTIONS
-from skytrace.sources import layouts
+from skytrace.sources import catalog, layouts
 from skytrace.sources.files import make_folder
 from skytrace.sources.tables import Layout, Table
 
@@ -31,14 +29,21 @@ class Warehouse:
         labels: Mapping[str, str] | None = None,
     ) -> "Warehouse":
         """Declares the namespace and its tables under ``root``; existing rows are kept."""
-        spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} "
-            f"COMMENT 'Aircraft transponder data' LOCATION {_literal(root)}"
-        )
+        description = "Aircraft transponder data"
+        catalog.create_namespace(spark, catalog.identifier(namespace), root, description)
 
         def declare(name: str, layout: Layout) -> Table:
-            table = Table(spark, f"{root}/{name}", layout, f"{_identifier(namespace)}.{name}")
-            _declare(table, labels or DEFAULT_LABELS)
+            table = Table(spark, f"{root}/{name}", layout, catalog.identifier(namespace, name))
+            make_folder(spark, table.path)
+            catalog.create_table(
+                spark,
+                table.name,
+                table.path,
+                schema=layout.stored_schema,
+                partitions=layout.partitions,
+                description=layout.description,
+                labels=labels or DEFAULT_LABELS,
+            )
             return table
 
         return cls(
@@ -64,35 +69,3 @@ class Warehouse:
         days = counts("transponder", self.transponder, "sessionid", "dmg")
         both = days.unionByName(lookups, allowMissingColumns=True)
         return both.select("table_name", "dmg", "row_count", "key_count")
-
-
-def _declare(table: Table, labels: Mapping[str, str]) -> None:
-    spark, layout = table.spark, table.layout
-    if spark.catalog.tableExists(table.name):
-        return
-    make_folder(spark, table.path)
-    properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in labels.items())
-    spark.sql(f"""
-        CREATE TABLE {table.name} ({", ".join(map(_column_definition, layout.stored_schema))})
-        USING parquet
-        OPTIONS (partitionOverwriteMode 'dynamic')
-        PARTITIONED BY ({", ".join(layout.partitions)})
-        LOCATION {_literal(table.path)}
-        COMMENT {_literal(layout.description)}
-        TBLPROPERTIES ({properties})
-    """)
-    spark.catalog.recoverPartitions(table.name)
-
-
-def _column_definition(field: StructField) -> str:
-    description = COLUMN_DESCRIPTIONS.get(field.name)
-    comment = f" COMMENT {_literal(description)}" if description else ""
-    return f"{_identifier(field.name)} {field.dataType.simpleString()}{comment}"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

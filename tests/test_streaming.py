@@ -1,5 +1,6 @@
 """Streaming jobs under many micro-batches, restarts and failures."""
 
+import datetime
 import os
 from functools import partial
 from pathlib import Path
@@ -16,11 +17,11 @@ from skytrace.plans.ingest import QUARANTINE_PAYLOADS_SQL
 from skytrace.plans.stages.sessions import EMIT_CLOSED_SESSIONS_SQL
 from skytrace.sources import layouts
 from skytrace.sources.dataset import read_table
-from skytrace.sources.feed import stream_feed
+from skytrace.sources.feed import stream_capture, stream_feed
 from skytrace.sources.tables import Table
 from skytrace.streaming import ingest, monitors, tracks
 from skytrace.streaming.runner import DISORDER_S, StreamOptions
-from tests.builders import arrow_table, at, delivery, flat_frame, flat_row
+from tests.builders import arrow_table, at, delivery, flat_frame, flat_row, wire_line
 from tests.comparison import assert_same_rows, connect, sorted_rows
 
 JOBS = {
@@ -198,3 +199,12 @@ def test_the_live_table_keeps_old_aircraft_in_a_bounded_number_of_loads(spark, t
     rig.start().finish()
     assert rig.rows("hex", "alt") == [("A00001", 6), ("B00002", 100), ("C00003", 200)]
     assert len(list(Path(rig.table.path).glob("load_id=*"))) == 3
+
+
+def test_text_files_are_a_feed_timed_by_when_they_were_written(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    file, written = rig.inbox / "lines.txt", at(5).replace(tzinfo=datetime.UTC).timestamp()
+    file.write_text(f"{wire_line(0, alt=1)}\r\n{wire_line(-100, alt=2)}\r\nSTA,,1\r\n")
+    os.utime(file, (written, written))
+    ingest.ingest_flat(stream_capture(spark, str(rig.inbox)), rig.table, rig.options).finish()
+    assert rig.rows("alt") == [(1,)]

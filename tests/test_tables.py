@@ -98,6 +98,13 @@ def test_warehouse_tables_are_described_labelled_and_adopt_existing_rows(spark,
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["team"] == "ops 'n' data"
 
 
+def test_sql_sees_rows_that_are_appended_after_its_first_read(spark, tmp_path, rows):
+    table = Warehouse.create(spark, new_namespace(), str(tmp_path)).transponder
+    for loads in (1, 2):
+        table.append(rows)
+        assert spark.sql(f"SELECT count(*) FROM {table.name}").first()[0] == loads * rows.count()
+
+
 def fake_session(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
