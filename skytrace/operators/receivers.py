@@ -11,11 +11,9 @@ from skytrace.functions.times import is_valid_time, seconds_between, valid_insta
 from skytrace.operators.chains import chained_buckets
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.stored import timed_rows
-from skytrace.operators.tracks import reach_km, step_km, step_s, steps
+from skytrace.operators.tracks import LONGEST_DROPOUT_S, reach_km, step_km, step_s, steps
 
 OUTAGE_S = 1800
-# After a longer silence, the aircraft may have landed or left the area.
-LONGEST_DROPOUT_S = 900
 SECTOR_DEGREES = 10
 BAND_FT = 5000
 DELAY_PERCENTILES = (50, 95, 99)

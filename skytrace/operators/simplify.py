@@ -110,6 +110,7 @@ def _split(vertices: DataFrame, spans: DataFrame, tolerance: float) -> DataFrame
         .agg(F.min("vertex.seq").alias("pivot"))
     )
     seq = F.col("vertex.seq")
+    # A span is named by its first vertex. A lone end takes the negative, which no span has.
     halves = (
         F.when(seq < F.col("pivot"), F.array("span"))
         .when(seq == F.col("pivot"), F.array("span", "pivot"))

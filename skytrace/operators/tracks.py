@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.functions.fields import callsign, nulls_last
+from skytrace.functions.fields import callsign, is_set, nulls_last
 from skytrace.functions.geo import distance_km, has_position, is_fix, wrap_degrees
 from skytrace.functions.times import MICROS, floor_time, seconds_between
 from skytrace.operators.rows import most_frequent
@@ -18,7 +18,8 @@ from skytrace.operators.stored import (
     session_rows,
     timed_rows,
 )
-from skytrace.operators.timeline import Timeline, greatest_so_far, previous
+from skytrace.operators.timeline import Timeline, greatest_so_far, latest, previous
+from skytrace.scratch import materialize
 
 STATE_FIELDS = ("cs", "alt", "gs", "trk", "vr", "sq")
 TICK_S = 10
@@ -26,6 +27,8 @@ TICK_S = 10
 # How far an aircraft can appear to move: a position error, plus a speed that none exceeds.
 POSITION_SLACK_KM = 1.0
 TOP_SPEED_KM_S = 0.5
+# After a longer silence, an aircraft in flight may have landed or left the area.
+LONGEST_DROPOUT_S = 900
 
 
 def summarize_sessions(flat: DataFrame) -> DataFrame:
@@ -88,6 +91,33 @@ def position_jumps(flat: DataFrame) -> DataFrame:
     return moves.where(F.col("distance_km") > reach_km(F.col("elapsed_s")))
 
 
+def stitch_flights(flat: DataFrame, longest_dropout_s: float = LONGEST_DROPOUT_S) -> DataFrame:
+    """Each session with a fix, and as ``flight_id`` the session in which its flight began.
+
+    A session continues its aircraft's previous one if that ended in the air and this one begins
+    in the air, soon enough and within reach. Poor reception then no longer counts as many flights.
+    """
+    fix = F.struct(*FIX_ORDER, is_set("gnd").alias("grounded"))
+    ends = session_rows(flat).where(is_fix()).groupBy(*SESSION).agg(
+        F.min(fix).alias("first"), F.max(fix).alias("last")
+    )
+    continues = (
+        F.expr("NOT grounded AND NOT before.grounded")
+        & step_s().between(0, longest_dropout_s)
+        & (step_km() <= reach_km(step_s()))
+    )
+    sessions = materialize(ends.select(*SESSION, "first.*", "last"))
+    flights = (
+        Timeline.of(sessions, ["hex"], ["event_time", "sessionid"])
+        .annotate(before=previous(F.col("last")))
+        .annotate(flight_id=latest(F.when(continues, None).otherwise(F.col("sessionid"))))
+    )
+    first_fix, last_fix = F.col("event_time"), F.col("last.event_time")
+    return flights.rows.select(
+        *SESSION, "flight_id", first_fix.alias("first_fix"), last_fix.alias("last_fix")
+    )
+
+
 def state_vectors(flat: DataFrame) -> DataFrame:
     """Every fix with its session's last known value of each of ``STATE_FIELDS``.
 

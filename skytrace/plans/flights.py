@@ -42,6 +42,29 @@ SESSION_DISTANCE_SQL = f"""
     FROM fixes GROUP BY hex, sessionid"""
 
 
+def stitch_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight that each session belongs to, bridging gaps in reception."""
+    return tracks.stitch_flights(read_table(spark, data_dir, "transponder"))
+
+
+STITCH_FLIGHTS_SQL = f"""
+    WITH {sql.STORED},
+    ends AS (
+        SELECT hex, sessionid, min(fix) AS a, max(fix) AS z
+        FROM (SELECT *, {{'t': event_time, 'lng': lng, 'lat': lat, 'down': coalesce(gnd, 0) <> 0}}
+            AS fix FROM fixes)
+        GROUP BY ALL),
+    linked AS (
+        SELECT *, {sql.seconds("p.t", "a.t")} AS gap,
+            NOT a.down AND NOT p.down AND gap BETWEEN 0 AND 900
+                AND {sql.km("p.lat", "p.lng", "a.lat", "a.lng")} <= 1 + 0.5 * gap AS continues
+        FROM (SELECT *, lag(z) OVER (PARTITION BY hex ORDER BY a.t, sessionid) AS p FROM ends))
+    SELECT hex, sessionid, last_value(if(continues, NULL, sessionid) IGNORE NULLS)
+            OVER (PARTITION BY hex ORDER BY a.t, sessionid) AS flight_id,
+        a.t AS first_fix, z.t AS last_fix
+    FROM linked"""
+
+
 def state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position with the last known callsign, altitude, velocity and squawk."""
     return tracks.state_vectors(read_table(spark, data_dir, "transponder"))

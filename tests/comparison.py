@@ -17,7 +17,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
     return connection
 
 

@@ -21,6 +21,7 @@ ORDERED = [
     "session_distance",
     "session_integrity_audit",
     "state_vectors",
+    "stitch_flights",
     "stream_emergency_alerts",
     "stream_position_velocity",
     "takeoffs_and_landings",
