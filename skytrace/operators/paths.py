@@ -156,16 +156,18 @@ def nested_paths(nested: DataFrame) -> DataFrame:
     return thinned.withColumn("flightpath", wkt.path_wkt(F.col("vertices"))).drop("vertices")
 
 
-def point_pairs(points: DataFrame, time: str, slicing: Column | None = None) -> DataFrame:
-    """Each point's ``vertex`` and the ``previous`` one of its session, null for the first.
+def point_pairs(
+    points: DataFrame, keys: Sequence[str], time: str, slicing: Column | None = None
+) -> DataFrame:
+    """Each point's ``vertex`` and the ``previous`` one of its key, null for the first.
 
     Only distinct points are sorted; each further copy of a point follows its own twin.
     """
     position = F.struct("lng", "lat")
-    distinct = Timeline.of(points, ["sessionid"], [time, "lng", "lat", "alt"], slicing).merged()
+    distinct = Timeline.of(points, keys, [time, "lng", "lat", "alt"], slicing).merged()
     before = F.when(F.col("copy_no") > 0, position).otherwise(F.col("before"))
     return distinct.annotate(before=previous(position)).repeated().rows.select(
-        "sessionid",
+        *keys,
         time,
         "alt",
         wkt.vertex_text(position).alias("vertex"),
@@ -173,6 +175,12 @@ def point_pairs(points: DataFrame, time: str, slicing: Column | None = None) ->
     )
 
 
+def low_point_pairs(flat: DataFrame, ceiling_ft: int = CEILING_FT) -> DataFrame:
+    """The :func:`point_pairs` of each day and session ID, among the points under the ceiling."""
+    points = map_points(below(flat, ceiling_ft))
+    return point_pairs(points, ["sessionid", "dmg"], "tmg", clock_slice())
+
+
 def segments(pairs: DataFrame) -> DataFrame:
     """Adds to each of the :func:`point_pairs` with two ends the ``line`` back to the previous."""
     line = wkt.segment_wkt(F.col("vertex"), F.col("previous"))
@@ -186,8 +194,7 @@ def low_altitude_segments(
 
     Higher points are left out before pairing, so a segment can bridge them.
     """
-    points = map_points(below(on_day(flat, day), ceiling_ft))
-    return segments(point_pairs(points, "tmg", clock_slice())).select("alt", "line")
+    return segments(low_point_pairs(on_day(flat, day), ceiling_ft)).select("alt", "line")
 
 
 def session_segments(sessionized: DataFrame, ceiling_ft: int = CEILING_FT) -> DataFrame:
@@ -195,5 +202,5 @@ def session_segments(sessionized: DataFrame, ceiling_ft: int = CEILING_FT) -> Da
     points = map_points(below(sessionized, ceiling_ft)).withColumns(
         {"sessionid": session_id("started"), "event_time": F.col("mg")}
     )
-    lines = segments(point_pairs(points, "event_time"))
+    lines = segments(point_pairs(points, ["sessionid"], "event_time"))
     return lines.select("sessionid", "event_time", "alt", "line")

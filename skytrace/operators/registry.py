@@ -1,8 +1,8 @@
 """Keeping the aircraft registry, and reading traffic through it.
 
 The registry has no unique key. Every lookup here is reduced to one row per key before it is
-joined, so it never multiplies traffic. No join is hinted: the registry grows with the fleet, and
-Spark broadcasts it only when its measured size allows.
+joined, so it never multiplies traffic. The registry grows with the fleet, so it is broadcast only
+when its measured size allows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,7 @@ from skytrace import schemas
 from skytrace.functions.fields import icao24, is_filled, nulls_last, registry_key
 from skytrace.functions.geo import is_fix
 from skytrace.functions.times import HOUR_S, instant, seconds_between, utc_day
-from skytrace.operators.rows import most_frequent
+from skytrace.operators.rows import broadcast_if_small, most_frequent
 from skytrace.operators.stored import session_spans
 
 POSITION_LABELS = ("registration", "operator", "manufacturername", "model", "typecode")
@@ -67,7 +67,7 @@ def enrich_positions(flat: DataFrame, registry: DataFrame) -> DataFrame:
     positions = flat.where(is_fix()).select(
         icao24(), "sessionid", instant("dmg", "tmg").alias("event_time"), "alt", "lat", "lng"
     )
-    return positions.join(labels, "icao24", "left")
+    return positions.join(broadcast_if_small(labels), "icao24", "left")
 
 
 def operator_utilisation(flat: DataFrame, registry: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_PIECE = 50_000
+BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_FIELD = 16
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,6 +24,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measures a lookup and marks it for broadcast if it fits; a larger one is joined by shuffle.
+
+    Spark's own threshold suits joins of two modest tables. Against a table of every message, a
+    lookup several times larger is still far cheaper to broadcast.
+    """
+    text_bytes = F.octet_length(F.concat_ws("", *lookup.columns))
+    size = lookup.agg(F.sum(text_bytes + _BYTES_PER_FIELD * len(lookup.columns))).first()[0]
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+
+
 def repeat_rows(rows: DataFrame, count: str, spread: bool) -> DataFrame:
     """Gives each row ``count`` times, which must be positive, numbered from 0 as ``copy_no``.
 

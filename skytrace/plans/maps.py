@@ -98,14 +98,15 @@ def low_altitude_segments(
 
 LOW_POINT_PAIRS = f"""
     pairs AS (
-        SELECT sessionid, tmg, alt, {sql.VERTEX} AS vertex, lag({sql.VERTEX})
-            OVER (PARTITION BY sessionid ORDER BY tmg NULLS FIRST, lng, lat, alt) AS previous
+        SELECT sessionid, dmg, tmg, alt, {sql.VERTEX} AS vertex, lag({sql.VERTEX})
+            OVER (PARTITION BY sessionid, dmg ORDER BY tmg NULLS FIRST, lng, lat, alt) AS previous
         FROM (SELECT * REPLACE ({sql.WRAPPED_LNG} AS lng) FROM transponder
-            WHERE dmg = '{SEGMENTS_DAY}' AND alt < 6500 AND {sql.IS_DRAWABLE}))"""
+            WHERE alt < 6500 AND {sql.IS_DRAWABLE}))"""
 
 LOW_ALTITUDE_SEGMENTS_SQL = f"""
     WITH {LOW_POINT_PAIRS}
-    SELECT alt, {sql.SEGMENT} AS line FROM pairs WHERE previous IS NOT NULL"""
+    SELECT alt, {sql.SEGMENT} AS line FROM pairs
+    WHERE dmg = '{SEGMENTS_DAY}' AND previous IS NOT NULL"""
 
 
 def impossible_positions(spark: SparkSession, data_dir: str) -> DataFrame:

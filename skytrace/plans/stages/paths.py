@@ -7,7 +7,7 @@ from skytrace.functions import fields, geo, times, wkt
 from skytrace.operators import paths
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.plans import shared_sql as sql
-from skytrace.plans.maps import LOW_POINT_PAIRS, PATHS_DAY, SEGMENTS_DAY
+from skytrace.plans.maps import LOW_POINT_PAIRS, PATHS_DAY
 from skytrace.sources.dataset import read_table
 
 _POINTS = f"""
@@ -192,16 +192,15 @@ GEO_PATH_SQL = f"""
 
 
 def previous_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the day's low points with the one before it in its session."""
-    low = paths.below(paths.on_day(_points(spark, data_dir), SEGMENTS_DAY))
-    return paths.point_pairs(low, "tmg", paths.clock_slice())
+    """Each low point with the one before it in its session and day."""
+    return paths.low_point_pairs(read_table(spark, data_dir, "transponder"))
 
 
 PREVIOUS_POINT_SQL = f"WITH {LOW_POINT_PAIRS} SELECT * FROM pairs"
 
 
 def geo_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the day's pairs of consecutive low points, with the line between them."""
+    """Each pair of consecutive low points, with the line between them."""
     return paths.segments(previous_point(spark, data_dir))
 
 
@@ -210,7 +209,7 @@ GEO_SEGMENT_SQL = f"""
 
 
 def filter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day's low points that have a previous one: all but the first of each session."""
+    """The low points that have a previous one: all but the first of each session and day."""
     return geo_segment(spark, data_dir).drop("line")
 
 

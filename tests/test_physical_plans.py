@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from skytrace.operators import history, messages, paths, sessions
+from skytrace.operators.rows import broadcast_if_small
 from skytrace.plans.directory import find_queries
 from skytrace.plans.warehouse import copy_of
 from skytrace.sources import layouts
@@ -54,6 +55,12 @@ def test_a_daily_map_reads_one_partition_and_six_columns(spark, small_dir, capsy
     assert "struct<sessionid:string,tmg:string,alt:bigint,lat:double,lng:double>" in plan
 
 
+def test_a_lookup_is_marked_for_broadcast_only_if_it_fits(spark, small_dir, capsys):
+    registry = read_table(spark, small_dir, "aircraft_database")
+    assert "strategy=broadcast" in plan_of(broadcast_if_small(registry), capsys, "extended")
+    assert broadcast_if_small(registry, max_bytes=1000) is registry
+
+
 def test_a_payload_is_matched_and_split_once(spark, small_dir, capsys):
     plan = plan_of(QUERIES["drop_late"].run(spark, small_dir), capsys)
     assert plan.count("regexp_extract") == plan.count("split(") == 1
