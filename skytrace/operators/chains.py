@@ -55,16 +55,11 @@ def chained_buckets(
 
 
 def join_buckets(
-    rows: DataFrame,
-    buckets: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    gap_s: float,
-    how: str = "left",
+    rows: DataFrame, buckets: DataFrame, keys: Sequence[str], time: str, gap_s: float
 ) -> DataFrame:
-    """Gives each row the columns of its bucket.
+    """Gives each row the columns of its bucket, or nulls if that is not among ``buckets``.
 
     A busy key is spread by its buckets, and adaptive execution splits a single flooded bucket.
     """
     bucketed = rows.withColumn("bucket", floor_time(time, gap_s))
-    return bucketed.join(buckets, [*keys, "bucket"], how).drop("bucket")
+    return bucketed.join(buckets, [*keys, "bucket"], "left").drop("bucket")

@@ -72,9 +72,10 @@ def to_nested(
     # Packed beforehand: Spark interprets, and does not compile, the arguments of collect_list.
     packed = numbered.select(*key, "mg", F.struct("mg", "ml", *others).alias("message"))
 
-    too_long = materialize(packed.groupBy(*key).count().where(F.col("count") > row_messages))
+    too_long = packed.groupBy(*key).count().where(F.col("count") > row_messages)
     if too_long.isEmpty():
         return _whole_rows(packed, key)
+    too_long = materialize(too_long)
     parts = _part_rows(materialize(packed.join(too_long, key, "left_semi")), key, row_messages)
     return _whole_rows(packed.join(too_long, key, "left_anti"), key).unionByName(parts)
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytrace.functions.times import shift_time
-from skytrace.operators.chains import chain_end, join_buckets, link_buckets, time_buckets
+from skytrace.functions.times import floor_time, shift_time
+from skytrace.operators.chains import chain_end, link_buckets, time_buckets
 from skytrace.operators.messages import TOLERANCE_S
 from skytrace.schemas import BOOLEAN, INT, STRING, TIMESTAMP, record
 from skytrace.sources.files import make_folder
@@ -41,6 +41,7 @@ _INDEX = record(
     hex=STRING, shelf=INT, bucket=TIMESTAMP, first=TIMESTAMP, last=TIMESTAMP,
     publish_time=TIMESTAMP, started=TIMESTAMP, closed=BOOLEAN,
 )
+_PLACE = ["hex", "shelf", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -121,35 +122,40 @@ def release_closed_sessions(
     """
     spark = messages.sparkSession
     indexes = _Slots(spark, f"{options.checkpoint}/index", _INDEX)
-    shelves = _Slots(spark, f"{options.checkpoint}/shelves", messages.schema)
-    place = ["hex", "shelf"]
+    shelved = record(messages.schema, bucket=TIMESTAMP)
+    shelves = _Slots(spark, f"{options.checkpoint}/shelves", shelved)
 
     def settle(batch: Batch) -> None:
         waiting = indexes.left_before(batch).where("NOT closed")
         in_use = _shelves_in(waiting) if batch.number else set()
         free = next(shelf for shelf in itertools.count() if shelf not in in_use)
-        arrivals = _arrivals(batch).withColumn("shelf", F.lit(free))
-
+        arrivals = _arrivals(batch).withColumns(
+            {"shelf": F.lit(free), "bucket": floor_time("mg", gap_s)}
+        )
         horizon = _Horizon.after(batch, waiting, options)
-        published = F.max("publish_time").alias("publish_time")
-        fresh = time_buckets(arrivals, place, "mg", gap_s, published)
-        linked = link_buckets(waiting.unionByName(fresh, allowMissingColumns=True), ["hex"], gap_s)
-        closed = horizon.has_passed(shift_time(chain_end(["hex"]), gap_s))
-        index = indexes.leave_after(batch, linked.withColumn("closed", closed))
-        labels = index.select(*place, "bucket", "started", "closed")
+        index = indexes.leave_after(batch, _extend_index(waiting, arrivals, horizon, gap_s))
 
+        closed = index.where("closed").select(*_PLACE, "started")
         at_hand = arrivals
-        if in_use and (closing := _shelves_in(labels.where("closed")) - {free}):
+        if in_use and (closing := _shelves_in(closed) - {free}):
             at_hand = shelves.read(closing).withColumnRenamed("slot", "shelf").unionByName(arrivals)
-        due = join_buckets(at_hand, labels.where("closed"), place, "mg", gap_s, "inner")
-        batch.append_to(table, shape(due))
+        batch.append_to(table, shape(at_hand.join(closed, _PLACE)))
         if not horizon.input_ended:
-            still_open = labels.where("NOT closed")
-            shelves.write(join_buckets(arrivals, still_open, place, "mg", gap_s, "semi"), free)
+            shelves.write(arrivals.join(index.where("NOT closed"), _PLACE, "left_semi"), free)
 
     return _start(messages, settle, options)
 
 
+def _extend_index(
+    waiting: DataFrame, arrivals: DataFrame, horizon: _Horizon, gap_s: float
+) -> DataFrame:
+    """The open sessions' buckets and the new ones, chained afresh and marked if ``closed``."""
+    published = F.max("publish_time").alias("publish_time")
+    fresh = time_buckets(arrivals, ["hex", "shelf"], "mg", gap_s, published)
+    linked = link_buckets(waiting.unionByName(fresh, allowMissingColumns=True), ["hex"], gap_s)
+    return linked.withColumn("closed", horizon.has_passed(shift_time(chain_end(["hex"]), gap_s)))
+
+
 def _shelves_in(index: DataFrame) -> set[int]:
     """At most one per micro-batch since the oldest open session began."""
     return set(index.agg(F.collect_set("shelf")).first()[0])

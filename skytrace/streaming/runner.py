@@ -44,7 +44,10 @@ class Batch:
 
     def append_to(self, table: Table, output: DataFrame) -> None:
         """Appends this batch's ``output``, replacing that of an earlier attempt."""
-        table.append(output, self.load_id)
+        # A stateful stream's own session has adaptive execution off, and would write a file per
+        # state partition. A union takes the session of its left side.
+        nothing = table.spark.range(0).drop("id")
+        table.append(nothing.unionByName(output, allowMissingColumns=True), self.load_id)
         if self.echo_rows:
             written = table.scan().where(F.col(LOAD_ID) == self.load_id)
             written.select(*table.layout.schema.names).show(self.echo_rows, truncate=ECHO_WIDTH)

@@ -208,3 +208,20 @@ def test_text_files_are_a_feed_timed_by_when_they_were_written(spark, tmp_path):
     os.utime(file, (written, written))
     ingest.ingest_flat(stream_capture(spark, str(rig.inbox)), rig.table, rig.options).finish()
     assert rig.rows("alt") == [(1,)]
+
+
+def test_held_messages_survive_a_restart_with_another_gap(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    rig.publish(delivery(1, 70))
+    rig.run_and_pause()
+    rig.job = partial(ingest.ingest_flat, gap_s=120)
+    rig.publish(delivery(2, 170))
+    rig.start().finish()
+    assert rig.rows("sessionid") == [("A00001 2020-12-02 12:01:10.000000",)] * 2
+
+
+def test_a_small_batch_of_a_stateful_job_is_one_file(spark, tmp_path):
+    rig = Rig(spark, tmp_path, monitors.track_aircraft, layouts.LIVE_AIRCRAFT)
+    rig.publish(*(delivery(number, 0, hex=f"{number:06X}") for number in range(50)))
+    rig.start().finish()
+    assert len(list(Path(rig.table.path).rglob("*.parquet"))) == 1
