@@ -33,6 +33,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/skytrace/{name}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared folder, which lasts until the application ends."""
+    path = scratch_path(spark, name)
+    make_temporary_folder(spark, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once, into Parquet files that last until the application ends.
 
@@ -41,7 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     from one pass of a loop to the next until planning takes longer than running.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    make_temporary_folder(spark, path)
+    path = temporary_folder(spark, "step")
     rows.write.option(_SUCCESS_MARKER, False).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
