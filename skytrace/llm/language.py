@@ -4,6 +4,9 @@ Each language has a Zstandard raw-content dictionary: plain passages of that lan
 encoded once with each, and belongs to the language that makes it smallest. A narrow lead over the
 runner-up is rejected. Texts are encoded whole but piece by piece, because the start of a long text
 would otherwise become a better dictionary than any language's.
+
+Zstandard finds no dictionary match of under four bytes, so a few words hardly shrink at all. Close
+calls are therefore measured again in UTF-16, where two letters are a match.
 """
 
 from collections.abc import Iterator, Mapping
@@ -20,8 +23,6 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 _PIECE_BYTES = 4096
-_QUICK_LEVEL, _THOROUGH_LEVEL = 5, 16
-# Sizes are whole bytes, so a smaller lead is measured again with the thorough match finder.
 _CLEAR_LEAD_BYTES = 24
 
 
@@ -80,8 +81,8 @@ def identify_languages(
 
     @F.arrow_udf("struct<best_language string, margin double>")
     def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        quick = [_encoder(content, _QUICK_LEVEL, min_match=4) for content in contents]
-        thorough = [_encoder(content, _THOROUGH_LEVEL, min_match=3) for content in contents]
+        quick = [_Encoder(content, "utf-8", level=5) for content in contents]
+        thorough = [_Encoder(content, "utf-16-le", level=16) for content in contents]
 
         def choose(text: bytes | None) -> tuple[str, float]:
             if text is None or not languages:
@@ -90,7 +91,7 @@ def identify_languages(
                 return languages[0], 1.0
             letters = _letters(text)
             for encoders in (quick, thorough):
-                sizes = [_encoded_size(encoder, letters) for encoder in encoders]
+                sizes = [encoder.size_of(letters) for encoder in encoders]
                 best, second = sorted(sizes)[:2]
                 if second - best >= _CLEAR_LEAD_BYTES:
                     break
@@ -124,19 +125,29 @@ def _dictionary(passages: list[bytes], size: int) -> bytes:
     return content
 
 
-def _encoder(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        level,
-        source_size=_PIECE_BYTES,
-        dict_size=len(content),
-        min_match=min_match,
-        write_content_size=False,
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-
-def _encoded_size(encoder: zstandard.ZstdCompressor, text: bytes) -> int:
-    pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
-    return sum(len(encoder.compress(piece)) for piece in pieces)
+class _Encoder:
+    """Zstandard, primed with one language's dictionary."""
+
+    def __init__(self, content: bytes, charset: str, level: int) -> None:
+        self._charset = charset
+        content = self._in_charset(content)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            level,
+            source_size=_PIECE_BYTES,
+            dict_size=len(content),
+            min_match=4,
+            write_content_size=False,
+        )
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+
+    def size_of(self, text: bytes) -> int:
+        text = self._in_charset(text)
+        pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+        return sum(len(self._compressor.compress(piece)) for piece in pieces)
+
+    def _in_charset(self, text: bytes) -> bytes:
+        if self._charset == "utf-8":
+            return text
+        return text.decode(errors="ignore").encode(self._charset)
