@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.columns import utf8
+from skytrace.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -30,7 +31,8 @@ _CLEAR_LEAD_BYTES = 24
 class TrainingOptions:
     """The bounds on the training sample, and thereby on the model that every task holds.
 
-    A language's dictionary is made of one passage from each of at most ``passages`` documents.
+    A language's dictionary is made of one passage from each of at most ``passages`` texts. More
+    than ``max_languages`` values of ``lang`` are an error.
     """
 
     passages: int = 256
@@ -45,24 +47,27 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """The dictionary of each ``lang``, from the most frequent language to the least.
 
-    Documents are picked by a seeded hash. Those with a null ``lang`` or without a letter teach
-    nothing, and an empty table gives no dictionaries.
+    Texts are picked by a seeded hash, and copies count once. Those with a null ``lang`` or without
+    a letter teach nothing, and an empty table gives no dictionaries.
     """
-    draw = F.xxhash64(F.lit(options.seed), "doc_id", "text")
-    starts = F.greatest(F.length("text") - (options.passage_chars - 1), F.lit(1))
-    passage = F.substring("text", (F.pmod(draw, starts) + 1).cast("int"), options.passage_chars)
-    examples = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-
-    counts = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    examples = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
+        "lang", F.xxhash64(F.lit(options.seed), "text").alias("draw"), "text"
+    )
+    draws = materialize(examples.drop("text").distinct())
+    counts = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in counts.take(options.max_languages + 1)]
     if len(languages) > options.max_languages:
         raise ValueError(f"the documents have more than {options.max_languages} languages")
 
-    drawn = examples.select("lang", draw.alias("draw"), _lower_case(passage).alias("passage"))
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    picked = draws.withColumn("rank", rank).where(F.col("rank") <= options.passages)
+    sample = examples.join(F.broadcast(picked), ["lang", "draw"], "left_semi")
+    starts = F.greatest(F.length("text") - (options.passage_chars - 1), F.lit(1))
+    passage = F.substring("text", (F.pmod("draw", starts) + 1).cast("int"), options.passage_chars)
+    excerpts = sample.withColumn("text", _lower_case(passage)).distinct()
     passages = {language: [] for language in languages}
-    for row in sorted(ranked.where(F.col("rank") <= options.passages).collect()):
-        passages[row.lang].append(_letters(bytes(row.passage)))
+    for lang, _, text in sorted(excerpts.collect()):
+        passages[lang].append(_letters(bytes(text)))
     return {lang: _dictionary(found, options.dictionary_bytes) for lang, found in passages.items()}
 
 

@@ -20,7 +20,8 @@ def is_held_out(doc_id: int) -> bool:
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_dir, tmp_path):
     docs = read_rows(medium_dir, "documents")
     truth = {doc["doc_id"]: doc["lang"] for doc in docs}
-    hidden = [(d["doc_id"], d["text"], "xx" if is_held_out(d["doc_id"]) else d["lang"]) for d in docs]
+    shown = {doc_id: "xx" if is_held_out(doc_id) else lang for doc_id, lang in truth.items()}
+    hidden = [(doc["doc_id"], doc["text"], shown[doc["doc_id"]]) for doc in docs]
     rows = queries.document_languages(spark, write_corpus(tmp_path, documents=hidden)).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: is_held_out(n) for n in truth}
     assert all(0 <= row.score <= 1 and row.lang_pred in truth.values() for row in rows)
@@ -33,11 +34,11 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_di
 
 def test_odd_rows_have_defined_languages(spark):
     training = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (2, GREEK, "el"), (None, "x", "tiny")]
-    training += [(3, ENGLISH, None), (4, None, "fr"), (5, "123", "de")]
+    training += [(6, "a garden", "en"), (3, ENGLISH, None), (4, None, "fr"), (5, "123", "de")]
     dictionaries = train_dictionaries(with_clashing_columns(documents(spark, training)))
     assert list(dictionaries) == ["en", "el", "tiny"]
 
-    texts = [None, "", "12 + 3 … ²", "THE GARDEN!!", "τα παιδιά", f"{ENGLISH} " + f"{GREEK} " * 5000]
+    texts = [None, "", "12 + 3 … ²", "THE GARDEN!!", "τα παιδιά", ENGLISH + f" {GREEK}" * 5000]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     identified = sorted(identify_languages(docs, dictionaries).collect())
     assert [row.language for row in identified] == ["und", "und", "und", "en", "el", "el"]
