@@ -5,11 +5,14 @@ so a lost executor never repeats more than a part of one stage. All stages but t
 columns that they were given. An empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.llm import decontamination, mixing, quality, sharding, simhash
 from skytrace.llm.corpus import MIX_TREE, SHARD_COUNT, read_corpus_table
 from skytrace.scratch import materialize
+from skytrace.session import build_session
 
 # One epoch, so that mixing brings back no copies. The fifth left out is its room to rebalance.
 RECIPE = mixing.Recipe(MIX_TREE, share=0.8, max_epochs=1)
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -66,6 +66,16 @@ def assign_shards(
     return with_total_before(placed, "slot", F.col("shard"), draw, F.lit(1), tie).drop(tie)
 
 
+def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+    """Writes assigned rows to a new folder as ``shard=<n>/block=<m>``, one Parquet file each.
+
+    A block holds consecutive slots in order, so many tasks can write one shard.
+    """
+    blocks = placed.withColumn("block", F.floor(F.col("slot") / rows_per_file))
+    ordered = blocks.repartition("shard", "block").sortWithinPartitions("shard", "block", "slot")
+    ordered.write.partitionBy("shard", "block").parquet(folder)
+
+
 def moved_rows(
     rows: DataFrame, before: Mapping[int, float], after: Mapping[int, float], key: str = "doc_id"
 ) -> DataFrame:

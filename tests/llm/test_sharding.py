@@ -4,11 +4,12 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
 from skytrace.llm import queries
-from skytrace.llm.sharding import assign_shards, equal_shards, moved_rows
+from skytrace.llm.sharding import assign_shards, equal_shards, moved_rows, write_shards
 from tests.llm.samples import documents, read_rows, with_clashing_columns, write_corpus
 
 
@@ -72,6 +73,14 @@ def test_equal_texts_can_share_a_shard(spark):
     assert len({(row.text, row.shard) for row in placed}) == 5
 
 
+def test_written_blocks_hold_consecutive_slots(spark, tmp_path):
+    placed = assign_shards(spark.range(100).toDF("doc_id"), equal_shards(2))
+    write_shards(placed, str(tmp_path / "shards"), rows_per_file=20)
+    (block,) = tmp_path.glob("shards/shard=1/block=1/*.parquet")
+    assert pq.ParquetFile(block).read()["slot"].to_pylist() == list(range(20, 40))
+    assert pq.read_table(tmp_path / "shards").num_rows == 100
+
+
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: -1, 1: 1}, {0: math.nan}])
 def test_weights_must_make_sense(spark, weights):
     with pytest.raises(ValueError, match="weights"):
