@@ -214,7 +214,7 @@ def _join_by_shuffle(docs: DataFrame, name: str, items: DataFrame, options: Winn
     (key,) = unused_names(docs, "key")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     pairs = texts.join(broadcast_if_small(_candidates(texts, items, options)), "key")
-    spans = pairs.select("key", F.explode(extend_hits("text", "item_id", "item_text")).alias("span"))
+    spans = pairs.withColumn("span", F.explode(extend_hits("text", "item_id", "item_text")))
     found = spans.groupBy("key").agg(F.collect_set("span")).toDF(key, name)
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     overlap = F.struct(n_words.alias("n_words"), F.coalesce(name, F.array()).alias("spans"))

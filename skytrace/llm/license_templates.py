@@ -86,6 +86,8 @@ TEMPLATES = (
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose"
         " {with or without fee} is hereby granted",
     ),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the public domain"
+    ),
     Template("all-rights-reserved", "{All rights reserved}"),
 )

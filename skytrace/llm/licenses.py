@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     folded = F.translate(
         F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
     )
-    files = docs.select("doc_id", F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0).alias("words"))
+    split = F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
+    files = docs.select("doc_id", split.alias("words"))
     idf = inverse_frequencies(files, templates)
     postings = anchor_postings(templates, idf)
 
@@ -129,10 +130,12 @@ def _verified(
         start = F.floor(place / len(templates))
         number = (place % len(templates)).cast("int")
         wording = F.get(wordings, number)
-        missing = F.filter(
-            wording,
-            lambda word: ~F.get(words, (start + word["offset"]).cast("int")).eqNullSafe(word["word"]),
-        )
+
+        def is_missing(expected: Column) -> Column:
+            found = F.get(words, (start + expected["offset"]).cast("int"))
+            return ~found.eqNullSafe(expected["word"])
+
+        missing = F.filter(wording, is_missing)
         match = F.struct(
             start.alias("start"),
             number.alias("template"),

@@ -9,6 +9,7 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template "
     "video".split()
 )
+_NEVER_WRAPPERS = (_FURNITURE_TAGS | {"header"}) - {"form"}
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
     "search".split()
@@ -105,7 +106,7 @@ def _content_wrappers(elements: list[Element]) -> set[Element]:
             and name_words(element).isdisjoint(_FURNITURE_NAMES | _HEADER_NAMES)
         )
         is_wrapper = is_titled_content or _is_main(element) or element in wrappers
-        if is_wrapper and (element.tag == "form" or element.tag not in _FURNITURE_TAGS | {"header"}):
+        if is_wrapper and element.tag not in _NEVER_WRAPPERS:
             wrappers |= {element, element.parent}
         else:
             wrappers.discard(element)

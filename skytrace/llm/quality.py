@@ -197,7 +197,8 @@ def _fit_view(view: View, labelled: list[Row], taught: list[Row], folds: int) ->
     scaling = fit_calibration(scores, labels)
     if scaling.weights[0] < 0:
         scaling = fit_calibration(np.zeros_like(scores), labels)
-    return _ViewFit(fit_logistic(features, targets, penalty).then(scaling), scaling.log_odds(scores))
+    classifier = fit_logistic(features, targets, penalty).then(scaling)
+    return _ViewFit(classifier, scaling.log_odds(scores))
 
 
 def _combine(odds: np.ndarray, labels: np.ndarray) -> Linear:

@@ -31,7 +31,9 @@ _CHARACTER_CLASSES = (
     "|/\\<>",
     "#$%&*+=@^_`~{}[]",
 )
-_IN_CLASS = np.array([[chr(code) in kind for code in range(256)] for kind in _CHARACTER_CLASSES], float)
+_IN_CLASS = np.array(
+    [[chr(code) in kind for code in range(256)] for kind in _CHARACTER_CLASSES], float
+)
 # Shares are taken of so many more bytes and words, so that one odd sign cannot mark a short text.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 24
@@ -80,11 +82,9 @@ def views() -> Column:
         for number, name in enumerate(CATEGORY_COLUMNS)
     ]
     measured = measure(utf8("text"))
-    no_slots = F.array().cast("array<int>")
-    return F.struct(
-        F.struct(no_slots.alias("slots"), measured["content"].alias("measures")).alias("content"),
-        F.struct(F.array(*slots).alias("slots"), measured["page"].alias("measures")).alias("metadata"),
-    )
+    content = F.array().cast("array<int>").alias("slots"), measured["content"].alias("measures")
+    metadata = F.array(*slots).alias("slots"), measured["page"].alias("measures")
+    return F.struct(F.struct(*content).alias("content"), F.struct(*metadata).alias("metadata"))
 
 
 def _measures(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[list, list] | None:

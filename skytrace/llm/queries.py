@@ -51,7 +51,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARD_COUNT
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by either view and by both, and the verdict."""
     return quality.score_quality(
-        read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels")
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "labels"),
     )
 
 
@@ -99,8 +100,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    identified = language.identify_languages(docs, language.train_dictionaries(docs.where(~held_out)))
-    return identified.select(
+    dictionaries = language.train_dictionaries(docs.where(~held_out))
+    return language.identify_languages(docs, dictionaries).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("best_language").alias("lang_pred"),

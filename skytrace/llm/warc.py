@@ -161,9 +161,9 @@ class Archive:
                 "page_id", "url", F.col("refers_to_record").alias("record_id")
             )
         ).withColumn("salt", salt("page_id", "url"))
-        needed = materialize(revisits.groupBy("record_id").agg(F.collect_set("salt").alias("salts")))
+        needed = revisits.groupBy("record_id").agg(F.collect_set("salt").alias("salts"))
         originals = (
-            responses.join(broadcast_if_small(needed), "record_id")
+            responses.join(broadcast_if_small(materialize(needed)), "record_id")
             .dropDuplicates(["record_id"])
             .select("record_id", F.explode("salts").alias("salt"), "html")
         )

@@ -56,7 +56,8 @@ def test_repetitive_texts_and_short_items_match_sql_by_either_join(spark, tmp_pa
 
 
 def test_items_are_digested_in_text_order(spark, tmp_path):
-    data_dir = write_corpus(tmp_path, documents=[(1, ITEM)], benchmark=[(9, ITEM), (10, "Two, three")])
+    items = [(9, ITEM), (10, "Two, three")]
+    data_dir = write_corpus(tmp_path, documents=[(1, ITEM)], benchmark=items)
     report = queries.contamination_report(spark, data_dir).collect()
     assert report == [(1, 12, 12, 2, hashlib.sha256(b"10,9").hexdigest(), True)]
 

@@ -52,7 +52,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, tmp_pat
     data_dir = write_corpus(tmp_path, embeddings=rows)
     found = queries.nearest_embeddings(spark, data_dir)
     assert_same_rows(found, run_sql(data_dir, NEAREST_EMBEDDINGS_SQL))
-    assert [row.vec_id for row in sorted(found.where("query_id = 0").collect())] == [4, 3, 11, 12, 13]
+    first_query = sorted(found.where("query_id = 0").collect())
+    assert [row.vec_id for row in first_query] == [4, 3, 11, 12, 13]
 
 
 def test_many_blocks_repeated_rows_and_extra_columns_change_nothing(spark):
@@ -61,9 +62,9 @@ def test_many_blocks_repeated_rows_and_extra_columns_change_nothing(spark):
     stored = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, vector array<int>"))
     options = IndexOptions(block_postings=240, query_block_rows=8)
     assert sorted(top_k(stored.where("vec_id < 20"), stored, 3, options).collect()) == [
-        (query_id, rank, *match)
-        for query_id in range(20)
-        for rank, match in enumerate(best_by_brute_force(vectors[query_id], vectors, query_id, 3), 1)
+        (own, rank, *match)
+        for own in range(20)
+        for rank, match in enumerate(best_by_brute_force(vectors[own], vectors, own, 3), 1)
     ]
     with pytest.raises(ValueError, match="positive"):
         top_k(stored, stored, 0)

@@ -13,8 +13,8 @@ from tests.llm.samples import documents, run_sql, with_clashing_columns, write_c
 
 
 def test_the_query_matches_sql(spark, medium_dir):
-    findings = queries.license_findings(spark, medium_dir)
-    assert_same_rows(findings.drop("labels", "score"), run_sql(medium_dir, BASE_LICENSE_FINDINGS_SQL))
+    findings = queries.license_findings(spark, medium_dir).drop("labels", "score")
+    assert_same_rows(findings, run_sql(medium_dir, BASE_LICENSE_FINDINGS_SQL))
 
 
 def test_base_places_and_further_labels(spark, tmp_path):
@@ -61,7 +61,7 @@ def test_matches_equal_those_of_trying_every_place(spark):
             (start, number)
             for start in word_at
             for number, template in enumerate(templates)
-            if all(word_at.get(start + at) == word for at, word, is_key in template.words() if is_key)
+            if all(word_at.get(start + at) == word for at, word, key in template.words() if key)
         ]
 
 

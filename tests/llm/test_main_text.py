@@ -19,6 +19,8 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 TEXT = f"Title\n{ONE}\nShort.\n{TWO}"
 LINKS = "".join(f"<li><a href='/{n}'>Another story, number {n}, to read</a>" for n in range(12))
 CHATTER = f"<div><p>{NOISE}</p></div>" * 9
+UNFINISHED = ["<div>x", "<b>x", "</p>", "<a href='", "<!--", "<script>", "&#9"]
+TAG = "</?(p|div|li|td|tr|a|b|br|h1|h2|article|main|form|header|body)/?>"
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav><ul>{LINKS}</ul></nav>
@@ -60,7 +62,7 @@ def test_blocks_references_and_white_space():
     assert article_of(page) == "\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "</p>", "<a href='", "<!--", "<script>", "&#9"])
+@pytest.mark.parametrize("piece", UNFINISHED)
 def test_hostile_markup_takes_linear_time(piece):
     def seconds(repeats: int) -> float:
         start = time.process_time()
@@ -73,7 +75,7 @@ def test_hostile_markup_takes_linear_time(piece):
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
-        st.from_regex(r"</?(p|div|li|td|tr|a|b|br|h1|h2|article|main|form|header|body)/?>", fullmatch=True)
+        st.from_regex(TAG, fullmatch=True)
         | st.sampled_from(["text, ", "comments", " ", "<", "&", "<div class=post>", "<i hidden>"]),
         max_size=25,
     )

@@ -39,7 +39,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         for n, text in (clean | junk | copies | leaked).items()
     ]
     labels = [(n, int(n in clean)) for n in (clean | junk) if n % 2 == 0]
-    data_dir = write_corpus(tmp_path, documents=rows + rows[:3], labels=labels, benchmark=[(1, item)])
+    rows += rows[:3]
+    data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     docs = with_clashing_columns(read_corpus_table(spark, data_dir, "documents"))
     columns, kept = docs.columns, []

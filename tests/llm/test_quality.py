@@ -1,5 +1,6 @@
 """The co-trained quality classifier. The junk texts are made up for these tests."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -25,7 +26,8 @@ def test_logistic_regression_recovers_its_weights():
 
 def test_calibration_does_not_claim_certainty():
     scores, labels = np.repeat([[-9.0], [9.0]], 8, axis=0), np.repeat([0.0, 1.0], 8)
-    assert fit_calibration(scores, labels).log_odds(scores[-1]) == pytest.approx(np.log(9), abs=0.01)
+    calibration = fit_calibration(scores, labels)
+    assert calibration.log_odds(scores[-1]) == pytest.approx(np.log(9), abs=0.01)
 
 
 def test_held_out_documents_are_classified_and_calibrated(spark, medium_dir):
@@ -51,7 +53,7 @@ def test_each_view_teaches_the_other_and_the_filter_keeps_all_columns(spark):
     assert model.taught == [80, 80]
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(str(row.doc_id) for row in kept.collect()) == sorted(map(str, [*range(300), 0, None]))
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(300), 0, None])
 
 
 def test_without_both_classes_only_texts_without_words_are_rejected(spark):

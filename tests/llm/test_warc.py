@@ -38,7 +38,8 @@ def archive(spark, pages, tmp_path) -> Archive:
 
 
 def test_equal_payloads_revisit_the_smallest_page(spark, tmp_path):
-    rows = [(5, "u", "é"), (2, "v", "é"), (9, None, "é"), (7, "w", None), (8, "x", ""), (1, "y", "e")]
+    rows = [(5, "u", "é"), (2, "v", "é"), (9, None, "é")]
+    rows += [(7, "w", None), (8, "x", ""), (1, "y", "e")]
     records = queries.archived_pages(spark, write_corpus(tmp_path, pages=rows))
     assert sorted(records.collect()) == [
         (1, 1, digest("e"), "response", None),
