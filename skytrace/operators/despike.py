@@ -9,16 +9,12 @@ most sessions are a single chunk, so one pass is the rule.
 A chunk in which every fix is within reach of the one before keeps them all and needs no walk.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skytrace.functions.geo import EARTH_RADIUS_KM
-from skytrace.functions.times import MICROS, quotient
+from skytrace.functions.geo import distance_km
+from skytrace.functions.times import quotient, seconds_between
+from skytrace.operators.rows import with_columns_once
 from skytrace.operators.stored import FIX_ORDER, SESSION, fix_timeline, session_rows
 from skytrace.operators.timeline import previous, running_sum
 from skytrace.operators.tracks import reach_km, step_km, step_s
@@ -27,48 +23,53 @@ from skytrace.scratch import materialize
 CHUNK_FIXES = 200_000
 
 _CHUNK = [*SESSION, "chunk"]
+_BLOCK_FIXES = 256
 
 
-def _distance_km(lat_a: float, lng_a: float, lat_b: float, lng_b: float) -> float:
-    north = math.sin(math.radians(lat_b - lat_a) / 2) ** 2
-    east = math.sin(math.radians(lng_b - lng_a) / 2) ** 2
-    scale = math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b))
-    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(north + scale * east)))
+def _is_reachable(good: Column, fix: Column) -> Column:
+    km = distance_km(good["lat"], good["lng"], fix["lat"], fix["lng"])
+    return km <= reach_km(seconds_between(good["event_time"], fix["event_time"]))
 
 
-def _walk(micros: np.ndarray, lats: np.ndarray, lngs: np.ndarray) -> list[bool]:
-    """Whether each fix is within reach of the last one that was; the first always is."""
-    verdicts, good_time, good_place = [], None, None
-    for time, *place in zip(micros.tolist(), lats.tolist(), lngs.tolist()):
-        kept = good_place is None or (
-            _distance_km(*good_place, *place) <= reach_km((time - good_time) / MICROS)
-        )
-        if kept:
-            good_time, good_place = time, place
-        verdicts.append(kept)
-    return verdicts
+def _walk(anchor: Column, fixes: Column) -> Column:
+    """Folds a chunk's fixes into its ``last_good`` one and whether each is ``kept``.
+
+    Appending to an array copies it, so the verdicts are gathered in short blocks.
+    """
+
+    def state(last_good: Column, kept: Column) -> Column:
+        return F.struct(last_good.alias("last_good"), kept.alias("kept"))
 
+    def judge_fix(walk: Column, index: Column) -> Column:
+        good, fix = walk["last_good"], fixes[index]["fix"]
+        keep = state(fix, F.array_append(walk["kept"], True))
+        drop = state(good, F.array_append(walk["kept"], False))
+        return F.when(_is_reachable(good, fix), keep).otherwise(drop)
 
-@F.pandas_udf(T.ArrayType(T.BooleanType()))
-def _walk_chunks(micros: pd.Series, lats: pd.Series, lngs: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_walk, micros, lats, lngs)), dtype=object)
+    def judge_block(walk: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.sequence(start, F.least(start + _BLOCK_FIXES, F.size(fixes)) - 1),
+            state(walk["last_good"], F.array().cast("array<boolean>")),
+            judge_fix,
+            lambda end: state(end["last_good"], F.array_append(walk["kept"], end["kept"])),
+        )
+
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(fixes) - 1, F.lit(_BLOCK_FIXES)),
+        state(anchor, F.array().cast("array<array<boolean>>")),
+        judge_block,
+        lambda end: state(end["last_good"], F.flatten(end["kept"])),
+    )
 
 
 def _judge(chunks: DataFrame) -> DataFrame:
     """Sets ``kept`` for the ``fixes`` of each chunk, and ``last_good`` for the next chunk."""
-    path = F.concat(F.array("anchor"), F.col("fixes.fix"))
-    doubtful = F.when(F.col("has_jump"), path).otherwise(F.array())
-    micros = F.transform(doubtful["event_time"], F.unix_micros)
-    walked = chunks.withColumn("walk", _walk_chunks(micros, doubtful["lat"], doubtful["lng"]))
-    verdicts = F.expr("if(has_jump, walk, array_repeat(true, size(fixes) + 1))")
-    from_end = F.array_position(F.reverse(verdicts), True).cast("int")
-    return walked.select(
-        *_CHUNK,
-        "anchor",
-        "fixes",
-        F.slice(verdicts, 2, F.size("fixes")).alias("kept"),
-        F.element_at(path, -from_end).alias("last_good"),
+    all_kept = F.struct(
+        F.element_at("fixes", -1)["fix"].alias("last_good"),
+        F.array_repeat(F.lit(True), F.size("fixes")).alias("kept"),
     )
+    walk = F.when(F.col("has_jump"), _walk(F.col("anchor"), F.col("fixes"))).otherwise(all_kept)
+    return with_columns_once(chunks, walk=walk).select(*_CHUNK, "anchor", "fixes", "walk.*")
 
 
 def _wrong_guesses(judged: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def test_spikes_on_and_across_chunk_edges_are_settled(spark, tmp_path):
     assert_matches_sql(judged, DESPIKE_TRACKS_SQL, data_dir)
 
 
+def test_a_walk_carries_its_last_good_fix_over_many_blocks(spark):
+    kept = [second % 3 != 1 and not 250 < second < 530 for second in range(900)]
+    rows = [flat_row(s, lat=0.0 if good else 50.0, lng=0.0) for s, good in enumerate(kept)]
+    assert [row.kept for row in despike(flat_frame(spark, rows)).orderBy("seq").collect()] == kept
+
+
 def distance_to_segment(point: complex, start: complex, end: complex) -> float:
     along = ((point - start) / (end - start)).real if end != start else 0
     return abs(point - start - min(max(along, 0), 1) * (end - start))
