@@ -9,12 +9,15 @@ from skytrace.functions.fields import callsign, is_set
 from skytrace.functions.geo import EARTH_RADIUS_KM, distance_km, is_fix, unit_vector
 from skytrace.functions.times import epoch_seconds, seconds_between
 from skytrace.operators.components import connected_components
+from skytrace.operators.rows import shuffle_partitions
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.scratch import materialize
 
 # The width of grid cells along each axis, in separations. Wider cells mean fewer copies of the
 # fixes near an edge, but more fixes in a cell that are not close.
-CELL_WIDTHS = {"x": 8, "y": 8, "z": 8, "t": 4}
+CELL_WIDTHS = {"x": 8, "y": 8, "z": 8, "t": 4, "h": 8}
+PIECE_FIXES = 256
+_HIGHEST_FT = 10**9
 # Slightly over one separation, so that floating-point error cannot lose a cell.
 _REACH = 1.001
 
@@ -28,9 +31,11 @@ class Separation:
     feet: int = 1000
 
     def coordinates(self) -> dict[str, Column]:
-        """A fix in earth-centred space and in time, measured in separations."""
+        """A fix in earth-centred space, in time and in height, measured in separations."""
         x, y, z = (axis * (EARTH_RADIUS_KM / self.km) for axis in unit_vector())
-        return {"x": x, "y": y, "z": z, "t": epoch_seconds("event_time") / self.seconds}
+        time = epoch_seconds("event_time") / self.seconds
+        height = F.greatest(F.least("alt", F.lit(_HIGHEST_FT)), F.lit(-_HIGHEST_FT)) / self.feet
+        return {"x": x, "y": y, "z": z, "t": time, "h": height}
 
 
 def _in_cells(fixes: DataFrame, reach: float) -> DataFrame:
@@ -42,26 +47,40 @@ def _in_cells(fixes: DataFrame, reach: float) -> DataFrame:
 
 
 def _bundled(fixes: DataFrame, side: str) -> DataFrame:
-    bundles = fixes.groupBy("cell", *SESSION).agg(F.collect_set("fix"))
-    return bundles.toDF("cell", f"hex_{side}", f"sessionid_{side}", f"fixes_{side}")
+    """A session's distinct fixes in a cell, by time, in pieces of at most ``PIECE_FIXES``."""
+    bundles = fixes.groupBy("cell", *SESSION).agg(F.sort_array(F.collect_set("fix")).alias("fixes"))
+    starts = F.sequence(F.lit(1), F.size("fixes"), F.lit(PIECE_FIXES))
+    pieces = F.explode(F.transform(starts, lambda start: F.slice("fixes", start, PIECE_FIXES)))
+    names = "cell", f"hex_{side}", f"sessionid_{side}", f"fixes_{side}"
+    return bundles.select("cell", *SESSION, pieces).toDF(*names)
+
+
+def _starts_in_time(later: str, earlier: str, seconds: float) -> Column:
+    first, last = F.element_at(later, 1), F.element_at(earlier, -1)
+    return seconds_between(last["event_time"], first["event_time"]) <= seconds
 
 
 def close_approaches(flat: DataFrame, separation: Separation = Separation()) -> DataFrame:
     """Pairs of sessions of different aircraft with close airborne fixes.
 
-    Each fix lives in one cell of a space-time grid and visits the cells within reach of it. A
-    session's distinct fixes in a cell, under a minute's worth, travel as one row, so the join pairs
-    only different aircraft that were in the same few kilometres at the same time, and an aircraft
-    that floods a cell is never compared with itself.
+    Each fix lives in one cell of a grid over space, time and altitude, and visits the cells within
+    reach of it. A session's distinct fixes in a cell travel in pieces of a bounded size, so the
+    join pairs only different aircraft that were near each other, and an aircraft that floods a cell
+    is never compared with itself. The pairs of pieces are dealt over all tasks before their fixes
+    are compared, so a crowded cell is not the work of one.
     """
     airborne = session_rows(flat).where(is_fix() & F.isnotnull("alt") & ~is_set("gnd"))
     fixes = airborne.withColumns(
         {"fix": F.struct("event_time", "lat", "lng", "alt"), **separation.coordinates()}
     )
     living, visiting = _bundled(_in_cells(fixes, 0), "a"), _bundled(_in_cells(fixes, _REACH), "b")
+    piece_pair = "hex_a", "hex_b", F.get("fixes_a", 0), F.get("fixes_b", 0)
     pairs = (
         living.join(visiting, "cell")
         .where("hex_a < hex_b")
+        .where(_starts_in_time("fixes_a", "fixes_b", separation.seconds))
+        .where(_starts_in_time("fixes_b", "fixes_a", separation.seconds))
+        .repartition(shuffle_partitions(flat.sparkSession), *piece_pair)
         .withColumn("a", F.explode("fixes_a"))
         .withColumn("b", F.explode("fixes_b"))
         .where(F.abs(seconds_between("a.event_time", "b.event_time")) <= separation.seconds)

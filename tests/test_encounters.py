@@ -54,6 +54,19 @@ def test_no_pair_is_lost_at_a_cell_edge_or_a_pole(spark, tmp_path):
     assert_matches_sql(approaches, traffic.CLOSE_APPROACHES_SQL, data_dir)
 
 
+def test_a_flooded_cell_is_compared_in_pieces_with_the_same_result(spark, tmp_path):
+    random = Random(3)
+    rows = [
+        flat_row(random.uniform(0, 39), hex=address, alt=random.randrange(3000), **place)
+        for address in ("A00001", "B00002")
+        for _ in range(5 * encounters.PIECE_FIXES)
+        for place in [dict(lat=random.uniform(40, 40.05), lng=random.uniform(0, 0.05))]
+    ]
+    data_dir = write_dataset(tmp_path, transponder=rows)
+    approaches = traffic.close_approaches(spark, data_dir)
+    assert_matches_sql(approaches, traffic.CLOSE_APPROACHES_SQL, data_dir)
+
+
 def test_uses_of_one_callsign_from_an_instant_to_a_year_long(spark, tmp_path):
     random, rows = Random(8), []
     for n in range(300):

@@ -20,6 +20,7 @@ MOST_SHUFFLES = {
     "parse_messages": 0,
     "unnest_sessions": 0,
     "circling_sessions": 1,
+    "despike_tracks": 1,
     "geofence_visits": 1,
     "low_altitude_segments": 1,
     "message_field_profile": 1,
@@ -31,7 +32,7 @@ MOST_SHUFFLES = {
     "emergency_episodes": 2,
     "flight_phases": 2,
     "reconcile_flat_nested": 2,
-    "close_approaches": 5,
+    "close_approaches": 6,
 }
 
 
