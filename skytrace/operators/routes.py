@@ -1,13 +1,11 @@
 """Finding, for each session, another aircraft's session that flew nearly the same route.
 
-A route is a set of grid cells, compared by Jaccard similarity. The search has three steps, each
-of which sees only what the one before left open:
-
-1. Sessions with equal routes collapse into one *shape*, however popular the route.
-2. Shapes are hashed into MinHash buckets and compared with two members of each of their buckets.
-   This is linear, and finds a near twin for most shapes in busy corridors.
-3. An exact prefix-filtered join looks for any partner that beats the one found by more than the
-   allowed slack. The better the partner found, the shorter the prefix and the fewer the candidates.
+A route is a set of grid cells, compared by Jaccard similarity. Sessions with equal routes collapse
+into one *shape*, however popular the route. Shapes are then sorted by each of several MinHash
+bands (Bawa, Condie and Ganesan, "LSH forest", 2005). The more alike two shapes are, the more
+leading hashes they share and the closer they sort, in a quiet area as in a busy corridor. A shape
+is compared exactly with its two nearest neighbours of another aircraft in each order, so the work
+grows in proportion to the shapes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,37 +13,33 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.geo import grid_cell, is_fix
 from skytrace.operators.stored import SESSION, session_rows
+from skytrace.operators.timeline import Timeline, following, latest, previous, upcoming
 from skytrace.scratch import materialize
 
 CELLS_PER_DEGREE = 10
 MIN_CELLS = 5
 MIN_SIMILARITY = 0.6
-SLACK = 0.1
-# Hashes per band. Long bands tell near twins apart in a busy corridor; short ones suit quiet areas.
-BAND_SIZES = (2, 3, 4, 6, 9)
+BANDS = 24
+BAND_HASHES = 8
 
-_EPSILON = 1e-9
+_HASH_SLICE_BITS = 20
 
 
 def session_routes(flat: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
-    """Each session's ``cells``, rarest first. The grid, not the traffic, bounds their number."""
+    """Each session's sorted ``cells``. The grid, not the traffic, bounds their number."""
     cell = F.shiftleft(grid_cell("lat", CELLS_PER_DEGREE), 32) + grid_cell("lng", CELLS_PER_DEGREE)
     routes = (
         session_rows(flat)
         .where(is_fix())
         .withColumn("cell", cell)
         .groupBy(*SESSION)
-        .agg(F.collect_set("cell").alias("cells"))
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     )
-    visits = routes.where(F.size("cells") >= min_cells).select(
-        F.struct(*SESSION).alias("session"), F.explode("cells").alias("cell")
-    )
-    ranked = visits.join(visits.groupBy("cell").count(), "cell")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
-    return ranked.groupBy("session").agg(rarest_first.alias("cells"))
+    long_enough = routes.where(F.size("cells") >= min_cells)
+    return long_enough.select(F.struct(*SESSION).alias("session"), "cells")
 
 
-def _shapes(routes: DataFrame) -> DataFrame:
+def distinct_shapes(routes: DataFrame) -> DataFrame:
     """Distinct routes with two of their sessions, and their ``owner`` if one aircraft flew all."""
     shapes = routes.groupBy("cells").agg(
         F.min("session").alias("shape"), F.max("session").alias("twin")
@@ -66,64 +60,46 @@ def _best_partners(candidates: DataFrame, shapes: DataFrame, threshold: float) -
     return best.where(F.col("best.similarity") >= threshold)
 
 
-def _band(number: int, size: int) -> Column:
-    minima = (f"array_min(transform(cells, c -> hash(c, {number}, {row})))" for row in range(size))
-    return F.expr(f"xxhash64({number}, {', '.join(minima)})")
-
+def _signature(band: Column) -> Column:
+    def least_hash(row: Column) -> Column:
+        return F.array_min(F.transform("cells", lambda cell: F.hash(cell, band, row)))
 
-def _bucket_mates(shapes: DataFrame) -> DataFrame:
-    """Pairs each shape with its buckets' two outermost members, which differ in owner if any do."""
-    bands = F.array(*(_band(number, size) for number, size in enumerate(BAND_SIZES)))
-    members = shapes.select("shape", "owner", F.explode(bands).alias("bucket"))
-    member = F.struct(F.hash("bucket", "owner"), "owner", "shape")
-    outermost = members.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("mates"))
-    mates = members.dropna(subset="owner").join(outermost, "bucket")
-    return (
-        mates.withColumn("mate", F.explode("mates"))
-        .where("NOT mate.owner <=> owner")
-        .select("shape", F.col("mate.shape").alias("other"))
-    )
+    return F.transform(F.sequence(F.lit(1), F.lit(BAND_HASHES)), least_hash)
 
 
-def _prefix(threshold: Column | float) -> Column:
-    """Two routes that are at least this similar share a cell among these, their rarest."""
-    spare = F.size("cells") - F.ceil(F.size("cells") * threshold - _EPSILON)
-    return F.posexplode(F.slice("cells", 1, (spare + 1).cast("int")))
+def neighbouring_shapes(shapes: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Each single-aircraft ``shape`` with up to two ``other`` owners' shapes from every band."""
+    banded = shapes.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    hashes = F.col("hashes")
+    signed = banded.select("shape", "owner", "band", _signature(F.col("band")).alias("hashes"))
+    member = F.struct("owner", "shape")
 
+    def other_owner(neighbour: str) -> Column:
+        return F.expr(f"if({neighbour}.owner <=> owner, NULL, {neighbour}.shape)")
 
-def _possible_improvements(wanting: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:
-    """All shapes that may reach the similarity ``needed`` by each of the ``wanting`` ones."""
-    probes = wanting.select(
-        "shape", "owner", "needed", F.size("cells").alias("size"),
-        _prefix(F.col("needed")).alias("place", "cell"),
+    ordered = Timeline.of(
+        materialize(signed).withColumn("bucket", hashes[0]),
+        ["band", "bucket"],
+        ["hashes", "shape"],
+        F.shiftright(hashes[1], _HASH_SLICE_BITS),
     )
-    index = shapes.select(
-        F.col("shape").alias("other"),
-        F.col("owner").alias("other_owner"),
-        F.size("cells").alias("other_size"),
-        _prefix(threshold).alias("other_place", "cell"),
+    flanked = ordered.annotate(before=previous(member), after=following(member)).annotate(
+        left=latest(other_owner("before")), right=upcoming(other_owner("after"))
     )
-    # From their first shared cell on, at best all of the shorter remainder is shared too.
-    at_best = F.expr("least(size - place, other_size - other_place)")
-    ceiling = at_best / (F.col("size") + F.col("other_size") - at_best)
-    candidates = probes.join(index, "cell").where("NOT other_owner <=> owner")
-    return candidates.where(ceiling >= F.col("needed") - _EPSILON)
+    others = F.explode(F.array_compact(F.array("left", "right")))
+    return flanked.rows.dropna(subset="owner").select("shape", others.alias("other"))
 
 
 def similar_routes(
-    flat: DataFrame, threshold: float = MIN_SIMILARITY, slack: float = SLACK
+    flat: DataFrame, threshold: float = MIN_SIMILARITY, bands: int = BANDS
 ) -> DataFrame:
-    """For each session with a match of ``threshold`` or more, one within ``slack`` of its best."""
+    """For nearly every session with a match of ``threshold`` or more, one close to its best.
+
+    Similarities are exact. More ``bands`` miss fewer matches.
+    """
     routes = materialize(session_routes(flat))
-    shapes = materialize(_shapes(routes))
-    hashed = materialize(_best_partners(_bucket_mates(shapes), shapes, threshold))
-
-    needed = F.coalesce(F.col("best.similarity") + slack, F.lit(threshold))
-    unshared = shapes.dropna(subset="owner").join(hashed, "shape", "left")
-    wanting = unshared.withColumn("needed", needed).where("needed < 1")
-    candidates = _possible_improvements(wanting, shapes, threshold)
-    found = hashed.union(_best_partners(candidates, shapes, threshold))
-    best = found.groupBy("shape").agg(F.max("best").alias("best"))
+    shapes = materialize(distinct_shapes(routes))
+    best = _best_partners(neighbouring_shapes(shapes, bands), shapes, threshold)
 
     matched = shapes.join(best, "shape", "left").where("owner IS NULL OR best IS NOT NULL")
     match = F.coalesce("best.match", F.expr("if(shape.hex != session.hex, shape, twin)"))

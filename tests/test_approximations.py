@@ -1,13 +1,16 @@
 """The approximate queries against exact answers, within their stated errors."""
 
 from bisect import bisect_left, bisect_right
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from skytrace.operators import routes as route_search
 from skytrace.operators.receivers import heavy_talkers
 from skytrace.operators.traffic import daily_sketches, distinct_aircraft
 from skytrace.plans import quality, traffic
+from tests.builders import flat_frame, flat_row
 from tests.comparison import fetch
 
 
@@ -66,12 +69,13 @@ def test_heavy_talkers_among_more_aircraft_than_the_sketch_holds(spark):
     assert (talker.hex, talker.messages) == ("LOUD", pytest.approx(10_000, abs=1250))
 
 
-def test_every_session_with_a_similar_route_gets_one_near_its_best(spark, data_dir):
+def test_nearly_every_session_with_a_similar_route_gets_one_near_its_best(spark, data_dir):
     cells = fetch(data_dir, traffic.ROUTE_CELLS_SQL)
     routes = {session: set(route) for session, route in cells}
     rows = traffic.approx_similar_routes(spark, data_dir).collect()
     found = {row[:2]: (row[2:4], row.similarity) for row in rows}
     assert rows and len(found) == len(rows) and found.keys() <= routes.keys()
+    near_best = []
     for session, route in routes.items():
         similarities = {
             other: len(route & theirs) / len(route | theirs)
@@ -79,7 +83,29 @@ def test_every_session_with_a_similar_route_gets_one_near_its_best(spark, data_d
             if other[0] != session[0] and not route.isdisjoint(theirs)
         }
         best = max(similarities.values(), default=0)
-        assert (session in found) == (best >= 0.6)
-        if session in found:
-            match, similarity = found[session]
-            assert similarity == similarities[match] >= max(0.6, best - 0.1)
+        match, similarity = found.get(session, (None, 0))
+        assert match is None or similarity == similarities[match] >= 0.6
+        if best >= 0.6:
+            near_best.append(similarity >= best - 0.1)
+    assert sum(near_best) >= 0.99 * len(near_best)
+
+
+def test_a_crowded_corridor_needs_few_comparisons_and_keeps_its_recall(spark):
+    random = Random(4)
+    routes = {(f"{n % 300:06X}", str(n)): set(random.sample(range(22), 12)) for n in range(1200)}
+    rows = [
+        flat_row(cell, hex=address, sessionid=name, lat=0.05, lng=cell / 10 + 0.05)
+        for (address, name), cells in routes.items()
+        for cell in cells
+    ]
+    flat = flat_frame(spark, rows)
+    shapes = route_search.distinct_shapes(route_search.session_routes(flat))
+    assert route_search.neighbouring_shapes(shapes).count() <= 2 * route_search.BANDS * len(routes)
+
+    found = {row[:2]: row.similarity for row in route_search.similar_routes(flat).collect()}
+    best = {
+        session: max(len(own & r) / len(own | r) for s, r in routes.items() if s[0] != session[0])
+        for session, own in routes.items()
+    }
+    assert min(best.values()) >= 0.6
+    assert sum(found.get(session, 0) >= best[session] - 0.1 for session in best) >= 0.9 * len(best)
