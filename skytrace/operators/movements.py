@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from skytrace.functions.geo import distance_km, grid_cell, is_fix
 from skytrace.functions.times import seconds_between
 from skytrace.operators.medians import exact_medians
-from skytrace.operators.stored import FIX_ORDER, SESSION, instant_timeline, session_rows
+from skytrace.operators.stored import (
+    FIX_ORDER,
+    SESSION,
+    instant_timeline,
+    session_census,
+    session_rows,
+)
 from skytrace.operators.timeline import Timeline, following, latest, previous, upcoming
 from skytrace.scratch import materialize
 
@@ -20,6 +26,7 @@ def movements(flat: DataFrame) -> DataFrame:
         rows,
         F.bool_or(F.col("gnd") != 0).alias("grounded"),
         F.min(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
+        census=session_census(flat),
     )
     states = instants.annotate(
         was_grounded=previous(F.col("grounded")),

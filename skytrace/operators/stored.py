@@ -28,14 +28,21 @@ def session_rows(flat: DataFrame) -> DataFrame:
     return timed_rows(flat.where(F.isnotnull("sessionid")))
 
 
+def session_census(flat: DataFrame) -> DataFrame:
+    """The session of every row, without reading or checking any time."""
+    return flat.select(F.upper("hex").alias("hex"), "sessionid").dropna()
+
+
 def fix_timeline(rows: DataFrame, *measures: Column, keys: Sequence[str] = SESSION) -> Timeline:
     """Each key's distinct in-range positions in order, with their ``copies`` and ``measures``."""
     return Timeline.of(rows.where(is_fix()), keys, FIX_ORDER).merged(*measures)
 
 
-def instant_timeline(rows: DataFrame, *measures: Column) -> Timeline:
+def instant_timeline(
+    rows: DataFrame, *measures: Column, census: DataFrame | None = None
+) -> Timeline:
     """Each session's distinct event times in order, with their ``copies`` and ``measures``."""
-    return Timeline.of(rows, SESSION, ["event_time"]).merged(*measures)
+    return Timeline.of(rows, SESSION, ["event_time"], census=census).merged(*measures)
 
 
 def session_spans(flat: DataFrame) -> DataFrame:

@@ -134,13 +134,18 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         slicing: Column | None = None,
+        census: DataFrame | None = None,
     ) -> "Timeline":
-        """Runs one job to find the hot series, of which there are at most four per task."""
+        """Runs one job to find the hot series, of which there are at most four per task.
+
+        A ``census`` is counted in place of the rows: the keys of a superset that is cheaper.
+        """
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         most_hot = round(shuffle_partitions(spark) / HOT_SHARE)
         series = F.xxhash64(F.struct(*keys))
-        large = rows.rollup(series.alias("series")).count().where(F.col("count") > min_rows)
+        counted = rows if census is None else census
+        large = counted.rollup(series.alias("series")).count().where(F.col("count") > min_rows)
         sizes = dict(large.orderBy(F.desc("count"), "series").head(1 + most_hot))
         limit = sizes.pop(None, 0) / most_hot
         hot_series = [key for key, size in sizes.items() if size > limit]

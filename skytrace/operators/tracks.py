@@ -15,6 +15,7 @@ from skytrace.operators.stored import (
     SESSION,
     fix_timeline,
     instant_timeline,
+    session_census,
     session_rows,
     timed_rows,
 )
@@ -124,7 +125,8 @@ def state_vectors(flat: DataFrame) -> DataFrame:
     Of several values sent at one time, the greatest counts.
     """
     fix = F.when(is_fix(), F.struct("lat", "lng")).alias("fix")
-    sent = Timeline.of(session_rows(flat), SESSION, ["event_time"]).merged(
+    series = Timeline.of(session_rows(flat), SESSION, ["event_time"], census=session_census(flat))
+    sent = series.merged(
         *(F.max(name).alias(name) for name in STATE_FIELDS), by=[fix]
     )
     known = sent.annotate(
