@@ -59,10 +59,10 @@ def unusual_sessions(flat: DataFrame) -> DataFrame:
     aspect that nothing can be compared with scores 0.
     """
     visits = materialize(
-        waypoints(flat)
-        .withColumns({"area": cell_of(AREAS_PER_DEGREE), "cell": cell_of(CELLS_PER_DEGREE)})
+        waypoints(flat, CELLS_PER_DEGREE)
+        .withColumns({"area": cell_of(AREAS_PER_DEGREE), "alt": F.col("lowest")})
         .groupBy(*SESSION, "area", "cell")
-        .agg(F.count("*").alias("minutes"), *(F.avg(name).alias(name) for name in _READINGS))
+        .agg(F.sum("weight").alias("minutes"), *(F.avg(name).alias(name) for name in _READINGS))
     )
     cell_norms = [moment for name in _READINGS for moment in _moments(name, "cell")]
     area_norms = [moment for name in _ASPECTS.values() for moment in _moments(name, "area")]

@@ -1,16 +1,16 @@
 """Arrival, departure and transit corridors, learned from where and how aircraft flew.
 
-Each minute of flight is a *leg*, which lies in a *lane*: a grid cell, a compass sector and a kind
-(climbing, descending or level). Lanes are linked where several aircraft flew from one straight
-into the next. Only a lane's main ways in and out count, so corridors that cross or share an
-airfield stay apart. A corridor is a connected set of lanes.
+Each move between a session's waypoints is a *leg*, which lies in a *lane*: a grid cell, a compass
+sector and a kind (climbing, descending or level). Lanes are linked where several aircraft flew from
+one straight into the next. Only a lane's main ways in and out count, so corridors that cross or
+share an airfield stay apart. A corridor is a connected set of lanes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions import wkt
-from skytrace.functions.geo import EARTH_RADIUS_KM, bearing, cell_of, unit_vector, vector_position
+from skytrace.functions.geo import EARTH_RADIUS_KM, bearing, unit_vector, vector_position
 from skytrace.functions.times import MINUTE_S
 from skytrace.models.features import waypoints
 from skytrace.operators.components import connected_components
@@ -33,10 +33,10 @@ _AXES = ("x", "y", "z")
 
 def flight_legs(flat: DataFrame) -> DataFrame:
     """Believable airborne moves between waypoints, each with its ``lane`` and ``lane_before``."""
-    by_minute = Window.partitionBy(*SESSION).orderBy("minute")
-    airborne = waypoints(flat).where(F.isnotnull("alt") & ~F.col("grounded"))
+    by_time = Window.partitionBy(*SESSION).orderBy("event_time", "cell")
+    airborne = waypoints(flat, CELLS_PER_DEGREE).where(F.isnotnull("alt") & ~F.col("grounded"))
     moves = airborne.withColumn(
-        "before", F.lag(F.struct("event_time", "lat", "lng", "alt")).over(by_minute)
+        "before", F.lag(F.struct("event_time", "lat", "lng", "alt")).over(by_time)
     ).where((step_s() <= LEG_S) & step_km().between(LEG_KM, reach_km(step_s())))
 
     climb = (F.col("alt") - F.col("before.alt")) / step_s() * MINUTE_S
@@ -46,19 +46,20 @@ def flight_legs(flat: DataFrame) -> DataFrame:
         .otherwise("transit")
     )
     sector = F.floor(F.col("heading") * SECTORS / 360 + 0.5) % SECTORS
-    cell = cell_of(CELLS_PER_DEGREE)
-    lane = F.struct(kind.alias("kind"), cell.alias("cell"), sector.alias("sector"))
+    lane = F.struct(kind.alias("kind"), "cell", sector.alias("sector"))
     ends, starts = unit_vector(), unit_vector("before.lat", "before.lng")
     legs = moves.withColumn("heading", bearing("before.lat", "before.lng", "lat", "lng")).select(
         *SESSION,
-        "minute",
+        "event_time",
+        "cell",
+        "weight",
         "alt",
         "heading",
         lane.alias("lane"),
         *(((end + start) / 2).alias(axis) for axis, end, start in zip(_AXES, ends, starts)),
         *((end - start).alias(f"d{axis}") for axis, end, start in zip(_AXES, ends, starts)),
     )
-    return legs.withColumn("lane_before", F.lag("lane").over(by_minute))
+    return legs.withColumn("lane_before", F.lag("lane").over(by_time))
 
 
 def _main_links(legs: DataFrame) -> DataFrame:
@@ -75,11 +76,15 @@ def _main_links(legs: DataFrame) -> DataFrame:
     return rated.where(F.col("aircraft") > MAIN_SHARE * F.greatest("busiest_exit", "busiest_entry"))
 
 
+def _weighted_mean(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
+
+
 def _centre_lines(legs: DataFrame, corridors: DataFrame) -> DataFrame:
     """The mean position of the legs around each station along the corridor's mean direction."""
     along = F.expr("(x * ux + y * uy + z * uz) / (sqrt(ux * ux + uy * uy + uz * uz) + 1e-12)")
     nearest = F.floor(along * (EARTH_RADIUS_KM / STATION_KM))
-    lat, lng = vector_position(*map(F.avg, _AXES))
+    lat, lng = vector_position(*map(_weighted_mean, _AXES))
     stations = (
         legs.join(corridors.select("component", "ux", "uy", "uz"), "component")
         .withColumn("station", F.explode(F.sequence(nearest - 1, nearest + 1)))
@@ -92,7 +97,7 @@ def _centre_lines(legs: DataFrame, corridors: DataFrame) -> DataFrame:
 
 
 def _mean_heading() -> Column:
-    east, north = F.sum(F.sin(F.radians("heading"))), F.sum(F.cos(F.radians("heading")))
+    east, north = (F.sum(part(F.radians("heading")) * F.col("weight")) for part in (F.sin, F.cos))
     return (F.degrees(F.atan2(east, north)) + 360) % 360
 
 
@@ -104,7 +109,7 @@ def _describe(legs: DataFrame) -> DataFrame:
         F.concat_ws(":", *name).alias("corridor_id"),
         least["kind"].alias("kind"),
         _mean_heading().alias("heading"),
-        F.avg("alt").alias("mean_alt"),
+        _weighted_mean("alt").alias("mean_alt"),
         F.count_distinct(*SESSION).alias("sessions"),
         F.count_distinct("hex").alias("aircraft"),
         *(F.sum(f"d{axis}").alias(f"u{axis}") for axis in _AXES),
@@ -121,6 +126,6 @@ def learn_corridors(flat: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFr
     lanes = connected_components(_main_links(legs)).withColumnRenamed("node", "lane")
     legs = materialize(legs.drop("lane_before").join(lanes, "lane"))
     corridors = materialize(_describe(legs).where(F.col("aircraft") >= min_aircraft))
-    members = legs.groupBy("component", *SESSION).agg(F.count("*").alias("minutes"))
+    members = legs.groupBy("component", *SESSION).agg(F.sum("weight").alias("minutes"))
     drawn = corridors.join(_centre_lines(legs, corridors), "component")
     return drawn.join(members, "component").drop("component", "ux", "uy", "uz")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.fields import is_set
-from skytrace.functions.geo import is_fix
+from skytrace.functions.geo import cell_of, is_fix
 from skytrace.functions.times import MINUTE_S, floor_time
 from skytrace.operators.rows import shuffle_partitions
-from skytrace.operators.stored import FIX_ORDER, SESSION, session_rows
+from skytrace.operators.stored import SESSION, session_rows
 
 SEED = 7
 TOP_SPEED_KT = 2000
@@ -41,17 +41,37 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
-def waypoints(flat: DataFrame) -> DataFrame:
-    """Each session once per ``minute`` with a fix: its first fix, altitude and speed then.
+def waypoints(flat: DataFrame, cells_per_degree: float) -> DataFrame:
+    """The mean time and place of a session's fixes in each ``minute`` and grid ``cell``.
 
-    Chatty transponders thus weigh no more than quiet ones. Decoding faults make altitudes far too
-    high, so the least of the minute is taken.
+    Every fix counts, but the ``weight`` of a minute's waypoints sums to 1, so chatty transponders
+    weigh no more than quiet ones. Speed and being ``grounded`` are those of the whole minute.
+    Decoding faults make altitudes far too high, so ``alt`` is the least of the waypoint's fixes, or
+    else of its minute, and ``lowest`` that of its minute.
     """
-    minute = floor_time("event_time", MINUTE_S).alias("minute")
-    summarized = session_rows(flat).groupBy(*SESSION, minute).agg(
-        F.min(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
+    minute = floor_time("event_time", MINUTE_S)
+    cell = F.when(is_fix(), cell_of(cells_per_degree))
+    visits = session_rows(flat).groupBy(*SESSION, minute.alias("minute"), cell.alias("cell")).agg(
+        F.count(cell).alias("fixes"),
+        F.avg(F.unix_micros("event_time") - F.unix_micros(minute)).cast("long").alias("micros"),
+        *(F.avg(name).alias(name) for name in ("lat", "lng", "gs")),
+        F.count("gs").alias("reports"),
         F.min("alt").cast("double").alias("alt"),
-        F.avg("gs").alias("gs"),
         F.bool_or(is_set("gnd")).alias("grounded"),
     )
-    return summarized.where(F.isnotnull("fix")).select("*", "fix.*").drop("fix")
+    in_minute = Window.partitionBy(*SESSION, "minute")
+    speeds = F.sum(F.col("gs") * F.col("reports")).over(in_minute)
+    weighted = visits.select(
+        *SESSION,
+        "minute",
+        "cell",
+        F.timestamp_micros(F.unix_micros("minute") + F.col("micros")).alias("event_time"),
+        "lat",
+        "lng",
+        F.coalesce("alt", F.min("alt").over(in_minute)).alias("alt"),
+        F.min("alt").over(in_minute).alias("lowest"),
+        F.try_divide(speeds, F.sum("reports").over(in_minute)).alias("gs"),
+        F.bool_or("grounded").over(in_minute).alias("grounded"),
+        F.try_divide("fixes", F.sum("fixes").over(in_minute)).alias("weight"),
+    )
+    return weighted.where(F.isnotnull("cell"))

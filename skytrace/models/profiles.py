@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.models.features import SEED, feature_vector, reproducible
+from skytrace.operators.medians import exact_medians
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.scratch import materialize
 
@@ -13,18 +14,16 @@ PROFILE = ("median_alt", "median_gs", "climb_ft")
 
 
 def session_profiles(flat: DataFrame) -> DataFrame:
-    """The ``PROFILE`` of each session with an altitude and a speed.
-
-    Medians are merged from counts per distinct value. Transponders encode altitude and speed in a
-    few thousand steps, so these stay small however long the session.
-    """
-    reading = F.when(F.isnotnull("alt"), F.struct("event_time", "alt"))
-    profiles = session_rows(flat).groupBy(*SESSION).agg(
-        F.median("alt").alias("median_alt"),
-        F.median("gs").alias("median_gs"),
-        F.try_subtract(F.max(reading)["alt"], F.min(reading)["alt"]).alias("climb_ft"),
+    """The ``PROFILE`` of each session with an altitude and a speed."""
+    rows = session_rows(flat)
+    readings = rows.unpivot(list(SESSION), ["alt", "gs"], "field", "reading")
+    by_field = exact_medians(readings, [*SESSION, "field"], "reading").groupBy(*SESSION)
+    medians = by_field.pivot("field", ["alt", "gs"]).max("median").toDF(*SESSION, *PROFILE[:2])
+    height = F.struct("event_time", "alt")
+    climbs = rows.dropna(subset="alt").groupBy(*SESSION).agg(
+        F.try_subtract(F.max(height)["alt"], F.min(height)["alt"]).alias("climb_ft")
     )
-    return profiles.dropna(subset=["median_alt", "median_gs"])
+    return medians.dropna().join(climbs, list(SESSION))
 
 
 def cluster_profiles(profiles: DataFrame, kinds: int = KINDS) -> DataFrame:

@@ -1,9 +1,11 @@
 """Most likely position and velocity, with uncertainty, by Kalman filtering and smoothing.
 
-The model is constant velocity under random acceleration, in earth-centred coordinates. Sessions
-are reduced to one step per second and cut into ten-minute pieces that overlap, so a task's work is
-bounded however long or dense a session is. The smoother forgets within seconds, so the overlap
-makes the cuts invisible. Measurements far from the track are progressively discounted.
+The model is constant velocity under random acceleration, in earth-centred coordinates. Every
+measurement is used: those of one second that agree are averaged into one step, so a chatty
+transponder weighs no more than a quiet one, and those that disagree are steps of their own.
+Sessions are cut into ten-minute pieces that overlap, so a task's work does not grow with their
+length. The smoother forgets within seconds, so the overlap makes the cuts invisible. Measurements
+far from the track are progressively discounted.
 """
 
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from skytrace import schemas
 from skytrace.functions.geo import (
     EARTH_RADIUS_KM,
     KM_PER_S_PER_KNOT,
+    cell_of,
     is_fix,
     unit_vector,
     vector_position,
@@ -30,6 +33,8 @@ from skytrace.operators.tracks import reach_km
 
 PIECE_S = 600
 OVERLAP_S = 120
+# Fixes agree if they lie in one cell of about 200 metres.
+AGREEMENT_CELLS_PER_DEGREE = 500
 
 _POSITION, _VELOCITY = ("x", "y", "z"), ("vx", "vy", "vz")
 _ESTIMATE = (*_POSITION, *_VELOCITY, "position_var", "velocity_var")
@@ -95,7 +100,7 @@ def _out_of_reach(times: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -
     """Fixes that no aircraft could link with the most central fix of their series."""
     series = np.repeat(np.arange(len(sizes)), sizes)
     centres = pd.DataFrame(positions).groupby(series).transform("median").to_numpy()
-    off_centre = pd.Series(np.linalg.norm(positions - centres, axis=1))
+    off_centre = pd.Series(np.linalg.norm(positions - centres, axis=1)).fillna(np.inf)
     central = off_centre.groupby(series).idxmin().to_numpy()[series]
     apart_km = np.linalg.norm(positions - positions[central], axis=1)
     return apart_km > reach_km(np.abs(times - times[central]))
@@ -144,32 +149,55 @@ def _estimates(steps: Column, noise: Noise) -> Column:
 
 
 def _compass(lat: Column, lng: Column) -> tuple[list[Column], list[Column]]:
-    """Earth-centred unit vectors that point east and north at a position."""
-    lat, lng = F.radians(lat), F.radians(lng)
+    """Earth-centred unit vectors that point east and north at a position, or at 0, 0 if unknown."""
+    lat, lng = F.radians(F.zeroifnull(lat)), F.radians(F.zeroifnull(lng))
     east = [-F.sin(lng), F.cos(lng), F.lit(0.0)]
     return east, [-F.sin(lat) * F.cos(lng), -F.sin(lat) * F.sin(lng), F.cos(lat)]
 
 
+def _borrowed_fixes(pieces: DataFrame) -> DataFrame:
+    """For each piece without a fix, the session's nearest one on either side, to reckon from."""
+    ends = pieces.groupBy(*SESSION, "piece").agg(
+        F.min("fix").alias("first"), F.max("fix").alias("last")
+    )
+    session = Window.partitionBy(*SESSION)
+    before = F.max("last").over(session.orderBy("piece"))
+    after = F.min("first").over(session.orderBy(F.desc("piece")))
+    return (
+        ends.withColumn("nearest", F.array(before, after))
+        .where(F.isnull("first"))
+        .select(*SESSION, "piece", F.explode(F.array_compact("nearest")).alias("fix"))
+        .withColumns(dict.fromkeys(["second", "event_time"], F.col("fix.event_time")))
+    )
+
+
 def _steps(flat: DataFrame) -> DataFrame:
-    """Each second's first fix and report as a ``step``, in every ``piece`` that it belongs to."""
-    is_report = is_velocity_report()
-    seconds = (
+    """The measurements as a ``step`` each, in every ``piece`` that they belong to."""
+    is_report, second = is_velocity_report(), floor_time("event_time", 1)
+    agreeing = (
         session_rows(flat)
         .where(is_fix() | is_report)
-        .groupBy(*SESSION, floor_time("event_time", 1).alias("second"))
+        .groupBy(
+            *SESSION,
+            second.alias("second"),
+            F.when(is_fix(), cell_of(AGREEMENT_CELLS_PER_DEGREE)).alias("cell"),
+            F.when(is_report, F.struct("gs", "trk")).alias("report"),
+        )
         .agg(
-            F.min(F.when(is_fix(), F.struct(*FIX_ORDER))).alias("fix"),
-            F.min(F.when(is_report, F.struct("event_time", "gs", "trk"))).alias("report"),
+            F.avg(F.unix_micros("event_time") - F.unix_micros(second)).cast("long").alias("micros"),
+            F.avg("lat").alias("lat"),
+            F.avg("lng").alias("lng"),
         )
+        .withColumn("event_time", F.timestamp_micros(F.unix_micros("second") + F.col("micros")))
+        .withColumn("fix", F.when(F.isnotnull("cell"), F.struct(*FIX_ORDER)))
     )
     near = (floor_time(shift_time("second", shift), PIECE_S) for shift in (-OVERLAP_S, OVERLAP_S))
+    pieces = agreeing.withColumn("piece", F.explode(F.array_distinct(F.array(*near))))
     # A track is a direction only at a place, which the latest or else the first fix supplies.
     in_piece = Window.partitionBy(*SESSION, "piece").orderBy("second")
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = (
-        seconds.withColumn("piece", F.explode(F.array_distinct(F.array(*near))))
-        .withColumn("place", F.coalesce(F.max("fix").over(in_piece), F.min("fix").over(whole)))
-        .where(F.isnotnull("place"))
+    placed = pieces.unionByName(_borrowed_fixes(pieces), allowMissingColumns=True).withColumn(
+        "place", F.coalesce(F.max("fix").over(in_piece), F.min("fix").over(whole))
     )
     speed, track = F.col("report.gs") * KM_PER_S_PER_KNOT, F.radians("report.trk")
     velocity = (
@@ -177,10 +205,9 @@ def _steps(flat: DataFrame) -> DataFrame:
         for east, north in zip(*_compass(F.col("place.lat"), F.col("place.lng")))
     )
     position = (axis * EARTH_RADIUS_KM for axis in unit_vector("fix.lat", "fix.lng"))
-    time = F.coalesce("fix.event_time", "report.event_time")
     step = F.struct(
-        time.alias("event_time"),
-        epoch_seconds(time).alias("t"),
+        "event_time",
+        epoch_seconds("event_time").alias("t"),
         *(value.alias(n) for n, value in zip((*_POSITION, *_VELOCITY), (*position, *velocity))),
     )
     return placed.select(*SESSION, "piece", step.alias("step"))
@@ -189,17 +216,23 @@ def _steps(flat: DataFrame) -> DataFrame:
 def smooth_tracks(flat: DataFrame, noise: Noise = Noise()) -> DataFrame:
     """The estimated state of each session in every second in which it sent a fix or a velocity.
 
-    ``position_sd_km`` and ``speed_sd_kt`` are standard deviations per direction.
+    ``position_sd_km`` and ``speed_sd_kt`` are standard deviations per direction. Far from any
+    fix the position is reckoned from the velocity, and a session without fixes has a null one.
     """
     pieces = _steps(flat).groupBy(*SESSION, "piece").agg(
-        F.sort_array(F.collect_list("step")).alias("step")
+        F.sort_array(F.collect_list("step")).alias("step"), (F.count("step.x") > 0).alias("located")
     )
     estimated = pieces.withColumn("estimate", _estimates(F.col("step"), noise))
-    lat, lng = vector_position(*map(F.col, _POSITION))
+    lat, lng = (F.when(F.col("located"), part) for part in vector_position(*map(F.col, _POSITION)))
+
+    def opens_second(step: Column, index: Column) -> Column:
+        return ~F.floor(step["t"]).eqNullSafe(F.floor(F.get("step", index - 1)["t"]))
+
     states = (
-        estimated.select(*SESSION, "piece", F.inline(F.arrays_zip("step", "estimate")))
-        .where(floor_time("step.event_time", PIECE_S) == F.col("piece"))
-        .select(*SESSION, "step.event_time", "estimate.*")
+        estimated.withColumn("shown", F.transform("step", opens_second))
+        .select(*SESSION, "piece", "located", F.inline(F.arrays_zip("step", "estimate", "shown")))
+        .where(F.col("shown") & (floor_time("step.event_time", PIECE_S) == F.col("piece")))
+        .select(*SESSION, "located", "step.event_time", "estimate.*")
         .withColumns({"lat": lat, "lng": lng})
     )
     east, north = (
@@ -213,6 +246,6 @@ def smooth_tracks(flat: DataFrame, noise: Noise = Noise()) -> DataFrame:
         "lng",
         (F.hypot(east, north) / KM_PER_S_PER_KNOT).alias("speed_kt"),
         ((F.degrees(F.atan2(east, north)) + 360) % 360).alias("track"),
-        F.sqrt(F.abs("position_var")).alias("position_sd_km"),
+        F.when(F.col("located"), F.sqrt(F.abs("position_var"))).alias("position_sd_km"),
         (F.sqrt(F.abs("velocity_var")) / KM_PER_S_PER_KNOT).alias("speed_sd_kt"),
     )

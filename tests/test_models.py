@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.geo import KM_PER_DEGREE, KM_PER_S_PER_KNOT, distance_km
 from skytrace.models import anomalies, corridors, forecast, landing, position, profiles, smoothing
 from skytrace.plans import learning
+from skytrace.plans.shared_sql import STORED
 from skytrace.sources.dataset import read_table
 from tests.builders import flat_frame, flat_row
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch
@@ -47,8 +48,13 @@ def test_facts_are_exact_and_estimates_in_range_on_awkward_data(spark, awkward_d
 
 @pytest.mark.parametrize("query", [learning.smooth_tracks, learning.unusual_sessions])
 def test_estimates_are_finite_on_awkward_data(spark, awkward_dir, query):
-    numbers = query(spark, awkward_dir).toPandas().select_dtypes("number")
-    assert len(numbers) and np.isfinite(numbers).all(axis=None)
+    estimates = query(spark, awkward_dir).toPandas().set_index(["hex", "sessionid"])
+    numbers = estimates.select_dtypes("number")
+    with_fix = fetch(awkward_dir, f"WITH {STORED} SELECT DISTINCT hex, sessionid FROM fixes")
+    located = numbers.index.isin(with_fix)
+    assert located.any() and np.isfinite(numbers[located]).all(axis=None)
+    velocities = numbers[~located].drop(columns=["lat", "lng", "position_sd_km"], errors="ignore")
+    assert np.isfinite(velocities).all(axis=None)
 
 
 @pytest.fixture(params=["medium_dir", "large_dir"])
@@ -153,6 +159,26 @@ def test_smoothing_beats_the_raw_fixes_and_knows_its_error(spark):
     assert smoothed.speed_kt.between(235, 245).all() and smoothed.track.between(88, 92).all()
 
 
+def test_a_good_fix_after_a_spike_in_the_same_second_is_used(spark):
+    fixes = [flat_row(second + 0.5, lat=1.0, lng=1.0) for second in range(0, 100, 10)]
+    spikes = [flat_row(second, lat=2.0 + second / 10, lng=-5.0) for second in range(0, 70, 10)]
+    smoothed = smoothing.smooth_tracks(flat_frame(spark, fixes + spikes)).toPandas()
+    assert smoothed.lat.tolist() == pytest.approx([1.0] * 10, abs=1e-3)
+    assert (smoothed.position_sd_km < 1.1 * smoothing.Noise().position_km).all()
+
+
+def test_stretches_and_sessions_of_only_velocities_get_estimates(spark):
+    rows = flight("A00001", 0.0, 8.0, track=90, minutes=30)
+    unplaced = [row | dict(lat=None, lng=None) for row in rows]
+    heard = rows[:6] + unplaced[6:] + [row | dict(hex="B00002") for row in unplaced]
+    smoothed = smoothing.smooth_tracks(flat_frame(spark, heard)).orderBy("event_time").toPandas()
+    assert smoothed.speed_kt.between(235, 245).all() and smoothed.track.between(88, 92).all()
+    reckoned, unknown = (session for _, session in smoothed.groupby("hex"))
+    assert reckoned.lng.tolist() == pytest.approx([row["lng"] for row in rows], abs=0.1)
+    assert reckoned.position_sd_km.iloc[-1] > 0.1 * KM_PER_DEGREE
+    assert len(unknown) == len(rows) and unknown.lat.isna().all()
+
+
 def airway(prefix: str, count: int, lat: float, lng: float, track: int, **options) -> list[dict]:
     random = Random(prefix)
     starts = {f"{prefix}{n}": (random.gauss(lat, 0.004), lng + n * 0.002) for n in range(count)}
@@ -172,6 +198,15 @@ def test_each_kind_of_departure_from_normal_is_named(spark):
     assert unusual == {"LOW": "altitude", "SLOW": "speed", "STRAY": "route"}
 
 
+def test_an_excursion_inside_one_minute_raises_the_route_score(spark):
+    strayed = flight("STRAY", 10.55, 20.1, track=90)
+    strayed[32:35] = [row | dict(lat=10.65) for row in strayed[32:35]]
+    rows = airway("N", 40, 10.55, 20.1, track=90) + flight("TWIN", 10.55, 20.1, track=90) + strayed
+    scored = {row.hex: row for row in anomalies.unusual_sessions(flat_frame(spark, rows)).collect()}
+    assert scored["STRAY"].route_score > scored["TWIN"].route_score + 1
+    assert scored["STRAY"].minutes == pytest.approx(12)
+
+
 def test_corridors_that_overlap_or_cross_stay_apart(spark):
     rows = [
         *airway("D", 12, 10.06, 179.6, track=90, alt=1000, climb=1500),
