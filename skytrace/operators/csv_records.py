@@ -26,16 +26,12 @@ class CsvFormat:
     def fault(self) -> Column:
         """What is wrong with the record in ``csv_text``, or null."""
         text, commas = F.col("csv_text"), len(self.schema) - 1
-
-        def has_commas(quantifier: str) -> Column:
-            return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){quantifier}+\z")
-
         fewest = 0 if self.allow_short_records else commas
         stray_break = F.lit(False) if self.allow_line_breaks else text.rlike(r"[\r\n]")
         return (
             F.when(stray_break, "line break")
-            .when(has_commas(f"{{{fewest},{commas}}}"), None)
-            .when(has_commas("*"), "field count")
+            .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fewest},{commas}}}+\z"), None)
+            .when(is_well_quoted(text), "field count")
             .otherwise("quoting")
         )
 
@@ -44,9 +40,16 @@ TYPES_CSV = CsvFormat(schemas.AIRCRAFT_TYPES)
 REGISTRY_CSV = CsvFormat(schemas.REGISTRY, allow_short_records=True, allow_line_breaks=True)
 
 
+def is_well_quoted(text: Column) -> Column:
+    """Whether a record consists of well-formed fields, however many."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def data_records(records: DataFrame) -> DataFrame:
-    """Leaves out headers and empty records."""
-    return records.where((F.col("record_no") != 1) & (F.col("csv_text") != ""))
+    """Leaves out headers and empty records. A ``runaway_header`` stays, to be found malformed."""
+    runaway = F.col("runaway_header") if "runaway_header" in records.columns else F.lit(False)
+    is_data = (F.col("record_no") != 1) & (F.col("csv_text") != "")
+    return records.where(is_data | runaway).drop("runaway_header")
 
 
 def malformed_files(records: DataFrame, csv_format: CsvFormat) -> DataFrame:

@@ -8,12 +8,16 @@ in splits, and lines are joined into records by counting quotes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.operators.csv_records import is_well_quoted
 from skytrace.operators.timeline import Timeline, running_sum, upcoming
 from skytrace.scratch import materialize
 
 
 def read_csv_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_name`` (the path), ``record_no`` from 1, and ``csv_text`` without its line ending."""
+    """``file_name`` (the path), ``record_no`` from 1, and ``csv_text`` without its line ending.
+
+    ``runaway_header`` marks a first record whose stray quote would swallow the lines after it.
+    """
     lines = materialize(
         spark.read.text(pattern, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -35,7 +39,10 @@ def read_csv_records(spark: SparkSession, pattern: str) -> DataFrame:
     parts = numbered.rows.where(opens | F.col("ends"))
     ordered = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     text = F.regexp_replace(F.array_join(ordered, "\n"), r"\r\z", "")
-    return parts.groupBy("file_name", "record_no").agg(text.alias("csv_text"))
+    runaway = (F.col("record_no") == 1) & F.bool_or(~closes) & ~is_well_quoted(text)
+    return parts.groupBy("file_name", "record_no").agg(
+        text.alias("csv_text"), runaway.alias("runaway_header")
+    )
 
 
 def with_export_date(records: DataFrame) -> DataFrame:
