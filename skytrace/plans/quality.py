@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.functions.geo import Circle
-from skytrace.operators import quality, receivers
+from skytrace.operators import clocks, quality, receivers
 from skytrace.plans import shared_sql as sql
 from skytrace.sources.dataset import read_table
 
@@ -118,6 +118,23 @@ COVERAGE_GAPS_SQL = f"""
     GROUP BY ALL"""
 
 
+def receiver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiver's clock error, estimated from transmissions that its partners heard too."""
+    return clocks.clock_offsets(read_table(spark, data_dir, "transponder"))
+
+
+# The lags and weights that the offsets are fitted to.
+RECEIVER_LAGS_SQL = f"""
+    WITH {sql.STORED},
+    heard AS (
+        SELECT (hex, event_time, tt, {sql.READINGS}) AS transmission, sid,
+            min(epoch_us({sql.instant("dml", "tml")})) AS logged
+        FROM timed GROUP BY ALL HAVING logged IS NOT NULL)
+    SELECT a.sid, b.sid, median((a.logged - b.logged) / 1000) AS lag_ms, count(*) AS transmissions
+    FROM heard a JOIN heard b ON a.transmission IS NOT DISTINCT FROM b.transmission
+    WHERE a.sid < b.sid GROUP BY ALL"""
+
+
 def receiver_range(
     spark: SparkSession, data_dir: str, coverage: Circle = HOME_COVERAGE
 ) -> DataFrame:
