@@ -9,20 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.jobs import loads, maps, merges, replay, rewrites
+from skytrace.jobs import loads, maps, merges, replay, rewrites, upkeep
 from skytrace.jobs.bootstrap import bootstrap
 from skytrace.operators import paths, sessions
 from skytrace.operators.csv_records import REGISTRY_CSV, TYPES_CSV
 from skytrace.plans.directory import find_queries
 from skytrace.session import build_session
-from skytrace.sources import layouts
+from skytrace.sources import files, layouts
 from skytrace.sources.archives import read_archives
 from skytrace.sources.csv_files import read_csv_records, with_export_date
 from skytrace.sources.feed import read_capture, stream_capture, stream_feed
-from skytrace.sources.tables import Table
+from skytrace.sources.tables import Layout, Table
+from skytrace.sources.warehouse import Warehouse
 from skytrace.streaming import ingest, monitors, tracks
 from skytrace.streaming.runner import DISORDER_S, StreamJob, StreamOptions
 
+BATCH_MEGABYTES = 4096
+
 STREAMS = {
     "flat": (ingest.ingest_flat, layouts.FLAT),
     "nested": (ingest.ingest_nested, layouts.NESTED),
@@ -46,22 +49,37 @@ LOOKUPS = {
 }
 
 PATH_OPTIONS = {
+    "archive-folder": "folder that receives the Avro archives",
     "archives": "pattern of Avro archive files",
     "capture": "folder or pattern of captured text files",
     "checkpoint": "shared folder from which the stream resumes",
     "data": "dataset folder",
     "feed": "folder in which Parquet files of deliveries arrive",
     "files": "pattern of CSV files",
-    "late": "folder of the late message table",
-    "registry": "folder of the registry table",
+    "late": "the late message table",
+    "registry": "the registry table",
     "registry-files": "pattern of registry CSV files",
     "root": "folder of the warehouse",
-    "table": "folder of the table",
-    "target": "folder of the new table",
+    "table": "the table: namespace.name, or a folder if it has a slash",
+    "target": "the new table",
     "type-files": "pattern of aircraft type CSV files",
 }
 
 
+def _open(spark: SparkSession, table: str, layout: Layout) -> Table:
+    """A table by folder or by name, created if there is none."""
+    if "/" in table:
+        return Table.open(spark, table, layout)
+    namespace, _, name = table.rpartition(".")
+    return Table.named(spark, namespace or spark.catalog.currentDatabase(), name, layout)
+
+
+def _existing(spark: SparkSession, table: str, layout: Layout) -> Table:
+    if not (files.exists(spark, table) if "/" in table else spark.catalog.tableExists(table)):
+        raise SystemExit(f"there is no table {table}")
+    return _open(spark, table, layout)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -70,7 +88,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_capture(spark, args.feed) if args.text else stream_feed(spark, args.feed)
+    stream = stream_capture if args.text else stream_feed
+    return stream(spark, args.feed, bytes_per_batch=args.batch_mb * 2**20)
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
@@ -107,14 +126,14 @@ def run_bootstrap(spark: SparkSession, args: Namespace) -> None:
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     start, layout = STREAMS[args.job]
-    table = Table.open(spark, args.table, layout)
+    table = _open(spark, args.table, layout)
     _follow(start(_feed(spark, args), table, _stream_options(args)), args)
 
 
 def run_alerts(spark: SparkSession, args: Namespace) -> None:
     """Start or resume the stream of emergency alerts."""
-    registry = Table(spark, args.registry, layouts.REGISTRY).read()
-    table = Table.open(spark, args.table, layouts.EMERGENCY_ALERTS)
+    registry = _existing(spark, args.registry, layouts.REGISTRY).read()
+    table = _open(spark, args.table, layouts.EMERGENCY_ALERTS)
     feed = _feed(spark, args)
     _follow(tracks.alert_emergencies(feed, table, _stream_options(args), registry), args)
 
@@ -122,50 +141,63 @@ def run_alerts(spark: SparkSession, args: Namespace) -> None:
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Cut captured text files into sessions and append them to a table."""
     job, layout = REPLAYS[args.form]
-    table = Table.open(spark, args.table, layout)
+    table = _open(spark, args.table, layout)
     job(read_capture(spark, args.capture), table, args.gap, args.signed)
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Append CSV files to a lookup table."""
     csv_format, layout = LOOKUPS[args.lookup]
-    loads.load_csv_files(args.files, csv_format, Table.open(spark, args.table, layout))
+    loads.load_csv_files(args.files, csv_format, _open(spark, args.table, layout))
 
 
 def run_update_registry(spark: SparkSession, args: Namespace) -> None:
     """Apply CSV exports, dated yyyyMMdd in their names, to the registry table."""
     records = with_export_date(read_csv_records(spark, args.files))
-    merges.upsert_registry(records, Table.open(spark, args.table, layouts.REGISTRY))
+    merges.upsert_registry(records, _open(spark, args.table, layouts.REGISTRY))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Append Avro archives to the flat table."""
-    loads.backfill_files(args.archives, Table.open(spark, args.table, layouts.FLAT))
+    loads.backfill_files(args.archives, _open(spark, args.table, layouts.FLAT))
 
 
 def run_merge_late(spark: SparkSession, args: Namespace) -> None:
     """Merge the captured late messages into the flat table's sessions."""
-    late = Table(spark, args.late, layouts.LATE_MESSAGES).read()
-    merges.merge_messages(late, Table(spark, args.table, layouts.FLAT))
+    late = _existing(spark, args.late, layouts.LATE_MESSAGES).read()
+    merges.merge_messages(late, _existing(spark, args.table, layouts.FLAT))
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a flat table's many loads as one, in another folder."""
-    flat = Table(spark, args.table, layouts.FLAT).read()
-    rewrites.compact(flat, Table.open(spark, args.target, layouts.FLAT))
+    flat = _existing(spark, args.table, layouts.FLAT).read()
+    rewrites.compact(flat, _open(spark, args.target, layouts.FLAT))
+
+
+def run_recluster(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small loads of a table's days in place, while streams go on."""
+    upkeep.recluster(_existing(spark, args.table, STREAMS[args.form][1]), args.day)
+
+
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the flat table's old days to Avro archives that a backfill can restore."""
+    table = _existing(spark, args.table, layouts.FLAT)
+    upkeep.archive_days(table, args.archive_folder, args.before)
 
 
 def run_paths(spark: SparkSession, args: Namespace) -> None:
     """Draw a day's most densely tracked flight paths."""
-    flat = Table(spark, args.table, layouts.FLAT).read()
-    registry = Table(spark, args.registry, layouts.REGISTRY).read()
-    _deliver(maps.flight_path_layer(flat, registry, args.day, args.limit, args.strict), args)
+    table = _existing(spark, args.table, layouts.FLAT)
+    flat, registry = table.read_day(args.day), _existing(spark, args.registry, layouts.REGISTRY)
+    options = args.day, args.limit, args.strict, table.reports
+    _deliver(maps.flight_path_layer(flat, registry.read(), *options), args)
 
 
 def run_segments(spark: SparkSession, args: Namespace) -> None:
     """Draw a day's low flying."""
-    flat = Table(spark, args.table, layouts.FLAT).read()
-    _deliver(maps.low_altitude_layer(flat, args.day, args.ceiling, args.strict), args)
+    table = _existing(spark, args.table, layouts.FLAT)
+    options = args.day, args.ceiling, args.strict, table.reports
+    _deliver(maps.low_altitude_layer(table.read_day(args.day), *options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -178,6 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for option in path_options:
             subparser.add_argument(f"--{option}", required=True, help=PATH_OPTIONS[option])
+        if "table" in path_options:
+            subparser.add_argument("--root", help="warehouse to declare, if no metastore knows it")
+        if {"table", "root"}.intersection(path_options):
+            subparser.add_argument("--namespace", default="flights", help="of the warehouse")
         return subparser
 
     query = command("query", run_query, "data")
@@ -185,7 +221,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     sources = ("type-files", "registry-files", "archives", "feed")
     setup = command("bootstrap", run_bootstrap, "root", *sources, "checkpoint")
-    setup.add_argument("--namespace", default="flights")
     stream = command("stream", run_stream, "feed", "table", "checkpoint")
     stream.add_argument("job", choices=STREAMS)
     alerts = command("alerts", run_alerts, "feed", "registry", "table", "checkpoint")
@@ -193,7 +228,8 @@ def build_parser() -> argparse.ArgumentParser:
         live.add_argument("--text", action="store_true", help="the feed's files are text lines")
         live.add_argument("--interval", type=float, default=60, help="seconds between batches")
         live.add_argument("--disorder", type=float, default=DISORDER_S, help="seconds to wait")
-        live.add_argument("--echo", type=int, default=0, help="rows to print per batch")
+        live.add_argument("--batch-mb", type=int, default=BATCH_MEGABYTES, help="input per batch")
+        live.add_argument("--echo", action="store_true", help="print every written row")
         live.add_argument("--finish", action="store_true", help="close all and stop at the end")
 
     capture = command("replay", run_replay, "capture", "table")
@@ -206,6 +242,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", run_backfill, "archives", "table")
     command("merge-late", run_merge_late, "late", "table")
     command("compact", run_compact, "table", "target")
+    merge = command("recluster", run_recluster, "table")
+    by_day = [name for name, (_, layout) in STREAMS.items() if layout.day]
+    merge.add_argument("--form", choices=by_day, default="flat", help="the stream that writes it")
+    merge.add_argument("--day", type=datetime.date.fromisoformat, help="only this day")
+    archive = command("archive", run_archive, "table", "archive-folder")
+    archive.add_argument("--before", type=datetime.date.fromisoformat, required=True)
 
     top = command("paths", run_paths, "table", "registry")
     top.add_argument("--limit", type=int, default=paths.TOP_PATHS)
@@ -226,4 +268,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{query.purpose}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(SparkSession.getActiveSession() or build_session(f"skytrace {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"skytrace {args.command}")
+    if "table" in args and args.root:
+        Warehouse.create(spark, args.namespace, args.root)
+    args.run(spark, args)

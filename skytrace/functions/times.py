@@ -13,7 +13,7 @@ HOUR_S = 3_600
 DAY_S = 86_400
 
 WHOLE_SECOND_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_STORED_CLOCK = rf"\A{WHOLE_SECOND_CLOCK}\.\d{{6}}\z"
+STORED_CLOCK = rf"\A{WHOLE_SECOND_CLOCK}\.\d{{6}}\z"
 
 
 def quotient(dividend: Column, divisor: int) -> Column:
@@ -23,7 +23,7 @@ def quotient(dividend: Column, divisor: int) -> Column:
 
 def is_valid_time(day: str, clock: str) -> Column:
     """Whether a date column and ``HH:mm:ss.SSSSSS`` text make a real instant."""
-    return F.isnotnull(day) & F.col(clock).rlike(_STORED_CLOCK)
+    return F.isnotnull(day) & F.col(clock).rlike(STORED_CLOCK)
 
 
 def valid_instant(day: str, clock: str) -> Column:

@@ -1,7 +1,8 @@
 """Loads of CSV lookups and Avro archives. A file loads whole or not at all.
 
 Each load takes records with a ``file_name``, as :func:`read_csv_records` and
-:func:`read_archives` give them, and returns one row per file that it refused.
+:func:`read_archives` give them, and returns one row per file that it refused. These rows are also
+stored as ``files_refused`` among the table's reports.
 """
 
 from pyspark.sql import DataFrame
@@ -10,28 +11,28 @@ from pyspark.sql.types import StructType
 from skytrace.jobs.reports import report
 from skytrace.operators import history
 from skytrace.operators.csv_records import CsvFormat, malformed_files, parse_records
-from skytrace.scratch import materialize
 from skytrace.sources.archives import read_archives
 from skytrace.sources.csv_files import read_csv_records
 from skytrace.sources.tables import Table
 
 
-def _refuse(records: DataFrame, bad_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _refuse(records: DataFrame, bad_files: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """Stores and reports ``bad_files``; returns the other files' records and the stored list."""
-    refused = materialize(bad_files)
-    report(refused, "files refused")
+    refused = report(bad_files, "files refused", table.reports).rows
     return records.join(refused, "file_name", "left_anti"), refused
 
 
-def screen_csv(records: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame, DataFrame]:
-    """The parsed records of the well-formed files, and the refused files."""
-    accepted, refused = _refuse(records, malformed_files(records, csv_format))
+def screen_csv(
+    records: DataFrame, csv_format: CsvFormat, table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed records of the well-formed files meant for ``table``, and the refused files."""
+    accepted, refused = _refuse(records, malformed_files(records, csv_format), table)
     return parse_records(accepted, csv_format), refused
 
 
 def load_csv(records: DataFrame, csv_format: CsvFormat, table: Table) -> DataFrame:
     """Appends the data records of the well-formed files to a lookup table."""
-    rows, refused = screen_csv(records, csv_format)
+    rows, refused = screen_csv(records, csv_format, table)
     table.append(rows)
     return refused
 
@@ -43,7 +44,7 @@ def load_csv_files(pattern: str, csv_format: CsvFormat, table: Table) -> DataFra
 
 def backfill(records: DataFrame, table: Table) -> DataFrame:
     """Appends the archives that convert without fault to the flat table, with their stored IDs."""
-    accepted, refused = _refuse(records, history.faulty_files(records))
+    accepted, refused = _refuse(records, history.faulty_files(records), table)
     table.append(history.convert_records(accepted))
     return refused
 

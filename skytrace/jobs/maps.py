@@ -8,11 +8,11 @@ from skytrace.jobs.reports import report
 from skytrace.operators import paths
 
 
-def _check_positions(rows: DataFrame, strict: bool) -> None:
-    impossible = paths.impossible_positions(rows).select("sessionid", "tmg", "lat", "lng")
-    count = report(impossible, "rows with impossible coordinates")
-    if count and strict:
-        raise ValueError(f"{count} rows have impossible coordinates")
+def _check_positions(rows: DataFrame, strict: bool, reports: str | None) -> None:
+    impossible = paths.impossible_positions(rows).select("sessionid", "dmg", "tmg", "lat", "lng")
+    listed = report(impossible, "rows with impossible coordinates", reports)
+    if listed.count and strict:
+        raise ValueError(f"{listed.count} rows have impossible coordinates; see {listed.path}")
 
 
 def flight_path_layer(
@@ -21,15 +21,20 @@ def flight_path_layer(
     day: datetime.date,
     limit: int = paths.TOP_PATHS,
     strict: bool = False,
+    reports: str | None = None,
 ) -> DataFrame:
-    """The day's top paths. Impossible coordinates are reported, or with ``strict`` fail it."""
-    _check_positions(paths.on_day(flat, day), strict)
+    """The day's top paths. Impossible coordinates go to ``reports``, and fail a ``strict`` run."""
+    _check_positions(paths.on_day(flat, day), strict, reports)
     return paths.flight_paths(flat, registry, day, limit)
 
 
 def low_altitude_layer(
-    flat: DataFrame, day: datetime.date, ceiling_ft: int = paths.CEILING_FT, strict: bool = False
+    flat: DataFrame,
+    day: datetime.date,
+    ceiling_ft: int = paths.CEILING_FT,
+    strict: bool = False,
+    reports: str | None = None,
 ) -> DataFrame:
-    """The day's low segments. Impossible coordinates are reported, or with ``strict`` fail it."""
-    _check_positions(paths.below(paths.on_day(flat, day), ceiling_ft), strict)
+    """The day's low segments, with impossible coordinates handled in the same way."""
+    _check_positions(paths.below(paths.on_day(flat, day), ceiling_ft), strict, reports)
     return paths.low_altitude_segments(flat, day, ceiling_ft)

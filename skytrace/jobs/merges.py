@@ -17,9 +17,9 @@ from skytrace.operators.nesting import to_nested
 from skytrace.operators.registry import apply_exports
 from skytrace.operators.rows import missing_from
 from skytrace.operators.sessions import GAP_S, flat_messages
-from skytrace.operators.stored import session_rows
+from skytrace.operators.stored import SESSION, session_rows, session_spans
 from skytrace.scratch import materialize
-from skytrace.sources.tables import Table, days_in
+from skytrace.sources.tables import LOAD_ID, Load, Table, day_name, days_in
 
 
 def merge_messages(messages: DataFrame, table: Table, gap_s: float = GAP_S) -> DataFrame:
@@ -44,8 +44,11 @@ def merge_messages(messages: DataFrame, table: Table, gap_s: float = GAP_S) -> D
         labelled(stored).where(F.isnotnull("new_id") & stale).groupBy("new_id", *partitions).count()
     )
     # Relabelling goes first: after a failure in between, a rerun still finds the rows to add.
-    rewritten = labelled(stored.join(changes, partitions, "left_semi"))
-    table.replace_partitions(rewritten.withColumn("sessionid", F.coalesce("new_id", "sessionid")))
+    holders = changes.select(day_name(table.layout.day), LOAD_ID).distinct()
+    if loads := [Load(*row) for row in holders.collect()]:
+        rows = labelled(table.scan_loads(loads).withColumn("mg", instant("dmg", "tmg")))
+        relabelled = rows.withColumn("sessionid", F.coalesce("new_id", "sessionid"))
+        table.replace_loads(loads, relabelled, "relabelled")
     table.append(labelled(added).withColumnRenamed("new_id", "sessionid"))
     return _merge_summary(buckets, changes)
 
@@ -108,20 +111,19 @@ def merge_history(records: DataFrame, table: Table, quarantine: Table) -> DataFr
 def migrate_to_nested(flat: DataFrame, table: Table, load_id: str | None = None) -> DataFrame:
     """Appends the flat sessions that a nested table lacks; returns the rows that fit no session."""
     usable = F.isnotnull("sessionid") & F.isnotnull("hex") & is_valid_time("dmg", "tmg")
-    ignored = flat.where(~F.coalesce(usable, F.lit(False)))
-    report(ignored.select("sessionid", "hex", "dmg", "tmg"), "flat rows that fit no session")
-    messages = session_rows(flat).withColumns(
-        {"mg": F.col("event_time"), "ml": instant("dml", "tml")}
-    )
-    key = ["hex", "window_start"]
-    present = table.read().select(*key).distinct()
-    table.append(to_nested(messages, session="sessionid").join(present, key, "left_anti"), load_id)
-    return ignored
+    unusable = flat.where(~F.coalesce(usable, F.lit(False)))
+    ignored = report(unusable, "flat rows that fit no session", table.reports)
+    present = table.read().select("hex", F.col("window_start").alias("started")).distinct()
+    absent = session_spans(flat).join(present, ["hex", "started"], "left_anti")
+    messages = session_rows(flat).join(absent, list(SESSION), "left_semi")
+    timed = messages.withColumns({"mg": F.col("event_time"), "ml": instant("dml", "tml")})
+    table.append(to_nested(timed, session="sessionid"), load_id)
+    return ignored.rows
 
 
 def upsert_registry(records: DataFrame, table: Table) -> DataFrame:
     """Applies CSV exports to the registry table; returns its rows, each with an ``outcome``."""
-    exports, _ = screen_csv(records, REGISTRY_CSV)
+    exports, _ = screen_csv(records, REGISTRY_CSV, table)
     registry = materialize(apply_exports(table.read(), exports))
     table.overwrite(registry)
     return registry

@@ -1,19 +1,37 @@
-"""Telling the operator of a job what it left out."""
+"""Telling the operator of a job everything that it left out."""
 
+import datetime
 import logging
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-EXAMPLES = 20
+from skytrace.operators.rows import measure_while
+from skytrace.scratch import shared_folder
 
 logger = logging.getLogger("skytrace")
 
 
-def report(rows: DataFrame, what: str) -> int:
-    """Logs a warning with the number of ``rows`` and examples of them; returns the number."""
-    examples = rows.head(EXAMPLES)
-    total = len(examples) if len(examples) < EXAMPLES else rows.count()
-    if total:
-        listing = "".join(f"\n  {example.asDict()}" for example in examples)
-        logger.warning("%s: %d%s", what, total, listing)
-    return total
+@dataclass(frozen=True)
+class Report:
+    rows: DataFrame
+    count: int
+    path: str
+
+
+def report(rows: DataFrame, what: str, folder: str | None = None) -> Report:
+    """Stores all ``rows``, and logs a warning with their number and place unless there are none.
+
+    Each run is a partition of the Parquet table that is named after ``what`` in ``folder``, or
+    else in the cluster's shared folder. Reports outlast the application.
+    """
+    spark = rows.sparkSession
+    run = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = folder or f"{shared_folder(spark)}/skytrace/reports"
+    path = f"{folder}/{what.replace(' ', '_')}/run={run}"
+    written = measure_while(lambda listed: listed.write.parquet(path), rows, count=F.count("*"))
+    if count := written.get("count", 0):
+        logger.warning("%s: %d, listed in %s", what, count, path)
+    return Report(spark.read.schema(rows.schema).parquet(path), count, path)

@@ -9,7 +9,7 @@ from skytrace.sources.tables import Table
 
 def compact(flat: DataFrame, target: Table) -> DataFrame:
     """Folds many small loads into one, clustered by aircraft; returns a summary of the result."""
-    target.overwrite(flat)
+    target.overwrite(flat, in_ranges=True)
     return quality.aircraft_day_summary(target.read())
 
 

@@ -4,13 +4,15 @@ Each conversion gives null for a value that does not fit, so a filled value that
 is a fault. Sessions are not recomputed and the wire rules do not apply.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrace import schemas
 from skytrace.functions.geo import is_finite
-from skytrace.functions.times import DAY_S, MICROS, WHOLE_SECOND_CLOCK, clock_text
+from skytrace.functions.times import DAY_S, MICROS, STORED_CLOCK, WHOLE_SECOND_CLOCK, clock_text
 from skytrace.operators.rows import with_columns_once
 
 _CLOCKS = ("tmg", "tml")
@@ -59,6 +61,21 @@ def convert_records(records: DataFrame) -> DataFrame:
     return records.select(*(value.alias(name) for name, value in _conversions(records).items()))
 
 
+def to_text_records(flat: DataFrame) -> DataFrame:
+    """Flat rows as all-text archive records."""
+    return flat.select(*(F.col(name).cast("string") for name in schemas.FLAT.names))
+
+
+def is_restorable() -> Column:
+    """Whether converting a flat row's text record gives exactly that row again."""
+    rules = [
+        *(is_finite(name) for name in ("lat", "lng")),
+        *(F.col(name).rlike(STORED_CLOCK) for name in _CLOCKS),
+        *(F.year(name).between(datetime.MINYEAR, datetime.MAXYEAR) for name in ("dmg", "dml")),
+    ]
+    return F.least(F.lit(True), *rules)
+
+
 def _inspect(records: DataFrame) -> DataFrame:
     """Adds ``<name>_converted`` for each column that can fail, and the list of ``bad_columns``."""
     conversions = _conversions(records)

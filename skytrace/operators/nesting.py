@@ -1,114 +1,68 @@
 """The nested form of sessions: one row each, holding an array of its messages.
 
-A row has to fit in one task's memory, and a session has no length limit. The rare session with
-more than ``ROW_MESSAGES`` is therefore stored as consecutive *parts* under the same header. Its
-rows say in ``part`` where they begin and which is the last; for a whole session that is null.
+A session is one row whatever its length, so it has to fit in a task's memory, and under Spark's
+limit of 2 GB for a row. That allows some ten million messages. The flat form has no such limit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace import schemas
-from skytrace.functions.times import quotient
 from skytrace.operators.sessions import to_flat
-from skytrace.operators.timeline import Timeline, running_sum
-from skytrace.scratch import materialize
-
-ROW_MESSAGES = 50_000
 
 _RECORD_NUMBERS = ("sid", "aid", "fid")
 _FROM_LAST_MESSAGE = ("mt", *_RECORD_NUMBERS)
 _HEADER = ("window_start", "hex", *_FROM_LAST_MESSAGE)
 
 
-def _row(window_start: Column, last: Column, part: Column) -> list[Column]:
-    """The columns of a nested row that holds the sorted ``messages``."""
-    elements = F.transform(
-        "messages", lambda m: F.struct(*(m[n].alias(n) for n in schemas.NESTED_ELEMENT.names))
-    )
-    return [
-        window_start.alias("window_start"),
-        F.col("hex"),
-        *(last[name].alias(name) for name in _FROM_LAST_MESSAGE),
-        elements.alias("transponder"),
-        part.cast(schemas.SESSION_PART).alias("part"),
-    ]
-
-
-def _sorted_messages() -> Column:
-    return F.sort_array(F.collect_list("message")).alias("messages")
-
+def _packed(sessionized: DataFrame, session: str) -> DataFrame:
+    """Each ``message`` as a struct that sorts by event time, logged time and then wire order.
 
-def _whole_rows(packed: DataFrame, key: list[str]) -> DataFrame:
-    first, last = F.element_at("messages", 1), F.element_at("messages", -1)
-    return packed.groupBy(*key).agg(_sorted_messages()).select(_row(first["mg"], last, F.lit(None)))
+    Packed beforehand, because Spark interprets, and does not compile, the arguments of
+    ``collect_list``.
+    """
+    numbered = sessionized.withColumns({n: F.col(n).try_cast("long") for n in _RECORD_NUMBERS})
+    others = [name for name in schemas.MESSAGE.names if name not in ("mg", "ml", "hex")]
+    return numbered.select("hex", session, F.struct("mg", "ml", *others).alias("message"))
 
 
-def _part_rows(packed: DataFrame, key: list[str], row_messages: int) -> DataFrame:
-    sessions = packed.groupBy(*key).agg(
-        F.min("mg").alias("start"), F.max("message").alias("last"), F.count("*").alias("total")
-    )
-    distinct = Timeline.of(packed, key, ["mg", "message"]).merged()
-    numbered = distinct.annotate(up_to=running_sum(F.col("copies"))).repeated().rows
-    seq = F.col("up_to") - F.col("copy_no")
-    parts = numbered.groupBy(*key, quotient(seq - 1, row_messages).alias("part_no")).agg(
-        _sorted_messages(), F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq")
-    )
-    part = F.struct("first_seq", F.col("last_seq") == F.col("total"))
-    return parts.join(materialize(sessions), key).select(_row(F.col("start"), F.col("last"), part))
+def _header(window_start: Column, last: Column) -> list[Column]:
+    from_last = (last[name].alias(name) for name in _FROM_LAST_MESSAGE)
+    return [window_start.alias("window_start"), F.col("hex"), *from_last]
 
 
-def to_nested(
-    sessionized: DataFrame, session: str = "started", row_messages: int = ROW_MESSAGES
-) -> DataFrame:
+def to_nested(sessionized: DataFrame, session: str = "started") -> DataFrame:
     """Nests the messages of each ``hex`` and value of the ``session`` column.
 
     Messages are ordered by event time, logged time and then their fields in wire order, and the
     header is that of the last one.
     """
-    key = ["hex", session]
-    numbered = sessionized.withColumns({n: F.col(n).try_cast("long") for n in _RECORD_NUMBERS})
-    others = [name for name in schemas.MESSAGE.names if name not in ("mg", "ml", "hex")]
-    # Packed beforehand: Spark interprets, and does not compile, the arguments of collect_list.
-    packed = numbered.select(*key, "mg", F.struct("mg", "ml", *others).alias("message"))
-
-    too_long = packed.groupBy(*key).count().where(F.col("count") > row_messages)
-    if too_long.isEmpty():
-        return _whole_rows(packed, key)
-    too_long = materialize(too_long)
-    parts = _part_rows(materialize(packed.join(too_long, key, "left_semi")), key, row_messages)
-    return _whole_rows(packed.join(too_long, key, "left_anti"), key).unionByName(parts)
-
-
-def whole_sessions(nested: DataFrame) -> DataFrame:
-    """One row per session, with any parts put together again, for readers that need them so."""
-    in_order = F.sort_array(F.collect_list(F.struct("part.first_seq", "transponder")))
-    joined = nested.where(F.isnotnull("part.first_seq")).groupBy(*_HEADER).agg(
-        F.flatten(in_order["transponder"]).alias("transponder")
+    sessions = _packed(sessionized, session).groupBy("hex", session)
+    gathered = sessions.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    first, last = F.element_at("messages", 1), F.element_at("messages", -1)
+    elements = F.transform(
+        "messages", lambda m: F.struct(*(m[n].alias(n) for n in schemas.NESTED_ELEMENT.names))
     )
-    return nested.where(F.isnull("part")).drop("part").unionByName(joined)
+    return gathered.select(*_header(first["mg"], last), elements.alias("transponder"))
 
 
-def _first_seq(nested: DataFrame) -> Column:
-    one = F.lit(1).cast("long")
-    return F.coalesce("part.first_seq", one) if "part" in nested.columns else one
+def session_headers(sessionized: DataFrame, session: str = "started") -> DataFrame:
+    """The headers of :func:`to_nested`, without gathering any messages."""
+    sessions = _packed(sessionized, session).groupBy("hex", session)
+    ends = sessions.agg(F.min("message.mg").alias("start"), F.max("message").alias("last"))
+    return ends.select(_header(F.col("start"), F.col("last")))
 
 
 def session_extents(nested: DataFrame) -> DataFrame:
-    """Each session's last or only row, with its number of ``messages`` and their ``last_mg``."""
-    return nested.where("part IS NULL OR part.is_last").withColumns(
-        {
-            "messages": _first_seq(nested) - 1 + F.size("transponder.mg"),
-            "last_mg": F.array_max("transponder.mg"),
-        }
-    )
+    """Adds each row's number of ``messages`` and their ``last_mg``."""
+    count = F.size("transponder.mg").cast("long")
+    return nested.withColumns({"messages": count, "last_mg": F.array_max("transponder.mg")})
 
 
 def unfold(nested: DataFrame) -> DataFrame:
     """One row per array element, with the header and its place in the session as ``seq``."""
     elements = nested.select("*", F.posexplode("transponder").alias("index", "message"))
-    seq = _first_seq(nested) + F.col("index")
-    return elements.select(*_HEADER, seq.alias("seq"), "message.*")
+    return elements.select(*_HEADER, (F.col("index").cast("long") + 1).alias("seq"), "message.*")
 
 
 def unnest(nested: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Small general-purpose steps shared by the other operators."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_PIECE = 50_000
@@ -20,6 +20,16 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def measure_while(write: Callable[[DataFrame], None], rows: DataFrame, **metrics: Column) -> dict:
+    """Runs ``write`` on ``rows``, and returns aggregates of them without another pass.
+
+    The result is empty if Spark found that there are no rows and skipped them altogether.
+    """
+    observation = Observation()
+    write(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.jobs import replay
-from skytrace.operators import messages, nesting
+from skytrace.operators import messages
 from skytrace.plans import shared_sql as sql
 from skytrace.sources import layouts
 from skytrace.sources.dataset import read_table
@@ -63,7 +63,7 @@ def nested_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested table rebuilt from the whole feed, late messages included."""
     table = Table.scratch(spark, layouts.NESTED)
     replay.replay_nested(read_table(spark, data_dir, "feed_messages"), table)
-    return nesting.whole_sessions(table.read())
+    return table.read()
 
 
 NESTED_SESSIONS_SQL = f"WITH {sql.FEED} {sql.nested('replayed')}"

@@ -68,7 +68,7 @@ SESSION_ID_SQL = f"""
 
 def nest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sessions as nested rows, before they are stored."""
-    return nesting.whole_sessions(nesting.to_nested(_sessionized(spark, data_dir)))
+    return nesting.to_nested(_sessionized(spark, data_dir))
 
 
 NEST_MESSAGES_SQL = f"WITH {sql.FEED} {sql.nested('replayed')}"
@@ -76,8 +76,8 @@ NEST_MESSAGES_SQL = f"WITH {sql.FEED} {sql.nested('replayed')}"
 
 def group_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event times that were gathered into each session."""
-    gathered = F.col("transponder.mg").alias("event_times")
-    return nest_messages(spark, data_dir).select("hex", "window_start", gathered)
+    grouped = _sessionized(spark, data_dir).groupBy("hex", F.col("started").alias("window_start"))
+    return grouped.agg(F.sort_array(F.collect_list("mg")).alias("event_times"))
 
 
 GROUP_SESSIONS_SQL = f"""
@@ -87,8 +87,7 @@ GROUP_SESSIONS_SQL = f"""
 
 def session_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header that each session takes from its last message."""
-    extents = nesting.session_extents(nesting.to_nested(_sessionized(spark, data_dir)))
-    return extents.select("window_start", "hex", "mt", "sid", "aid", "fid")
+    return nesting.session_headers(_sessionized(spark, data_dir))
 
 
 SESSION_HEADER_SQL = f"SELECT * EXCLUDE (transponder) FROM ({NEST_MESSAGES_SQL})"

@@ -20,10 +20,10 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _streamed_copy(
-    spark: SparkSession, data_dir: str, name: str, layout: Layout, echo_rows: int = 0
+    spark: SparkSession, data_dir: str, name: str, layout: Layout, echo: bool = False
 ) -> DataFrame:
     table = Table.scratch(spark, layout)
-    options = StreamOptions(scratch_path(spark, "checkpoint"), echo_rows=echo_rows)
+    options = StreamOptions(scratch_path(spark, "checkpoint"), echo=echo)
     append_stream(stream_table(spark, data_dir, name), table, options).finish()
     return table.read()
 
@@ -46,15 +46,15 @@ SINK_FLAT_SQL = "SELECT * FROM transponder"
 
 def sink_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored nested rows, streamed into a new nested table and read back."""
-    return _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED).drop("part")
+    return _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED)
 
 
 SINK_NESTED_SQL = "SELECT * FROM transponder_v2"
 
 
 def sink_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions streamed into a nested table by a job that also prints some of each batch."""
-    written = _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED, echo_rows=5)
+    """The sessions streamed into a nested table by a job that also prints each of them."""
+    written = _streamed_copy(spark, data_dir, "transponder_v2", layouts.NESTED, echo=True)
     messages = F.size("transponder").cast("long").alias("messages")
     return written.select("hex", "window_start", messages)
 

@@ -1,12 +1,14 @@
 """Setting up, backfilling, merging into and rewriting the message tables."""
 
+import datetime
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace import schemas
-from skytrace.jobs import merges, rewrites
+from skytrace.jobs import extend, merges, rewrites, upkeep
 from skytrace.jobs.bootstrap import bootstrap
 from skytrace.operators import history, nesting
 from skytrace.operators.messages import parse_messages
@@ -14,11 +16,14 @@ from skytrace.plans import shared_sql as sql
 from skytrace.plans.lookups import EXPORTS, LOADED_TYPES
 from skytrace.scratch import scratch_path
 from skytrace.sources import layouts
+from skytrace.sources.archives import read_archives
 from skytrace.sources.dataset import read_table, stream_table
 from skytrace.sources.tables import LOAD_ID, Layout, Table
+from skytrace.sources.warehouse import Warehouse
 from skytrace.streaming.runner import StreamOptions
 
 RECUT_GAP_S = 120
+ARCHIVE_CUTOFF = datetime.date(2020, 12, 8)
 
 
 def copy_of(rows: DataFrame, layout: Layout) -> Table:
@@ -97,6 +102,81 @@ BOOTSTRAP_WAREHOUSE_SQL = f"""
     {sql.contents("flat", "exports", "loaded_types")}"""
 
 
+def extend_warehouse(spark: SparkSession, data_dir: str, echo: bool = False) -> DataFrame:
+    """Appends history and the feed to a filled warehouse by name; returns what each day holds."""
+    namespace, first_load = new_namespace(), "copy"
+    warehouse = Warehouse.create(spark, namespace, scratch_path(spark, "warehouse"))
+    warehouse.transponder.append(read_table(spark, data_dir, "transponder"), first_load)
+    warehouse.transponder_v2.append(read_table(spark, data_dir, "transponder_v2"), first_load)
+
+    feed, checkpoints = stream_table(spark, data_dir, "feed_messages"), scratch_path(spark, "runs")
+    flat, nested = StreamOptions(f"{checkpoints}/a"), StreamOptions(f"{checkpoints}/b", echo=echo)
+    extend.backfill_into(read_table(spark, data_dir, "historic"), namespace, "transponder")
+    extend.stream_flat_into(feed, namespace, "transponder", flat).finish()
+    extend.stream_nested_into(feed, namespace, "transponder_v2", nested).finish()
+
+    def days(name: str, day: str, messages: Column) -> DataFrame:
+        rows = spark.table(f"{namespace}.{name}")
+        return rows.groupBy(F.lit(name).alias("table_name"), F.col(day).alias("day")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(LOAD_ID) != first_load).alias("added_rows"),
+            F.sum(messages).alias("messages"),
+            F.count_distinct("hex").alias("aircraft"),
+        )
+
+    nested_days = days("transponder_v2", "window_date", F.size("transponder.mg"))
+    return days("transponder", "dmg", F.lit(1)).union(nested_days)
+
+
+EXTEND_WAREHOUSE_SQL = f"""
+    WITH {ARCHIVED}, {sql.FEED}, {sql.ELEMENTS}
+    SELECT table_name, day, count(*) AS row_count, count(*) FILTER (is_added) AS added_rows,
+        sum(size)::BIGINT AS messages, count(DISTINCT hex) AS aircraft
+    FROM (
+        SELECT 'transponder' AS table_name, dmg AS day, hex, 1 AS size, false AS is_added
+        FROM transponder
+        UNION ALL SELECT 'transponder', dmg, hex, 1, true FROM sound_files
+        UNION ALL SELECT 'transponder', dmg, hex, 1, true FROM streamed
+        UNION ALL SELECT 'transponder_v2', window_start::DATE, hex, len(transponder), false
+        FROM nested_rows
+        UNION ALL SELECT 'transponder_v2', started::DATE, hex, count(*), true
+        FROM streamed GROUP BY hex, started)
+    GROUP BY ALL"""
+
+
+def archive_old_days(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Retires a flat table's old days to Avro, on a copy; returns where each day's rows are."""
+    flat, folder = read_table(spark, data_dir, "transponder"), scratch_path(spark, "archives")
+    table = copy_of(flat, layouts.FLAT)
+    archived = flat.limit(0)
+    if upkeep.archive_days(table, folder, cutoff):
+        archived = history.convert_records(read_archives(spark, upkeep.archive_pattern(folder)))
+
+    places = {"rows_before": flat, "rows_archived": archived, "rows_left": table.read()}
+    tagged = (rows.select("dmg", F.lit(name).alias("place")) for name, rows in places.items())
+    days = reduce(DataFrame.union, tagged).groupBy("dmg")
+    counts = days.agg(*(F.count_if(F.col("place") == name).alias(name) for name in places))
+    status = F.when(F.col("rows_archived") > 0, "archived").when(F.col("dmg") < cutoff, "held")
+    return counts.select("dmg", status.otherwise("kept").alias("status"), *places)
+
+
+ARCHIVE_OLD_DAYS_SQL = f"""
+    SELECT *, if(status = 'archived', rows_before, 0) AS rows_archived,
+        if(status = 'archived', 0, rows_before) AS rows_left
+    FROM (
+        SELECT dmg, if(dmg < '{ARCHIVE_CUTOFF}', if(bool_or(unfit), 'held', 'archived'), 'kept')
+            AS status, count(*) AS rows_before
+        FROM (
+            SELECT dmg, NOT isfinite(lat) OR NOT isfinite(lng)
+                OR tmg IS NOT NULL AND {sql.instant("DATE '2000-01-01'", "tmg")} IS NULL
+                OR tml IS NOT NULL AND {sql.instant("DATE '2000-01-01'", "tml")} IS NULL
+                OR year(dmg) NOT BETWEEN 1 AND 9999 OR year(dml) NOT BETWEEN 1 AND 9999 AS unfit
+            FROM transponder)
+        GROUP BY dmg)"""
+
+
 def compact_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the flat table by day and aircraft; returns a summary read from the new table."""
     flat = read_table(spark, data_dir, "transponder")

@@ -42,7 +42,6 @@ NESTED = record(
     window_start=TIMESTAMP, hex=STRING, mt=STRING, sid=LONG, aid=LONG, fid=LONG,
     transponder=T.ArrayType(NESTED_ELEMENT),
 )
-SESSION_PART = record(first_seq=LONG, is_last=BOOLEAN)
 
 TEXT_ARCHIVE = text_record(*FLAT.names)
 TYPED_ARCHIVE = record(

@@ -1,12 +1,12 @@
 """The DDL that makes folders of Parquet files known to Spark's catalog."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from skytrace.schemas import COLUMN_DESCRIPTIONS
-from skytrace.sources.files import exists
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,6 +37,13 @@ def create_namespace(spark: SparkSession, name: str, path: str, description: str
     """)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a table, or None if the catalog does not know it."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -49,6 +56,7 @@ def create_table(
 ) -> None:
     """Declares a table, unless it exists, and adopts the partitions already at ``path``."""
     if spark.catalog.tableExists(name):
+        sync_partitions(spark, name)
         return
     properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in labels.items())
     spark.sql(f"""
@@ -63,15 +71,14 @@ def create_table(
 
 
 def add_partitions(
-    spark: SparkSession, name: str, path: str, candidates: Iterable[Mapping[str, str]]
+    spark: SparkSession, name: str, path: str, partitions: Iterable[Mapping[str, str]]
 ) -> None:
-    """Registers those of the ``candidates`` that have a folder under ``path``."""
+    """Registers folders under ``path``, given by the values in their names."""
     clauses = []
-    for values in candidates:
+    for values in partitions:
         folder = "/".join([path, *(f"{column}={value}" for column, value in values.items())])
-        if exists(spark, folder):
-            spec = ", ".join(_assignment(column, value) for column, value in values.items())
-            clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
+        spec = ", ".join(_assignment(column, value) for column, value in values.items())
+        clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
     if clauses:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 

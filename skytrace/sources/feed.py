@@ -2,17 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skytrace import schemas
+from skytrace.operators.messages import typed_field
 
 _OFFSET_BITS = 48
 
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Deliveries from the Parquet files that arrive in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schemas.FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def _reader(
+    spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int | None
+) -> DataStreamReader:
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
+
+
+def stream_feed(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Deliveries from the Parquet files that arrive in ``folder``, oldest file first.
+
+    Either limit cuts a backlog into batches, so that a failure repeats only a part of it.
+    """
+    reader = _reader(spark, files_per_batch, bytes_per_batch).schema(schemas.FEED)
     return reader.parquet(folder).select(*schemas.FEED.names)
 
 
@@ -31,14 +46,21 @@ def read_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").cast("binary").alias("payload"))
 
 
-def stream_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries from the text files that receivers drop into ``folder`` every few seconds.
+def stream_capture(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Deliveries from the text files that arrive in ``folder``, however long after their capture.
 
-    A file's modification time stands in for the broker's clock, and equal lines in one file share
-    a ``message_id``, as redeliveries would.
+    Text has no broker's clock, so a line counts as published at its own event time and is never
+    late. Only a line without one is dated by its file. Equal lines in one file share a
+    ``message_id``, as redeliveries would.
     """
-    return spark.readStream.text(folder).select(
+    lines = _reader(spark, files_per_batch, bytes_per_batch).text(folder)
+    return lines.withColumn("fields", F.split("value", ",")).select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.coalesce(typed_field("mg"), "_metadata.file_modification_time").alias("publish_time"),
         F.col("value").cast("binary").alias("payload"),
     )

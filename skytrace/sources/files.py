@@ -13,8 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the scheme of the file system that Spark would use."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, with the scheme of the file system that Spark would use."""
+    """The same as a percent-encoded URI, for libraries other than Spark."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -43,13 +49,36 @@ def visible_entries(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
-def write_marker(spark: SparkSession, folder: str, name: str) -> None:
-    """Puts a one-line file into ``folder``, so that readers see all of it or nothing."""
-    file_system, hidden = _resolve(spark, f"{folder}/_{name}")
-    stream = file_system.create(hidden)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder within its file system. Nothing is ever replaced."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
     try:
-        stream.writeBytes(f"{name}\n")
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
-    if not file_system.rename(hidden, _resolve(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"could not publish {name} in {folder}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, folder: str, name: str, line: str | None = None) -> None:
+    """Puts a one-line file into ``folder``, so that readers see all of it or nothing."""
+    write_text(spark, f"{folder}/_{name}", f"{line or name}\n")
+    move(spark, f"{folder}/_{name}", f"{folder}/{name}")

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from skytrace import schemas
 from skytrace.schemas import BINARY, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record, text_record
 from skytrace.sources.tables import Layout
@@ -24,11 +26,10 @@ RECUT = replace(
 )
 NESTED = Layout(
     "Aircraft sessions, each holding its messages",
-    record(schemas.NESTED, part=schemas.SESSION_PART),
+    schemas.NESTED,
     day="window_date",
     day_of="window_start",
     cluster_by=("hex", "window_start"),
-    optional=("part",),
 )
 REGISTRY = Layout(
     "Who built, owns and operates each aircraft",
@@ -64,6 +65,12 @@ LATE_MESSAGES = Layout(
     day="publish_date",
     day_of="publish_time",
 )
+STRAGGLERS = Layout(
+    "Messages that reached a stream after it had stopped waiting for their publish time",
+    record(schemas.DELIVERY, hex=STRING, mg=TIMESTAMP),
+    day="publish_date",
+    day_of="publish_time",
+)
 
 ENRICHED_POSITIONS = Layout(
     "Positions labelled from the registry",
@@ -124,6 +131,12 @@ EMERGENCY_ALERTS = Layout(
     day="event_date",
     day_of="mg",
 )
+EMERGENCY_MESSAGES = Layout(
+    "Every message with an emergency squawk, by which its redeliveries are recognised",
+    record(message_id=LONG, mg=TIMESTAMP),
+    day="event_date",
+    day_of="mg",
+)
 POSITION_VELOCITY = Layout(
     "Positions with the most recent velocity report",
     record(
@@ -143,6 +156,11 @@ FEED_HEALTH = Layout(
     day="publish_date",
     day_of="minute_start",
     key=("minute_start",),
+    totals={
+        **dict.fromkeys(["deliveries", "payload_bytes", "rejected"], F.sum),
+        **dict.fromkeys(["late", "ahead", "on_time"], F.sum),
+        "worst_delay_s": F.max,
+    },
 )
 WINDOW_TRAFFIC = Layout(
     "Messages per sliding window, receiver and aircraft",
@@ -150,6 +168,7 @@ WINDOW_TRAFFIC = Layout(
     day="window_date",
     day_of="window_start",
     key=("window_start", "sid", "hex"),
+    totals={"messages": F.sum, "lowest": F.min},
 )
 LIVE_AIRCRAFT = Layout(
     "The last known state of every aircraft",

@@ -4,12 +4,16 @@ Batch jobs and streams append to the same tables. Spark's streaming file sink ca
 folder, since its log hides other writers' files. Here each append is a *load* with its own
 sub-partition, ``<day>/load_id=<id>/``, and writing a load again replaces only that load. A
 micro-batch that is retried therefore doubles nothing.
+
+Loads can later be merged, corrected or retired. Such a load is never deleted: it is set aside
+under ``_retired`` in the table's folder, where no reader looks, until its owner clears it.
 """
 
 import datetime
 import uuid
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +21,19 @@ from pyspark.sql.types import StructType
 
 from skytrace import schemas
 from skytrace.functions.times import utc_day
+from skytrace.operators.rows import measure_while
 from skytrace.scratch import scratch_path
-from skytrace.sources import catalog
-from skytrace.sources.files import exists, make_folder, visible_entries
+from skytrace.sources import catalog, files
+from skytrace.sources.moves import MoveLog
 
 LOAD_ID = "load_id"
+# Rewritten files remember in this column which load first brought each row.
+ORIGIN = "first_load_id"
 VERSION = "row_version"
+CLUSTER_BUCKETS = 64
+DEFAULT_LABELS = {"purpose": "flight-tracking"}
 
+_NAME_FILE = "_table_name"
 _EPOCH = datetime.date(1970, 1, 1).toordinal()
 
 
@@ -34,6 +44,7 @@ class Layout:
     ``day`` names the date partition column; with ``day_of`` it is the UTC date of that timestamp
     column and not part of ``schema``. Only ``appendable`` tables have loads. A table with a
     ``key`` takes upserts: rows are appended with a ``VERSION``, and readers get each key's highest.
+    With ``totals``, a key's rows are instead partial results, which readers get combined.
     Rows that lack an ``optional`` column are written with null in it.
     """
 
@@ -43,6 +54,7 @@ class Layout:
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     appendable: bool = True
 
@@ -53,13 +65,20 @@ class Layout:
     @property
     def stored_schema(self) -> StructType:
         """The columns of the files, then the partition columns."""
-        data = {field.name: field.dataType for field in self.schema if field.name != self.day}
-        if self.key:
+        data = {column.name: column.dataType for column in self.schema if column.name != self.day}
+        if self.key and not self.totals:
             data[VERSION] = schemas.LONG
         folders = {n: schemas.STRING if n == LOAD_ID else schemas.DATE for n in self.partitions}
         return schemas.record(**data, **folders)
 
 
+class Load(NamedTuple):
+    """One day of a load. ``day`` is spelled as in the folder's name."""
+
+    day: str
+    load_id: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. With a catalog ``name``, writes also keep the catalog up to date."""
@@ -71,15 +90,67 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: Layout) -> "Table":
-        """The table at ``path``, created empty if there is none."""
-        make_folder(spark, path)
-        return cls(spark, path, layout)
+        """The table at ``path``, created empty if there is none.
+
+        If it was declared under a name that this session's catalog knows, it keeps that name.
+        """
+        files.make_folder(spark, path)
+        name = None
+        if files.exists(spark, f"{path}/{_NAME_FILE}"):
+            declared = files.read_text(spark, f"{path}/{_NAME_FILE}")
+            location = catalog.table_location(spark, declared)
+            if location and files.qualified(spark, location) == files.qualified(spark, path):
+                name = declared
+                catalog.sync_partitions(spark, name)
+        table = cls(spark, path, layout, name)
+        table.recover()
+        return table
+
+    @classmethod
+    def named(
+        cls,
+        spark: SparkSession,
+        namespace: str,
+        name: str,
+        layout: Layout,
+        path: str | None = None,
+        labels: Mapping[str, str] | None = None,
+    ) -> "Table":
+        """The catalog's table of that name, with any partitions that it lacked.
+
+        An existing table keeps its schema, description and labels. A new one is declared at
+        ``path``, or else in the folder of its namespace.
+        """
+        full_name = catalog.identifier(namespace, name)
+        home = spark.catalog.getDatabase(catalog.identifier(namespace)).locationUri
+        location = catalog.table_location(spark, full_name) or path or f"{home}/{name}"
+        files.make_folder(spark, location)
+        catalog.create_table(
+            spark,
+            full_name,
+            location,
+            schema=layout.stored_schema,
+            partitions=layout.partitions,
+            description=layout.description,
+            labels=labels or DEFAULT_LABELS,
+        )
+        if spark.table(full_name).columns != layout.stored_schema.names:
+            raise ValueError(f"{full_name} is not laid out as a table of: {layout.description}")
+        table = cls(spark, location, layout, full_name)
+        table._record_name()
+        table.recover()
+        return table
 
     @classmethod
     def scratch(cls, spark: SparkSession, layout: Layout) -> "Table":
         """A new, empty table in the shared scratch folder."""
         return cls.open(spark, scratch_path(spark, "table"), layout)
 
+    @property
+    def reports(self) -> str:
+        """The folder, beside the table's own, where jobs record what they left out of it."""
+        return f"{self.path.rstrip('/')}_reports"
+
     def scan(self) -> DataFrame:
         """Every stored row, with the partition columns."""
         if self.name:
@@ -92,78 +163,170 @@ class Table:
 
         No other day is read or even listed, so the cost does not grow with the table's history.
         """
-        folders = (f"{self.path}/{self.layout.day}={name}" for name in _folder_names(days))
-        reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", self.path)
-        return reader.parquet(*(folder for folder in folders if exists(self.spark, folder)))
+        folders = map(self._day_folder, day_names(days))
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._scan_folders(present, self.layout.stored_schema)
+
+    def scan_loads(self, loads: Iterable[Load]) -> DataFrame:
+        """The stored rows of exactly these loads, each with its ``ORIGIN``."""
+        schema = schemas.record(schemas.text_record(ORIGIN), self.layout.stored_schema)
+        rows = self._scan_folders(map(self._load_folder, loads), schema)
+        return rows.withColumn(ORIGIN, F.coalesce(ORIGIN, LOAD_ID))
 
     def read(self) -> DataFrame:
         """The current rows, in the declared schema."""
-        rows, key, names = self.scan(), self.layout.key, self.layout.schema.names
-        if key:
-            values = F.struct(*(name for name in names if name not in key))
-            newest = rows.groupBy(*key).agg(F.max_by(values, VERSION).alias("current"))
-            rows = newest.select(*key, "current.*")
-        return rows.select(*names)
+        return self._current(self.scan())
+
+    def read_day(self, day: datetime.date) -> DataFrame:
+        """The same for one day, without listing any other."""
+        return self._current(self.scan_days([day.toordinal() - _EPOCH]))
+
+    def days(self) -> list[str]:
+        """The days that have a folder, spelled as in its name."""
+        return self._partition_values(self.path)
+
+    def loads(self, days: Iterable[str]) -> list[Load]:
+        """The loads that these days hold right now."""
+        return [Load(d, load) for d in days for load in self._partition_values(self._day_folder(d))]
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Adds ``rows`` as one load. Repeating a ``load_id`` replaces the earlier attempt."""
+        """Adds ``rows`` as one load. Repeating a ``load_id`` replaces the earlier attempt.
+
+        Days of that attempt that have since been merged or retired are not written again.
+        """
         if not self.layout.appendable:
             raise ValueError(f"the table at {self.path} is rewritten, not appended to")
-        load_id = load_id or _new_load_id()
-        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
-        if self.name:
-            self._register(load_id)
+        self.recover()
+        load_id, day = load_id or _new_load_id(), self.layout.day
+        rows = self._stored_form(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        if taken_over := self._partition_values(self._retired_folder(load_id)):
+            rows = rows.where(~day_name(day).isin(taken_over))
+        if not self.name:
+            self.replace_partitions(rows)
+            return
+        partition = F.struct(*(day_name(name).alias(name) for name in self.layout.partitions))
+        written = measure_while(self.replace_partitions, rows, partitions=F.collect_set(partition))
+        partitions = [values.asDict() for values in written.get("partitions", [])]
+        catalog.add_partitions(self.spark, self.name, self.path, partitions)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that ``rows`` fall into and leaves the others alone."""
-        self._write_files(rows, "dynamic")
+        self._write_over(self._in_buckets(rows), "dynamic")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replaces the whole table with ``rows``, which must not be read from it."""
+    def overwrite(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Replaces the whole table with ``rows``, which must not be read from it.
+
+        ``in_ranges`` gives the tightest clustering, but reads the rows twice.
+        """
         self._check_replaceable_by(rows)
-        first_load = {LOAD_ID: F.lit(_new_load_id()), VERSION: F.lit(-1).cast("long")}
-        self._write_files(rows.withColumns(first_load), "static")
+        rows = rows.withColumns({LOAD_ID: F.lit(_new_load_id()), VERSION: F.lit(-1).cast("long")})
+        self._write_over(self._in_ranges(rows) if in_ranges else self._in_buckets(rows), "static")
         if self.name:
+            self._record_name()
             catalog.sync_partitions(self.spark, self.name)
 
-    def _register(self, load_id: str) -> None:
-        """Adds one load's folders to the catalog, without listing those of other loads."""
-        partitions = [{LOAD_ID: load_id}]
-        if day := self.layout.day:
-            days = (name.removeprefix(f"{day}=") for name in visible_entries(self.spark, self.path))
-            partitions = [{day: name, LOAD_ID: load_id} for name in days]
-        catalog.add_partitions(self.spark, self.name, self.path, partitions)
+    def replace_loads(self, loads: Collection[Load], rows: DataFrame, prefix: str) -> None:
+        """Exchanges ``loads`` for one new load of ``rows``, which may be read from them.
+
+        The rows need their ``ORIGIN``, and the load's ID starts with ``prefix``. They are written
+        out of sight first, and loads that arrive meanwhile are not touched.
+        """
+        load_id = f"{prefix}-{uuid.uuid4().hex}"
+        staged = Table(self.spark, f"{self.path}/_staged/{load_id}", self.layout)
+        clustered = self._in_ranges(rows.withColumn(LOAD_ID, F.lit(load_id)), ORIGIN)
+        clustered.write.parquet(staged.path, partitionBy=self.layout.partitions)
+        new = staged.loads(staged.days())
+        self.retire(loads, [(staged._load_folder(load), self._load_folder(load)) for load in new])
+
+    def retire(self, loads: Iterable[Load], along_with: Iterable[tuple[str, str]] = ()) -> None:
+        """Sets ``loads`` aside, in one step with the moves that publish what replaces them."""
+        aside = [
+            (self._load_folder(load), f"{self._retired_folder(load.load_id)}/day={load.day}")
+            for load in loads
+        ]
+        self._move_log.commit([*aside, *along_with])
+        self.recover()
+
+    def recover(self) -> None:
+        """Completes an exchange of loads that was interrupted."""
+        if self._move_log.carry_out() and self.name:
+            catalog.sync_partitions(self.spark, self.name)
+
+    @property
+    def _move_log(self) -> MoveLog:
+        return MoveLog(self.spark, f"{self.path}/_moves")
+
+    def _day_folder(self, day: str) -> str:
+        return f"{self.path}/{self.layout.day}={day}"
+
+    def _load_folder(self, load: Load) -> str:
+        return f"{self._day_folder(load.day)}/{LOAD_ID}={load.load_id}"
+
+    def _retired_folder(self, load_id: str) -> str:
+        return f"{self.path}/_retired/{load_id}"
+
+    def _partition_values(self, folder: str) -> list[str]:
+        names = files.visible_entries(self.spark, folder)
+        return sorted(name.partition("=")[2] for name in names if "=" in name)
+
+    def _record_name(self) -> None:
+        files.write_text(self.spark, f"{self.path}/{_NAME_FILE}", self.name)
+
+    def _scan_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        key, names, totals = self.layout.key, self.layout.schema.names, self.layout.totals
+        if totals:
+            rows = rows.groupBy(*key).agg(*(total(n).alias(n) for n, total in totals.items()))
+        elif key:
+            values = F.struct(*(name for name in names if name not in key))
+            newest = rows.groupBy(*key).agg(F.max_by(values, VERSION).alias("current"))
+            rows = newest.select(*key, "current.*")
+        return rows.select(*names)
 
     def _check_replaceable_by(self, rows: DataFrame) -> None:
         """Makes sure that a wrong path loses nothing."""
-        entries = visible_entries(self.spark, self.path)
+        entries = files.visible_entries(self.spark, self.path)
         own = f"{self.layout.partitions[0]}=" if self.layout.partitions else "part-"
         if any(not name.startswith(own) for name in entries):
             raise ValueError(f"{self.path} holds files that are not this table's")
         if entries and not set(rows.inputFiles()).isdisjoint(self.scan().inputFiles()):
             raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
 
-    def _write_files(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", overwrite_mode)
+    def _write_over(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partitions)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Even ranges of the clustering order, so each file covers few days and aircraft.
-
-        The input partition breaks ties: even copies of a single row are spread over tasks.
-        """
+    def _stored_form(self, rows: DataFrame, *extra: str) -> DataFrame:
         layout = self.layout
         for name in set(layout.optional).difference(rows.columns):
             rows = rows.withColumn(name, F.lit(None).cast(layout.schema[name].dataType))
         if layout.day_of:
             rows = rows.withColumn(layout.day, utc_day(layout.day_of))
-        rows = rows.select(*layout.stored_schema.names)
-        if not layout.cluster_by:
-            return rows.hint("rebalance", *layout.partitions)
-        order = [*layout.partitions, *layout.cluster_by]
-        tagged = rows.withColumn("input_partition", F.spark_partition_id())
-        ranges = tagged.repartitionByRange(*order, "input_partition").drop("input_partition")
-        return ranges.sortWithinPartitions(*order)
+        return rows.select(*layout.stored_schema.names, *extra)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Each day's aircraft in hash buckets, sorted, with one pass over the rows.
+
+        Adaptive execution joins small buckets and splits large ones, so files follow the size.
+        """
+        partitions, cluster_by = self.layout.partitions, self.layout.cluster_by
+        rows = self._stored_form(rows)
+        if not cluster_by:
+            return rows.hint("rebalance", *partitions)
+        bucket = F.pmod(F.xxhash64(cluster_by[0]), F.lit(CLUSTER_BUCKETS))
+        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", *partitions, "bucket")
+        return bucketed.drop("bucket").sortWithinPartitions(*partitions, *cluster_by)
+
+    def _in_ranges(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Even ranges of the clustering order, so each file covers few days and aircraft.
+
+        The input partition breaks ties: even copies of a single row are spread over tasks.
+        """
+        order = [*self.layout.partitions, *self.layout.cluster_by]
+        tagged = self._stored_form(rows, *extra).withColumn("part", F.spark_partition_id())
+        return tagged.repartitionByRange(*order, "part").drop("part").sortWithinPartitions(*order)
 
 
 def days_in(rows: DataFrame, *dates: Column | str) -> set[int | None]:
@@ -172,7 +335,13 @@ def days_in(rows: DataFrame, *dates: Column | str) -> set[int | None]:
     return {row.day for row in days.collect()}
 
 
-def _folder_names(days: Collection[int | None]) -> Iterator[str]:
+def day_name(day: str) -> Column:
+    """A partition column's value as its folder spells it."""
+    return F.coalesce(F.col(day).cast("string"), F.lit(catalog.NULL_PARTITION))
+
+
+def day_names(days: Collection[int | None]) -> Iterator[str]:
+    """The same for days numbered as by :func:`days_in`."""
     for day in days:
         if day is None:
             yield catalog.NULL_PARTITION

@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.sources import catalog, layouts
-from skytrace.sources.files import make_folder
 from skytrace.sources.tables import Layout, Table
 
-DEFAULT_LABELS = {"purpose": "flight-tracking"}
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -33,18 +30,7 @@ class Warehouse:
         catalog.create_namespace(spark, catalog.identifier(namespace), root, description)
 
         def declare(name: str, layout: Layout) -> Table:
-            table = Table(spark, f"{root}/{name}", layout, catalog.identifier(namespace, name))
-            make_folder(spark, table.path)
-            catalog.create_table(
-                spark,
-                table.name,
-                table.path,
-                schema=layout.stored_schema,
-                partitions=layout.partitions,
-                description=layout.description,
-                labels=labels or DEFAULT_LABELS,
-            )
-            return table
+            return Table.named(spark, namespace, name, layout, f"{root}/{name}", labels)
 
         return cls(
             declare("transponder", layouts.FLAT),

@@ -5,45 +5,49 @@ all of an aircraft in one task, and a parked transponder never ends its session.
 messages wait in Parquet beside the checkpoint instead, and each micro-batch runs the batch
 operators, which spread a busy aircraft over the cluster.
 
-What is decided follows the broker's clock: deliveries trail the newest one by at most
-``disorder_s``, and an on-time message was sent within ``TOLERANCE_S`` of its publication, so
-nothing more will come with an event time up to the *horizon*. A delivery that trails further is
-still written, but without the neighbours that have already gone.
+What is decided follows the broker's clock: deliveries are expected to trail the newest one by at
+most ``disorder_s``, and an on-time message was sent within ``TOLERANCE_S`` of its publication, so
+nothing more should come with an event time up to the *horizon*. A *straggler*, which trails
+further, is still written, but without the neighbours that have already gone. Each one is recorded
+in the table ``stragglers`` among the output table's reports.
 """
 
 import itertools
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytrace.functions.times import floor_time, shift_time
+from skytrace.functions.times import DAY_S, MICROS, floor_time, seconds_between, shift_time, utc_day
+from skytrace.jobs.reports import logger
 from skytrace.operators.chains import chain_end, link_buckets, time_buckets
 from skytrace.operators.messages import TOLERANCE_S
+from skytrace.operators.rows import measure_while
 from skytrace.schemas import BOOLEAN, INT, STRING, TIMESTAMP, record
-from skytrace.sources.files import make_folder
+from skytrace.sources import files, layouts
 from skytrace.sources.tables import Table
-from skytrace.streaming.runner import (
-    Batch,
-    EndOfInput,
-    StreamJob,
-    StreamOptions,
-    cached,
-    start_query,
-)
+from skytrace.streaming.runner import Batch, EndOfInput, StreamJob, StreamOptions, start_query
 
 Transform = Callable[[DataFrame], DataFrame]
+Correction = Callable[[Table, str, Collection[int], float], float]
 
 # Where the messages of an aircraft's time bucket are shelved, and which session they are in.
 _INDEX = record(
     hex=STRING, shelf=INT, bucket=TIMESTAMP, first=TIMESTAMP, last=TIMESTAMP,
-    publish_time=TIMESTAMP, started=TIMESTAMP, closed=BOOLEAN,
+    straggled=BOOLEAN, started=TIMESTAMP, closed=BOOLEAN,
 )
 _PLACE = ["hex", "shelf", "bucket"]
 
 
+def stragglers_of(table: Table) -> Table:
+    """Where the jobs that write ``table`` record their stragglers."""
+    return Table.open(table.spark, f"{table.reports}/stragglers", layouts.STRAGGLERS)
+
+
 @dataclass(frozen=True)
 class _Slots:
     """Numbered Parquet folders that a job writes again once it no longer needs their rows.
@@ -61,124 +65,205 @@ class _Slots:
         paths = [f"{self.folder}/slot={slot}" for slot in slots]
         return reader.option("basePath", self.folder).parquet(*paths)
 
-    def write(self, rows: DataFrame, slot: int) -> None:
-        sized = rows.select(*self.schema.names).hint("rebalance")
-        sized.write.parquet(f"{self.folder}/slot={slot}", mode="overwrite")
+    def write(self, rows: DataFrame, slot: int, **metrics: Column) -> dict:
+        """Stores ``rows``, and returns the ``metrics`` of them."""
+
+        def store(measured: DataFrame) -> None:
+            columns = measured.select(*self.schema.names)
+            columns.write.parquet(f"{self.folder}/slot={slot}", mode="overwrite")
+
+        return measure_while(store, rows, rows_written=F.count("*"), **metrics)
 
     def left_before(self, batch: Batch) -> DataFrame:
         slot = (batch.number - 1) % 2
         if batch.number == 0:
-            make_folder(self.spark, f"{self.folder}/slot={slot}")
+            files.make_folder(self.spark, f"{self.folder}/slot={slot}")
         return self.read([slot]).drop("slot")
 
-    def leave_after(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        self.write(rows, batch.number % 2)
+    def leave_after(self, batch: Batch, rows: DataFrame, **metrics: Column) -> dict:
+        return self.write(rows, batch.number % 2, **metrics)
+
+    def left_after(self, batch: Batch) -> DataFrame:
         return self.read([batch.number % 2]).drop("slot")
 
 
 @dataclass(frozen=True)
-class _Horizon:
-    time: Column
-    input_ended: bool
-
-    @classmethod
-    def after(cls, batch: Batch, state: DataFrame, options: StreamOptions) -> "_Horizon":
-        """The newest message is always still in the ``state``, so the horizon never goes back."""
-        seen = state.select("publish_time").unionByName(batch.rows, allowMissingColumns=True)
-        progress = seen.agg(F.max(F.unix_micros("publish_time")), F.count("end_of_input"))
-        newest, notices = progress.first()
-        clock = F.timestamp_micros(F.lit(newest).cast("long"))
-        return cls(shift_time(clock, -options.disorder_s - TOLERANCE_S), notices > 0)
+class _Progress:
+    """What a batch tells the next. Publish times are microseconds since the epoch.
+
+    Deliveries published before ``awaited_from`` are stragglers. ``split_days`` are the event days
+    of written stragglers whose sessions have not been corrected yet.
+    """
+
+    newest: int | None = None
+    awaited_from: int | None = None
+    input_ended: bool = False
+    shelves: Sequence[int] = ()
+    split_days: Sequence[int] = ()
+    longest_session_s: float = 0
+
+    @property
+    def horizon(self) -> Column:
+        return shift_time(_instant(self.awaited_from), -TOLERANCE_S)
 
     def has_passed(self, time: Column) -> Column:
-        return F.lit(self.input_ended) | (time <= self.time)
+        return F.lit(self.input_ended) | F.coalesce(time <= self.horizon, F.lit(False))
+
+    def awaiting(self, after_newest_s: float) -> "_Progress":
+        """No longer waits for publish times before that, but never starts to wait again."""
+        if self.newest is None:
+            return self
+        moment = self.newest + round(after_newest_s * MICROS)
+        return replace(self, awaited_from=_latest(self.awaited_from, moment))
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def _latest(*micros: int | None) -> int | None:
+    return max((moment for moment in micros if moment is not None), default=None)
 
 
 def _start(
-    messages: DataFrame, settle: Callable[[Batch], None], options: StreamOptions
+    messages: DataFrame,
+    settle: Callable[[Batch, _Progress], _Progress],
+    options: StreamOptions,
+    reach_s: float,
 ) -> StreamJob:
-    end_of_input = EndOfInput(messages.sparkSession, f"{options.checkpoint}/end-of-input")
+    """Runs ``settle`` on each batch. Output depends on messages up to ``reach_s`` after its own."""
+    spark = messages.sparkSession
+    end_of_input = EndOfInput(spark, f"{options.checkpoint}/end-of-input")
 
-    def write(batch: Batch) -> None:
-        with cached(batch.rows):
-            settle(batch)
+    def note(number: int) -> str:
+        return f"{options.checkpoint}/progress/{number % 2}.json"
 
-    stream = messages.unionByName(end_of_input.notices(), allowMissingColumns=True)
+    def write(batch: Batch) -> None:
+        noted = json.loads(files.read_text(spark, note(batch.number - 1))) if batch.number else {}
+        progress = settle(batch, _Progress(**noted))
+        if progress.input_ended:
+            progress = progress.awaiting(2 * TOLERANCE_S + reach_s)
+        files.write_text(spark, note(batch.number), json.dumps(asdict(progress)))
+
+    # A wrong clock must not end the wait for everyone else. A retried batch has the same "now".
+    plausible = F.col("publish_time") < shift_time(F.current_timestamp(), DAY_S)
+    clocked = messages.withColumn("clock", F.when(plausible, F.unix_micros("publish_time")))
+    stream = clocked.unionByName(end_of_input.notices(), allowMissingColumns=True)
     return StreamJob(start_query(stream, write, options), end_of_input)
 
 
-def _arrivals(batch: Batch) -> DataFrame:
-    return batch.rows.where(F.isnull("end_of_input")).drop("end_of_input")
+def _take_in(
+    batch: Batch, before: _Progress, slots: _Slots, slot: int, table: Table, options: StreamOptions
+) -> tuple[DataFrame, _Progress]:
+    """Stores a batch's messages, so that it is read once, records its stragglers and moves on."""
+    trails = F.col("publish_time") < _instant(before.awaited_from)
+    seen = slots.write(
+        batch.rows.withColumn("straggled", F.coalesce(trails, F.lit(False))),
+        slot,
+        newest=F.max("clock"),
+        notices=F.count("end_of_input"),
+        stragglers=F.count_if("straggled"),
+    )
+    # A notice that the input has ended is a row without an aircraft.
+    arrivals = slots.read([slot]).where(F.isnotnull("hex"))
+    if seen.get("stragglers"):
+        stragglers = stragglers_of(table)
+        stragglers.append(arrivals.where("straggled"), batch.load_id)
+        logger.warning("stragglers: %d, listed in %s", seen["stragglers"], stragglers.path)
+    newest = _latest(before.newest, seen.get("newest"))
+    progress = replace(before, newest=newest, input_ended=bool(seen.get("notices")))
+    return arrivals, progress.awaiting(-options.disorder_s)
 
 
 def release_closed_sessions(
-    messages: DataFrame, shape: Transform, table: Table, options: StreamOptions, gap_s: float
+    messages: DataFrame,
+    shape: Transform,
+    table: Table,
+    options: StreamOptions,
+    gap_s: float,
+    correct: Correction | None = None,
 ) -> StreamJob:
     """Appends each session of on-time ``messages`` to ``table`` once, when it has closed.
 
     ``shape`` turns whole sessions, whose messages know when they ``started``, into output rows.
-    A batch puts its undecided messages on a free *shelf*, where they stay until their session
-    closes. Only a small index of time buckets is rewritten, however long a session goes on.
+    A batch puts its messages on a free *shelf*, where they stay until their sessions have closed.
+    Only a small index of time buckets is rewritten, however long a session goes on. ``correct``
+    joins the written sessions that stragglers have split, as in ``jobs.corrections``.
     """
     spark = messages.sparkSession
     indexes = _Slots(spark, f"{options.checkpoint}/index", _INDEX)
-    shelved = record(messages.schema, bucket=TIMESTAMP)
+    shelved = record(messages.schema, bucket=TIMESTAMP, straggled=BOOLEAN)
     shelves = _Slots(spark, f"{options.checkpoint}/shelves", shelved)
-
-    def settle(batch: Batch) -> None:
-        waiting = indexes.left_before(batch).where("NOT closed")
-        in_use = _shelves_in(waiting) if batch.number else set()
-        free = next(shelf for shelf in itertools.count() if shelf not in in_use)
-        arrivals = _arrivals(batch).withColumns(
-            {"shelf": F.lit(free), "bucket": floor_time("mg", gap_s)}
+    closed = F.col("closed")
+
+    def settle(batch: Batch, before: _Progress) -> _Progress:
+        free = next(shelf for shelf in itertools.count() if shelf not in before.shelves)
+        arrivals, progress = _take_in(batch, before, shelves, free, table, options)
+        indexed = indexes.leave_after(
+            batch,
+            _extend_index(indexes.left_before(batch).where(~closed), arrivals, progress, gap_s),
+            waiting=F.collect_set(F.when(~closed, F.col("shelf"))),
+            closing=F.collect_set(F.when(closed, F.col("shelf"))),
+            split=F.collect_set(F.when(closed & F.col("straggled"), F.unix_date(utc_day("first")))),
+            longest_s=F.max(seconds_between("started", "last")),
         )
-        horizon = _Horizon.after(batch, waiting, options)
-        index = indexes.leave_after(batch, _extend_index(waiting, arrivals, horizon, gap_s))
+        if indexed.get("closing"):
+            places = indexes.left_after(batch).where(closed).select(*_PLACE, "started")
+            at_hand = shelves.read(indexed["closing"]).withColumnRenamed("slot", "shelf")
+            batch.append_to(table, shape(at_hand.join(places, _PLACE)))
 
-        closed = index.where("closed").select(*_PLACE, "started")
-        at_hand = arrivals
-        if in_use and (closing := _shelves_in(closed) - {free}):
-            at_hand = shelves.read(closing).withColumnRenamed("slot", "shelf").unionByName(arrivals)
-        batch.append_to(table, shape(at_hand.join(closed, _PLACE)))
-        if not horizon.input_ended:
-            shelves.write(arrivals.join(index.where("NOT closed"), _PLACE, "left_semi"), free)
+        split_days = sorted({*before.split_days, *indexed.get("split", ())}) if correct else []
+        longest_s = max(before.longest_session_s, indexed.get("longest_s") or 0)
+        if split_days and (progress.input_ended or batch.number % options.correct_every == 0):
+            reach = math.ceil((longest_s + 2 * gap_s) / DAY_S)
+            days = {day + step for day in split_days for step in range(-reach, reach + 1)}
+            longest_s = max(longest_s, correct(table, batch.load_prefix, days, gap_s))
+            split_days = []
+        in_use = indexed.get("waiting", [])
+        return replace(progress, shelves=in_use, split_days=split_days, longest_session_s=longest_s)
 
-    return _start(messages, settle, options)
+    return _start(messages.withColumn("bucket", floor_time("mg", gap_s)), settle, options, gap_s)
 
 
 def _extend_index(
-    waiting: DataFrame, arrivals: DataFrame, horizon: _Horizon, gap_s: float
+    waiting: DataFrame, arrivals: DataFrame, progress: _Progress, gap_s: float
 ) -> DataFrame:
     """The open sessions' buckets and the new ones, chained afresh and marked if ``closed``."""
-    published = F.max("publish_time").alias("publish_time")
-    fresh = time_buckets(arrivals, ["hex", "shelf"], "mg", gap_s, published)
+    shelved = arrivals.withColumnRenamed("slot", "shelf")
+    straggled = F.bool_or("straggled").alias("straggled")
+    fresh = time_buckets(shelved, ["hex", "shelf"], "mg", gap_s, straggled)
     linked = link_buckets(waiting.unionByName(fresh, allowMissingColumns=True), ["hex"], gap_s)
-    return linked.withColumn("closed", horizon.has_passed(shift_time(chain_end(["hex"]), gap_s)))
-
-
-def _shelves_in(index: DataFrame) -> set[int]:
-    """At most one per micro-batch since the oldest open session began."""
-    return set(index.agg(F.collect_set("shelf")).first()[0])
+    return linked.withColumn("closed", progress.has_passed(shift_time(chain_end(["hex"]), gap_s)))
 
 
 def release_in_order(
-    messages: DataFrame, shape: Transform, table: Table, options: StreamOptions, lookback_s: float
+    messages: DataFrame,
+    shape: Transform,
+    table: Table,
+    options: StreamOptions,
+    lookback_s: float,
+    admit: Callable[[Batch, DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
     """Appends output for each of the on-time ``messages`` once all earlier ones have arrived.
 
     ``shape`` sees the messages that are ``due`` together with those of the ``lookback_s`` before
-    them, and gives output rows for the former. Only these few minutes are carried along.
+    them, and gives output rows for the former. Only these few minutes are carried along. ``admit``
+    may first leave out some of a batch's messages.
     """
-    schema = record(messages.schema, released=BOOLEAN)
-    recent = _Slots(messages.sparkSession, f"{options.checkpoint}/recent", schema)
-
-    def settle(batch: Batch) -> None:
-        earlier = recent.left_before(batch)
-        rows = earlier.unionByName(_arrivals(batch).withColumn("released", F.lit(False)))
-        horizon = _Horizon.after(batch, earlier, options)
-        decided, released = horizon.has_passed(F.col("mg")), F.col("released")
+    spark, folder = messages.sparkSession, options.checkpoint
+    inbox = _Slots(spark, f"{folder}/inbox", record(messages.schema, straggled=BOOLEAN))
+    recent = _Slots(spark, f"{folder}/recent", record(messages.schema, released=BOOLEAN))
+
+    def settle(batch: Batch, before: _Progress) -> _Progress:
+        arrivals, progress = _take_in(batch, before, inbox, 0, table, options)
+        admitted = admit(batch, arrivals) if admit else arrivals
+        fresh = admitted.select(*messages.columns, F.lit(False).alias("released"))
+        rows = recent.left_before(batch).unionByName(fresh)
+        decided, released = progress.has_passed(F.col("mg")), F.col("released")
         batch.append_to(table, shape(rows.withColumn("due", decided & ~released)))
-        needed = rows.where(shift_time("mg", lookback_s) >= horizon.time)
+        outdated = shift_time("mg", lookback_s) < progress.horizon
+        needed = rows.where(~F.coalesce(outdated, F.lit(False))).hint("rebalance")
         recent.leave_after(batch, needed.withColumn("released", decided | released))
+        return progress
 
-    return _start(messages, settle, options)
+    return _start(messages, settle, options, reach_s=0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.times import utc_day
+from skytrace.jobs import corrections
 from skytrace.operators import messages, nesting, sessions
 from skytrace.sources.tables import LOAD_ID, Table
 from skytrace.streaming.holdback import release_closed_sessions
@@ -31,7 +32,8 @@ def ingest_flat(
 ) -> StreamJob:
     """Appends each session's messages, tagged with its ID, to a flat table when it closes."""
     on_time = on_time_messages(feed, allow_signed)
-    return release_closed_sessions(on_time, sessions.to_flat, table, options, gap_s)
+    correct = corrections.join_flat_sessions
+    return release_closed_sessions(on_time, sessions.to_flat, table, options, gap_s, correct)
 
 
 def ingest_nested(
@@ -43,7 +45,8 @@ def ingest_nested(
 ) -> StreamJob:
     """Appends each session, as one row, to a nested table when it closes."""
     on_time = on_time_messages(feed, allow_signed)
-    return release_closed_sessions(on_time, nesting.to_nested, table, options, gap_s)
+    correct = corrections.join_nested_sessions
+    return release_closed_sessions(on_time, nesting.to_nested, table, options, gap_s, correct)
 
 
 def append_stream(rows: DataFrame, table: Table, options: StreamOptions) -> StreamJob:

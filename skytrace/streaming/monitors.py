@@ -1,67 +1,64 @@
 """Live totals of the feed, the receivers and the aircraft.
 
-Their state is small and mergeable, so Spark's state store keeps it, and each micro-batch upserts
-the rows that changed. Open minutes and windows are visible as they grow.
+Counts need no state and no watermark: each micro-batch appends its own partial totals, and readers
+get them combined. No delivery is too late or too early to count, and open minutes and windows are
+visible as they grow. The last known values of the aircraft are kept in Spark's state store.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.geo import has_position
+from skytrace.functions.times import MINUTE_S, floor_time
 from skytrace.operators import messages
 from skytrace.sources.tables import VERSION, Table
-from skytrace.streaming.ingest import on_time_messages, with_event_watermark
+from skytrace.streaming.ingest import on_time_messages
 from skytrace.streaming.runner import Batch, StreamJob, StreamOptions, cached, start_query
 
-# A minute's totals cost one small state row, so they stay open as long as a broker keeps messages.
-BROKER_RETENTION = "7 days"
 LIVE_FIELDS = ("cs", "alt", "gs", "trk", "sq")
 SNAPSHOT_EVERY = 30
 
 
-def _upsert(batch: Batch, table: Table, rows: DataFrame) -> None:
-    batch.append_to(table, rows.withColumn(VERSION, F.lit(batch.number).cast("long")))
-
-
-def upsert_stream(totals: DataFrame, table: Table, options: StreamOptions) -> StreamJob:
-    """Keeps a keyed table equal to a streaming aggregate whose keys each change a few times."""
-
-    def write(batch: Batch) -> None:
-        _upsert(batch, table, batch.rows)
-
-    return StreamJob(start_query(totals, write, options, mode="update"))
+def append_totals(
+    rows: DataFrame, total: Callable[[DataFrame], DataFrame], table: Table, options: StreamOptions
+) -> StreamJob:
+    """Appends the ``total`` of each micro-batch to a table that combines them on reading."""
+    query = start_query(rows, lambda batch: batch.append_to(table, total(batch.rows)), options)
+    return StreamJob(query)
 
 
 def upsert_with_snapshots(
-    totals: DataFrame, table: Table, options: StreamOptions, snapshot_every: int
+    states: DataFrame, table: Table, options: StreamOptions, snapshot_every: int
 ) -> StreamJob:
-    """The same for keys that change without end, whose versions would pile up.
+    """Keeps a keyed table equal to a streaming aggregate whose keys change without end.
 
     Every so many batches write all rows and not only the changed ones. That supersedes the loads
     before, so their IDs can be used again, and the table never has more than a few.
     """
 
+    def upsert(batch: Batch, rows: DataFrame) -> None:
+        versioned = rows.withColumn(VERSION, F.lit(batch.number).cast("long"))
+        batch.append_to(table, versioned, f"slot-{batch.number % (snapshot_every + 1)}")
+
     def write(batch: Batch) -> None:
-        batch = replace(batch, load_id=f"slot-{batch.number % (snapshot_every + 1)}")
         if batch.number == 0 or batch.number % snapshot_every:
-            _upsert(batch, table, batch.rows)
+            upsert(batch, batch.rows)
             return
         with cached(batch.rows) as changed:
             unchanged = table.read().join(changed, list(table.layout.key), "left_anti")
-            _upsert(batch, table, unchanged.unionByName(changed))
+            upsert(batch, unchanged.unionByName(changed))
 
-    return StreamJob(start_query(totals, write, options, mode="update"))
+    return StreamJob(start_query(states, write, options, mode="update"))
 
 
 def monitor_feed(feed: DataFrame, table: Table, options: StreamOptions) -> StreamJob:
     """Volume, rejects and delay per minute of ``publish_time``."""
     accepted = F.isnull("reason")
-    minutes = (
-        messages.inspect_payloads(feed.withWatermark("publish_time", BROKER_RETENTION))
-        .groupBy(F.window("publish_time", "1 minute"))
-        .agg(
+
+    def per_minute(inspected: DataFrame) -> DataFrame:
+        return inspected.groupBy(floor_time("publish_time", MINUTE_S).alias("minute_start")).agg(
             F.count("*").alias("deliveries"),
             F.sum(F.octet_length("payload")).alias("payload_bytes"),
             F.count("reason").alias("rejected"),
@@ -70,8 +67,9 @@ def monitor_feed(feed: DataFrame, table: Table, options: StreamOptions) -> Strea
             F.count_if(accepted & messages.is_on_time()).alias("on_time"),
             F.max(F.when(accepted, messages.delay_s())).alias("worst_delay_s"),
         )
-    )
-    return upsert_stream(minutes.withColumn("minute_start", F.col("window.start")), table, options)
+
+    inspected = messages.inspect_payloads(feed).select("publish_time", "payload", "mg", "reason")
+    return append_totals(inspected, per_minute, table, options)
 
 
 def count_traffic(
@@ -83,15 +81,17 @@ def count_traffic(
 ) -> StreamJob:
     """Messages per sliding window, receiver and aircraft; read with :func:`receiver_traffic`.
 
-    With the aircraft in the key, distinct counts are exact, no state row holds a set, and a busy
+    With the aircraft in the key, distinct counts are exact, no row holds a set, and a busy
     receiver is spread over tasks.
     """
-    windows = (
-        with_event_watermark(on_time_messages(feed), options)
-        .groupBy(F.window("mg", length, refresh), "sid", "hex")
-        .agg(F.count("*").alias("messages"), F.min("alt").alias("lowest"))
-    )
-    return upsert_stream(windows.withColumn("window_start", F.col("window.start")), table, options)
+
+    def per_window(on_time: DataFrame) -> DataFrame:
+        windows = on_time.groupBy(F.window("mg", length, refresh), "sid", "hex")
+        counted = windows.agg(F.count("*").alias("messages"), F.min("alt").alias("lowest"))
+        return counted.withColumn("window_start", F.col("window.start"))
+
+    on_time = on_time_messages(feed).select("mg", "sid", "hex", "alt")
+    return append_totals(on_time, per_window, table, options)
 
 
 def receiver_traffic(window_traffic: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from skytrace.sources.tables import LOAD_ID, Table
 
 # The broker redelivers what is unacknowledged after 300 s; twice that covers a second attempt.
 DISORDER_S = 600
-ECHO_WIDTH = 200
+STREAM_LOAD = "stream"
+_ECHO_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -24,33 +25,44 @@ class StreamOptions:
 
     ``interval_s`` is the time between micro-batches; longer intervals write fewer, larger files.
     ``disorder_s`` is how far a delivery may trail the newest ``publish_time`` seen so far.
-    ``echo_rows`` also prints up to that many of the rows that each micro-batch writes.
+    Sessions that were split by stragglers, which trail further, are joined again every
+    ``correct_every`` batches and when the input ends.
+    ``echo`` also prints every written row, as a line of JSON.
     """
 
     checkpoint: str
     interval_s: float = 0
     disorder_s: float = DISORDER_S
-    echo_rows: int = 0
+    echo: bool = False
+    correct_every: int = 60
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. Its ``load_id`` is the same on a retry and unique otherwise."""
+    """A micro-batch of the job whose loads all start with ``load_prefix``."""
 
     rows: DataFrame
     number: int
-    load_id: str
-    echo_rows: int = 0
+    load_prefix: str
+    echo: bool = False
 
-    def append_to(self, table: Table, output: DataFrame) -> None:
+    @property
+    def load_id(self) -> str:
+        """The same on a retry, and unique otherwise."""
+        return f"{self.load_prefix}-{self.number}"
+
+    def append_to(self, table: Table, output: DataFrame, load_id: str | None = None) -> None:
         """Appends this batch's ``output``, replacing that of an earlier attempt."""
         # A stateful stream's own session has adaptive execution off, and would write a file per
         # state partition. A union takes the session of its left side.
         nothing = table.spark.range(0).drop("id")
-        table.append(nothing.unionByName(output, allowMissingColumns=True), self.load_id)
-        if self.echo_rows:
-            written = table.scan().where(F.col(LOAD_ID) == self.load_id)
-            written.select(*table.layout.schema.names).show(self.echo_rows, truncate=ECHO_WIDTH)
+        load_id = load_id or self.load_id
+        table.append(nothing.unionByName(output, allowMissingColumns=True), load_id)
+        if self.echo:
+            as_json = F.to_json(F.struct(*table.layout.schema.names), _ECHO_FORMAT)
+            written = table.scan().where(F.col(LOAD_ID) == load_id).select(as_json)
+            for (line,) in written.toLocalIterator():
+                print(line)
 
 
 @dataclass(frozen=True)
@@ -114,7 +126,7 @@ def start_query(
     query_id: Future[str] = Future()
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        write(Batch(rows, number, f"stream-{query_id.result()}-{number}", options.echo_rows))
+        write(Batch(rows, number, f"{STREAM_LOAD}-{query_id.result()}", options.echo))
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

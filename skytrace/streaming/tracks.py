@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.fields import EMERGENCY_SQUAWKS, icao24
 from skytrace.functions.geo import has_position
-from skytrace.functions.times import seconds_between
+from skytrace.functions.times import seconds_between, utc_day
 from skytrace.operators.paths import CEILING_FT, session_segments
 from skytrace.operators.registry import lookup
 from skytrace.operators.sessions import GAP_S
 from skytrace.operators.timeline import Timeline, greatest_so_far, previous
 from skytrace.scratch import materialize
-from skytrace.sources.tables import Table
+from skytrace.sources import layouts
+from skytrace.sources.tables import LOAD_ID, Table, days_in
 from skytrace.streaming.holdback import release_closed_sessions, release_in_order
 from skytrace.streaming.ingest import on_time_messages
-from skytrace.streaming.runner import StreamJob, StreamOptions
+from skytrace.streaming.runner import Batch, StreamJob, StreamOptions
 
 ALERT_SILENCE_S = 600
 VELOCITY_AGE_S = 30
@@ -33,10 +34,21 @@ def alert_emergencies(
 ) -> StreamJob:
     """Appends one alert, with the operator, when an aircraft begins to squawk an emergency.
 
-    The same code raises a new alert only after another code or ``silence_s`` without any.
-    Operators are copied at the start, so the registry may be rewritten while the job runs.
+    The same code raises a new alert only after another code or ``silence_s`` without any, and a
+    redelivery never does, however much later it comes. Operators are copied at the start, so the
+    registry may be rewritten while the job runs.
     """
     operators = materialize(lookup(registry, "operator"))
+    is_emergency = F.col("sq").isin(*EMERGENCY_SQUAWKS)
+    heard = Table.open(table.spark, f"{options.checkpoint}/emergencies", layouts.EMERGENCY_MESSAGES)
+
+    def first_deliveries(batch: Batch, squawks: DataFrame) -> DataFrame:
+        emergencies = squawks.where(is_emergency)
+        if not (days := days_in(emergencies, utc_day("mg"))):
+            return squawks
+        heard.append(emergencies, batch.load_id)
+        earlier = heard.scan_days(days).where(F.col(LOAD_ID) != batch.load_id)
+        return squawks.join(earlier, "message_id", "left_anti")
 
     def alerts(squawks: DataFrame) -> DataFrame:
         ordered = (
@@ -48,11 +60,11 @@ def alert_emergencies(
         ongoing = F.col("before.sq").eqNullSafe(F.col("sq")) & (
             seconds_between("before.mg", "mg") < silence_s
         )
-        onsets = ordered.where(F.col("due") & F.col("sq").isin(*EMERGENCY_SQUAWKS) & ~ongoing)
+        onsets = ordered.where(F.col("due") & is_emergency & ~ongoing)
         return onsets.select("*", icao24()).join(operators, "icao24", "left")
 
     squawks = on_time_messages(feed).where(F.isnotnull("sq")).select(*_DELIVERED, "sq")
-    return release_in_order(squawks, alerts, table, options, lookback_s=silence_s)
+    return release_in_order(squawks, alerts, table, options, silence_s, first_deliveries)
 
 
 def pair_velocities(

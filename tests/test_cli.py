@@ -37,10 +37,12 @@ def test_from_raw_files_to_a_flight_path(spark, tmp_path):
         "bootstrap --namespace from_cli --root @house --type-files @types.csv "
         "--registry-files @registry.csv --archives @archives --feed @feed --checkpoint @c1 --finish"
     )
+    assert spark.table("from_cli.transponder").count() == 3
     run("stream late --feed @feed --table @late --checkpoint @c2 --finish")
     run("alerts --feed @feed --registry @house/registry --table @alerts --checkpoint @c3 --finish")
     run("merge-late --late @late --table @house/transponder")
-    run("replay flat --capture @capture.txt --table @house/transponder")
+    run("replay flat --capture @capture.txt --table from_cli.transponder")
+    run("recluster --table from_cli.transponder --day 2020-12-02")
     run("update-registry --files @export-*.csv --table @house/registry")
     run("compact --table @house/transponder --target @compacted")
     run("paths --table @compacted --registry @house/registry --day 2020-12-02 --output @paths")
@@ -55,3 +57,15 @@ def test_from_raw_files_to_a_flight_path(spark, tmp_path):
         ("A00001 2020-12-02 14:30:00.000000", "New Air", 1),
         ("archived", "New Air", 1),
     ]
+
+    pq.write_table(arrow_table(schemas.FEED, [delivery(9, 86_400)]), tmp_path / "feed/1.parquet")
+    run("stream flat --feed @feed --table @house/transponder --checkpoint @c1 --finish")
+    run("backfill --archives @archives --table @house/transponder")
+    by_path = str(tmp_path / "house" / "transponder")
+    assert spark.table("from_cli.transponder").count() == spark.read.parquet(by_path).count() == 7
+
+    run(
+        "archive --root @house --namespace again --table again.transponder "
+        "--archive-folder @old --before 2020-12-03"
+    )
+    assert spark.table("again.transponder").count() == spark.read.parquet(by_path).count() == 1

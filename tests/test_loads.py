@@ -45,7 +45,28 @@ def test_registry_files_may_have_short_records_and_quoted_line_breaks(spark, tmp
         ("a2", None, "", None, None),
     ]
     assert faults(refused) == {"wide": (3, "field count"), "unclosed": (3, "quoting")}
-    assert "files refused: 2" in caplog.text and "wide.csv" in caplog.text
+    assert f"files refused: 2, listed in {table.reports}/files_refused" in caplog.text
+
+
+def test_every_refused_file_is_stored_in_the_report(spark, tmp_path):
+    bad_files = {f"bad{number}": "header\ntoo,short\n" for number in range(25)}
+    table = Table.scratch(spark, layouts.AIRCRAFT_TYPES)
+    loads.load_csv_files(write_files(tmp_path, **bad_files), TYPES_CSV, table)
+    stored = spark.read.parquet(f"{table.reports}/files_refused")
+    assert faults(stored) == dict.fromkeys(bad_files, (2, "field count"))
+
+
+def test_a_header_that_would_swallow_records_refuses_its_file(spark, tmp_path):
+    pattern = write_files(
+        tmp_path,
+        unclosed='icao24,"name\na1\na2\na3\n',
+        reclosed='icao24,"name\na4\na5,"two\nlines"\n',
+        wrapped='icao24,"long\nname"\na6\n',
+    )
+    table = Table.scratch(spark, layouts.REGISTRY)
+    refused = loads.load_csv_files(pattern, REGISTRY_CSV, table)
+    assert faults(refused) == {"unclosed": (1, "quoting"), "reclosed": (1, "quoting")}
+    assert sorted_rows(table.read().select("icao24")) == [("a6",)]
 
 
 def test_type_files_must_have_eight_fields_on_one_line(spark, tmp_path):

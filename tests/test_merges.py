@@ -81,6 +81,7 @@ def test_migration_keeps_every_field_and_reports_unusable_rows(spark, caplog):
     assert_same_rows(nesting.unnest(table.read()), usable)
     assert_same_rows(ignored, unusable)
     assert "flat rows that fit no session: 3" in caplog.text
+    assert spark.read.parquet(f"{table.reports}/flat_rows_that_fit_no_session").count() == 2 * 3
 
 
 def test_applying_the_same_exports_again_leaves_the_registry_unchanged(spark, awkward_dir):

@@ -51,7 +51,8 @@ def test_ties_at_the_limit_go_by_session_and_then_label(spark):
 def test_impossible_coordinates_are_reported_or_fail_a_strict_run(spark, caplog):
     rows = [flat_row(lat=91.0, lng=0.0, alt=0), flat_row(lat=1.0, lng=1.0), flat_row(lat=99.0)]
     assert [path.path_length for path in draw(spark, rows)] == [1]
-    assert "rows with impossible coordinates: 1" in caplog.text
+    path = caplog.text.partition("rows with impossible coordinates: 1, listed in ")[2].strip()
+    assert [row.lat for row in spark.read.parquet(path).collect()] == [91.0]
     with pytest.raises(ValueError, match="impossible"):
         draw(spark, rows, strict=True)
     with pytest.raises(ValueError, match="impossible"):

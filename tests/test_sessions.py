@@ -62,21 +62,6 @@ def test_unnesting_gives_back_the_flat_rows(spark):
     assert_same_rows(nesting.unnest(nesting.to_nested(rows)), sessions.to_flat(rows))
 
 
-@pytest.mark.usefixtures("small_series_are_hot")
-def test_an_overlong_session_is_stored_in_parts_that_read_as_one(spark):
-    long_session = [delivery(n, n * 50, fid=n, alt=n) for n in range(25)]
-    flood, short_session = [long_session[7]] * 20, [delivery(99, 9000)]
-    rows = sessionized(spark, long_session + flood + short_session)
-    whole, parts = nesting.to_nested(rows), nesting.to_nested(rows, row_messages=10)
-
-    sizes = sorted(len(row.transponder) for row in parts.collect())
-    assert sizes == [1, 5, 10, 10, 10, 10]
-    assert_same_rows(nesting.whole_sessions(parts), whole.drop("part"))
-    assert_same_rows(nesting.unfold(parts), nesting.unfold(whole))
-    extents = nesting.session_extents(parts).select("fid", "messages", "last_mg")
-    assert sorted_rows(extents) == [(24, 45, at(1200)), (3, 1, at(9000))]
-
-
 def test_the_gap_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         starts(spark, [0], gap_s=0)

@@ -1,6 +1,5 @@
 """Streaming jobs under many micro-batches, restarts and failures."""
 
-import datetime
 import os
 from functools import partial
 from pathlib import Path
@@ -12,6 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skytrace import schemas
+from skytrace.jobs import merges, replay, upkeep
+from skytrace.operators import nesting
+from skytrace.operators.paths import nested_paths
 from skytrace.plans import live
 from skytrace.plans.ingest import QUARANTINE_PAYLOADS_SQL
 from skytrace.plans.stages.sessions import EMIT_CLOSED_SESSIONS_SQL
@@ -20,9 +22,10 @@ from skytrace.sources.dataset import read_table
 from skytrace.sources.feed import stream_capture, stream_feed
 from skytrace.sources.tables import Table
 from skytrace.streaming import ingest, monitors, tracks
+from skytrace.streaming.holdback import stragglers_of
 from skytrace.streaming.runner import DISORDER_S, StreamOptions
-from tests.builders import arrow_table, at, delivery, flat_frame, flat_row, wire_line
-from tests.comparison import assert_same_rows, connect, sorted_rows
+from tests.builders import arrow_table, at, delivery, flat_frame, flat_row, wire_line, write_dataset
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, sorted_rows
 
 JOBS = {
     ingest.ingest_flat: (layouts.FLAT, live.STREAM_FLAT_SESSIONS_SQL),
@@ -133,15 +136,87 @@ def test_a_batch_that_fails_after_writing_is_not_doubled(spark, tmp_path, monkey
     assert rig.rows("alt") == [(0,), (1,), (2,), (3,)]
 
 
-def test_a_straggler_is_kept_and_a_finished_job_can_go_on(spark, tmp_path, capsys):
-    rig = Rig(spark, tmp_path, ingest.ingest_nested, layouts.NESTED, echo_rows=3)
-    rig.publish(delivery(1, 0), delivery(2, 5000))
-    rig.publish(delivery(3, 10))
+@pytest.mark.parametrize(
+    "job",
+    [ingest.ingest_flat, ingest.ingest_nested, monitors.monitor_feed, monitors.count_traffic],
+    ids=lambda job: job.__name__,
+)
+def test_any_order_of_deliveries_gives_the_same_result(spark, tmp_path, job):
+    midnight, month = 12 * 3600, 30 * 86_400
+    seconds = [*range(0, 2000, 40), *range(midnight - 900, midnight + 900, 50), 5000, 5060, month]
+    deliveries = [delivery(n, s, alt=n, fid=n) for n, s in enumerate(seconds)]
+    deliveries += deliveries[:2]
+    layout, statement = JOBS[job]
+    rig = Rig(spark, tmp_path, job, layout, correct_every=2)
+    for start in (2, 1, 0):
+        rig.publish(*deliveries[start::3])
+    rig.start().finish()
+
+    result = rig.table.read()
+    if layout is layouts.WINDOW_TRAFFIC:
+        result = monitors.receiver_traffic(result)
+    assert_matches_sql(result, statement, write_dataset(tmp_path, feed_messages=deliveries))
+
+
+def test_a_correction_spares_the_rows_of_others_even_after_upkeep(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    early, late = (f"A00001 2020-12-02 12:00:{second}.000000" for second in ("00", "10"))
+    rig.table.append(flat_frame(spark, [flat_row(10, sessionid=late, alt=0)]))
+    rig.publish(delivery(1, 10, alt=1), delivery(2, 800, alt=2, hex="B00002"))
+    rig.run_and_pause()
+    assert upkeep.recluster(rig.table) == ["2020-12-02"]
+    rig.publish(delivery(3, 0, alt=3))
+    rig.start().finish()
+    sessions = dict(rig.rows("alt", "sessionid"))
+    assert [sessions[alt] for alt in (0, 1, 3)] == [late, early, early]
+
+
+@pytest.mark.parametrize(
+    "job", [tracks.pair_velocities, tracks.draw_low_flying], ids=lambda job: job.__name__
+)
+def test_every_straggler_is_recorded_and_reported(spark, tmp_path, caplog, job):
+    rig, place = Rig(spark, tmp_path, job, JOBS[job][0]), dict(lat=1, lng=1, alt=0)
+    rig.publish(delivery(1, 5000, **place))
+    rig.publish(delivery(2, 5000 - DISORDER_S, **place), delivery(3, 4999 - DISORDER_S, **place))
+    rig.run_and_pause()
+    stragglers = stragglers_of(rig.table)
+    assert sorted_rows(stragglers.read().select("message_id")) == [(3,)]
+    assert f"stragglers: 1, listed in {stragglers.path}" in caplog.text
+
+
+def test_a_finished_job_can_go_on_and_prints_every_row_in_full(spark, tmp_path, capsys):
+    rig = Rig(spark, tmp_path, ingest.ingest_nested, layouts.NESTED, echo=True)
+    rig.publish(*(delivery(n, n % 30 * 1000 + n // 30, cs=f"ECHO{n}.") for n in range(300)))
+    rig.start().finish()
+    printed = capsys.readouterr().out
+    assert len(printed.splitlines()) == 30 and all(f"ECHO{n}." in printed for n in range(300))
+    rig.publish(delivery(300, 29_020), delivery(301, 30_000))
+    rig.start().finish()
+    assert rig.rows("window_start") == [(at(n * 1000),) for n in range(31)]
+
+
+def test_a_batch_that_is_retried_after_upkeep_is_not_doubled(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    rig.publish(delivery(1, 0, alt=1), delivery(2, 86_400, alt=2), delivery(3, 99_000, alt=3))
+    rig.run_and_pause()
+    for commit in (tmp_path / "checkpoint" / "query" / "commits").iterdir():
+        commit.unlink()  # As if the job had died just before it committed the batch.
+    assert upkeep.recluster(rig.table, at(0).date()) == ["2020-12-02"]
     rig.start().finish()
-    rig.publish(delivery(4, 9000, cs="ECHO1"))
+    assert rig.rows("alt") == [(1,), (2,), (3,)]
+
+
+def test_a_long_session_is_one_nested_row_from_stream_replay_and_migration(spark, tmp_path):
+    rig, size = Rig(spark, tmp_path, ingest.ingest_nested, layouts.NESTED), 60_000
+    rig.publish(*(delivery(n, n / 10, lat=1, lng=1) for n in range(size)))
     rig.start().finish()
-    assert rig.rows("window_start") == [(at(seconds),) for seconds in (0, 10, 5000, 9000)]
-    assert "ECHO1" in capsys.readouterr().out
+    replayed, migrated = (Table.scratch(spark, layouts.NESTED) for _ in range(2))
+    replay.replay_nested(spark.read.parquet(str(rig.inbox)), replayed)
+    merges.migrate_to_nested(nesting.unnest(replayed.read()), migrated)
+    for table in (rig.table, replayed, migrated):
+        stored = spark.read.parquet(table.path).drop(*layouts.NESTED.partitions)
+        assert stored.columns == schemas.NESTED.names
+        assert [row.path_length for row in nested_paths(stored).collect()] == [size]
 
 
 def test_a_clock_years_ahead_makes_no_other_message_late(spark, tmp_path):
@@ -168,6 +243,8 @@ def test_an_emergency_alerts_again_only_after_a_change_or_ten_minutes(spark, awk
     rig.publish(delivery(1, 0, sq=7700), delivery(2, 500, sq=1200, hex="B00002"))
     rig.publish(delivery(1, 0, sq=7700), delivery(3, 599.999, sq=7700))
     rig.publish(delivery(4, 1199.999, sq=7700), delivery(5, 1200, sq=7600))
+    rig.publish(delivery(6, 86_400, sq=1200))
+    rig.publish(delivery(1, 0, sq=7700), delivery(3, 599.999, sq=7700), delivery(5, 1200, sq=7600))
     rig.start().finish()
     assert rig.rows("message_id", "operator") == [(1, "Ålpha"), (4, "Ålpha"), (5, "Ålpha")]
 
@@ -201,13 +278,20 @@ def test_the_live_table_keeps_old_aircraft_in_a_bounded_number_of_loads(spark, t
     assert len(list(Path(rig.table.path).glob("load_id=*"))) == 3
 
 
-def test_text_files_are_a_feed_timed_by_when_they_were_written(spark, tmp_path):
+def test_a_capture_that_is_copied_in_later_is_ingested_whole(spark, tmp_path):
     rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
-    file, written = rig.inbox / "lines.txt", at(5).replace(tzinfo=datetime.UTC).timestamp()
-    file.write_text(f"{wire_line(0, alt=1)}\r\n{wire_line(-100, alt=2)}\r\nSTA,,1\r\n")
-    os.utime(file, (written, written))
-    ingest.ingest_flat(stream_capture(spark, str(rig.inbox)), rig.table, rig.options).finish()
-    assert rig.rows("alt") == [(1,)]
+    lines = [wire_line(second, alt=second) for second in range(300)]
+    wrong_clock = wire_line(0, dmg="2999/01/01", alt=300)
+    for number, part in enumerate([[*lines[:150], wrong_clock, "STA,,1"], lines[150:]]):
+        file, copied = rig.inbox / f"{number}.txt", at(86_400 + number).timestamp()
+        file.write_text("\r\n".join(part))
+        os.utime(file, (copied, copied))
+    feed = stream_capture(spark, str(rig.inbox), bytes_per_batch=100)
+    job = ingest.ingest_flat(feed, rig.table, rig.options)
+    job.finish()
+    assert job.query.lastProgress.batchId >= 2
+    assert rig.rows("alt") == [(alt,) for alt in range(301)]
+    assert stragglers_of(rig.table).read().isEmpty()
 
 
 def test_held_messages_survive_a_restart_with_another_gap(spark, tmp_path):

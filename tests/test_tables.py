@@ -105,6 +105,28 @@ def test_sql_sees_rows_that_are_appended_after_its_first_read(spark, tmp_path, r
         assert spark.sql(f"SELECT count(*) FROM {table.name}").first()[0] == loads * rows.count()
 
 
+def test_opening_a_table_by_name_registers_what_was_written_behind_its_back(spark, tmp_path, rows):
+    namespace = new_namespace()
+    declared = Warehouse.create(spark, namespace, str(tmp_path / "a house")).transponder
+    Table(spark, declared.path, layouts.FLAT).append(rows)
+    Table.named(spark, namespace, "transponder", layouts.FLAT).append(rows.limit(0))
+    assert spark.table(f"{namespace}.transponder").count() == rows.count()
+    with pytest.raises(ValueError, match="not laid out"):
+        Table.named(spark, namespace, "transponder", layouts.NESTED)
+
+
+def test_an_append_computes_its_rows_once(spark, table, rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(address):
+        computed.add(1)
+        return address
+
+    table.append(rows.withColumn("hex", counted("hex")))
+    assert computed.value == rows.count()
+
+
 def fake_session(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
