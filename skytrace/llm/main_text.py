@@ -10,6 +10,7 @@ Pages are independent of each other, so the job is one scan with no shuffle.
 import itertools
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,8 +23,11 @@ from skytrace.llm.page_furniture import claims_content, find_furniture
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
-CONTENT_BONUS = 25
-SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
+# Containers rank higher inside what calls itself content, and when they open with a top heading.
+CONTENT_FACTOR, TITLE_FACTOR = 3, 2
+# Shared among a page's article elements, so that one of any length wins but teasers do not.
+ARTICLE_BONUS = 25
+SIBLING_SHARE, SIBLING_POINTS, SIBLING_CHARS = 0.2, 10, 80
 MENU_LINK_DENSITY = 0.5
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _PROSE_TAGS = HEADINGS | {"p", "pre"}
@@ -63,10 +67,10 @@ def article_of(page: str) -> str:
     tree = _ScoredTree(Outline(page))
     if not tree.scores:
         return ""
-    kept = tree.with_siblings(max(tree.scores, key=tree.scores.get))
+    kept = tree.with_siblings(tree.best())
     blocks = (block for part in kept for block in tree.blocks[part.first : part.end])
-    menus = tree.menus_inside(kept)
-    return "\n".join(block.text for block in blocks if block.text and block.box not in menus)
+    clutter = tree.clutter_inside(kept)
+    return "\n".join(block.text for block in blocks if block.text and block.box not in clutter)
 
 
 @dataclass
@@ -93,9 +97,9 @@ class _ScoredTree:
         self._silence_comments()
         self._chars = [0, *itertools.accumulate(len(block.text) for block in self.blocks)]
         self._links = [0, *itertools.accumulate(block.link_chars for block in self.blocks)]
+        self._next_text = _next_filled(self.blocks)
         self.scores = {
-            box: (points + CONTENT_BONUS * claims_content(box)) * (1 - self.link_density(box))
-            for box, points in self._points().items()
+            box: points * (1 - self.link_density(box)) for box, points in self._points().items()
         }
 
     def chars(self, box: Element) -> int:
@@ -104,45 +108,93 @@ class _ScoredTree:
     def link_density(self, box: Element) -> float:
         return (self._links[box.end] - self._links[box.first]) / max(self.chars(box), 1)
 
+    def best(self) -> Element:
+        """The container with the highest score, given what the markup says about it."""
+        in_content = set()
+        for box in self.boxes:
+            if _outer(box) in in_content or claims_content(box):
+                in_content.add(box)
+        articles = sum(box.tag == "article" for box in self.scores)
+
+        def rank(box: Element) -> float:
+            title, score = self._title(box), self.scores[box]
+            score *= CONTENT_FACTOR if box in in_content else 1
+            score *= TITLE_FACTOR if title and _outer(title) is box else 1
+            return score + (ARTICLE_BONUS / articles if box.tag == "article" else 0)
+
+        return max(self.scores, key=rank)
+
     def with_siblings(self, best: Element) -> list[Element]:
         """The best container, widened to its whole article, and the siblings that continue it."""
         least_score = max(SIBLING_POINTS, SIBLING_SHARE * self.scores[best])
-        best = next((box for box in _lineage(best) if box.tag == "article"), best)
-        is_whole = best.tag in ("article", "main")
-        while not is_whole and (outer := _outer(best)) and self._only_adds_headings(outer, best):
-            best, is_whole = outer, outer.tag == "main"
+        best = self._widened(best)
+        siblings = [box for box in self.boxes if _outer(box) is _outer(best) and self.chars(box)]
+        titled = (box for box in siblings if box.first <= best.first and self._title(box))
+        opening = max((box.first for box in titled), default=0)
+        hold_prose = {_outer(block.box) for block in self.blocks if block.box.tag == "p"}
 
         def continues(box: Element) -> bool:
             kind = box.attributes.get("class")
             is_twin = box.tag == best.tag and kind == best.attributes.get("class")
-            is_strong = self.scores.get(box, 0) >= least_score
-            if is_whole:
-                return is_twin and is_strong or box.tag == "h1" and box.first < best.first
-            return is_strong or is_twin and bool(kind) or box.tag in _ARTICLE_PARTS
-
-        siblings = (box for box in self.boxes if _outer(box) is _outer(best))
-        return [
-            box
-            for box in siblings
-            if box is best or continues(box) and self.link_density(box) <= MENU_LINK_DENSITY
-        ]
-
-    def menus_inside(self, kept: list[Element]) -> set[Element]:
-        """The boxes inside the kept ones that are, or lie in, a container of mostly links."""
-        inside, menus = set(kept), set()
+            is_strong = self.scores.get(box, 0) >= least_score and box in hold_prose
+            if box.first < best.first and self._has_only_headings(box):
+                return True
+            if best.tag == "article":
+                return is_twin and is_strong
+            if box.tag in _ARTICLE_PARTS:
+                return not self._title(best) or self.chars(box) > SIBLING_CHARS
+            return is_strong or is_twin and bool(kind or box.tag == "section")
+
+        prose = (box for box in siblings if self.link_density(box) <= MENU_LINK_DENSITY)
+        kept = {best, *(box for box in prose if box.first >= opening and continues(box))}
+        return [box for box in siblings if box in kept]
+
+    def clutter_inside(self, kept: list[Element]) -> set[Element]:
+        """The boxes inside the kept ones that are menus, or stray labels among real paragraphs."""
+        blocks = (block for part in kept for block in self.blocks[part.first : part.end])
+        has_paragraphs = any(block.box.tag == "p" for block in blocks if block.text)
+        inside, clutter = set(kept), set()
         for box in self.boxes:
             if (outer := _outer(box)) in inside:
                 inside.add(box)
-                is_container = box.tag not in _PROSE_TAGS and box.tag not in ("li", "td", "th")
-                if outer in menus or is_container and self.link_density(box) > MENU_LINK_DENSITY:
-                    menus.add(box)
-        return menus
-
-    def _only_adds_headings(self, outer: Element, inner: Element) -> bool:
-        before, after = self.blocks[outer.first : inner.first], self.blocks[inner.end : outer.end]
-        return not any(block.text for block in after) and all(
-            block.box.tag in HEADINGS for block in before if block.text
-        )
+                if outer in clutter or self._is_menu(box) or has_paragraphs and self._is_label(box):
+                    clutter.add(box)
+        return clutter
+
+    def _is_menu(self, box: Element) -> bool:
+        is_container = box.tag not in _PROSE_TAGS and box.tag not in ("li", "td", "th")
+        return is_container and self.link_density(box) > MENU_LINK_DENSITY
+
+    def _is_label(self, box: Element) -> bool:
+        """Whether a division holds only a few bare words, which make no sentence."""
+        if box.tag != "div" or box.end - box.first != 1:
+            return False
+        block = self.blocks[box.first]
+        is_short = len(block.text) < FULL_PARAGRAPH_CHARS
+        return block.box is box and is_short and block.text[-1:].isalnum()
+
+    def _widened(self, best: Element) -> Element:
+        """The article element around a container, or else what holds its title, or itself."""
+        enclosing = [box for box in _lineage(best) if box.parent]
+        if article := next((box for box in enclosing if box.tag == "article"), None):
+            return article
+        for box in enclosing:
+            title = self._title(box)
+            if title and (box in (best, _outer(title)) or claims_content(box)):
+                best = box
+                break
+        return [box for box in _lineage(best) if self.chars(box) == self.chars(best)][-1]
+
+    def _title(self, box: Element) -> Element | None:
+        """The top heading that a container's text opens with, if it does."""
+        opening = self._next_text[box.first]
+        if opening < box.end and self.blocks[opening].box.tag == "h1":
+            return self.blocks[opening].box
+        return None
+
+    def _has_only_headings(self, box: Element) -> bool:
+        blocks = self.blocks[box.first : box.end]
+        return all(block.box.tag in HEADINGS for block in blocks if block.text)
 
     def _points(self) -> dict[Element, float]:
         points = defaultdict(float)
@@ -152,10 +204,9 @@ class _ScoredTree:
             length, box = len(block.text), block.box
             earned = 1 + sum(map(block.text.count, _COMMAS)) + min(length / 100, 3)
             earned *= min(length / FULL_PARAGRAPH_CHARS, 1)
-            is_paragraph = box.tag in _PROSE_TAGS or box.end - box.first == 1
-            if is_paragraph and box.parent and (box.tag in _PROSE_TAGS or not claims_content(box)):
-                box = _outer(box)
-            for share, ancestor in zip(ANCESTOR_SHARES, _lineage(box)):
+            is_bare_text = box.end - box.first == 1 and box.parent and not claims_content(box)
+            container = _outer(box) if box.tag in _PROSE_TAGS or is_bare_text else box
+            for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
                 points[ancestor] += share * earned
         return points
 
@@ -169,11 +220,17 @@ class _ScoredTree:
                         comment.text, comment.link_chars = "", 0
 
 
+def _next_filled(blocks: list[_Block]) -> list[int]:
+    """For each place, the first block from there on that has text."""
+    own = [number if block.text else len(blocks) for number, block in enumerate(blocks)]
+    return list(itertools.accumulate(reversed(own), min, initial=len(blocks)))[::-1]
+
+
 def _outer(box: Element) -> Element | None:
     return box.parent and box.parent.box
 
 
-def _lineage(box: Element | None):
+def _lineage(box: Element | None) -> Iterator[Element]:
     while box:
         yield box
         box = _outer(box)

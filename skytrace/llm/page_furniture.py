@@ -22,7 +22,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "pagination popup promo related share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget widgets".split()
 )
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_CONTENT_NAMES = frozenset("article body content entry main post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe an element instead of naming it.
 _DESCRIPTIONS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

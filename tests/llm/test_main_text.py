@@ -30,6 +30,14 @@ LAYOUTS = {
         <div class="post">{BODY}</div><div class="side_bar widget">{CHATTER}</div></div>""",
     "no names at all": f"""<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div>
         <div>Written by someone</div>""",
+    "meaningless names": f"""<div class="a"><h1>Site</h1></div><p class="b">{NOISE}</p>
+        <div class="c">{BODY}</div><div class="d">{CHATTER[: len(CHATTER) // 3]}</div>
+        <div class="text-muted"><p>{NOISE}</p></div><p>Imprint.</p>""",
+    "unnamed sidebar in main": f"<main><div>{BODY}</div><div><p>{NOISE}</p></div></main>",
+    "title in a box of its own": f"""<div><h1>Title</h1></div><div>{BODY[14:]}</div>
+        <div>Imprint</div>""",
+    "teasers": f"""<div class="post">{BODY}</div>
+        <div>{"<article><h2>Other story</h2><p>In brief.</p></article>" * 4}</div>""",
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "longer comments": f"""<article>{BODY}<section id="comments">
         <article class="comment">{CHATTER}</article></section></article>""",
@@ -54,6 +62,15 @@ def test_only_the_article_is_kept(layout):
     assert article_of(LAYOUTS[layout]) == TEXT
 
 
+def test_a_strong_sibling_continues_the_article_and_a_weak_one_does_not():
+    halves = f"<div>{BODY}</div><div><p>{NOISE}</p></div><div>{f'<p>{ONE}</p>' * 3}</div>"
+    assert article_of(halves) == "\n".join([TEXT, ONE, ONE, ONE])
+
+
+def test_a_tiny_article_beats_longer_text_around_it():
+    assert article_of(f"<div><p>{NOISE}</p></div><article><h2>Hi</h2>Yes.</article>") == "Hi\nYes."
+
+
 def test_blocks_references_and_white_space():
     page = """<article><p title="a > b">caf&eacute; &amp;lt; &#x1F600;&#0000000065;\t in<i>li</i>ne,
         1 < 2 <a href=/x>linked</a></p><p><a href=/y>Only a link</a></p><ul><li>one<li>two</ul>
