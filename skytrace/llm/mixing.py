@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.columns import unused_names
-from skytrace.llm.skew import broadcast_if_small, with_total_before
+from skytrace.llm.skew import join_lookup, with_total_before
 from skytrace.scratch import materialize
 
 
@@ -103,7 +103,7 @@ def mix(
     whole_epochs = F.col(cut)["whole_epochs"]
     in_prefix = epoch_order(key, whole_epochs, recipe.seed) <= F.col(cut)["last_draw"]
     times = whole_epochs + F.when(in_prefix, 1).otherwise(0)
-    drawn = rows.withColumn(leaf, recipe.leaf()).join(broadcast_if_small(cuts), leaf)
+    drawn = join_lookup(rows.withColumn(leaf, recipe.leaf()), cuts, leaf, F.col(cut)["supply"], key)
     epochs = F.when(times > 0, F.sequence(F.lit(0), times - 1))
     return drawn.withColumn(epoch or turn, F.explode(epochs)).drop(leaf, cut, turn)
 
@@ -158,19 +158,20 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 
 
 def _epoch_cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per leaf, its ``whole_epochs`` and the ``last_draw`` that the following epoch takes."""
+    """Per leaf, its ``supply``, its ``whole_epochs`` and the ``last_draw`` of the next one."""
     supplies = materialize(sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply")))
     quotas = materialize(
         leaf_budgets(supplies, recipe).select(
             "leaf",
+            "supply",
             F.expr("budget div supply").cast("int").alias("whole_epochs"),
             (F.col("budget") % F.col("supply")).alias("rest"),
         )
     )
-    shuffled = sizes.join(broadcast_if_small(quotas.where(F.col("rest") > 0)), "leaf").withColumn(
-        "draw", epoch_order("key", F.col("whole_epochs"), recipe.seed)
-    )
+    cut_short = join_lookup(sizes, quotas.where("rest > 0"), "leaf", F.col("supply"), "key")
+    shuffled = cut_short.withColumn("draw", epoch_order("key", F.col("whole_epochs"), recipe.seed))
     counted = with_total_before(shuffled, "before", F.col("leaf"), F.col("draw"), F.col("tokens"))
     prefix = counted.where(2 * F.col("before") + F.col("tokens") <= 2 * F.col("rest"))
     ends = prefix.groupBy("leaf").agg(F.max("draw").alias("last_draw"))
-    return quotas.join(ends, "leaf", "left").select("leaf", F.struct("whole_epochs", "last_draw"))
+    cuts = quotas.join(ends, "leaf", "left")
+    return cuts.select("leaf", F.struct("supply", "whole_epochs", "last_draw"))

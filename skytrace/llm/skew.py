@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.columns import unused_names
-from skytrace.operators.rows import shuffle_partitions
+from skytrace.operators import rows as general
 
 SALTS = 1024
 BROADCAST_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 48
 _RANGES_PER_PARTITION = 16
 
 
@@ -21,11 +20,29 @@ def salt(*identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("int")
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measures a stored lookup of any column types, and marks it for broadcast if it fits."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = lookup.select(row_bytes.alias("size")).agg(F.sum("size")).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measures a stored lookup, and marks it for broadcast if it fits in ``BROADCAST_BYTES``."""
+    return general.broadcast_if_small(lookup, BROADCAST_BYTES)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, weight: Column, identity: str
+) -> DataFrame:
+    """Joins ``rows`` with a stored ``lookup``, which knows each ``key`` once and with its weight.
+
+    If that is too large to broadcast, its ``SALTS`` heaviest keys are salted by the rows'
+    ``identity``. No task then gets much more than one part in ``SALTS`` of the weight from one key.
+    """
+    small = broadcast_if_small(lookup)
+    if small is not lookup:
+        return rows.join(small, key)
+    ways, way = unused_names(rows, "ways", "way")
+    heaviest = lookup.orderBy(weight.desc(), key).limit(SALTS).select(key, F.lit(SALTS).alias(ways))
+    rows, lookup = (side.join(F.broadcast(heaviest), key, "left") for side in (rows, lookup))
+    count = F.coalesce(ways, F.lit(1))
+    salted = rows.withColumn(way, salt(identity) % count).drop(ways)
+    repeated = lookup.withColumn(way, F.explode(F.sequence(F.lit(0), count - 1))).drop(ways)
+    return salted.join(repeated, [key, way]).drop(way)
 
 
 def with_total_before(
@@ -38,7 +55,8 @@ def with_total_before(
     ranges meet in one place. Null is a group like any other.
     """
     key, part, value, base = unused_names(rows, "group", "range", "amount", "base")
-    range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    tasks = general.shuffle_partitions(rows.sparkSession)
+    range_bits = (_RANGES_PER_PARTITION * tasks).bit_length()
     ranged = rows.withColumns(
         {
             key: F.struct(group.alias("value")),

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.llm import queries
+from skytrace.llm import queries, skew
 from skytrace.llm.mixing import Level, Recipe, epoch_order, leaf_budgets, mix, word_count
 from tests.llm.samples import documents, with_clashing_columns
 
@@ -57,6 +57,15 @@ def test_a_leaf_takes_whole_epochs_and_then_the_closest_prefix(spark):
     assert shuffled != rows.orderBy(epoch_order("doc_id", F.lit(1), seed=11)).collect()
 
 
+def test_a_tree_too_large_to_broadcast_gives_the_same_mix(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, id % 20) AS source")
+    recipe = Recipe(TREE[-1:], share=0.9, max_epochs=2)
+    expected = sorted(mix(rows, recipe, F.lit(5)).collect())
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "SALTS", 4)
+    assert sorted(mix(rows, recipe, F.lit(5)).collect()) == expected
+
+
 def test_the_query_meets_its_weights(spark, medium_dir):
     drawn = queries.training_mix(spark, medium_dir).toPandas()
     shares = {n: drawn.groupby(n).n_tokens.sum() / drawn.n_tokens.sum() for n in ("domain", "lang")}
