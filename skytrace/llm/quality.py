@@ -6,7 +6,7 @@ all unlabelled documents and hands its most confident ones to the other as pseud
 calibrated on true labels that they were not fitted on, and a last regression on those labels
 combines them, so a view that knows little gets little say.
 
-Spark measures, searches and scores every document. Only the examples reach the driver, and the
+Spark measures, searches and scores every document. Only the examples are collected, and the
 options bound their number.
 """
 
@@ -28,6 +28,7 @@ from skytrace.scratch import materialize
 
 VIEWS = (CONTENT, METADATA)
 _PENALTY = 1.0
+_SPARE_DEVIATIONS = 8
 # A measure that hardly varies among the examples must not get a huge weight.
 _LEAST_SPREAD = 0.02
 
@@ -120,9 +121,7 @@ def _measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _co_train(measured: DataFrame, options: CoTraining) -> QualityModel:
     usable = measured.where(_has_words(F.col("views")))
-    draw = F.xxhash64(F.lit(options.seed), "doc_id", "text_hash")
-    sample = usable.where(F.col("label").isNotNull()).orderBy(draw).take(options.max_labelled)
-    labelled = _distinct_texts(sample)
+    labelled = _labelled_sample(usable.where(F.col("label").isNotNull()), options)
     labels = np.array([row.label for row in labelled])
     if len(set(labels)) < 2:
         return QualityModel()
@@ -147,6 +146,14 @@ def _co_train(measured: DataFrame, options: CoTraining) -> QualityModel:
     )
 
 
+def _labelled_sample(labelled: DataFrame, options: CoTraining) -> list[Row]:
+    """The rows with the lowest draws. Those far above the cut never leave their tasks."""
+    draw = F.xxhash64(F.lit(options.seed), "doc_id", "text_hash") / 2.0**64 + 0.5
+    ample = options.max_labelled + _SPARE_DEVIATIONS * math.sqrt(options.max_labelled)
+    near_cut = labelled.where(draw * labelled.count() <= ample)
+    return _distinct_texts(near_cut.orderBy(draw).take(options.max_labelled))
+
+
 def _distinct_texts(rows: list[Row]) -> list[Row]:
     """Copies count once, so they neither dominate a fit nor leak across its folds."""
     return list({row.text_hash: row for row in rows}.values())
