@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.scratch import materialize
+from skytrace.scratch import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in itertools.count():
         merged = materialize(_lowest_neighbours(links, seed))
         merges.append(merged)
-        links = materialize(_contract(links, merged))
+        links = supersede(links, _contract(links, merged))
         if links.isEmpty():
             break
 

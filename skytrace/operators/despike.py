@@ -18,7 +18,7 @@ from skytrace.operators.rows import with_columns_once
 from skytrace.operators.stored import FIX_ORDER, SESSION, fix_timeline, session_rows
 from skytrace.operators.timeline import previous, running_sum
 from skytrace.operators.tracks import reach_km, step_km, step_s
-from skytrace.scratch import materialize
+from skytrace.scratch import materialize, supersede
 
 CHUNK_FIXES = 200_000
 
@@ -87,7 +87,8 @@ def _settle(judged: DataFrame) -> DataFrame:
     while not wrong.isEmpty():
         corrected = {"anchor": F.col("true_anchor"), "has_jump": F.lit(True)}
         again = _judge(unsettled.join(wrong, _CHUNK).withColumns(corrected))
-        unsettled = materialize(unsettled.join(wrong, _CHUNK, "left_anti").unionByName(again))
+        right = unsettled.join(wrong, _CHUNK, "left_anti")
+        unsettled = supersede(unsettled, right.unionByName(again))
         wrong = _wrong_guesses(unsettled)
     return settled.unionByName(unsettled)
 

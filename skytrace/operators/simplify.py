@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from skytrace.operators.stored import SESSION, session_rows
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.operators.tracks import steps
-from skytrace.scratch import materialize
+from skytrace.scratch import materialize, supersede
 
 TOLERANCE_DEGREES = 0.001
 SPAN_VERTICES = 500_000
@@ -130,8 +130,8 @@ def simplify_paths(
         pending = materialize(vertices)
         short = pending.limit(0)
         while not (spans := materialize(_long_spans(pending, span_vertices))).isEmpty():
-            short = short.union(pending.join(spans, _SPAN, "left_anti"))
-            pending = materialize(_split(pending, spans, tolerance))
+            short = short.union(materialize(pending.join(spans, _SPAN, "left_anti")))
+            pending = supersede(pending, _split(pending, spans, tolerance))
         return short.union(pending)
 
     paths = _vertices(flat).transform_long(shorten, over=span_vertices)

@@ -3,13 +3,15 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.sources.files import make_temporary_folder
+from skytrace.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 
 
 @functools.cache
@@ -35,9 +37,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def temporary_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared folder, which lasts until the application ends."""
-    path = scratch_path(spark, name)
-    make_temporary_folder(spark, path)
-    return path
+    return TemporaryFolder(spark, scratch_path(spark, name)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,6 +48,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     from one pass of a loop to the next until planning takes longer than running.
     """
     spark = rows.sparkSession
-    path = temporary_folder(spark, "step")
-    rows.write.option(_SUCCESS_MARKER, False).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, scratch_path(spark, "step"))
+    rows.write.option(_SUCCESS_MARKER, False).parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materializes ``new``, and then frees the files of ``old`` if :func:`materialize` made them.
+
+    A loop thus holds two of its passes on disk and not all. Nothing may read ``old`` afterwards.
+    """
+    stored = materialize(new)
+    if folder := _FOLDERS.pop(old, None):
+        folder.remove()
+    return stored

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,6 +128,14 @@ def test_an_append_computes_its_rows_once(spark, table, rows):
     assert computed.value == rows.count()
 
 
+def test_superseding_frees_only_what_was_materialized(spark, small_dir):
+    source = spark.read.parquet(f"{small_dir}/aircraft_types.parquet")
+    first = scratch.supersede(source, source.limit(5))
+    first_files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert scratch.supersede(first, first.limit(2)).count() == 2
+    assert source.count() > 5 and first_files and not any(map(Path.exists, first_files))
+
+
 def fake_session(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
