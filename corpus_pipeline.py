@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.llm import decontamination, mixing, quality, sharding, simhash
 from skytrace.llm.corpus import MIX_TREE, SHARD_COUNT, read_corpus_table
-from skytrace.scratch import materialize
+from skytrace.scratch import supersede
 from skytrace.session import build_session
 
 # One epoch, so that mixing brings back no copies. The fifth left out is its room to rebalance.
@@ -63,10 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's documents."""
+    """Applies all stages to the folder's documents, keeping only the latest result on disk."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
 
 
