@@ -74,9 +74,17 @@ def _open(spark: SparkSession, table: str, layout: Layout) -> Table:
     return Table.named(spark, namespace or spark.catalog.currentDatabase(), name, layout)
 
 
-def _existing(spark: SparkSession, table: str, layout: Layout) -> Table:
-    if not (files.exists(spark, table) if "/" in table else spark.catalog.tableExists(table)):
+def _source(spark: SparkSession, table: str, layout: Layout) -> Table:
+    """A table that is only read, which needs neither a listing nor any change to it."""
+    path = table if "/" in table else catalog.table_location(spark, table)
+    if not path or not files.exists(spark, path):
         raise SystemExit(f"there is no table {table}")
+    return Table(spark, path, layout)
+
+
+def _existing(spark: SparkSession, table: str, layout: Layout) -> Table:
+    """A table that is changed, but never created."""
+    _source(spark, table, layout)
     return _open(spark, table, layout)
 
 
@@ -132,7 +140,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_alerts(spark: SparkSession, args: Namespace) -> None:
     """Start or resume the stream of emergency alerts."""
-    registry = _existing(spark, args.registry, layouts.REGISTRY).read()
+    registry = _source(spark, args.registry, layouts.REGISTRY).read()
     table = _open(spark, args.table, layouts.EMERGENCY_ALERTS)
     feed = _feed(spark, args)
     _follow(tracks.alert_emergencies(feed, table, _stream_options(args), registry), args)
@@ -164,13 +172,13 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def run_merge_late(spark: SparkSession, args: Namespace) -> None:
     """Merge the captured late messages into the flat table's sessions."""
-    late = _existing(spark, args.late, layouts.LATE_MESSAGES).read()
+    late = _source(spark, args.late, layouts.LATE_MESSAGES).read()
     merges.merge_messages(late, _existing(spark, args.table, layouts.FLAT))
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a flat table's many loads as one, in another folder."""
-    flat = _existing(spark, args.table, layouts.FLAT).read()
+    flat = _source(spark, args.table, layouts.FLAT).read()
     rewrites.compact(flat, _open(spark, args.target, layouts.FLAT))
 
 
@@ -187,15 +195,15 @@ def run_archive(spark: SparkSession, args: Namespace) -> None:
 
 def run_paths(spark: SparkSession, args: Namespace) -> None:
     """Draw a day's most densely tracked flight paths."""
-    table = _existing(spark, args.table, layouts.FLAT)
-    flat, registry = table.read_day(args.day), _existing(spark, args.registry, layouts.REGISTRY)
+    table = _source(spark, args.table, layouts.FLAT)
+    flat, registry = table.read_day(args.day), _source(spark, args.registry, layouts.REGISTRY)
     options = args.day, args.limit, args.strict, table.reports
     _deliver(maps.flight_path_layer(flat, registry.read(), *options), args)
 
 
 def run_segments(spark: SparkSession, args: Namespace) -> None:
     """Draw a day's low flying."""
-    table = _existing(spark, args.table, layouts.FLAT)
+    table = _source(spark, args.table, layouts.FLAT)
     options = args.day, args.ceiling, args.strict, table.reports
     _deliver(maps.low_altitude_layer(table.read_day(args.day), *options), args)
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from skytrace.sources import files
@@ -29,6 +30,13 @@ class MoveLog:
             plan = f"{self.folder}/pending/{name}"
             moves = json.loads(files.read_text(self.spark, plan))
             for source, target in [*moves, (plan, f"{self.folder}/done/{name}")]:
-                if not files.exists(self.spark, target):
-                    files.move(self.spark, source, target)
+                self._move_once(source, target)
         return bool(pending)
+
+    def _move_once(self, source: str, target: str) -> None:
+        """An earlier run, or another job at this moment, may have made the move already."""
+        try:
+            files.move(self.spark, source, target)
+        except (OSError, Py4JJavaError):
+            if not files.exists(self.spark, target):
+                raise
