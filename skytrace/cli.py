@@ -15,7 +15,7 @@ from skytrace.operators import paths, sessions
 from skytrace.operators.csv_records import REGISTRY_CSV, TYPES_CSV
 from skytrace.plans.directory import find_queries
 from skytrace.session import build_session
-from skytrace.sources import files, layouts
+from skytrace.sources import catalog, files, layouts
 from skytrace.sources.archives import read_archives
 from skytrace.sources.csv_files import read_csv_records, with_export_date
 from skytrace.sources.feed import read_capture, stream_capture, stream_feed
