@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skytrace.llm.columns import utf8
 from skytrace.llm.logistic import Linear
+from skytrace.llm.words import word_lists
 
 CATEGORY_COLUMNS = ("source", "lang")
 _SLOTS_PER_CATEGORY = 32
@@ -88,28 +89,30 @@ def views() -> Column:
 
 
 def _measures(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[list, list] | None:
-    words = text.lower().split()
-    return (_content_measures(text, words), _page_measures(text, compressor)) if words else None
+    return (_content_measures(text), _page_measures(text, compressor)) if text.strip() else None
 
 
-def _content_measures(text: bytes, words: list[bytes]) -> list[float]:
-    """Shares of the character classes, of repetition, and of words of unusual length."""
+def _content_measures(text: bytes) -> list[float]:
+    """Shares of the character classes among the bytes, and of odd words among the words."""
     classes = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    pairs = list(zip(words, words[1:]))
-    counts = [
-        sum(map(operator.eq, words, words[1:])),
-        max(Counter(words).values()) - 1,
-        len(pairs) - len(set(pairs)),
-        np.count_nonzero(lengths > _LONG_WORD_BYTES),
-        np.diff(np.flatnonzero(lengths <= _SHORT_WORD_BYTES), prepend=0, append=len(words)).max(),
-    ]
+    words, *odd_words = np.sum(list(map(_word_counts, word_lists(text))), axis=0).tolist()
     return [
         *(classes / (len(text) + _PRIOR_BYTES)).tolist(),
-        *(float(count) / (len(words) + _PRIOR_WORDS) for count in counts),
+        *(count / (words + _PRIOR_WORDS) for count in odd_words),
     ]
 
 
+def _word_counts(words: list[bytes]) -> list[int]:
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    stutters = sum(map(operator.eq, words, words[1:]))
+    top_word_repeats = max(Counter(words).values()) - 1
+    repeated_pairs = len(words) - 1 - len(set(zip(words, words[1:])))
+    overlong = np.count_nonzero(lengths > _LONG_WORD_BYTES)
+    short_places = np.flatnonzero(lengths <= _SHORT_WORD_BYTES)
+    run_without_short = np.diff(short_places, prepend=0, append=len(words)).max()
+    return [len(words), stutters, top_word_repeats, repeated_pairs, overlong, run_without_short]
+
+
 def _page_measures(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]:
     """Sizes on a log scale, the share saved by compression, and that of repeated lines."""
     lines = text.splitlines()

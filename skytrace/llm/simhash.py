@@ -10,7 +10,7 @@ out spanning trees instead of pairs.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from skytrace.llm.columns import document_key, unused_names, utf8
 from skytrace.llm.skew import broadcast_if_small, salt
+from skytrace.llm.words import word_lists
 from skytrace.operators.components import connected_components
 from skytrace.scratch import materialize
 
 BITS = 64
 HASH_SEED = 42
 _ALL_BITS = 2**BITS - 1
-_SHINGLES_AT_ONCE = 2**15
 _BUCKETS_AT_ONCE = 1024
 
 
@@ -98,15 +98,27 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     return simhash(utf8(text))
 
 
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    def hashes(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+        seeds = itertools.repeat(HASH_SEED)
+        return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), seeds), "<u8")
+
+    carried, total = [], 0
+    for piece in word_lists(text):
+        words, total = carried + piece, total + len(piece)
+        found = hashes(zip(*(words[offset:] for offset in range(shingle_words))))
+        carried = words[len(found) :]
+        yield found
+    if 0 < total < shingle_words:
+        yield hashes([carried])
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (itertools.islice(words, at, None) for at in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), itertools.repeat(HASH_SEED))
     ones, shingles = np.zeros(BITS, np.int64), 0
-    while len(chunk := np.fromiter(itertools.islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        bits = np.unpackbits(chunk.view(np.uint8), bitorder="little").reshape(-1, BITS)
-        ones += bits.sum(axis=0, dtype=np.uint16)
-        shingles += len(chunk)
+    for hashes in _shingle_hashes(text, shingle_words):
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
+        ones += bits.sum(axis=0, dtype=np.uint32)
+        shingles += len(hashes)
     majority = np.packbits(2 * ones > shingles, bitorder="little")
     return int.from_bytes(majority.tobytes(), "little", signed=True)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from skytrace.llm import queries, simhash
+from skytrace.llm import queries, simhash, words
 from tests.llm.samples import documents, prose, read_rows, with_clashing_columns
 
 
@@ -44,6 +44,14 @@ def test_some_mask_hides_every_choice_of_bits(radius):
     assert np.bitwise_count(masks).min() >= 32
 
 
+def test_shingles_span_the_pieces_in_which_a_text_is_read(spark):
+    gap, giant = " " * words.PIECE_BYTES, "x" * words.PIECE_BYTES
+    texts = [gap.join("abc"), gap.join("abcdef"), f"a {giant}y {giant} b\tc", f"{gap}{gap}"]
+    rows = documents(spark, list(enumerate(texts)))
+    prints = sorted(rows.select("doc_id", simhash.fingerprint("text")).collect())
+    assert [value % 2**64 for _, value in prints] == list(map(plain_fingerprint, texts))
+
+
 def test_the_query_matches_all_pairs(spark, medium_dir):
     prints = {d["doc_id"]: plain_fingerprint(d["text"]) for d in read_rows(medium_dir, "documents")}
     group = {value: group for group in groups_of_all_pairs(prints.values()) for value in group}
