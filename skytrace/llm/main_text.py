@@ -86,6 +86,10 @@ class _Block:
         link_chars = sum(len(run.text.strip()) for run in shown if run.in_link)
         return cls(runs[0].element.box, text, min(link_chars, len(text)))
 
+    @property
+    def is_paragraph(self) -> bool:
+        return self.box.tag == "p" and self.link_chars < MENU_LINK_DENSITY * len(self.text)
+
 
 class _ScoredTree:
     """The block elements of a page without its furniture, and the ``scores`` of its containers."""
@@ -97,6 +101,7 @@ class _ScoredTree:
         self._silence_comments()
         self._chars = [0, *itertools.accumulate(len(block.text) for block in self.blocks)]
         self._links = [0, *itertools.accumulate(block.link_chars for block in self.blocks)]
+        self._paragraphs = [0, *itertools.accumulate(block.is_paragraph for block in self.blocks)]
         self._next_text = _next_filled(self.blocks)
         self.scores = {
             box: points * (1 - self.link_density(box)) for box, points in self._points().items()
@@ -108,6 +113,9 @@ class _ScoredTree:
     def link_density(self, box: Element) -> float:
         return (self._links[box.end] - self._links[box.first]) / max(self.chars(box), 1)
 
+    def has_paragraph(self, box: Element) -> bool:
+        return self._paragraphs[box.end] > self._paragraphs[box.first]
+
     def best(self) -> Element:
         """The container with the highest score, given what the markup says about it."""
         in_content = set()
@@ -131,7 +139,7 @@ class _ScoredTree:
         siblings = [box for box in self.boxes if _outer(box) is _outer(best) and self.chars(box)]
         titled = (box for box in siblings if box.first <= best.first and self._title(box))
         opening = max((box.first for box in titled), default=0)
-        hold_prose = {_outer(block.box) for block in self.blocks if block.box.tag == "p"}
+        hold_prose = {_outer(block.box) for block in self.blocks if block.is_paragraph}
 
         def continues(box: Element) -> bool:
             kind = box.attributes.get("class")
@@ -151,8 +159,7 @@ class _ScoredTree:
 
     def clutter_inside(self, kept: list[Element]) -> set[Element]:
         """The boxes inside the kept ones that are menus, or stray labels among real paragraphs."""
-        blocks = (block for part in kept for block in self.blocks[part.first : part.end])
-        has_paragraphs = any(block.box.tag == "p" for block in blocks if block.text)
+        has_paragraphs = any(map(self.has_paragraph, kept))
         inside, clutter = set(kept), set()
         for box in self.boxes:
             if (outer := _outer(box)) in inside:
@@ -162,8 +169,9 @@ class _ScoredTree:
         return clutter
 
     def _is_menu(self, box: Element) -> bool:
-        is_container = box.tag not in _PROSE_TAGS and box.tag not in ("li", "td", "th")
-        return is_container and self.link_density(box) > MENU_LINK_DENSITY
+        if box.tag in _PROSE_TAGS or box.tag in ("li", "td", "th") or self.has_paragraph(box):
+            return False
+        return self.link_density(box) > MENU_LINK_DENSITY
 
     def _is_label(self, box: Element) -> bool:
         """Whether a division holds only a few bare words, which make no sentence."""

@@ -45,6 +45,7 @@ LAYOUTS = {
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}
         <span class="ad">Buy</span><div class="advert"><p>{NOISE}</div><p>Short.<ul>{LINKS}</ul>
         <form><p>{NOISE}<button>Send</button></form><p hidden>{NOISE}<p>{TWO}</article>""",
+    "more links than prose": f"<article><div>{BODY}<ul>{LINKS}</ul></div></article>",
     "form around the page": f"<form><div id='content'>{BODY}</div><input name=q></form>",
     "misleading wrapper": f"<div class='sidebar-layout'><main>{BODY}</main></div>",
     "split by an advert": f"""<div><h1>Title</h1><div class="x"><p>{ONE}</p><p>Short.</p></div>
