@@ -103,7 +103,7 @@ UPSERT_REGISTRY_SQL = f"""
 def registry_operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who operated each aircraft when, as periods built from the exports."""
     table = Table.scratch(spark, layouts.OPERATOR_HISTORY)
-    exports, _ = loads.screen_csv(read_table(spark, data_dir, "registry_csv"), REGISTRY_CSV)
+    exports, _ = loads.screen_csv(read_table(spark, data_dir, "registry_csv"), REGISTRY_CSV, table)
     table.overwrite(registry.operator_history(exports))
     return table.read()
 
