@@ -55,4 +55,4 @@ def replay_daily_paths(
         "sessionid", "hex", "dmg", "tmg", "alt", "lat", "lng"
     )
     paths = daily_flight_paths(materialize(positions), registry, limit)
-    table.replace_partitions(paths)
+    table.replace_days(paths)

@@ -44,7 +44,7 @@ PEAK_CONCURRENT_SESSIONS_SQL = f"""
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft per day, trailing week and all time, from stored daily sketches."""
     table = Table.scratch(spark, layouts.AIRCRAFT_SKETCHES)
-    table.replace_partitions(traffic.daily_sketches(read_table(spark, data_dir, "transponder")))
+    table.replace_days(traffic.daily_sketches(read_table(spark, data_dir, "transponder")))
     return traffic.distinct_aircraft(table.read())
 
 

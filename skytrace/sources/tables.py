@@ -5,7 +5,7 @@ folder, since its log hides other writers' files. Here each append is a *load* w
 sub-partition, ``<day>/load_id=<id>/``, and writing a load again replaces only that load. A
 micro-batch that is retried therefore doubles nothing.
 
-Loads can later be merged, corrected or retired. Such a load is never deleted: it is set aside
+Loads can later be merged, corrected or replaced. Such a load is never deleted: it is set aside
 under ``_retired`` in the table's folder, where no reader looks, until its owner clears it.
 """
 
@@ -202,16 +202,16 @@ class Table:
         if taken_over := self._partition_values(self._retired_folder(load_id)):
             rows = rows.where(~day_name(day).isin(taken_over))
         if not self.name:
-            self.replace_partitions(rows)
+            self._write_load(rows)
             return
         partition = F.struct(*(day_name(name).alias(name) for name in self.layout.partitions))
-        written = measure_while(self.replace_partitions, rows, partitions=F.collect_set(partition))
+        written = measure_while(self._write_load, rows, partitions=F.collect_set(partition))
         partitions = [values.asDict() for values in written.get("partitions", [])]
         catalog.add_partitions(self.spark, self.name, self.path, partitions)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replaces the partitions that ``rows`` fall into and leaves the others alone."""
-        self._write_over(self._in_buckets(rows), "dynamic")
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replaces the days that ``rows`` fall on and leaves the others alone."""
+        self._exchange(rows, self._in_buckets, keep_others=True)
 
     def overwrite(self, rows: DataFrame, in_ranges: bool = False) -> None:
         """Replaces the whole table with ``rows``, which must not be read from it.
@@ -219,11 +219,7 @@ class Table:
         ``in_ranges`` gives the tightest clustering, but reads the rows twice.
         """
         self._check_replaceable_by(rows)
-        rows = rows.withColumns({LOAD_ID: F.lit(_new_load_id()), VERSION: F.lit(-1).cast("long")})
-        self._write_over(self._in_ranges(rows) if in_ranges else self._in_buckets(rows), "static")
-        if self.name:
-            self._record_name()
-            catalog.sync_partitions(self.spark, self.name)
+        self._exchange(rows, self._in_ranges if in_ranges else self._in_buckets, keep_others=False)
 
     def replace_loads(self, loads: Collection[Load], rows: DataFrame, prefix: str) -> None:
         """Exchanges ``loads`` for one new load of ``rows``, which may be read from them.
@@ -294,10 +290,27 @@ class Table:
         if entries and not set(rows.inputFiles()).isdisjoint(self.scan().inputFiles()):
             raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
 
-    def _write_over(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    def _write_load(self, rows: DataFrame) -> None:
+        writer = self._in_buckets(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partitions)
 
+    def _exchange(
+        self, rows: DataFrame, cluster: Callable[[DataFrame], DataFrame], keep_others: bool
+    ) -> None:
+        """Writes ``rows`` out of sight, and then swaps them for what the table's folder holds."""
+        self.recover()
+        load_id = _new_load_id()
+        staged, aside = f"{self.path}/_staged/{load_id}", self._retired_folder(f"before-{load_id}")
+        first_load = {LOAD_ID: F.lit(load_id), VERSION: F.lit(-1).cast("long")}
+        writer = cluster(rows.withColumns(first_load)).write
+        writer.parquet(staged, partitionBy=self.layout.partitions)
+
+        new, old = (files.visible_entries(self.spark, folder) for folder in (staged, self.path))
+        replaced = [name for name in old if name in new or not keep_others]
+        leaving = [(f"{self.path}/{name}", f"{aside}/{name}") for name in replaced]
+        self._move_log.commit([*leaving, *((f"{staged}/{n}", f"{self.path}/{n}") for n in new)])
+        self.recover()
+
     def _stored_form(self, rows: DataFrame, *extra: str) -> DataFrame:
         layout = self.layout
         for name in set(layout.optional).difference(rows.columns):
