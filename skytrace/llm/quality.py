@@ -11,8 +11,8 @@ options bound their number.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from skytrace.llm.columns import unused_names
 from skytrace.llm.logistic import Linear, fit_calibration, fit_logistic
-from skytrace.llm.quality_views import CONTENT, METADATA, View, views
+from skytrace.llm.quality_views import VIEW_NAMES, View, views
 from skytrace.llm.skew import broadcast_if_small
 from skytrace.operators.rows import with_columns_once
 from skytrace.scratch import materialize
 
-VIEWS = (CONTENT, METADATA)
 _PENALTY = 1.0
 _SPARE_DEVIATIONS = 8
 # A measure that hardly varies among the examples must not get a huge weight.
@@ -53,26 +52,25 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated classifier of each of ``VIEWS``, and the regression that combines them.
+    """The calibrated classifier of each view, and the regression that combines them.
 
     ``taught`` counts the pseudo-labels that each view received. A model without classifiers has
     no opinion: it gives every text even odds.
     """
 
-    classifiers: Sequence[Linear] = ()
-    combination: Linear = Linear(np.zeros(len(VIEWS)), 0.0)
-    taught: Sequence[int] = (0,) * len(VIEWS)
+    classifiers: Mapping[View, Linear] = field(default_factory=dict)
+    combination: Linear = Linear(np.zeros(len(VIEW_NAMES)), 0.0)
+    taught: Sequence[int] = (0,) * len(VIEW_NAMES)
 
     def scores(self, measured: Column) -> dict[str, Column]:
         """The probability of good quality by each view and by both; 0 for a text without words."""
-        odds = [view.log_odds(model, measured) for view, model in zip(VIEWS, self.classifiers)]
-        odds = odds or [F.lit(0.0)] * len(VIEWS)
+        odds = [view.log_odds(model, measured) for view, model in self.classifiers.items()]
+        odds = odds or [F.lit(0.0)] * len(VIEW_NAMES)
         weights = self.combination.weights.tolist()
         both = sum((own * weight for own, weight in zip(odds, weights)), self.combination.bias)
-        names = [*(view.name for view in VIEWS), "quality"]
         return {
             f"{name}_score": F.when(_has_words(measured), 1 / (1 + F.exp(-own))).otherwise(0.0)
-            for name, own in zip(names, [*odds, both])
+            for name, own in zip([*VIEW_NAMES, "quality"], [*odds, both])
         }
 
 
@@ -108,7 +106,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def _has_words(measured: Column) -> Column:
-    return measured[CONTENT.name]["measures"].isNotNull()
+    return measured["content"]["measures"].isNotNull()
 
 
 def _measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,22 +125,23 @@ def _co_train(measured: DataFrame, options: CoTraining) -> QualityModel:
         return QualityModel()
 
     pool = usable.where(F.col("label").isNull())
-    taught = {view: [] for view in VIEWS}
-    fits = {view: _fit_view(view, labelled, [], options.folds) for view in VIEWS}
+    pair = [View.of(name, [row.views for row in labelled]) for name in VIEW_NAMES]
+    taught = {view: [] for view in pair}
+    fits = {view: _fit_view(view, labelled, [], options.folds) for view in pair}
     # Guesses must not outnumber the true labels of a small training set.
     quota = min(options.pseudo_labels, len(labelled) // max(options.rounds, 1))
     for _ in range(options.rounds):
-        for teacher, student in zip(VIEWS, reversed(VIEWS)):
+        for teacher, student in zip(pair, reversed(pair)):
             unseen = pool.where(~_is_among(taught[student]))
             odds = teacher.log_odds(fits[teacher].classifier, F.col("views"))
             taught[student] += _most_confident(unseen, odds, quota, labels.mean(), options)
-        fits = {view: _fit_view(view, labelled, taught[view], options.folds) for view in VIEWS}
+        fits = {view: _fit_view(view, labelled, taught[view], options.folds) for view in pair}
 
-    held_out = np.column_stack([fits[view].held_out_odds for view in VIEWS])
+    held_out = np.column_stack([fits[view].held_out_odds for view in pair])
     return QualityModel(
-        [fits[view].classifier for view in VIEWS],
+        {view: fits[view].classifier for view in pair},
         _combine(held_out, labels),
-        [len(taught[view]) for view in VIEWS],
+        [len(taught[view]) for view in pair],
     )
 
 
@@ -191,7 +190,7 @@ def _fit_view(view: View, labelled: list[Row], taught: list[Row], folds: int) ->
     targets = np.array([row.label for row in labelled + taught])
     labels = targets[: len(labelled)]
     spread = np.maximum(features[: len(labelled)].std(axis=0), _LEAST_SPREAD)
-    spread[: view.slots] = 1
+    spread[: len(view.categories)] = 1
     penalty = _PENALTY * spread**2
 
     fold_of = np.full(len(targets), -1)

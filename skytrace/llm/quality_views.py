@@ -20,8 +20,9 @@ from skytrace.llm.columns import utf8
 from skytrace.llm.logistic import Linear
 from skytrace.llm.words import word_lists
 
+VIEW_NAMES = ("content", "metadata")
 CATEGORY_COLUMNS = ("source", "lang")
-_SLOTS_PER_CATEGORY = 32
+MAX_CATEGORIES = 100
 
 # Capitals, digits, sentence punctuation, emphasis, separators of menus, and other symbols.
 _CHARACTER_CLASSES = (
@@ -42,32 +43,40 @@ _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 24
 
 @dataclass(frozen=True)
 class View:
-    """A view's ``name`` in the struct of ``views()``, and how many category slots it has."""
+    """A view's ``name`` in the struct of ``views()``, and the hashed categories that it knows."""
 
     name: str
-    slots: int
+    categories: tuple[int, ...] = ()
 
-    def features(self, rows: Sequence[Row]) -> np.ndarray:
-        """One line per collected struct: the slots as zeros and ones, then the measures."""
-        one_hot = np.zeros((len(rows), self.slots))
-        for line, row in zip(one_hot, rows):
-            line[row[self.name].slots] = 1
-        return np.column_stack([one_hot, np.array([row[self.name].measures for row in rows])])
+    @classmethod
+    def of(cls, name: str, examples: Sequence[Row]) -> "View":
+        """The view that knows the most frequent categories of some collected structs."""
+        counts = Counter(category for row in examples for category in row[name].categories)
+        return cls(name, tuple(category for category, _ in counts.most_common(MAX_CATEGORIES)))
+
+    def features(self, examples: Sequence[Row]) -> np.ndarray:
+        """One line per struct: the known categories as zeros and ones, then the measures."""
+        categories, measures = map(np.array, zip(*(row[self.name] for row in examples)))
+        one_hot = [(categories == known).any(axis=1) for known in self.categories]
+        return np.column_stack([*one_hot, measures])
 
     def log_odds(self, model: Linear, views: Column) -> Column:
-        """A model of ``features`` as a column expression."""
+        """A model of ``features`` as a column expression. Unknown categories add nothing."""
         view, weights = views[self.name], F.lit(model.weights.tolist())
+        known = F.lit(list(self.categories)).cast("array<long>")
+
+        def of_category(category: Column) -> Column:
+            return F.zeroifnull(F.get(weights, F.array_position(known, category).cast("int") - 1))
+
+        def of_measure(value: Column, place: Column) -> Column:
+            return value * weights[place + len(self.categories)]
+
         terms = F.concat(
-            F.transform(view["slots"], lambda slot: weights[slot]),
-            F.transform(view["measures"], lambda value, at: value * weights[at + self.slots]),
+            F.transform(view["categories"], of_category), F.transform(view["measures"], of_measure)
         )
         return F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
 
 
-CONTENT = View("content", slots=0)
-METADATA = View("metadata", slots=_SLOTS_PER_CATEGORY * len(CATEGORY_COLUMNS))
-
-
 def views() -> Column:
     """Both views of a document, whose measures are null if its text has no word."""
 
@@ -78,13 +87,10 @@ def views() -> Column:
         for texts in batches:
             yield pa.array([_measures(text.as_py(), compressor) for text in texts], both)
 
-    slots = [
-        F.pmod(F.hash(name), F.lit(_SLOTS_PER_CATEGORY)) + number * _SLOTS_PER_CATEGORY
-        for number, name in enumerate(CATEGORY_COLUMNS)
-    ]
-    measured = measure(utf8("text"))
-    content = F.array().cast("array<int>").alias("slots"), measured["content"].alias("measures")
-    metadata = F.array(*slots).alias("slots"), measured["page"].alias("measures")
+    measured, none = measure(utf8("text")), F.array().cast("array<long>")
+    categories = F.array(*(F.xxhash64(F.lit(name), name) for name in CATEGORY_COLUMNS))
+    content = none.alias("categories"), measured["content"].alias("measures")
+    metadata = categories.alias("categories"), measured["page"].alias("measures")
     return F.struct(F.struct(*content).alias("content"), F.struct(*metadata).alias("metadata"))
 
 

@@ -56,6 +56,14 @@ def test_each_view_teaches_the_other_and_the_filter_keeps_all_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(300), 0, None])
 
 
+def test_metadata_decides_where_content_says_nothing(spark):
+    random = Random(11)
+    docs = documents(spark, [(n, prose(random), None, f"site {n % 40}") for n in range(800)])
+    labels = table(spark, "labels", [(n, n % 2) for n in range(400)])
+    scored = quality.score_quality(docs, labels, quality.CoTraining(rounds=1))
+    assert all(row.keep == row.doc_id % 2 for row in scored.collect())
+
+
 def test_without_both_classes_only_texts_without_words_are_rejected(spark):
     docs = documents(spark, [(1, "fine"), (2, "ODD!!!"), (3, None), (4, ""), (5, "x"), (None, "y")])
     labels = table(spark, "labels", [(1, 1), (2, 0), (2, 1), (3, 0), (5, None), (None, 0), (9, 0)])
