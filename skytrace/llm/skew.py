@@ -8,7 +8,6 @@ from skytrace.operators import rows as general
 
 SALTS = 1024
 BROADCAST_BYTES = 32 * 2**20
-_RANGES_PER_PARTITION = 16
 
 
 def salt(*identity: Column | str) -> Column:
@@ -51,12 +50,11 @@ def with_total_before(
     """Adds as ``name`` the sum of ``amount`` over the earlier rows of the same ``group``.
 
     Rows are ordered by ``draw``, a 64-bit hash, and then by ``ties``. The leading bits of the draw
-    cut each group into even ranges. Rows are summed inside their range, and only the totals of the
-    ranges meet in one place. Null is a group like any other.
+    cut each group into even ranges, one or two per shuffle partition. Rows are summed inside their
+    range, and only the totals of the ranges meet in one place. Null is a group like any other.
     """
     key, part, value, base = unused_names(rows, "group", "range", "amount", "base")
-    tasks = general.shuffle_partitions(rows.sparkSession)
-    range_bits = (_RANGES_PER_PARTITION * tasks).bit_length()
+    range_bits = general.shuffle_partitions(rows.sparkSession).bit_length()
     ranged = rows.withColumns(
         {
             key: F.struct(group.alias("value")),
