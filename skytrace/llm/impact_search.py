@@ -24,6 +24,8 @@ from skytrace.scratch import materialize
 
 _LONG_MAX = 2**63 - 1
 _ROUNDING_SLACK = 1e-9
+# Pairs of blocks are hashed to tasks, and spare tasks keep two from landing in one.
+_TASKS_PER_CELL = 4
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -31,13 +33,13 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 class IndexOptions:
     """These set the cost of a search and never change its result.
 
-    A block holds about ``block_postings`` vector components, and the values of each sign fall into
-    ``impact_levels`` segments. A query tries ``rounds`` times to stop, and does so once at most
-    ``rescore_share`` of a block may still be in the top k.
+    A block holds about ``block_postings`` vector components, or ``query_block_rows`` queries. The
+    values of each sign fall into ``impact_levels`` segments. A query tries ``rounds`` times to
+    stop, and does so once at most ``rescore_share`` of a block may still be in the top k.
     """
 
-    block_postings: int = 2**19
-    query_block_rows: int = 256
+    block_postings: int = 2**20
+    query_block_rows: int = 2**14
     impact_levels: int = 16
     rounds: int = 6
     rescore_share: float = 0.05
@@ -68,9 +70,12 @@ def top_k(
     vectors, queries = _usable(vectors), _usable(queries)
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = _block_count(rows, max(1, options.block_postings // (width or 1)))
-    query_blocks = _block_count(queries.count(), options.query_block_rows)
-    cells = blocks * query_blocks
-    tasks = min(cells, 16 * shuffle_partitions(vectors.sparkSession))
+    # Each further block of queries copies all vectors, so only idle cores justify smaller ones.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    query_blocks = max(
+        _block_count(queries.count(), options.query_block_rows), _block_count(cores, blocks)
+    )
+    tasks = _TASKS_PER_CELL * min(blocks * query_blocks, shuffle_partitions(vectors.sparkSession))
 
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
         placed = side.select(
