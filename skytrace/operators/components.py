@@ -3,36 +3,43 @@
 Every node merges into whichever of itself and its neighbours hashes lowest. With a new hash in
 each pass, the graph is expected to shrink by a constant factor whatever its shape, so long chains
 take logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). A pass is an aggregation and two equi-joins; no neighbourhood is ever gathered.
+analysis", 2020). A pass is an aggregation and two equi-joins; no neighbourhood is ever gathered,
+and the joins salt a hub's links and a giant component's members.
 """
 
 import itertools
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.operators.rows import HOT_KEY_ROWS, join_skewed
 from skytrace.scratch import materialize, supersede
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each ``node`` of the undirected ``links`` (``a``, ``b``) with its ``component``.
 
     A component is named by one of its nodes, always the same for the same links. A link from a
-    node to itself only makes the node known. Nodes may be of any orderable type.
+    node to itself only makes the node known. Nodes may be of any orderable type. ``hot_rows``, the
+    size from which a join key is salted, never changes the result.
     """
     merges = []
     links = materialize(links.select("a", "b"))
+    may_be_hot = links.count() >= hot_rows
+    join = partial(join_skewed, hot_rows=hot_rows) if may_be_hot else DataFrame.join
     for seed in itertools.count():
         merged = materialize(_lowest_neighbours(links, seed))
         merges.append(merged)
-        links = supersede(links, _contract(links, merged))
+        links = supersede(links, _contract(links, merged, join))
         if links.isEmpty():
             break
 
     labels = merges.pop()
     for merged in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = merged.join(later, "component", "left").select(
+        labels = join(merged, later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -46,8 +53,8 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(lowest.alias("component"))
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+def _contract(links: DataFrame, merged: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    moved = join(join(links, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
     between = moved.where(F.col("new_a") != F.col("new_b"))
     return between.select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")

@@ -12,7 +12,7 @@ from skytrace import schemas
 from skytrace.functions.fields import icao24, is_filled, nulls_last, registry_key
 from skytrace.functions.geo import is_fix
 from skytrace.functions.times import HOUR_S, instant, seconds_between, utc_day
-from skytrace.operators.rows import broadcast_if_small, most_frequent
+from skytrace.operators.rows import look_up, most_frequent
 from skytrace.operators.stored import session_spans
 
 POSITION_LABELS = ("registration", "operator", "manufacturername", "model", "typecode")
@@ -67,7 +67,7 @@ def enrich_positions(flat: DataFrame, registry: DataFrame) -> DataFrame:
     positions = flat.where(is_fix()).select(
         icao24(), "sessionid", instant("dmg", "tmg").alias("event_time"), "alt", "lat", "lng"
     )
-    return positions.join(broadcast_if_small(labels), "icao24", "left")
+    return look_up(positions, labels, "icao24", "left")
 
 
 def operator_utilisation(flat: DataFrame, registry: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 COPIES_PER_PIECE = 50_000
 BROADCAST_BYTES = 128 * 2**20
+HOT_KEY_ROWS = 500_000
+_MOST_HOT_KEYS = 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -45,6 +47,33 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """An inner or left join that spreads each key of over ``hot_rows`` rows across all tasks.
+
+    One counting pass finds the most frequent of these keys, a bounded number, so that any other
+    holds under a thousandth of the rows. Their rows are salted by a hash of all columns, and only
+    their entries of the lookup are repeated. The result is that of a plain join.
+    """
+    key_hash = F.xxhash64(key)
+    counts = rows.groupBy(key_hash.alias("key")).count().where(F.col("count") > hot_rows)
+    hot = [row.key for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    if not hot:
+        return rows.join(lookup, key, how)
+    salt = f"{key}_salt"
+    ways = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.struct("*").cast("string")), ways))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Joins by broadcast if the lookup is measured to fit, and otherwise with hot keys salted."""
+    small = broadcast_if_small(lookup)
+    return join_skewed(rows, lookup, key, how) if small is lookup else rows.join(small, key, how)
+
+
 def repeat_rows(rows: DataFrame, count: str, spread: bool) -> DataFrame:
     """Gives each row ``count`` times, which must be positive, numbered from 0 as ``copy_no``.
 

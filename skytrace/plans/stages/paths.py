@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions import fields, geo, times, wkt
 from skytrace.operators import paths
+from skytrace.operators.rows import look_up
 from skytrace.operators.timeline import Timeline, running_sum
 from skytrace.plans import shared_sql as sql
 from skytrace.plans.maps import LOW_POINT_PAIRS, PATHS_DAY
@@ -110,7 +111,7 @@ FILTER_OPERATOR_SQL = """
 
 def join_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point with each operator, manufacturer and model that the registry lists for it."""
-    return project_columns(spark, data_dir).join(filter_operator(spark, data_dir), "icao24")
+    return look_up(project_columns(spark, data_dir), filter_operator(spark, data_dir), "icao24")
 
 
 JOIN_REGISTRY_SQL = f"FROM ({PROJECT_COLUMNS_SQL}) JOIN ({FILTER_OPERATOR_SQL}) USING (icao24)"
