@@ -3,28 +3,37 @@
 Of every few consecutive k-gram hashes, a text keeps the least as a fingerprint (Schleimer,
 Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). A window of
 words that two texts share has the same least k-gram in both, so joining their fingerprints finds
-it. Each hit is extended word by word, which also rules out hash collisions.
+it. Each hit is extended to the windows around it, whose words are then compared with the items',
+which also rules out hash collisions. A hit is extended once however many items have its
+fingerprint, so stock phrases and repetitive texts never pair up their occurrences.
 
 A benchmark that is measured to be small is joined inside the scan of the corpus, with no shuffle.
 A larger one is joined by shuffle, with the same result.
 """
 
+import itertools
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skytrace.llm.columns import WORD_PATTERN, document_key, unused_names, utf8
 from skytrace.llm.skew import broadcast_if_small, salt
+from skytrace.llm.words import word_lists
+from skytrace.operators.rows import join_skewed
 from skytrace.scratch import materialize
 
+Span = tuple[int, int]
+
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
@@ -32,9 +41,10 @@ _FOLD = bytes.maketrans(
 )
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ITEM_OVERHEAD_BYTES = 64
-_ITEM_SALTS = 32
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "item_id": pa.string()}))
-_OVERLAP = pa.struct({"n_words": pa.int64(), "spans": _SPANS})
+_PRINT_SALTS = 32
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_PHRASES = pa.list_(pa.struct({"phrase": pa.binary(), "places": _SPANS}))
+_OVERLAP = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": _SPANS})
 
 
 @dataclass(frozen=True)
@@ -60,29 +70,21 @@ def benchmark_overlap(
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``spans``.
 
     Words are runs of ASCII letters and digits and of any non-ASCII characters, with A to Z
-    lower-cased. A span is a longest run of words, from ``start`` up to ``end``, that the document
-    shares with an item of ``benchmark`` (``item_id``, ``text``). ``n_hit`` counts the words inside
-    any span, and ``item_ids`` lists the spans' items once each, sorted as text.
+    lower-cased. A span is a longest run of words, from ``start`` up to ``end``, that is covered by
+    windows of the items of ``benchmark`` (``item_id``, ``text``). ``n_hit`` counts the words inside
+    the spans, and ``item_ids`` lists those items once each, sorted as text.
 
     A null text has no words, on either side. An item without an ID hits words but is not listed.
     Repeated documents stay repeated, repeated items count once, and other columns are ignored.
     """
     found = _with_overlap(docs.select("doc_id", "text"), "overlap", benchmark, options)
-    spans = F.col("overlap.spans")
-
-    def cover(so_far: Column, span: Column) -> Column:
-        end = F.greatest(so_far["end"], span["end"])
-        words = so_far["words"] + end - F.greatest(so_far["end"], span["start"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    zero = F.lit(0).cast("long")
-    covered = F.aggregate(spans, F.struct(zero.alias("words"), zero.alias("end")), cover)
+    lengths = F.transform("overlap.spans", lambda span: span["end"] - span["start"])
     return found.select(
         "doc_id",
         "overlap.n_words",
-        covered["words"].alias("n_hit"),
-        F.sort_array(F.array_distinct(F.array_compact(spans["item_id"]))).alias("item_ids"),
-        spans.alias("spans"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_hit"),
+        F.sort_array("overlap.item_ids").alias("item_ids"),
+        "overlap.spans",
     )
 
 
@@ -125,74 +127,115 @@ def winnow(hashes: np.ndarray, window: int, gram_words: int) -> tuple[np.ndarray
     return grams[places].view(np.int64), places
 
 
-class _ItemIndex:
-    """The sorted fingerprints of some items, in one table for each window length they need."""
+def _pieces(text: bytes, options: Winnowing) -> Iterator[tuple[int, list[bytes]]]:
+    """Bounded runs of a text's words, each with its place, that overlap so as to cut no window."""
+    place, words = 0, []
+    for fresh in word_lists(text.translate(_FOLD)):
+        passed = max(len(words) - (options.window_words - 1), 0)
+        place, words = place + passed, words[passed:] + fresh
+        yield place, words
 
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], options: Winnowing) -> None:
-        self.items = [(item_id, bytes(text)) for item_id, text in items]
-        self.gram_words = options.gram_words
-        postings = defaultdict(list)
-        for number, (_, text) in enumerate(self.items):
-            hashes = hash_words(split_words(text))
-            if window := min(len(hashes), options.window_words):
-                prints, places = winnow(hashes, window, self.gram_words)
-                postings[window].append(np.stack([prints, np.full_like(places, number), places]))
-        tables = {window: np.hstack(parts) for window, parts in postings.items()}
-        self.tables = {
-            window: np.ascontiguousarray(table[:, table[0].argsort()])
-            for window, table in tables.items()
-        }
 
-    def overlap(self, text: bytes) -> dict:
-        words = split_words(text)
+def _fingerprints(text: bytes, windows: Sequence[int], options: Winnowing) -> np.ndarray:
+    """The sorted, distinct fingerprints of a text for windows of these lengths."""
+    found = [np.empty(0, np.int64)]
+    for _, words in _pieces(text, options):
         hashes = hash_words(words)
-        spans = {span for window in self.tables for span in self._spans(words, hashes, window)}
-        return {"n_words": len(words), "spans": list(spans)}
-
-    def _hits(self, hashes: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
-        """Each equal pair of fingerprints as place, item and place there, in the text's order."""
-        table = self.tables[window]
-        prints, places = winnow(hashes, window, self.gram_words)
-        first = table[0].searchsorted(prints)
-        for hit in np.flatnonzero(table[0].take(first, mode="clip") == prints):
-            end = table[0].searchsorted(prints[hit], side="right")
-            for number, item_place in table[1:, first[hit] : end].T.tolist():
-                yield int(places[hit]), number, item_place
-
-    def _spans(self, words: list[bytes], hashes: np.ndarray, window: int) -> Iterator[tuple]:
-        extended_to: dict[tuple[int, int], int] = {}
-        for place, number, item_place in self._hits(hashes, window):
-            shift = place - item_place
-            if place < extended_to.get((number, shift), 0):
+        found += (winnow(hashes, window, options.gram_words)[0] for window in windows)
+    return np.unique(np.concatenate(found))
+
+
+def _extend_hits(
+    text: bytes, known: np.ndarray, windows: Sequence[int], options: Winnowing
+) -> tuple[int, dict[bytes, list[Span]]]:
+    """Counts a text's words, and extends its ``known`` fingerprints to the windows around them.
+
+    Each distinct window is given once, as a phrase with all its places.
+    """
+    n_words, places_of = 0, defaultdict(list)
+    for first, words in _pieces(text, options):
+        n_words, hashes = first + len(words), hash_words(words)
+        for window in windows:
+            prints, places = winnow(hashes, window, options.gram_words)
+            hits = places[known.take(known.searchsorted(prints), mode="clip") == prints]
+            if not len(hits):
+                continue
+            reach = np.arange(max(window - options.gram_words, 0) + 1)
+            for start in np.unique((hits[:, None] - reach).clip(0, len(words) - window)).tolist():
+                phrase = b" ".join(words[start : start + window])
+                places_of[phrase].append((first + start, first + start + window))
+    return n_words, places_of
+
+
+def _item_windows(words: list[bytes], options: Winnowing) -> dict[bytes, int]:
+    """An item's distinct windows, each with a byte offset among its space-joined words."""
+    window = min(len(words), options.window_words)
+    offsets = itertools.accumulate((len(word) + 1 for word in words), initial=0)
+    starts = range(len(words) - window + 1 if words else 0)
+    return {b" ".join(words[at : at + window]): offset for at, offset in zip(starts, offsets)}
+
+
+def _merged(places: Iterable[Span]) -> list[Span]:
+    spans = []
+    for start, end in sorted(places):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((start, end))
+    return spans
+
+
+class ItemIndex:
+    """The sorted fingerprints of a small benchmark, and the windows that verify a hit."""
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], options: Winnowing) -> None:
+        self.options, self.items = options, []
+        windows, prints, postings = set(), array("q"), array("Q")
+        for item_id, text in items:
+            if not (words := split_words(bytes(text))):
                 continue
-            item_id, item_text = self.items[number]
-            item = split_words(item_text)
-            start = end = place
-            while start > max(shift, 0) and words[start - 1] == item[start - 1 - shift]:
-                start -= 1
-            limit = min(len(words), len(item) + shift)
-            while end < limit and words[end] == item[end - shift]:
-                end += 1
-            extended_to[number, shift] = end
-            if end - start >= window:
-                yield start, end, item_id
+            window, joined = min(len(words), options.window_words), b" ".join(words)
+            windows.add(window)
+            prints.extend(_fingerprints(joined, [window], options).tolist())
+            for phrase, offset in _item_windows(words, options).items():
+                postings.extend((xxhash.xxh3_64_intdigest(phrase), len(self.items), offset))
+            self.items.append((item_id, joined))
+        self.windows, self.prints = sorted(windows), np.unique(prints)
+        table = np.reshape(postings, (-1, 3))
+        table = table[table[:, 0].argsort()]
+        self.phrase_hashes, self.phrase_places = table[:, 0].copy(), table[:, 1:].astype(np.uint32)
+
+    def overlap(self, text: bytes) -> dict:
+        """The ``n_words`` of a text, its ``spans`` and their ``item_ids``."""
+        n_words, places_of = _extend_hits(text, self.prints, self.windows, self.options)
+        item_ids, places = set(), []
+        for phrase, own_places in places_of.items():
+            if holders := list(self._items_with(phrase)):
+                item_ids.update(holders)
+                places += own_places
+        return {"n_words": n_words, "item_ids": list(item_ids - {None}), "spans": _merged(places)}
+
+    def _items_with(self, phrase: bytes) -> Iterator[str | None]:
+        wanted = np.uint64(xxhash.xxh3_64_intdigest(phrase))
+        first, end = (self.phrase_hashes.searchsorted(wanted, side) for side in ("left", "right"))
+        for number, offset in self.phrase_places[first:end].tolist():
+            item_id, joined = self.items[number]
+            if joined.startswith(phrase, offset):
+                yield item_id
 
 
 def _with_overlap(
     docs: DataFrame, name: str, benchmark: DataFrame, options: Winnowing
 ) -> DataFrame:
-    """Adds as ``name`` a struct of each row's ``n_words`` and its sorted ``spans``."""
+    """Adds as ``name`` a struct of each row's ``n_words``, ``item_ids`` and sorted ``spans``."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("item_text"))
     size = items.agg(F.sum(F.length("item_text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
     join = _join_in_scan if size <= options.broadcast_bytes else _join_by_shuffle
-    overlap = F.col(name)
-    return join(docs, name, items, options).withColumn(
-        name, overlap.withField("spans", F.sort_array(overlap["spans"]))
-    )
+    return join(docs, name, items, options)
 
 
 def _join_in_scan(docs: DataFrame, name: str, items: DataFrame, options: Winnowing) -> DataFrame:
-    index = _ItemIndex(items.collect(), options)
+    index = ItemIndex(items.collect(), options)
 
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def find_overlap(texts: pa.Array) -> pa.Array:
@@ -203,58 +246,63 @@ def _join_in_scan(docs: DataFrame, name: str, items: DataFrame, options: Winnowi
 
 
 def _join_by_shuffle(docs: DataFrame, name: str, items: DataFrame, options: Winnowing) -> DataFrame:
+    @F.arrow_udf("array<binary>")
+    def windows_of(texts: pa.Array) -> pa.Array:
+        found = (list(_item_windows(split_words(text.as_py()), options)) for text in texts)
+        return pa.array(found, pa.list_(pa.binary()))
+
     @F.arrow_udf(from_arrow_type(_SPANS))
-    def extend_hits(texts: pa.Array, item_ids: pa.Array, item_texts: pa.Array) -> pa.Array:
-        spans = [
-            _ItemIndex([(item_id.as_py(), item.as_py())], options).overlap(text.as_py())["spans"]
-            for text, item_id, item in zip(texts, item_ids, item_texts)
-        ]
-        return pa.array(spans, _SPANS)
+    def merge(places: pa.Array) -> pa.Array:
+        bounds = itemgetter("start", "end")
+        return pa.array([_merged(map(bounds, own.as_py())) for own in places], _SPANS)
 
     (key,) = unused_names(docs, "key")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
-    pairs = texts.join(broadcast_if_small(_candidates(texts, items, options)), "key")
-    spans = pairs.withColumn("span", F.explode(extend_hits("text", "item_id", "item_text")))
-    found = spans.groupBy("key").agg(F.collect_set("span")).toDF(key, name)
+    item_windows = items.select("item_id", F.explode(windows_of("item_text")).alias("phrase"))
+    shared = join_skewed(_extended_hits(texts, items, options), item_windows.distinct(), "phrase")
+    gathered = shared.groupBy("key").agg(
+        F.collect_set("item_id").alias("item_ids"), F.collect_set("places").alias("places")
+    )
+    found = gathered.withColumn("spans", merge(F.flatten("places"))).select(
+        F.col("key").alias(key), F.struct("item_ids", "spans").alias(name)
+    )
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    overlap = F.struct(n_words.alias("n_words"), F.coalesce(name, F.array()).alias("spans"))
+    lists = (F.coalesce(F.col(name)[part], F.array()).alias(part) for part in ("item_ids", "spans"))
+    overlap = F.struct(n_words.alias("n_words"), *lists)
     keyed = docs.withColumn(key, document_key())
     return keyed.join(found, key, "left").withColumn(name, overlap).drop(key)
 
 
-def _candidates(texts: DataFrame, items: DataFrame, options: Winnowing) -> DataFrame:
-    """The ``key`` of each text with every item that shares a fingerprint with it.
+def _extended_hits(texts: DataFrame, items: DataFrame, options: Winnowing) -> DataFrame:
+    """By ``key``, each ``phrase`` around a fingerprint that some item has, and its ``places``.
 
-    Many documents may quote one item, so items are repeated for a few salts.
+    Many documents may share one fingerprint, so the benchmark's are repeated for a few salts.
     """
-
-    def fingerprints(text: Column, windows: Column) -> Column:
-        @F.arrow_udf("array<long>")
-        def winnow_texts(texts: pa.Array, windows: pa.Array) -> pa.Array:
-            found = []
-            for text, lengths in zip(texts, windows):
-                hashes = hash_words(split_words(text.as_py()))
-                prints = [winnow(hashes, n, options.gram_words)[0] for n in lengths.as_py()]
-                found.append(np.unique(np.concatenate(prints)))
-            return pa.array(found, pa.list_(pa.int64()))
-
-        return F.explode(winnow_texts(text, windows)).alias("print")
-
     n_words = F.regexp_count(F.col("item_text").cast("string"), F.lit(WORD_PATTERN))
-    items = materialize(
-        items.distinct().withColumns(
-            {
-                "item": F.struct("item_id", F.xxhash64("item_text").alias("text_hash")),
-                "window": F.least(n_words, F.lit(options.window_words)),
-            }
+    items = items.withColumn("window", F.least(n_words, F.lit(options.window_words)))
+    windows = [row.window for row in items.select("window").distinct().collect()]
+
+    @F.arrow_udf("array<long>")
+    def fingerprints(texts: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = (_fingerprints(text.as_py(), n.as_py(), options) for text, n in zip(texts, lengths))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    @F.arrow_udf(from_arrow_type(_PHRASES))
+    def extend(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        found = (
+            _extend_hits(text.as_py(), known.values.to_numpy(), windows, options)
+            for text, known in zip(texts, hits)
         )
+        return pa.array((list(places_of.items()) for _, places_of in found), _PHRASES)
+
+    known = items.select(F.explode(fingerprints("item_text", F.array("window"))).alias("print"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_PRINT_SALTS - 1)))
+    prints = texts.select(
+        "key",
+        (salt("key") % _PRINT_SALTS).alias("salt"),
+        F.explode(fingerprints("text", F.lit(windows))).alias("print"),
     )
-    windows = F.lit([row.window for row in items.select("window").distinct().collect()])
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_ITEM_SALTS - 1))).alias("salt")
-    item_prints = items.select("item", fingerprints(F.col("item_text"), F.array("window")))
-    text_prints = texts.select(
-        "key", (salt("key") % _ITEM_SALTS).alias("salt"), fingerprints(F.col("text"), windows)
-    )
-    hits = text_prints.join(item_prints.select("*", salts), ["print", "salt"])
-    pairs = hits.drop("print").distinct().join(items.select("*", salts), ["item", "salt"])
-    return materialize(pairs.select("key", "item_id", "item_text"))
+    hits = prints.join(known.distinct().withColumn("salt", salts), ["print", "salt"], "left_semi")
+    by_text = materialize(hits.groupBy("key").agg(F.collect_set("print").alias("hits")))
+    suspects = texts.join(broadcast_if_small(by_text), "key")
+    return materialize(suspects.select("key", F.inline(extend("text", F.sort_array("hits")))))

@@ -1,6 +1,7 @@
 """Winnowing against a comparison of every window."""
 
 import hashlib
+import time
 from collections import Counter
 from random import Random
 
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytrace.llm import queries
+from skytrace.llm import queries, words
 from skytrace.llm.decontamination import (
+    ItemIndex,
     Winnowing,
     benchmark_overlap,
     drop_contaminated,
@@ -35,6 +37,51 @@ def test_a_shared_window_always_shares_a_fingerprint(before, shared, after, gram
     assert (prints[0], places[0] + len(before)) in set(zip(*in_context))
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(WORDS, max_size=4), WORDS, st.integers(1, 6), st.integers(1, 6), st.integers(1, 40))
+def test_spans_cover_the_shared_windows_in_pieces_of_any_size(items, text, window, gram, piece):
+    hit, item_ids = set(), set()
+    for number, item in enumerate(items):
+        size = min(window, len(item))
+        windows = [item[at : at + size] for at in range(len(item) - size + 1) if item]
+        for at in range(len(text)):
+            if text[at : at + size] in windows:
+                hit.update(range(at, at + size))
+                item_ids.add(str(number))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(words, "PIECE_BYTES", piece)
+        named = [(str(number), b" ".join(item)) for number, item in enumerate(items)]
+        found = ItemIndex(named, Winnowing(window, gram)).overlap(b" ".join(text))
+    assert [at for span in found["spans"] for at in range(*span)] == sorted(hit)
+    assert (found["n_words"], set(found["item_ids"])) == (len(text), item_ids)
+
+
+@pytest.mark.parametrize(
+    "items, text, spans",
+    [
+        pytest.param(["0 " * 5000], "0 " * 50_000, [(0, 50_000)], id="one repeated word"),
+        pytest.param(
+            [f"{n} which of the following is the most likely cause {n}" for n in range(3000)],
+            "so which of the following is the most likely cause " * 3000,
+            [],
+            id="a stock phrase",
+        ),
+        pytest.param(
+            [" ".join(map(str, range(50_000)))],
+            " ".join(str(n) if n % 25 else "x" for n in range(50_000)),
+            [(start, start + 24) for start in range(1, 50_000, 25)],
+            id="a long item in pieces",
+        ),
+    ],
+)
+def test_occurrences_are_not_paired_up(items, text, spans):
+    index = ItemIndex([(str(n), item.encode()) for n, item in enumerate(items)], Winnowing())
+    start = time.process_time()
+    assert index.overlap(text.encode())["spans"] == spans
+    assert time.process_time() - start < 3
+
+
 def test_the_query_matches_sql(spark, medium_dir):
     expected = run_sql(medium_dir, CONTAMINATION_REPORT_SQL)
     assert any(expected["contaminated"].to_pylist())
