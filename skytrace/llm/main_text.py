@@ -30,10 +30,13 @@ ARTICLE_BONUS = 25
 SIBLING_SHARE, SIBLING_POINTS, SIBLING_CHARS = 0.2, 10, 80
 MENU_LINK_DENSITY = 0.5
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
+_SENTENCE_ENDS = tuple('.!?"”\N{IDEOGRAPHIC FULL STOP}')
 _PROSE_TAGS = HEADINGS | {"p", "pre"}
 _ARTICLE_PARTS = _PROSE_TAGS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)",
+    r"(\d+ |no |one |reader |user )?(comments?|repl(y|ies)|responses?)( \(\d+\))?:?"
+    r"|(\d+|one) (comments?|repl(y|ies)|responses?|thoughts?) (on|to) [\"“].*"
+    r"|(add|leave|post|write) a (comment|reply)",
     re.IGNORECASE,
 )
 
@@ -86,6 +89,15 @@ class _Block:
         link_chars = sum(len(run.text.strip()) for run in shown if run.in_link)
         return cls(runs[0].element.box, text, min(link_chars, len(text)))
 
+    @property
+    def is_heading(self) -> bool:
+        return self.box.tag in HEADINGS and bool(self.text)
+
+    @property
+    def ends_prose(self) -> bool:
+        """Whether the block finishes a sentence, as a title, a date or a byline does not."""
+        return not self.is_heading and self.text.endswith(_SENTENCE_ENDS)
+
     @property
     def is_paragraph(self) -> bool:
         return self.box.tag == "p" and self.link_chars < MENU_LINK_DENSITY * len(self.text)
@@ -95,7 +107,7 @@ class _ScoredTree:
     """The block elements of a page without its furniture, and the ``scores`` of its containers."""
 
     def __init__(self, outline: Outline) -> None:
-        furniture = find_furniture(outline.elements)
+        furniture = find_furniture(outline)
         self.boxes = [element for element in outline.elements if element.box is element]
         self.blocks = [_Block.of(runs, furniture) for runs in outline.blocks]
         self._silence_comments()
@@ -219,13 +231,33 @@ class _ScoredTree:
         return points
 
     def _silence_comments(self) -> None:
-        """Empties each container that opens with a heading such as "12 comments"."""
-        for number, block in enumerate(self.blocks):
-            if block.box.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text):
-                section = _outer(block.box)
-                if section.first == number and section.parent:
-                    for comment in self.blocks[section.first : section.end]:
-                        comment.text, comment.link_chars = "", 0
+        """Empties what stands under a heading such as "12 comments".
+
+        That is its whole container if it opens one. If it follows prose instead, the next heading
+        of its rank ends it. One word, such as "Responses", names a chapter if more chapters follow.
+        """
+        headings = [at for at, block in enumerate(self.blocks) if block.is_heading]
+        article_around = {}
+        for box in self.boxes:
+            article_around[box] = box if box.tag == "article" else article_around.get(_outer(box))
+
+        next_of_rank, later_chapters = dict.fromkeys(HEADINGS, len(self.blocks)), set()
+        silent_until = [0] * len(self.blocks)
+        for at in reversed(headings):
+            box, text = self.blocks[at].box, self.blocks[at].text
+            section, article = _outer(box), article_around[box]
+            is_chapter = text.isalpha() and article and (article, box.tag) in later_chapters
+            if box.tag == "h1" or is_chapter or not _COMMENTS_HEADING.fullmatch(text):
+                later_chapters.add((article, box.tag))
+            elif section.first == at and section.parent:
+                silent_until[at] = section.end
+            elif at > 0 and self.blocks[at - 1].ends_prose:
+                silent_until[at] = min(section.end, next_of_rank[box.tag])
+            next_of_rank |= {tag: at for tag in HEADINGS if tag >= box.tag}
+
+        for at, until in enumerate(itertools.accumulate(silent_until, max)):
+            if at < until:
+                self.blocks[at].text, self.blocks[at].link_chars = "", 0
 
 
 def _next_filled(blocks: list[_Block]) -> list[int]:

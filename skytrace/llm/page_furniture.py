@@ -2,7 +2,7 @@
 
 import re
 
-from skytrace.llm.html_tree import HEADINGS, Element
+from skytrace.llm.html_tree import HEADINGS, Element, Outline
 
 # Tags, ARIA roles and words in class names or IDs that sites use for each kind of part.
 _FURNITURE_TAGS = frozenset(
@@ -14,7 +14,9 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
     "search".split()
 )
-_COMMENT_NAMES = frozenset("comment commentlist comments discussion replies reply respond".split())
+_COMMENT_NAMES = frozenset(
+    "comment commentlist comments discussion disqus replies reply respond".split()
+)
 _HEADER_NAMES = frozenset({"header", "masthead"})
 _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie "
@@ -22,12 +24,18 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "pagination popup promo related share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget widgets".split()
 )
+# Those names that are also everyday words, with which an article may label its own parts.
+_TOPIC_NAMES = frozenset(
+    "advertising consent cookie cookies copyright discussion login menu modal navigation related "
+    "share sharing social".split()
+)
 _CONTENT_NAMES = frozenset("article body content entry main post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe an element instead of naming it.
 _DESCRIPTIONS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CODE_TAGS = frozenset({"code", "pre"})
+_TABLE_HEADS = frozenset({"th", "thead", "tr"})
 
 
 def name_words(element: Element) -> set[str]:
@@ -46,15 +54,15 @@ def claims_content(element: Element) -> bool:
     )
 
 
-def find_furniture(elements: list[Element]) -> set[Element]:
-    """The elements whose text is left out, given all of a page's with parents first.
+def find_furniture(outline: Outline) -> set[Element]:
+    """The elements of a page whose text is left out.
 
     A form or a misleading name around the whole content does not count. Of a header inside an
     article, the headings stay.
     """
-    wrappers = _content_wrappers(elements)
+    wrappers, in_sentence = _content_wrappers(outline.elements), _within_sentences(outline)
     furniture, in_article, in_header, in_heading, in_code = set(), set(), set(), set(), set()
-    for element in elements:
+    for element in outline.elements:
         parent, names = element.parent, name_words(element)
         for inside, starts in (
             (in_article, element.tag == "article"),
@@ -67,6 +75,10 @@ def find_furniture(elements: list[Element]) -> set[Element]:
             continue
         if element in in_code or element.tag in HEADINGS:
             names = set()
+        elif element in in_sentence or element in in_article and _is_chapter(element, outline):
+            names -= _TOPIC_NAMES
+        elif element in in_article and element.tag in _TABLE_HEADS:
+            names -= _HEADER_NAMES
         is_header = element.tag == "header" or not _HEADER_NAMES.isdisjoint(names)
         heads_article = element in in_article or bool(names & _CONTENT_NAMES - {"main"})
         if parent in furniture or _is_furniture(element, names) or is_header and not heads_article:
@@ -76,6 +88,25 @@ def find_furniture(elements: list[Element]) -> set[Element]:
     return furniture | (in_header - in_heading)
 
 
+def _within_sentences(outline: Outline) -> set[Element]:
+    """The inline elements that have a paragraph's own words on both sides."""
+    within = set()
+    for runs in outline.blocks:
+        own = [at for at, run in enumerate(runs) if run.element.tag == "p" and run.text.strip()]
+        if own:
+            within.update(run.element for run in runs[own[0] : own[-1]] if run.element.tag != "p")
+    return within
+
+
+def _is_chapter(element: Element, outline: Outline) -> bool:
+    """Whether a section's only name is an anchor that spells its heading."""
+    if element.tag != "section" or "class" in element.attributes or element.first == element.end:
+        return False
+    opening = outline.blocks[element.first]
+    words = {word.lower() for run in opening for word in _NAME_WORDS.findall(run.text)}
+    return opening[0].element.box.tag in HEADINGS and words == name_words(element)
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 

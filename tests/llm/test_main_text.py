@@ -42,6 +42,12 @@ LAYOUTS = {
     "longer comments": f"""<article>{BODY}<section id="comments">
         <article class="comment">{CHATTER}</article></section></article>""",
     "comments known by their heading": f"<div>{BODY}</div><div><h3>9 comments</h3>{CHATTER}</div>",
+    "comments without a container": f"<article>{BODY}<h2>Comments</h2>{CHATTER}</article>",
+    "comments that quote the title": f"""<div>{BODY}</div>
+        <div><h2>9 thoughts on “Title”</h2>{f"<p>{NOISE}</p>" * 9}</div>""",
+    "comments and their form": f"""<article>{BODY}<div><h2>Comments</h2>{CHATTER}</div>
+        <div><h2>Leave a reply</h2><p>{NOISE}</p></div></article>""",
+    "embedded comments": f"<div>{BODY}<div id='disqus_thread'>{CHATTER}</div></div>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}
         <span class="ad">Buy</span><div class="advert"><p>{NOISE}</div><p>Short.<ul>{LINKS}</ul>
         <form><p>{NOISE}<button>Send</button></form><p hidden>{NOISE}<p>{TWO}</article>""",
@@ -68,6 +74,29 @@ def test_a_strong_sibling_continues_the_article_and_a_weak_one_does_not():
     assert article_of(halves) == "\n".join([TEXT, ONE, ONE, ONE])
 
 
+@pytest.mark.parametrize(
+    "part, blocks",
+    [
+        ("<p>It is <b class='share-price'>42</b> now.</p>", ["It is 42 now."]),
+        ("<p>It is <b class='ad'>Buy</b> now.</p>", ["It is now."]),
+        (f"<section id='related-work'><h2>Related work</h2><p>{TWO}", ["Related work", TWO]),
+        (f"<section id='related'><h2>More to read</h2><p>{TWO}", []),
+        ("<table><tr class='header'><th>Name<tr><td>Value</table>", ["Name", "Value"]),
+        (
+            f"<section><h2>Responses</h2><p>{ONE}</section><section><h2>Errors</h2><p>{TWO}",
+            ["Responses", ONE, "Errors", TWO],
+        ),
+    ],
+)
+def test_an_article_may_use_the_words_that_name_furniture(part, blocks):
+    assert article_of(f"<article>{BODY}{part}</article>") == "\n".join([TEXT, *blocks])
+
+
+def test_a_count_of_comments_under_the_title_hides_no_paragraph():
+    page = f"<article><h1>Title</h1><h4>3 comments</h4><p>{ONE}</p><p>{TWO}</p></article>"
+    assert article_of(page).endswith(f"{ONE}\n{TWO}")
+
+
 def test_a_tiny_article_beats_longer_text_around_it():
     assert article_of(f"<div><p>{NOISE}</p></div><article><h2>Hi</h2>Yes.</article>") == "Hi\nYes."
 
