@@ -12,7 +12,7 @@ options bound their number.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -23,6 +23,7 @@ from skytrace.llm.columns import unused_names
 from skytrace.llm.logistic import Linear, fit_calibration, fit_logistic
 from skytrace.llm.quality_views import VIEW_NAMES, View, views
 from skytrace.llm.skew import broadcast_if_small
+from skytrace.llm.spam_words import learn_spam_words
 from skytrace.operators.rows import with_columns_once
 from skytrace.scratch import materialize
 
@@ -36,12 +37,14 @@ _LEAST_SPREAD = 0.02
 class CoTraining:
     """The classifiers are fitted on at most ``max_labelled`` labelled documents, picked by hash.
 
+    The content view first learns at most ``max_spam_words`` from a sample of the same bound.
     In each of the ``rounds``, a view adds at most ``pseudo_labels`` for the other, in the class
     proportions of the labels, and only with a calibrated probability of ``confidence`` or more.
     A document is kept if its combined probability reaches ``threshold``.
     """
 
     max_labelled: int = 10_000
+    max_spam_words: int = 5000
     rounds: int = 3
     pseudo_labels: int = 500
     confidence: float = 0.95
@@ -61,6 +64,7 @@ class QualityModel:
     classifiers: Mapping[View, Linear] = field(default_factory=dict)
     combination: Linear = Linear(np.zeros(len(VIEW_NAMES)), 0.0)
     taught: Sequence[int] = (0,) * len(VIEW_NAMES)
+    spam_words: frozenset[bytes] = frozenset()
 
     def scores(self, measured: Column) -> dict[str, Column]:
         """The probability of good quality by each view and by both; 0 for a text without words."""
@@ -85,8 +89,8 @@ def score_quality(
     A null source or language is a value like any other, repeated rows stay repeated, and other
     columns are ignored.
     """
-    measured = _measured(docs, labels)
-    scores = _co_train(measured, options).scores(F.col("views"))
+    model, measured = _train(docs, labels, options)
+    scores = model.scores(F.col("views"))
     scored = measured.select("doc_id", *(score.alias(name) for name, score in scores.items()))
     return scored.withColumn("keep", F.col("quality_score") >= options.threshold)
 
@@ -95,13 +99,14 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, options: CoTraining = CoTraining()
 ) -> QualityModel:
     """The model that ``score_quality`` would use, to apply to any documents."""
-    return _co_train(_measured(docs, labels), options)
+    model, _ = _train(docs, labels, options)
+    return model
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that reach ``threshold``. No text is shuffled."""
     (name,) = unused_names(docs, "views")
-    measured = with_columns_once(docs, **{name: views()})
+    measured = with_columns_once(docs, **{name: views(model.spam_words)})
     return measured.where(model.scores(F.col(name))["quality_score"] >= threshold).drop(name)
 
 
@@ -109,17 +114,27 @@ def _has_words(measured: Column) -> Column:
     return measured["content"]["measures"].isNotNull()
 
 
-def _measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _train(
+    docs: DataFrame, labels: DataFrame, options: CoTraining
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and the stored ``views`` of every document, on which it was co-trained."""
     valid = labels.where(F.col("quality").isin(0, 1))
     agreed = valid.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     known = materialize(agreed.where(F.col("label").isin(0, 1)))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), views().alias("views"))
-    return materialize(rows.join(broadcast_if_small(known), "doc_id", "left"))
+    sample = F.broadcast(_labelled_sample(known, ["doc_id"], options))
+    examples = docs.select("doc_id", "text").join(sample, "doc_id")
+    spam_words = learn_spam_words(examples, options.max_spam_words)
+
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = docs.select("doc_id", text_hash, views(spam_words).alias("views"))
+    measured = materialize(rows.join(broadcast_if_small(known), "doc_id", "left"))
+    return replace(_co_train(measured, options), spam_words=spam_words), measured
 
 
 def _co_train(measured: DataFrame, options: CoTraining) -> QualityModel:
     usable = measured.where(_has_words(F.col("views")))
-    labelled = _labelled_sample(usable.where(F.col("label").isNotNull()), options)
+    sample = _labelled_sample(usable.dropna(subset="label"), ["doc_id", "text_hash"], options)
+    labelled = _distinct_texts(sample.collect())
     labels = np.array([row.label for row in labelled])
     if len(set(labels)) < 2:
         return QualityModel()
@@ -145,12 +160,12 @@ def _co_train(measured: DataFrame, options: CoTraining) -> QualityModel:
     )
 
 
-def _labelled_sample(labelled: DataFrame, options: CoTraining) -> list[Row]:
+def _labelled_sample(labelled: DataFrame, identity: list[str], options: CoTraining) -> DataFrame:
     """The rows with the lowest draws. Those far above the cut never leave their tasks."""
-    draw = F.xxhash64(F.lit(options.seed), "doc_id", "text_hash") / 2.0**64 + 0.5
+    draw = F.xxhash64(F.lit(options.seed), *identity) / 2.0**64 + 0.5
     ample = options.max_labelled + _SPARE_DEVIATIONS * math.sqrt(options.max_labelled)
     near_cut = labelled.where(draw * labelled.count() <= ample)
-    return _distinct_texts(near_cut.orderBy(draw).take(options.max_labelled))
+    return near_cut.orderBy(draw).limit(options.max_labelled)
 
 
 def _distinct_texts(rows: list[Row]) -> list[Row]:

@@ -7,7 +7,7 @@ about a page: its source and language, its size, raw and compressed, and its lay
 import operator
 import string
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,7 +77,7 @@ class View:
         return F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
 
 
-def views() -> Column:
+def views(spam_words: Set[bytes]) -> Column:
     """Both views of a document, whose measures are null if its text has no word."""
 
     @F.arrow_udf("struct<content array<float>, page array<float>>")
@@ -85,7 +85,8 @@ def views() -> Column:
         compressor = zstandard.ZstdCompressor(level=1)
         both = pa.struct(dict.fromkeys(["content", "page"], pa.list_(pa.float32())))
         for texts in batches:
-            yield pa.array([_measures(text.as_py(), compressor) for text in texts], both)
+            rows = [_measures(text.as_py(), spam_words, compressor) for text in texts]
+            yield pa.array(rows, both)
 
     measured, none = measure(utf8("text")), F.array().cast("array<long>")
     categories = F.array(*(F.xxhash64(F.lit(name), name) for name in CATEGORY_COLUMNS))
@@ -94,21 +95,26 @@ def views() -> Column:
     return F.struct(F.struct(*content).alias("content"), F.struct(*metadata).alias("metadata"))
 
 
-def _measures(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[list, list] | None:
-    return (_content_measures(text), _page_measures(text, compressor)) if text.strip() else None
+def _measures(
+    text: bytes, spam_words: Set[bytes], compressor: zstandard.ZstdCompressor
+) -> tuple[list, list] | None:
+    if not text.strip():
+        return None
+    return _content_measures(text, spam_words), _page_measures(text, compressor)
 
 
-def _content_measures(text: bytes) -> list[float]:
-    """Shares of the character classes among the bytes, and of odd words among the words."""
+def _content_measures(text: bytes, spam_words: Set[bytes]) -> list[float]:
+    """Shares of the character classes among the bytes, and of odd and spam words among all."""
     classes = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    words, *odd_words = np.sum(list(map(_word_counts, word_lists(text))), axis=0).tolist()
+    counts = [_word_counts(piece, spam_words) for piece in word_lists(text)]
+    words, *odd_words = np.sum(counts, axis=0).tolist()
     return [
         *(classes / (len(text) + _PRIOR_BYTES)).tolist(),
         *(count / (words + _PRIOR_WORDS) for count in odd_words),
     ]
 
 
-def _word_counts(words: list[bytes]) -> list[int]:
+def _word_counts(words: list[bytes], spam_words: Set[bytes]) -> list[int]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     stutters = sum(map(operator.eq, words, words[1:]))
     top_word_repeats = max(Counter(words).values()) - 1
@@ -116,7 +122,9 @@ def _word_counts(words: list[bytes]) -> list[int]:
     overlong = np.count_nonzero(lengths > _LONG_WORD_BYTES)
     short_places = np.flatnonzero(lengths <= _SHORT_WORD_BYTES)
     run_without_short = np.diff(short_places, prepend=0, append=len(words)).max()
-    return [len(words), stutters, top_word_repeats, repeated_pairs, overlong, run_without_short]
+    spam = sum(map(spam_words.__contains__, words))
+    repeats = stutters, top_word_repeats, repeated_pairs
+    return [len(words), *repeats, overlong, run_without_short, spam]
 
 
 def _page_measures(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]:

@@ -56,6 +56,22 @@ def test_each_view_teaches_the_other_and_the_filter_keeps_all_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(300), 0, None])
 
 
+def test_spam_in_the_form_of_prose_is_known_by_its_words(spark):
+    random = Random(12)
+    # Made-up spam words, and harmless ones of the same lengths.
+    spam, harmless = ["casino", "pills", "jackpot"], ["garden", "river", "kitchen"]
+
+    def text(marks: list[str]) -> str:
+        return " ".join(f"{prose(random, 1)[:-1]} {random.choice(marks)} too." for _ in range(8))
+
+    docs = documents(spark, [(n, text(harmless if n % 3 else spam)) for n in range(600)])
+    labels = table(spark, "labels", [(n, int(n % 3 > 0)) for n in range(300)])
+    model = quality.train_quality_model(docs, labels, quality.CoTraining(rounds=1))
+    assert model.spam_words >= {word.encode() for word in spam} and len(model.spam_words) < 10
+    kept = {row.doc_id for row in quality.drop_low_quality(docs, model).collect()}
+    assert kept == {n for n in range(600) if n % 3}
+
+
 def test_metadata_decides_where_content_says_nothing(spark):
     random = Random(11)
     docs = documents(spark, [(n, prose(random), None, f"site {n % 40}") for n in range(800)])
