@@ -70,15 +70,12 @@ def create_table(
     spark.catalog.recoverPartitions(name)
 
 
-def add_partitions(
-    spark: SparkSession, name: str, path: str, partitions: Iterable[Mapping[str, str]]
-) -> None:
-    """Registers folders under ``path``, given by the values in their names."""
+def add_partitions(spark: SparkSession, name: str, path: str, folders: Iterable[str]) -> None:
+    """Registers partition ``folders``, which are given relative to the table's ``path``."""
     clauses = []
-    for values in partitions:
-        folder = "/".join([path, *(f"{column}={value}" for column, value in values.items())])
-        spec = ", ".join(_assignment(column, value) for column, value in values.items())
-        clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
+    for folder in folders:
+        spec = ", ".join(_assignment(*level.split("=", 1)) for level in folder.split("/"))
+        clauses.append(f"PARTITION ({spec}) LOCATION {_literal(f'{path}/{folder}')}")
     if clauses:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 

@@ -45,6 +45,7 @@ class TemporaryFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def visible_entries(spark: SparkSession, folder: str) -> list[str]:
@@ -55,6 +56,14 @@ def visible_entries(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def nested_entries(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The visible paths ``depth`` levels below a folder, relative to it."""
+    paths = visible_entries(spark, folder)
+    for _ in range(depth - 1):
+        paths = [f"{p}/{name}" for p in paths for name in visible_entries(spark, f"{folder}/{p}")]
+    return paths
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Renames a file or folder within its file system. Nothing is ever replaced."""
     file_system, location = _resolve(spark, target)

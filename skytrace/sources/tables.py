@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from skytrace import schemas
 from skytrace.functions.times import utc_day
-from skytrace.operators.rows import measure_while
 from skytrace.scratch import scratch_path
 from skytrace.sources import catalog, files
 from skytrace.sources.moves import MoveLog
@@ -201,13 +200,9 @@ class Table:
         rows = self._stored_form(rows.withColumn(LOAD_ID, F.lit(load_id)))
         if taken_over := self._partition_values(self._retired_folder(load_id)):
             rows = rows.where(~day_name(day).isin(taken_over))
-        if not self.name:
-            self._write_load(rows)
-            return
-        partition = F.struct(*(day_name(name).alias(name) for name in self.layout.partitions))
-        written = measure_while(self._write_load, rows, partitions=F.collect_set(partition))
-        partitions = [values.asDict() for values in written.get("partitions", [])]
-        catalog.add_partitions(self.spark, self.name, self.path, partitions)
+        written = self._write_load(rows)
+        if self.name:
+            catalog.add_partitions(self.spark, self.name, self.path, written)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replaces the days that ``rows`` fall on and leaves the others alone."""
@@ -290,9 +285,23 @@ class Table:
         if entries and not set(rows.inputFiles()).isdisjoint(self.scan().inputFiles()):
             raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
 
-    def _write_load(self, rows: DataFrame) -> None:
-        writer = self._in_buckets(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partitions)
+    def _write_load(self, rows: DataFrame) -> list[str]:
+        """Writes a load out of sight, moves its partition folders into place and returns them.
+
+        Folders of an earlier attempt are set aside. A retry makes good any interruption.
+        """
+        attempt, partitions = uuid.uuid4().hex, self.layout.partitions
+        staged = files.TemporaryFolder(self.spark, f"{self.path}/_staged/{attempt}")
+        self._in_buckets(rows).write.parquet(staged.path, mode="append", partitionBy=partitions)
+        written = files.nested_entries(self.spark, staged.path, len(partitions))
+        aside = self._retired_folder(f"before-{attempt}")
+        for folder in written:
+            target = f"{self.path}/{folder}"
+            if files.exists(self.spark, target):
+                files.move(self.spark, target, f"{aside}/{folder}")
+            files.move(self.spark, f"{staged.path}/{folder}", target)
+        staged.remove()
+        return written
 
     def _exchange(
         self, rows: DataFrame, cluster: Callable[[DataFrame], DataFrame], keep_others: bool

@@ -15,8 +15,9 @@ in the table ``stragglers`` among the output table's reports.
 import itertools
 import json
 import math
+import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,14 @@ class _Slots:
     """Numbered Parquet folders that a job writes again once it no longer needs their rows.
 
     State passes from batch to batch through two of them: a batch reads one and writes the other,
-    so a retry finds its input untouched.
+    so a retry finds its input untouched. A job replaces only the slots that it has ``written``
+    since it started; what it finds in any other is set aside under ``_retired``.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    written: set[int] = field(default_factory=set)
 
     def read(self, slots: Iterable[int]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, slot=INT))
@@ -67,10 +70,13 @@ class _Slots:
 
     def write(self, rows: DataFrame, slot: int, **metrics: Column) -> dict:
         """Stores ``rows``, and returns the ``metrics`` of them."""
+        path = f"{self.folder}/slot={slot}"
+        if slot not in self.written and files.exists(self.spark, path):
+            files.move(self.spark, path, f"{self.folder}/_retired/{uuid.uuid4().hex}")
+        self.written.add(slot)
 
         def store(measured: DataFrame) -> None:
-            columns = measured.select(*self.schema.names)
-            columns.write.parquet(f"{self.folder}/slot={slot}", mode="overwrite")
+            measured.select(*self.schema.names).write.parquet(path, mode="overwrite")
 
         return measure_while(store, rows, rows_written=F.count("*"), **metrics)
 

@@ -206,6 +206,17 @@ def test_a_batch_that_is_retried_after_upkeep_is_not_doubled(spark, tmp_path):
     assert rig.rows("alt") == [(1,), (2,), (3,)]
 
 
+def test_a_job_deletes_no_file_that_it_finds_in_its_checkpoint(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    shelves = tmp_path / "checkpoint" / "shelves"
+    (shelves / "slot=0").mkdir(parents=True)
+    (shelves / "slot=0" / "notes.txt").write_text("not this job's")
+    rig.publish(delivery(1, 0, alt=1))
+    rig.start().finish()
+    assert rig.rows("alt") == [(1,)]
+    assert [file.read_text() for file in shelves.rglob("notes.txt")] == ["not this job's"]
+
+
 def test_a_long_session_is_one_nested_row_from_stream_replay_and_migration(spark, tmp_path):
     rig, size = Rig(spark, tmp_path, ingest.ingest_nested, layouts.NESTED), 60_000
     rig.publish(*(delivery(n, n / 10, lat=1, lng=1) for n in range(size)))

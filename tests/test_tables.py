@@ -52,6 +52,16 @@ def test_loads_add_up_but_a_repeated_load_replaces_itself(table, rows):
     assert table.read().count() == 2 * rows.count()
 
 
+def test_a_repeated_load_sets_the_earlier_attempt_aside(table, rows, tmp_path):
+    table.append(rows, load_id="retried")
+    first_attempt = {file.name for file in tmp_path.rglob("*.parquet")}
+    changed = rows.withColumn("cs", F.lit("second"))
+    table.append(changed, load_id="retried")
+    assert_same_rows(table.read(), changed)
+    assert {file.name for file in tmp_path.glob("*/_retired/**/*.parquet")} == first_attempt
+    assert not list(tmp_path.glob("*/_staged/*"))
+
+
 def test_overwriting_leaves_nothing_of_the_old_rows(table, rows):
     table.append(rows)
     one_day = rows.where(F.col("dmg") == DAY)
