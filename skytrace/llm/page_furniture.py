@@ -1,6 +1,7 @@
 """Recognising the parts of a page that are never its article, by what they call themselves."""
 
 import re
+from collections import Counter
 
 from skytrace.llm.html_tree import HEADINGS, Element, Outline
 
@@ -36,6 +37,7 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CODE_TAGS = frozenset({"code", "pre"})
 _TABLE_HEADS = frozenset({"th", "thead", "tr"})
+_SIGNATURE_TAGS = frozenset({"address", "footer", "time"})
 
 
 def name_words(element: Element) -> set[str]:
@@ -61,7 +63,8 @@ def find_furniture(outline: Outline) -> set[Element]:
     article, the headings stay.
     """
     wrappers, in_sentence = _content_wrappers(outline.elements), _within_sentences(outline)
-    furniture, in_article, in_header, in_heading, in_code = set(), set(), set(), set(), set()
+    furniture = _nested_replies(outline.elements) - wrappers
+    in_article, in_header, in_heading, in_code = set(), set(), set(), set()
     for element in outline.elements:
         parent, names = element.parent, name_words(element)
         for inside, starts in (
@@ -88,6 +91,29 @@ def find_furniture(outline: Outline) -> set[Element]:
     return furniture | (in_header - in_heading)
 
 
+def _nested_replies(elements: list[Element]) -> set[Element]:
+    """Reader comments as the HTML standard marks them: articles inside an article, after its prose.
+
+    One with a heading or a name for content is a part of the outer article. So is a lone one,
+    unless it is signed or dated.
+    """
+    article_of, with_prose, signed, replies = {}, set(), set(), {}
+    for element in elements:
+        outer = article_of.get(element.parent)
+        article_of[element] = element if element.tag == "article" else outer
+        if element.tag == "p" and outer:
+            with_prose.add(outer)
+        elif element.tag in _SIGNATURE_TAGS:
+            signed.add(outer)
+        elif element.tag in HEADINGS:
+            replies.pop(outer, None)
+        elif element.tag == "article" and outer in with_prose:
+            if _CONTENT_NAMES.isdisjoint(name_words(element)):
+                replies[element] = outer
+    per_article = Counter(replies.values())
+    return {reply for reply, outer in replies.items() if reply in signed or per_article[outer] > 1}
+
+
 def _within_sentences(outline: Outline) -> set[Element]:
     """The inline elements that have a paragraph's own words on both sides."""
     within = set()

@@ -47,6 +47,9 @@ LAYOUTS = {
         <div><h2>9 thoughts on “Title”</h2>{f"<p>{NOISE}</p>" * 9}</div>""",
     "comments and their form": f"""<article>{BODY}<div><h2>Comments</h2>{CHATTER}</div>
         <div><h2>Leave a reply</h2><p>{NOISE}</p></div></article>""",
+    "comments as articles": f"<article>{BODY}{f'<article>{CHATTER}</article>' * 2}</article>",
+    "one signed comment": f"""<article>{BODY}
+        <article><footer>A reader</footer><p>{NOISE}</p></article></article>""",
     "embedded comments": f"<div>{BODY}<div id='disqus_thread'>{CHATTER}</div></div>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}
         <span class="ad">Buy</span><div class="advert"><p>{NOISE}</div><p>Short.<ul>{LINKS}</ul>
@@ -92,6 +95,19 @@ def test_an_article_may_use_the_words_that_name_furniture(part, blocks):
     assert article_of(f"<article>{BODY}{part}</article>") == "\n".join([TEXT, *blocks])
 
 
+@pytest.mark.parametrize(
+    "part, blocks",
+    [
+        (f"<article><p>{ONE}</p></article>", [ONE]),
+        (f"<article class='entry'><p>{ONE}</p></article>" * 2, [ONE, ONE]),
+        (f"<article><h2>Update</h2><p>{ONE}</p></article>" * 2, ["Update", ONE] * 2),
+    ],
+    ids=["alone", "named as content", "with headings"],
+)
+def test_an_article_may_go_on_in_inner_articles(part, blocks):
+    assert article_of(f"<article>{BODY}{part}</article>") == "\n".join([TEXT, *blocks])
+
+
 def test_a_count_of_comments_under_the_title_hides_no_paragraph():
     page = f"<article><h1>Title</h1><h4>3 comments</h4><p>{ONE}</p><p>{TWO}</p></article>"
     assert article_of(page).endswith(f"{ONE}\n{TWO}")
