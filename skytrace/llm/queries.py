@@ -44,7 +44,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARD_COUNT
         )
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.equal_shards(shards + 1))
-    placed = sharding.assign_shards(sized, sharding.equal_shards(shards))
+    weights = sharding.equal_shards(shards)
+    placed = sharding.assign_shards(sized, weights, identity=["doc_id", "text_crc32"])
     return placed.withColumn("grown_shard", grown)
 
 

@@ -53,7 +53,8 @@ def assign_shards(
 
     Only ``key`` decides the shard: pass ``key="text"`` to keep equal texts together. Slots follow
     a seeded hash of the ``identity`` columns, so a shard comes out shuffled, and it is numbered by
-    many tasks however hot a key is. Repeated rows and null IDs each get their own slot. Columns
+    many tasks however hot a key is. Rows of one identity stay side by side, in one task, so name
+    enough columns to tell them apart. Repeated rows and null IDs each get their own slot. Columns
     called ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     (tie,) = unused_names(rows, "tie")

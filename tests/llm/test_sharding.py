@@ -41,6 +41,16 @@ def test_a_null_text_has_no_bytes(spark, tmp_path):
     assert sizes == [(1, 1, 0), (2, 1, 0), (3, 1_000_001, zlib.crc32("é".encode() * 500_000))]
 
 
+def test_documents_that_share_an_id_are_shuffled_among_the_rest_of_their_shard(spark, tmp_path):
+    rows = [(n if n % 3 else None, f"text {n}") for n in range(900)]
+    placed = queries.shard_manifest(spark, write_corpus(tmp_path, documents=rows), 2).collect()
+    assert_gapless(placed)
+    nameless = [row for row in placed if row.doc_id is None]
+    assert len({row.shard for row in nameless}) == 1
+    slots = {row.slot for row in nameless}
+    assert sum(slot + 1 not in slots for slot in slots) > len(slots) / 3
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     placed = assign_shards(spark.range(20_000).toDF("doc_id"), {0: 1, 1: 3, 5: 4, 9: 0})
     sizes = dict(placed.groupBy("shard").count().collect())
