@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Gives every row, repeated or without an ID too, a ``shard`` and a ``slot`` of its own."""
-    return sharding.assign_shards(docs, sharding.equal_shards(SHARD_COUNT))
+    weights = sharding.equal_shards(SHARD_COUNT)
+    return sharding.assign_shards(docs, weights, identity=["doc_id", "text"])
 
 
 STAGES = [
