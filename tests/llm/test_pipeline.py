@@ -1,6 +1,7 @@
 """The pipeline on a corpus with planted cases, and what all ready-made queries have in common."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ import corpus_pipeline
 from skytrace.llm import queries
 from skytrace.llm.corpus import read_corpus_table
 from skytrace.scratch import materialize
-from tests.llm.samples import prose, with_clashing_columns, write_corpus
+from tests.llm.samples import documents, prose, with_clashing_columns, write_corpus
 
 QUERIES = [
     queries.near_duplicates,
@@ -24,6 +25,15 @@ QUERIES = [
     queries.contamination_report,
     corpus_pipeline.run,
 ]
+ODD_ROWS = [
+    (None, None, None, None),
+    (1, None, "en", "src0"),
+    (2, "", "en", "src0"),
+    (3, "the same row", None, "src12"),
+    (3, "the same row", None, "src12"),
+    (3, "another text under that ID", "de", None),
+    (None, "long " * 200_000 + "leak", "fr", "src17"),
+]
 
 
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
@@ -57,6 +67,29 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert sharded == mixed and docs.columns == [*columns, "shard", "slot"]
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.filter_quality, [0, 1, 2]),
+        (corpus_pipeline.drop_near_duplicates, [0, 2, 4]),
+        (corpus_pipeline.decontaminate, [6]),
+        (corpus_pipeline.shard, []),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_stage_needs_no_earlier_one_to_clear_odd_rows(spark, tmp_path, stage, dropped):
+    data_dir = write_corpus(tmp_path, labels=[(None, None)], benchmark=[(None, None), (1, "leak")])
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    kept = Counter(row[:4] for row in stage(spark, docs, data_dir).collect())
+    assert kept == Counter(row for at, row in enumerate(ODD_ROWS) if at not in dropped)
+
+
+def test_mixing_draws_odd_rows_at_most_once_and_repeated_ones_together(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    mixed = corpus_pipeline.mix_sources(spark, docs, write_corpus(tmp_path))
+    assert Counter(row[:4] for row in mixed.collect()) == Counter(ODD_ROWS[3:])
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
