@@ -55,7 +55,7 @@ class _Slots:
 
     State passes from batch to batch through two of them: a batch reads one and writes the other,
     so a retry finds its input untouched. A job replaces only the slots that it has ``written``
-    since it started; what it finds in any other is set aside under ``_retired``.
+    since it started; what it finds in any other is set aside in the checkpoint's ``_retired``.
     """
 
     spark: SparkSession
@@ -72,7 +72,8 @@ class _Slots:
         """Stores ``rows``, and returns the ``metrics`` of them."""
         path = f"{self.folder}/slot={slot}"
         if slot not in self.written and files.exists(self.spark, path):
-            files.move(self.spark, path, f"{self.folder}/_retired/{uuid.uuid4().hex}")
+            checkpoint, _, name = self.folder.rpartition("/")
+            files.move(self.spark, path, f"{checkpoint}/_retired/{name}-{uuid.uuid4().hex}")
         self.written.add(slot)
 
         def store(measured: DataFrame) -> None:

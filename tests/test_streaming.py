@@ -214,7 +214,8 @@ def test_a_job_deletes_no_file_that_it_finds_in_its_checkpoint(spark, tmp_path):
     rig.publish(delivery(1, 0, alt=1))
     rig.start().finish()
     assert rig.rows("alt") == [(1,)]
-    assert [file.read_text() for file in shelves.rglob("notes.txt")] == ["not this job's"]
+    (set_aside,) = tmp_path.glob("checkpoint/_retired/*/notes.txt")
+    assert set_aside.read_text() == "not this job's"
 
 
 def test_a_long_session_is_one_nested_row_from_stream_replay_and_migration(spark, tmp_path):
