@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytrace.sources.files import make_folder, write_marker
 from skytrace.sources.tables import LOAD_ID, Table
+from skytrace.streaming.echo import print_rows
 
 # The broker redelivers what is unacknowledged after 300 s; twice that covers a second attempt.
 DISORDER_S = 600
 STREAM_LOAD = "stream"
-_ECHO_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class StreamOptions:
     ``disorder_s`` is how far a delivery may trail the newest ``publish_time`` seen so far.
     Sessions that were split by stragglers, which trail further, are joined again every
     ``correct_every`` batches and when the input ends.
-    ``echo`` also prints every written row, as a line of JSON.
+    ``echo`` also prints every written row, as a line of JSON; executors print large batches.
     """
 
     checkpoint: str
@@ -59,10 +59,8 @@ class Batch:
         load_id = load_id or self.load_id
         table.append(nothing.unionByName(output, allowMissingColumns=True), load_id)
         if self.echo:
-            as_json = F.to_json(F.struct(*table.layout.schema.names), _ECHO_FORMAT)
-            written = table.scan().where(F.col(LOAD_ID) == load_id).select(as_json)
-            for (line,) in written.toLocalIterator():
-                print(line)
+            written = table.scan().where(F.col(LOAD_ID) == load_id)
+            print_rows(written.select(*table.layout.schema.names))
 
 
 @dataclass(frozen=True)
