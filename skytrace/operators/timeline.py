@@ -5,7 +5,7 @@ plan for nearly every series, but one parked transponder or placeholder session
 of a table. A :class:`Timeline` therefore counts the series first and sends them two ways:
 
 * *Ordinary* series, which are small beside a task's share of the rows, are shuffled once by key.
-  All later aggregations and windows reuse that partitioning.
+  All later aggregations and windows reuse that partitioning, which follows the number of rows.
 * *Hot* series are aggregated before any shuffle, which removes floods of copies, and are then cut
   into time slices. Each slice is reduced to one summary row. A window over those summaries, whose
   number depends on the calendar and not on the traffic, gives every slice a seed row holding what
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.times import floor_time
 from skytrace.operators.rows import repeat_rows, shuffle_partitions
+from skytrace.tasks import spread, task_rows
 
 SLICE_S = 600
 # A series is hot if it has over this part of an average task's rows, and at least the minimum.
 HOT_SHARE = 0.25
 MIN_HOT_ROWS_SETTING = "spark.skytrace.timeline.minHotRows"
 MIN_HOT_ROWS = 20_000
+# So is one that would overfill a task by itself, if it has over one in this many of all rows.
+_MOST_OVERSIZED = 1024
 
 _SLICE = "time_slice"
 _SEED = "is_seed"
@@ -123,6 +126,7 @@ class Timeline:
     hot: DataFrame | None
     longest_ordinary: int
     longest_hot: int
+    hot_rows: int
     keys: Sequence[str]
     order: Sequence[str]
     slicing: Column | None = None
@@ -136,7 +140,7 @@ class Timeline:
         slicing: Column | None = None,
         census: DataFrame | None = None,
     ) -> "Timeline":
-        """Runs one job to find the hot series, of which there are at most four per task.
+        """Runs one job to count the rows and find the hot series, whose number is bounded.
 
         A ``census`` is counted in place of the rows: the keys of a superset that is cheaper.
         """
@@ -145,17 +149,22 @@ class Timeline:
         most_hot = round(shuffle_partitions(spark) / HOT_SHARE)
         series = F.xxhash64(F.struct(*keys))
         counted = rows if census is None else census
-        large = counted.rollup(series.alias("series")).count().where(F.col("count") > min_rows)
-        sizes = dict(large.orderBy(F.desc("count"), "series").head(1 + most_hot))
-        limit = sizes.pop(None, 0) / most_hot
+        counts = counted.rollup(series.alias("series")).count()
+        large = counts.where(F.isnull("series") | (F.col("count") > min_rows))
+        listed = max(most_hot, _MOST_OVERSIZED)
+        sizes = dict(large.orderBy(F.desc("count"), "series").head(1 + listed))
+        total = sizes.pop(None, 0)
+        limit = max(min(total / most_hot, task_rows(spark)), total / listed)
         hot_series = [key for key, size in sizes.items() if size > limit]
+        hot_rows = sum(sizes[key] for key in hot_series)
 
         ordinary = rows.where(~series.isin(hot_series)) if hot_series else rows
         return cls(
-            ordinary=ordinary.repartition(*keys) if keys else ordinary,
+            ordinary=spread(ordinary, total - hot_rows, *keys) if keys else ordinary,
             hot=rows.where(series.isin(hot_series)) if hot_series else None,
             longest_ordinary=max((n for n in sizes.values() if n <= limit), default=min_rows),
             longest_hot=max(sizes.values(), default=min_rows),
+            hot_rows=hot_rows,
             keys=keys,
             order=order,
             slicing=slicing,
@@ -220,7 +229,8 @@ class Timeline:
         slicing = floor_time(self.order[0], SLICE_S) if self.slicing is None else self.slicing
         sliced = rows.withColumns({_SLICE: slicing, _SEED: F.lit(False)})
         seeded = sliced.unionByName(self._seeds(sliced, carries), allowMissingColumns=True)
-        folded = self._fold(seeded, carries, [*self.keys, _SLICE], F.desc(_SEED))
+        piece = [*self.keys, _SLICE]
+        folded = self._fold(spread(seeded, self.hot_rows, *piece), carries, piece, F.desc(_SEED))
         return folded.where(~F.col(_SEED)).drop(_SEED, _SLICE)
 
     def _seeds(self, sliced: DataFrame, carries: dict[str, Carry]) -> DataFrame:
