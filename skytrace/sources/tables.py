@@ -17,13 +17,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from skytrace import schemas
 from skytrace.functions.times import utc_day
 from skytrace.scratch import scratch_path
 from skytrace.sources import catalog, files
 from skytrace.sources.moves import MoveLog
+from skytrace.tasks import small_partitions, spread
 
 LOAD_ID = "load_id"
 # Rewritten files remember in this column which load first brought each row.
@@ -211,7 +212,7 @@ class Table:
     def overwrite(self, rows: DataFrame, in_ranges: bool = False) -> None:
         """Replaces the whole table with ``rows``, which must not be read from it.
 
-        ``in_ranges`` gives the tightest clustering, but reads the rows twice.
+        ``in_ranges`` gives the tightest clustering, but counts and samples the rows first.
         """
         self._check_replaceable_by(rows)
         self._exchange(rows, self._in_ranges if in_ranges else self._in_buckets, keep_others=False)
@@ -224,8 +225,8 @@ class Table:
         """
         load_id = f"{prefix}-{uuid.uuid4().hex}"
         staged = Table(self.spark, f"{self.path}/_staged/{load_id}", self.layout)
-        clustered = self._in_ranges(rows.withColumn(LOAD_ID, F.lit(load_id)), ORIGIN)
-        clustered.write.parquet(staged.path, partitionBy=self.layout.partitions)
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+        self._write(self._in_ranges(rows, ORIGIN, census=self.scan_loads(loads)), staged.path)
         new = staged.loads(staged.days())
         self.retire(loads, [(staged._load_folder(load), self._load_folder(load)) for load in new])
 
@@ -285,6 +286,10 @@ class Table:
         if entries and not set(rows.inputFiles()).isdisjoint(self.scan().inputFiles()):
             raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
 
+    def _write(self, clustered: DataFrame, folder: str, mode: str | None = None) -> None:
+        with small_partitions(clustered.sparkSession):
+            clustered.write.parquet(folder, mode=mode, partitionBy=self.layout.partitions)
+
     def _write_load(self, rows: DataFrame) -> list[str]:
         """Writes a load out of sight, moves its partition folders into place and returns them.
 
@@ -292,7 +297,7 @@ class Table:
         """
         attempt, partitions = uuid.uuid4().hex, self.layout.partitions
         staged = files.TemporaryFolder(self.spark, f"{self.path}/_staged/{attempt}")
-        self._in_buckets(rows).write.parquet(staged.path, mode="append", partitionBy=partitions)
+        self._write(self._in_buckets(rows), staged.path, mode="append")
         written = files.nested_entries(self.spark, staged.path, len(partitions))
         aside = self._retired_folder(f"before-{attempt}")
         for folder in written:
@@ -311,8 +316,7 @@ class Table:
         load_id = _new_load_id()
         staged, aside = f"{self.path}/_staged/{load_id}", self._retired_folder(f"before-{load_id}")
         first_load = {LOAD_ID: F.lit(load_id), VERSION: F.lit(-1).cast("long")}
-        writer = cluster(rows.withColumns(first_load)).write
-        writer.parquet(staged, partitionBy=self.layout.partitions)
+        self._write(cluster(rows.withColumns(first_load)), staged)
 
         new, old = (files.visible_entries(self.spark, folder) for folder in (staged, self.path))
         replaced = [name for name in old if name in new or not keep_others]
@@ -341,14 +345,25 @@ class Table:
         bucketed = rows.withColumn("bucket", bucket).hint("rebalance", *partitions, "bucket")
         return bucketed.drop("bucket").sortWithinPartitions(*partitions, *cluster_by)
 
-    def _in_ranges(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def _in_ranges(
+        self, rows: DataFrame, *extra: str, census: DataFrame | None = None
+    ) -> DataFrame:
         """Even ranges of the clustering order, so each file covers few days and aircraft.
 
         The input partition breaks ties: even copies of a single row are spread over tasks.
+        A ``census`` is counted in place of the rows: about as many, and cheaper to read.
         """
         order = [*self.layout.partitions, *self.layout.cluster_by]
         tagged = self._stored_form(rows, *extra).withColumn("part", F.spark_partition_id())
-        return tagged.repartitionByRange(*order, "part").drop("part").sortWithinPartitions(*order)
+        count = self._record_count(rows if census is None else census)
+        ranges = spread(tagged, count, *order, "part", in_ranges=True)
+        return ranges.drop("part").sortWithinPartitions(*order)
+
+    def _record_count(self, rows: DataFrame) -> int:
+        """The number of rows and of the records nested in them."""
+        arrays = [f.name for f in self.layout.schema if isinstance(f.dataType, ArrayType)]
+        records = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in arrays), F.lit(1))
+        return rows.agg(F.sum(records)).first()[0] or 0
 
 
 def days_in(rows: DataFrame, *dates: Column | str) -> set[int | None]:

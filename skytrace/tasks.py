@@ -5,6 +5,11 @@ their compressed size, while a sort holds its rows uncompressed: ten times as mu
 """
 
 import math
+import re
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +18,14 @@ from skytrace.operators.rows import shuffle_partitions
 TASK_ROWS_SETTING = "spark.skytrace.taskRows"
 TASK_ROWS = 250_000
 
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# A generous size for one message in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 64
+
+_lock = threading.Lock()
+_writes: Counter[SparkSession] = Counter()
+_own_sizes: dict[SparkSession, str | None] = {}
+
 
 def task_rows(spark: SparkSession) -> int:
     """About how many rows one task should sort."""
@@ -30,3 +43,35 @@ def spread(rows: DataFrame, count: int, *keys: str, in_ranges: bool = False) ->
     if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return shuffle(*keys)
     return shuffle(needed, *keys)
+
+
+@contextmanager
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Has adaptive execution aim at about :func:`task_rows`, for rows that cannot be counted first.
+
+    The session's own target stands if it is smaller. Streams write side by side, so it is put back
+    only when the last of the overlapping writes ends.
+    """
+    with _lock:
+        if not _writes[spark]:
+            wanted = task_rows(spark) * _SHUFFLED_ROW_BYTES
+            _own_sizes[spark] = spark.conf.get(_PARTITION_SIZE, None)
+            spark.conf.set(_PARTITION_SIZE, min(wanted, _bytes(spark.conf.get(_PARTITION_SIZE))))
+        _writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                del _writes[spark]
+                if (own_size := _own_sizes.pop(spark)) is None:
+                    spark.conf.unset(_PARTITION_SIZE)
+                else:
+                    spark.conf.set(_PARTITION_SIZE, own_size)
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

@@ -1,26 +1,31 @@
 """More input makes more tasks and not larger ones, and the results stay the same."""
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace import tasks
+from skytrace.jobs import upkeep
 from skytrace.models.landing import approach_observations
+from skytrace.sources import layouts
+from skytrace.sources.tables import Table
 from tests.builders import flat_frame, flat_row
 from tests.comparison import assert_same_rows
 
 ROWS = 24_000
 TASK_ROWS = 1000
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @contextmanager
 def small_tasks(spark: SparkSession):
-    spark.conf.set("spark.skytrace.taskRows", TASK_ROWS)
+    spark.conf.set(tasks.TASK_ROWS_SETTING, TASK_ROWS)
     try:
         yield
     finally:
-        spark.conf.unset("spark.skytrace.taskRows")
+        spark.conf.unset(tasks.TASK_ROWS_SETTING)
 
 
 def arrivals(spark: SparkSession, session_length: int = 20) -> DataFrame:
@@ -41,6 +46,11 @@ def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_file(table: Table) -> int:
+    """The rows are all of one day, so each writing task leaves one file."""
+    return table.scan().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("session_length", [20, ROWS])
 def test_approaches_are_found_in_tasks_of_a_steady_size(spark, session_length):
     flat = arrivals(spark, session_length)
@@ -49,3 +59,27 @@ def test_approaches_are_found_in_tasks_of_a_steady_size(spark, session_length):
     assert observations.count() == ROWS * 19 // 20
     assert largest_task(observations) < 2.5 * TASK_ROWS
     assert_same_rows(observations, approach_observations(flat))
+
+
+def test_a_large_day_is_appended_and_reclustered_in_tasks_of_a_steady_size(spark):
+    flat, table = arrivals(spark), Table.scratch(spark, layouts.FLAT)
+    with small_tasks(spark):
+        table.append(flat, "stream-0")
+        assert largest_file(table) < 1.5 * TASK_ROWS
+        assert upkeep.recluster(table) == ["2020-12-02"]
+    assert largest_file(table) < 1.5 * TASK_ROWS
+    assert_same_rows(table.read(), flat)
+
+
+@pytest.mark.parametrize("own, used", [(None, "64000"), ("1GB", "64000"), ("2k", "2048")])
+def test_the_last_of_overlapping_writes_restores_the_partition_size(spark, own, used):
+    session = spark.newSession()
+    if own:
+        session.conf.set(PARTITION_SIZE, own)
+    with small_tasks(session), ExitStack() as first, pytest.raises(OSError, match="injected"):
+        first.enter_context(tasks.small_partitions(session))
+        with tasks.small_partitions(session):
+            first.close()
+            assert session.conf.get(PARTITION_SIZE) == used
+            raise OSError("failure injected by the test")
+    assert session.conf.get(PARTITION_SIZE, None) == own
