@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skytrace import tasks
 from skytrace.jobs import upkeep
 from skytrace.models.landing import approach_observations
+from skytrace.plans.stages.storage import new_warehouse
 from skytrace.sources import layouts
 from skytrace.sources.tables import Table
-from tests.builders import flat_frame, flat_row
-from tests.comparison import assert_same_rows
+from tests.builders import DAY, flat_frame, flat_row
+from tests.comparison import assert_same_rows, sorted_rows
 
 ROWS = 24_000
 TASK_ROWS = 1000
@@ -83,3 +84,11 @@ def test_the_last_of_overlapping_writes_restores_the_partition_size(spark, own,
             assert session.conf.get(PARTITION_SIZE) == used
             raise OSError("failure injected by the test")
     assert session.conf.get(PARTITION_SIZE, None) == own
+
+
+def test_a_warehouse_is_filled_in_small_tasks_even_by_one_aircraft(spark):
+    warehouse = new_warehouse(spark)
+    with small_tasks(spark):
+        warehouse.transponder.append(arrivals(spark, session_length=ROWS))
+    assert largest_file(warehouse.transponder) < 2.5 * TASK_ROWS
+    assert ("transponder", DAY, ROWS, 1) in sorted_rows(warehouse.contents())
