@@ -20,6 +20,7 @@ from skytrace.operators.sessions import GAP_S, flat_messages
 from skytrace.operators.stored import SESSION, session_rows, session_spans
 from skytrace.scratch import materialize
 from skytrace.sources.tables import LOAD_ID, Load, Table, day_name, days_in
+from skytrace.tasks import spread
 
 
 def merge_messages(messages: DataFrame, table: Table, gap_s: float = GAP_S) -> DataFrame:
@@ -115,9 +116,11 @@ def migrate_to_nested(flat: DataFrame, table: Table, load_id: str | None = None)
     ignored = report(unusable, "flat rows that fit no session", table.reports)
     present = table.read().select("hex", F.col("window_start").alias("started")).distinct()
     absent = session_spans(flat).join(present, ["hex", "started"], "left_anti")
-    messages = session_rows(flat).join(absent, list(SESSION), "left_semi")
+    count = flat.count()
+    # A session is listed once. A semi join would be moved ahead of the spreading, into fewer tasks.
+    messages = spread(session_rows(flat), count, *SESSION).join(absent, list(SESSION))
     timed = messages.withColumns({"mg": F.col("event_time"), "ml": instant("dml", "tml")})
-    table.append(to_nested(timed, session="sessionid"), load_id)
+    table.append(to_nested(timed, session="sessionid", count=count), load_id)
     return ignored.rows
 
 

@@ -31,7 +31,8 @@ def replay_nested(
     payloads: DataFrame, table: Table, gap_s: float = sessions.GAP_S, allow_signed: bool = False
 ) -> None:
     """Appends one row per session to a nested table."""
-    table.append(nesting.to_nested(sessionize_payloads(payloads, gap_s, allow_signed)))
+    sessionized = sessionize_payloads(payloads, gap_s, allow_signed)
+    table.append(nesting.to_nested(sessionized, count=payloads.count()))
 
 
 def recover_signed(payloads: DataFrame, table: Table, gap_s: float = sessions.GAP_S) -> DataFrame:

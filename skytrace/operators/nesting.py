@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytrace import schemas
 from skytrace.operators.sessions import to_flat
+from skytrace.tasks import spread
 
 _RECORD_NUMBERS = ("sid", "aid", "fid")
 _FROM_LAST_MESSAGE = ("mt", *_RECORD_NUMBERS)
@@ -31,13 +32,17 @@ def _header(window_start: Column, last: Column) -> list[Column]:
     return [window_start.alias("window_start"), F.col("hex"), *from_last]
 
 
-def to_nested(sessionized: DataFrame, session: str = "started") -> DataFrame:
+def to_nested(
+    sessionized: DataFrame, session: str = "started", count: int | None = None
+) -> DataFrame:
     """Nests the messages of each ``hex`` and value of the ``session`` column.
 
     Messages are ordered by event time, logged time and then their fields in wire order, and the
-    header is that of the last one.
+    header is that of the last one. They are counted first, to size the tasks, unless their rough
+    ``count`` is given.
     """
-    sessions = _packed(sessionized, session).groupBy("hex", session)
+    count = sessionized.count() if count is None else count
+    sessions = spread(_packed(sessionized, session), count, "hex", session).groupBy("hex", session)
     gathered = sessions.agg(F.sort_array(F.collect_list("message")).alias("messages"))
     first, last = F.element_at("messages", 1), F.element_at("messages", -1)
     elements = F.transform(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace import tasks
-from skytrace.jobs import upkeep
+from skytrace.jobs import merges, upkeep
 from skytrace.models.landing import approach_observations
+from skytrace.operators import nesting
 from skytrace.plans.stages.storage import new_warehouse
 from skytrace.sources import layouts
 from skytrace.sources.tables import Table
@@ -92,3 +93,19 @@ def test_a_warehouse_is_filled_in_small_tasks_even_by_one_aircraft(spark):
         warehouse.transponder.append(arrivals(spark, session_length=ROWS))
     assert largest_file(warehouse.transponder) < 2.5 * TASK_ROWS
     assert ("transponder", DAY, ROWS, 1) in sorted_rows(warehouse.contents())
+
+
+def test_sessions_are_migrated_and_nested_in_tasks_of_a_steady_size(spark, monkeypatch):
+    table, append, sessions_per_task = Table.scratch(spark, layouts.NESTED), Table.append, []
+
+    def watched_append(self, rows, load_id):
+        sessions_per_task.append(largest_task(rows))
+        append(self, rows, load_id)
+
+    monkeypatch.setattr(Table, "append", watched_append)
+    with small_tasks(spark):
+        merges.migrate_to_nested(arrivals(spark), table)
+        nested_again = nesting.to_nested(nesting.unfold(table.read()), session="window_start")
+    assert 20 * max(*sessions_per_task, largest_task(nested_again)) < 1.5 * TASK_ROWS
+    assert nesting.unfold(table.read()).count() == ROWS
+    assert_same_rows(nested_again, table.read())
