@@ -10,7 +10,7 @@ from skytrace import tasks
 from skytrace.jobs import merges, upkeep
 from skytrace.models.landing import approach_observations
 from skytrace.operators import nesting
-from skytrace.plans.stages.storage import new_warehouse
+from skytrace.plans.stages.storage import new_warehouse, table_scan
 from skytrace.sources import layouts
 from skytrace.sources.tables import Table
 from tests.builders import DAY, flat_frame, flat_row
@@ -109,3 +109,12 @@ def test_sessions_are_migrated_and_nested_in_tasks_of_a_steady_size(spark, monke
     assert 20 * max(*sessions_per_task, largest_task(nested_again)) < 1.5 * TASK_ROWS
     assert nesting.unfold(table.read()).count() == ROWS
     assert_same_rows(nested_again, table.read())
+
+
+def test_rows_stored_by_many_small_tasks_are_all_read_back_by_name(spark, tmp_path):
+    flat = arrivals(spark)
+    flat.write.parquet(str(tmp_path / "transponder.parquet"))
+    with small_tasks(spark):
+        stored = table_scan(spark, str(tmp_path))
+    assert len(stored.inputFiles()) > ROWS / (1.5 * TASK_ROWS)
+    assert_same_rows(stored, flat)
