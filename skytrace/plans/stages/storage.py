@@ -66,7 +66,7 @@ SINK_CONSOLE_SQL = f"""
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declares a warehouse and fills it from the stored tables; returns what it holds."""
     warehouse = new_warehouse(spark)
-    warehouse.transponder.append(read_table(spark, data_dir, "transponder"))
+    warehouse.transponder.append(read_table(spark, data_dir, "transponder"), in_ranges=True)
     warehouse.registry.append(read_table(spark, data_dir, "aircraft_database"))
     warehouse.types.append(read_table(spark, data_dir, "aircraft_types"))
     return warehouse.contents()

@@ -189,10 +189,12 @@ class Table:
         """The loads that these days hold right now."""
         return [Load(d, load) for d in days for load in self._partition_values(self._day_folder(d))]
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None, in_ranges: bool = False) -> None:
         """Adds ``rows`` as one load. Repeating a ``load_id`` replaces the earlier attempt.
 
         Days of that attempt that have since been merged or retired are not written again.
+        ``in_ranges`` suits large loads that are cheap to read again: the rows are counted and
+        sampled first, so that tasks sort equal shares however the input is laid out.
         """
         if not self.layout.appendable:
             raise ValueError(f"the table at {self.path} is rewritten, not appended to")
@@ -201,7 +203,7 @@ class Table:
         rows = self._stored_form(rows.withColumn(LOAD_ID, F.lit(load_id)))
         if taken_over := self._partition_values(self._retired_folder(load_id)):
             rows = rows.where(~day_name(day).isin(taken_over))
-        written = self._write_load(rows)
+        written = self._write_load(self._in_ranges(rows) if in_ranges else self._in_buckets(rows))
         if self.name:
             catalog.add_partitions(self.spark, self.name, self.path, written)
 
@@ -290,14 +292,14 @@ class Table:
         with small_partitions(clustered.sparkSession):
             clustered.write.parquet(folder, mode=mode, partitionBy=self.layout.partitions)
 
-    def _write_load(self, rows: DataFrame) -> list[str]:
+    def _write_load(self, clustered: DataFrame) -> list[str]:
         """Writes a load out of sight, moves its partition folders into place and returns them.
 
         Folders of an earlier attempt are set aside. A retry makes good any interruption.
         """
         attempt, partitions = uuid.uuid4().hex, self.layout.partitions
         staged = files.TemporaryFolder(self.spark, f"{self.path}/_staged/{attempt}")
-        self._write(self._in_buckets(rows), staged.path, mode="append")
+        self._write(clustered, staged.path, mode="append")
         written = files.nested_entries(self.spark, staged.path, len(partitions))
         aside = self._retired_folder(f"before-{attempt}")
         for folder in written:

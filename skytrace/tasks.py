@@ -18,13 +18,16 @@ from skytrace.operators.rows import shuffle_partitions
 TASK_ROWS_SETTING = "spark.skytrace.taskRows"
 TASK_ROWS = 250_000
 
-_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SIZE_SETTINGS = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.files.maxPartitionBytes",
+)
 # A generous size for one message in a compressed shuffle.
 _SHUFFLED_ROW_BYTES = 64
 
 _lock = threading.Lock()
 _writes: Counter[SparkSession] = Counter()
-_own_sizes: dict[SparkSession, str | None] = {}
+_own_sizes: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -49,14 +52,16 @@ def spread(rows: DataFrame, count: int, *keys: str, in_ranges: bool = False) ->
 def small_partitions(spark: SparkSession) -> Iterator[None]:
     """Has adaptive execution aim at about :func:`task_rows`, for rows that cannot be counted first.
 
-    The session's own target stands if it is smaller. Streams write side by side, so it is put back
-    only when the last of the overlapping writes ends.
+    It cannot part what one task has sent to one partition, so files are read in small splits too.
+    The session's own sizes stand if they are smaller. Streams write side by side, so the sizes are
+    put back only when the last of the overlapping writes ends.
     """
     with _lock:
         if not _writes[spark]:
             wanted = task_rows(spark) * _SHUFFLED_ROW_BYTES
-            _own_sizes[spark] = spark.conf.get(_PARTITION_SIZE, None)
-            spark.conf.set(_PARTITION_SIZE, min(wanted, _bytes(spark.conf.get(_PARTITION_SIZE))))
+            _own_sizes[spark] = {name: spark.conf.get(name, None) for name in _SIZE_SETTINGS}
+            for name in _SIZE_SETTINGS:
+                spark.conf.set(name, min(wanted, _bytes(spark.conf.get(name))))
         _writes[spark] += 1
     try:
         yield
@@ -65,10 +70,11 @@ def small_partitions(spark: SparkSession) -> Iterator[None]:
             _writes[spark] -= 1
             if not _writes[spark]:
                 del _writes[spark]
-                if (own_size := _own_sizes.pop(spark)) is None:
-                    spark.conf.unset(_PARTITION_SIZE)
-                else:
-                    spark.conf.set(_PARTITION_SIZE, own_size)
+                for name, own_size in _own_sizes.pop(spark).items():
+                    if own_size is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, own_size)
 
 
 def _bytes(size: str) -> int:

@@ -1,7 +1,9 @@
 """More input makes more tasks and not larger ones, and the results stay the same."""
 
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,17 @@ from skytrace import tasks
 from skytrace.jobs import merges, upkeep
 from skytrace.models.landing import approach_observations
 from skytrace.operators import nesting
-from skytrace.plans.stages.storage import new_warehouse, table_scan
+from skytrace.plans.stages.storage import create_tables, new_warehouse, table_scan
 from skytrace.sources import layouts
+from skytrace.sources.dataset import read_table
 from skytrace.sources.tables import Table
-from tests.builders import DAY, flat_frame, flat_row
+from tests.builders import DAY, flat_frame, flat_row, write_dataset
 from tests.comparison import assert_same_rows, sorted_rows
 
 ROWS = 24_000
 TASK_ROWS = 1000
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @contextmanager
@@ -53,6 +57,17 @@ def largest_file(table: Table) -> int:
     return table.scan().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
 
 
+def dataset_of(flat: DataFrame, folder: Path, row_group_size: int = ROWS) -> str:
+    """A dataset whose flat table is one file. Spark reads a row group in a single task."""
+    data_dir = write_dataset(folder)
+    pq.write_table(flat.toArrow(), folder / "transponder.parquet", row_group_size=row_group_size)
+    return data_dir
+
+
+def rows_per_file(rows: DataFrame) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in rows.inputFiles()]
+
+
 @pytest.mark.parametrize("session_length", [20, ROWS])
 def test_approaches_are_found_in_tasks_of_a_steady_size(spark, session_length):
     flat = arrivals(spark, session_length)
@@ -118,3 +133,30 @@ def test_rows_stored_by_many_small_tasks_are_all_read_back_by_name(spark, tmp_pa
         stored = table_scan(spark, str(tmp_path))
     assert len(stored.inputFiles()) > ROWS / (1.5 * TASK_ROWS)
     assert_same_rows(stored, flat)
+
+
+def test_one_aircraft_read_by_one_task_is_stored_by_many(spark, tmp_path):
+    data_dir = dataset_of(arrivals(spark, session_length=ROWS), tmp_path)
+    with small_tasks(spark):
+        contents = create_tables(spark, data_dir)
+    assert max(rows_per_file(contents)) < 1.5 * TASK_ROWS
+    assert ("transponder", DAY, ROWS, 1) in sorted_rows(contents)
+
+
+def test_an_append_in_one_pass_reads_one_aircraft_in_small_pieces(spark, tmp_path):
+    flat, table = arrivals(spark, session_length=ROWS), Table.scratch(spark, layouts.FLAT)
+    data_dir = dataset_of(flat, tmp_path, row_group_size=TASK_ROWS // 4)
+    with small_tasks(spark):
+        table.append(read_table(spark, data_dir, "transponder"))
+    assert largest_file(table) < 1.5 * TASK_ROWS
+    assert_same_rows(table.read(), flat)
+
+
+@pytest.mark.parametrize("own, used", [(None, "64000"), ("1GB", "64000"), ("2k", "2048")])
+def test_input_splits_are_small_only_during_a_write(spark, own, used):
+    session = spark.newSession()
+    if own:
+        session.conf.set(SPLIT_SIZE, own)
+    with small_tasks(session), tasks.small_partitions(session):
+        assert session.conf.get(SPLIT_SIZE) == used
+    assert session.conf.get(SPLIT_SIZE, None) == own
