@@ -78,7 +78,7 @@ CREATE_TABLES_SQL = sql.contents("transponder", "aircraft_database", "aircraft_t
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows, stored in a warehouse and read back by table name."""
     table = new_warehouse(spark).transponder
-    table.append(read_table(spark, data_dir, "transponder"))
+    table.append(read_table(spark, data_dir, "transponder"), in_ranges=True)
     return table.read()
 
 

@@ -160,3 +160,15 @@ def test_input_splits_are_small_only_during_a_write(spark, own, used):
     with small_tasks(session), tasks.small_partitions(session):
         assert session.conf.get(SPLIT_SIZE) == used
     assert session.conf.get(SPLIT_SIZE, None) == own
+
+
+def test_copies_and_rows_without_keys_are_stored_in_small_tasks_and_read_back(spark, tmp_path):
+    copies = F.explode(F.array_repeat(F.lit(0), 10))
+    landed = arrivals(spark).where("gnd = 1").withColumn("copy", copies).drop("copy")
+    flat = landed.unionByName(landed.drop("dmg", "hex"), allowMissingColumns=True)
+    data_dir = dataset_of(flat, tmp_path)
+    with small_tasks(spark):
+        stored = table_scan(spark, data_dir)
+    assert max(rows_per_file(stored)) < 1.5 * TASK_ROWS
+    assert stored.count() == ROWS
+    assert_same_rows(stored, flat)
