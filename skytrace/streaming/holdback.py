@@ -28,18 +28,19 @@ from skytrace.jobs.reports import logger
 from skytrace.operators.chains import chain_end, link_buckets, time_buckets
 from skytrace.operators.messages import TOLERANCE_S
 from skytrace.operators.rows import measure_while
-from skytrace.schemas import BOOLEAN, INT, STRING, TIMESTAMP, record
+from skytrace.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, record
 from skytrace.sources import files, layouts
 from skytrace.sources.tables import Table
 from skytrace.streaming.runner import Batch, EndOfInput, StreamJob, StreamOptions, start_query
 
 Transform = Callable[[DataFrame], DataFrame]
+CountedTransform = Callable[[DataFrame, int | None], DataFrame]
 Correction = Callable[[Table, str, Collection[int], float], float]
 
 # Where the messages of an aircraft's time bucket are shelved, and which session they are in.
 _INDEX = record(
     hex=STRING, shelf=INT, bucket=TIMESTAMP, first=TIMESTAMP, last=TIMESTAMP,
-    straggled=BOOLEAN, started=TIMESTAMP, closed=BOOLEAN,
+    events=LONG, straggled=BOOLEAN, started=TIMESTAMP, closed=BOOLEAN,
 )
 _PLACE = ["hex", "shelf", "bucket"]
 
@@ -184,7 +185,7 @@ def _take_in(
 
 def release_closed_sessions(
     messages: DataFrame,
-    shape: Transform,
+    shape: CountedTransform,
     table: Table,
     options: StreamOptions,
     gap_s: float,
@@ -193,6 +194,7 @@ def release_closed_sessions(
     """Appends each session of on-time ``messages`` to ``table`` once, when it has closed.
 
     ``shape`` turns whole sessions, whose messages know when they ``started``, into output rows.
+    It also gets their number of messages, as far as the index has it, and need not count them.
     A batch puts its messages on a free *shelf*, where they stay until their sessions have closed.
     Only a small index of time buckets is rewritten, however long a session goes on. ``correct``
     joins the written sessions that stragglers have split, as in ``jobs.corrections``.
@@ -211,13 +213,14 @@ def release_closed_sessions(
             _extend_index(indexes.left_before(batch).where(~closed), arrivals, progress, gap_s),
             waiting=F.collect_set(F.when(~closed, F.col("shelf"))),
             closing=F.collect_set(F.when(closed, F.col("shelf"))),
+            messages=F.sum(F.when(closed, F.col("events"))),
             split=F.collect_set(F.when(closed & F.col("straggled"), F.unix_date(utc_day("first")))),
             longest_s=F.max(seconds_between("started", "last")),
         )
         if indexed.get("closing"):
             places = indexes.left_after(batch).where(closed).select(*_PLACE, "started")
             at_hand = shelves.read(indexed["closing"]).withColumnRenamed("slot", "shelf")
-            batch.append_to(table, shape(at_hand.join(places, _PLACE)))
+            batch.append_to(table, shape(at_hand.join(places, _PLACE), indexed["messages"]))
 
         split_days = sorted({*before.split_days, *indexed.get("split", ())}) if correct else []
         longest_s = max(before.longest_session_s, indexed.get("longest_s") or 0)

@@ -33,7 +33,9 @@ def ingest_flat(
     """Appends each session's messages, tagged with its ID, to a flat table when it closes."""
     on_time = on_time_messages(feed, allow_signed)
     correct = corrections.join_flat_sessions
-    return release_closed_sessions(on_time, sessions.to_flat, table, options, gap_s, correct)
+    return release_closed_sessions(
+        on_time, lambda closed, _: sessions.to_flat(closed), table, options, gap_s, correct
+    )
 
 
 def ingest_nested(
@@ -46,7 +48,11 @@ def ingest_nested(
     """Appends each session, as one row, to a nested table when it closes."""
     on_time = on_time_messages(feed, allow_signed)
     correct = corrections.join_nested_sessions
-    return release_closed_sessions(on_time, nesting.to_nested, table, options, gap_s, correct)
+
+    def nest(closed: DataFrame, count: int | None) -> DataFrame:
+        return nesting.to_nested(closed, count=count)
+
+    return release_closed_sessions(on_time, nest, table, options, gap_s, correct)
 
 
 def append_stream(rows: DataFrame, table: Table, options: StreamOptions) -> StreamJob:

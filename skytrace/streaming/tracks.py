@@ -103,4 +103,4 @@ def draw_low_flying(
     """Appends the low-altitude segments of each session when it closes."""
     messages = on_time_messages(feed).select(*_DELIVERED, "alt", "lat", "lng")
     segments = partial(session_segments, ceiling_ft=ceiling_ft)
-    return release_closed_sessions(messages, segments, table, options, GAP_S)
+    return release_closed_sessions(messages, lambda rows, _: segments(rows), table, options, GAP_S)
