@@ -201,9 +201,9 @@ def release_closed_sessions(
     """
     spark = messages.sparkSession
     indexes = _Slots(spark, f"{options.checkpoint}/index", _INDEX)
-    shelved = record(messages.schema, bucket=TIMESTAMP, straggled=BOOLEAN)
+    shelved = record(messages.schema, bucket=TIMESTAMP, bucket_s=LONG, straggled=BOOLEAN)
     shelves = _Slots(spark, f"{options.checkpoint}/shelves", shelved)
-    closed = F.col("closed")
+    closed, bucket_s = F.col("closed"), F.unix_seconds("bucket")
 
     def settle(batch: Batch, before: _Progress) -> _Progress:
         free = next(shelf for shelf in itertools.count() if shelf not in before.shelves)
@@ -214,13 +214,16 @@ def release_closed_sessions(
             waiting=F.collect_set(F.when(~closed, F.col("shelf"))),
             closing=F.collect_set(F.when(closed, F.col("shelf"))),
             messages=F.sum(F.when(closed, F.col("events"))),
+            from_s=F.min(F.when(closed, bucket_s)),
+            to_s=F.max(F.when(closed, bucket_s)),
             split=F.collect_set(F.when(closed & F.col("straggled"), F.unix_date(utc_day("first")))),
             longest_s=F.max(seconds_between("started", "last")),
         )
         if indexed.get("closing"):
             places = indexes.left_after(batch).where(closed).select(*_PLACE, "started")
             at_hand = shelves.read(indexed["closing"]).withColumnRenamed("slot", "shelf")
-            batch.append_to(table, shape(at_hand.join(places, _PLACE), indexed["messages"]))
+            due = at_hand.where(_may_lie_between(indexed["from_s"], indexed["to_s"]))
+            batch.append_to(table, shape(due.join(places, _PLACE), indexed["messages"]))
 
         split_days = sorted({*before.split_days, *indexed.get("split", ())}) if correct else []
         longest_s = max(before.longest_session_s, indexed.get("longest_s") or 0)
@@ -232,7 +235,17 @@ def release_closed_sessions(
         in_use = indexed.get("waiting", [])
         return replace(progress, shelves=in_use, split_days=split_days, longest_session_s=longest_s)
 
-    return _start(messages.withColumn("bucket", floor_time("mg", gap_s)), settle, options, gap_s)
+    bucketed = messages.withColumn("bucket", floor_time("mg", gap_s))
+    return _start(bucketed.withColumn("bucket_s", bucket_s), settle, options, gap_s)
+
+
+def _may_lie_between(from_s: int, to_s: int) -> Column:
+    """Lets Parquet skip the parts of a shelf whose buckets are all outside these times.
+
+    Spark cannot skip by timestamps in their default stored form, so shelves also hold the bucket
+    as a number. Shelves that lack it are read whole.
+    """
+    return F.isnull("bucket_s") | F.col("bucket_s").between(from_s, to_s)
 
 
 def _extend_index(

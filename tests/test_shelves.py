@@ -1,7 +1,10 @@
 """Session streams read their shelved messages no more than they need to."""
 
+import pytest
+from pyspark.sql import DataFrame
+
 from skytrace import schemas
-from skytrace.operators import nesting
+from skytrace.operators import nesting, sessions
 from skytrace.plans import live
 from skytrace.sources import layouts
 from skytrace.streaming import holdback, ingest
@@ -29,6 +32,15 @@ def run_without_storing(column: str, rig: Rig, monkeypatch) -> None:
         rig.run_and_pause()
 
 
+def shelved_rows_read(closed: DataFrame) -> int:
+    """Runs the scan of the shelves alone, with only the filters that Parquet applies itself."""
+    leaves = closed._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    (scan,) = (scan for scan in scans if "mg" in scan.schema().fieldNames())
+    (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_nesting_tasks_are_sized_without_a_counting_pass(spark, tmp_path, monkeypatch):
     to_nested, counts = nesting.to_nested, []
 
@@ -55,3 +67,34 @@ def test_a_stream_resumes_from_an_index_without_counts(spark, tmp_path, monkeypa
     run_without_storing("events", rig, monkeypatch)
     rig.start().finish()
     assert [row.alt for row in rig.table.read().select("transponder.alt").collect()] == [[1, 2]]
+
+
+@pytest.mark.parametrize("timestamps", ["INT96", "TIMESTAMP_MICROS"])
+def test_a_shelf_is_not_read_whole_for_its_last_session(spark, tmp_path, monkeypatch, timestamps):
+    to_flat, reads, size = sessions.to_flat, [], 45_000
+
+    def watched_to_flat(closed):
+        reads.append(shelved_rows_read(closed))
+        return to_flat(closed)
+
+    monkeypatch.setattr(sessions, "to_flat", watched_to_flat)
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", timestamps)
+    deliveries = [*(delivery(n, n / 10) for n in range(size)), *odd_deliveries(9000)]
+    rig = Rig(session, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    rig.publish(*deliveries)
+    rig.start().finish()
+
+    first, last = reads
+    assert first >= size and 0 < last < size / 2
+    data_dir = write_dataset(tmp_path, feed_messages=deliveries)
+    assert_matches_sql(rig.table.read(), live.STREAM_FLAT_SESSIONS_SQL, data_dir)
+
+
+def test_a_stream_resumes_from_shelves_without_bucket_numbers(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, ingest.ingest_flat, layouts.FLAT)
+    rig.publish(delivery(1, 0, alt=1))
+    run_without_storing("bucket_s", rig, monkeypatch)
+    rig.publish(delivery(2, 30, alt=2))
+    rig.start().finish()
+    assert rig.rows("alt") == [(1,), (2,)]
