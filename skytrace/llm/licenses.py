Split texts into words with less CPU in license_findings

Symptom: The licence scan used much CPU per GB, although it shuffles almost nothing and runs no Python on the executors.
Evidence: On 0.10 GB its two passes took 26 and 27 JVM CPU seconds. Both lower-case and split every text, and timed alone these two steps cost far more than looking words up.
Fix: Words are made with lower in place of translate, and with the separators listed in the pattern in place of ranges. Three letters that could cross into or out of ASCII are replaced first, and templates with other than ASCII keep translate, so results are unchanged.
Effect: at 0.6 GB of input CPU 618 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5152 -> 1256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 248 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ The index is as small as the templates and travels in the plan, so documents are
 
 import json
 import math
+import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -26,6 +27,16 @@ ANCHORS = 2
 _POSTINGS = "map<string, array<struct<template int, offset int, rank int>>>"
 _WORDS = "array<struct<offset int, word string, is_key boolean, idf double>>"
 
+# WORD_PATTERN with its separators listed: Java looks those up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{n:02X}" for n in range(128) if not re.match(WORD_PATTERN, chr(n)))
+_WORD = f"[^{_SEPARATORS}]+"
+# The letters that ``lower`` can move into or out of ASCII, with stand-ins that it leaves alone.
+_STAND_INS = {
+    "I": "i",
+    "\N{KELVIN SIGN}": "\N{REPLACEMENT CHARACTER}",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "\N{REPLACEMENT CHARACTER}",
+}
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``matches``, ``labels``, ``score``.
@@ -40,10 +51,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     if not templates:
         raise ValueError("a scan needs a template")
-    folded = F.translate(
-        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
-    )
-    split = F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
+    folded = _folded(F.coalesce("text", F.lit("")), templates)
+    split = F.regexp_extract_all(folded, F.lit(_WORD), 0)
     files = docs.select("doc_id", split.alias("words"))
     idf = inverse_frequencies(files, templates)
     postings = anchor_postings(templates, idf)
@@ -81,6 +90,19 @@ def anchor_postings(templates: Sequence[Template], idf: Mapping[str, float]) ->
     return dict(postings)
 
 
+def _folded(text: Column, templates: Sequence[Template]) -> Column:
+    """``text`` for comparing with the templates' words, ignoring the case of A to Z and no other.
+
+    ``lower`` is much faster than ``translate``, but also changes letters beyond ASCII. That makes
+    no difference unless a template has such letters: a word with one matches nothing either way.
+    """
+    if not all(template.notice.isascii() for template in templates):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    for letter, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.lit(letter), F.lit(stand_in))
+    return F.lower(text)
+
+
 def _constant(value: object, schema: str) -> Column:
     """A nested literal, which Spark parses once while it plans."""
     return F.from_json(F.lit(json.dumps(value)), schema)
